@@ -28,12 +28,13 @@ ROUTINE_USAGE = Table("routine_usage", "routine_name string, job_id string, job_
 def publish_graph(
     jobs: DataFrame, reports: Folder, stock_routines: Sequence[str] = STOCK_ROUTINES
 ) -> None:
-    """Publish the edges, each job's tables, the tables' roles, and what the jobs share."""
-    accesses = materialize(accesses_of(jobs))
-    tables_by_job = (
-        jobs.select("job_id")
-        .unionByName(accesses, allowMissingColumns=True)
-        .groupBy("job_id")
+    """Publish the edges, each job file's tables, the tables' roles, and what the jobs share."""
+    by_file = materialize(accesses_of(jobs, ["path", "job_id"]))
+    accesses = by_file.drop("path").distinct()
+    tables_by_file = (
+        jobs.select("path", "job_id")
+        .unionByName(by_file, allowMissingColumns=True)
+        .groupBy("path", "job_id")
         .agg(
             F.expr("array_sort(collect_list(if(access = 'READ', table_name, NULL))) AS reads"),
             F.expr("array_sort(collect_list(if(access = 'WRITE', table_name, NULL))) AS writes"),
@@ -42,7 +43,7 @@ def publish_graph(
     edges = edges_between(accesses, accesses).withColumn("relationship", F.lit("produces_for"))
     sections = {
         EDGES.name: edges,
-        "jobs": tables_by_job,
+        "jobs": tables_by_file,
         "tables": table_roles(accesses),
         SHARED_PARAMETERS.name: parameters_shared_by(jobs),
         ROUTINE_USAGE.name: routines_used_by(jobs, stock_routines),

@@ -107,9 +107,9 @@ def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where("well_formed").drop("well_formed"), malformed
 
 
-def read_inventory(spark: SparkSession, source: str) -> DataFrame:
-    """The inventory of the well-formed job files at ``source``."""
-    return split_malformed(parse_job_files(read_job_files(Folder(spark, source))))[0]
+def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory of the well-formed job files in a source folder."""
+    return split_malformed(parse_job_files(read_job_files(Folder(spark, folder))))[0]
 
 
 def publish_inventory(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

@@ -86,11 +86,14 @@ def estate_lineage(jobs: DataFrame) -> DataFrame:
         .selectExpr("path", "flow", "name", "dataset", "name AS dataset_column")
     )
 
-    in_flow, stored = "to_json(array(path, {}, {}))", "to_json(array(dataset, dataset_column))"
+    # The graph's nodes are columns of datasets and of flows. Its edges point to the origin, and only
+    # the step from a dataset into the job that writes it has a length.
+    stored = "to_json(array(dataset, dataset_column))"
+    flowing = "to_json(array(path, flow, name))"
     edges = (
-        filled.selectExpr(f"{stored} src", f"{in_flow.format('flow', 'name')} dst", "1 distance")
-        .union(mapped.selectExpr(in_flow.format("flow", "name"), in_flow.format("input", "used"), "0"))
-        .union(reads.selectExpr(in_flow.format("flow", "name"), stored, "0"))
+        filled.selectExpr(f"{stored} AS src", f"{flowing} AS dst", "1 AS distance")
+        .union(mapped.selectExpr(flowing, "to_json(array(path, used_flow, used_name))", "0"))
+        .union(reads.selectExpr(flowing, stored, "0"))
     )
     place = ["dataset", "dataset_column"]
     terminal = "struct(dataset, dataset_column)"
@@ -173,29 +176,46 @@ def _columns_read(jobs: DataFrame) -> DataFrame:
 
 
 def _columns_mapped(jobs: DataFrame) -> DataFrame:
-    """The column ``used`` of the flow ``input`` behind each column ``name`` of a mapper's ``flow``."""
-    return mapper_lineage(jobs).selectExpr(
-        "path",
-        "output_name AS flow",
-        "upper(column_name) AS name",
-        "source_flow AS input",
-        "upper(source_column) AS used",
+    """The ``used_flow, used_name`` behind each column ``name`` of a mapper's output ``flow``."""
+    origins = _flow_origins(jobs).selectExpr("path", "input AS source_flow", "flow AS used_flow")
+    return (
+        mapper_lineage(jobs)
+        .join(origins, ["path", "source_flow"])
+        .selectExpr(
+            "path",
+            "output_name AS flow",
+            "upper(column_name) AS name",
+            "used_flow",
+            "upper(source_column) AS used_name",
+        )
     )
 
 
 def _flows_written(jobs: DataFrame) -> DataFrame:
-    """Each output's ``dataset`` and ``declared`` columns, with every ``flow`` that reaches it.
+    """Each output's ``dataset`` and ``declared`` columns, with every ``flow`` that reaches it."""
+    outputs = _endpoints(jobs, "Output", ["path"]).where("dataset IS NOT NULL")
+    fed = outputs.join(_flow_origins(jobs), ["path", "unique_name"])
+    return fed.select("path", "dataset", "declared", "flow")
+
 
-    Sorts, filters and the like pass their columns on unchanged, so flows are followed up through
-    every node that is not a mapper.
+def _flow_origins(jobs: DataFrame) -> DataFrame:
+    """For the flow ``input`` that enters the node ``unique_name``, each ``flow`` it continues.
+
+    Sorts, filters and the like pass their columns on unchanged, so a flow is followed up through
+    every node that is not a mapper. It also counts as continuing itself.
     """
     passing = f"filter(nodes, n -> n.component_name != '{MAPPER}').unique_name AS passing"
     data_flows = "filter(connections, c -> c.connector NOT RLIKE '_OK|_ERROR|RUN_IF|ITERATE') flows"
-    into = "filter(flows, c -> array_contains({}, c.target_node))"
-    upstream = f"""aggregate(passing, CAST(array(unique_name) AS array<string>), (seen, step) ->
-        array_union(seen, array_intersect({into.format("seen")}.source_node, passing)))"""
-    wired = jobs.selectExpr("path", "nodes", passing, data_flows)
-    outputs = _endpoints(wired, "Output", ["path", "passing", "flows"]).where("dataset IS NOT NULL")
-    return with_costly_column(outputs, "upstream", F.expr(upstream)).selectExpr(
-        "path", "dataset", "declared", f"explode({into.format('upstream')}.label) AS flow"
+    feeding = "array_contains(array_intersect(found.source_node, passing), f.target_node)"
+    upstream = f"""aggregate(passing, filter(flows, f -> f = entering), (found, step) ->
+        array_union(found, filter(flows, f -> {feeding})))"""
+    return (
+        jobs.selectExpr("path", passing, data_flows)
+        .withColumn("entering", F.explode("flows"))
+        .selectExpr(
+            "path",
+            "entering.target_node AS unique_name",
+            "entering.label AS input",
+            f"explode({upstream}.label) AS flow",
+        )
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.operators.lookups import lookup, lookup_as_of
+from lendflow.operators.lookups import lookup
 from lendflow.operators.ordering import assign_keys
-from lendflow.payments.matching import amounts_due
-from lendflow.payments.screening import distinct_payments
+from lendflow.payments.matching import amounts_due, with_bill_due
+from lendflow.sources.catalog import INCOMING_PAYMENTS
 from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def score_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
     A payment is compared with the loan's other payments, so that it cannot vouch for itself. The
     habits are kept as sums, from which it is simply subtracted: no loan's history is gathered.
     """
-    billed = lookup_as_of(payments, bills, ["loan_id"], on="payment_date", since="due_date")
+    billed = with_bill_due(payments, bills)
     # A payment late in the month after one bill is an early payment of the next.
     observed = materialize(
         billed.selectExpr(
@@ -60,7 +60,7 @@ def payment_anomalies(spark: SparkSession, source: str, *, review_above: float =
     """Rank every open payment, most unusual first, and mark those that need a manual review."""
     warehouse = Warehouse(spark, source)
     details = ["loan_id", "payment_date", "payment_amount", "payment_method"]
-    payments = distinct_payments(warehouse, *details, "reconciled")
+    payments = warehouse.read(INCOMING_PAYMENTS).select("payment_id", *details, "reconciled")
     figures = ["amount_surprise", "timing_surprise", "method_surprise", "anomaly_score"]
     scored = (
         score_payments(payments, amounts_due(warehouse))

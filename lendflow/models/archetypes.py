@@ -45,7 +45,8 @@ def job_archetypes(
         F.count("*").alias("size"),
     )
     gap = _squared_distance([f"mean_vector[{axis}]" for axis in _AXES])
-    return assigned.join(warehouse.replace(JOB_ARCHETYPES, means), "archetype").selectExpr(
+    one_row_each = F.broadcast(warehouse.replace(JOB_ARCHETYPES, means))
+    return assigned.join(one_row_each, "archetype").selectExpr(
         "path", "archetype", f"sqrt({gap}) AS distance"
     )
 

@@ -101,7 +101,7 @@ def _distances_to_peaks(terminals: DataFrame, slopes: DataFrame, label: str) ->
 def _ranked(edges: DataFrame) -> DataFrame:
     """Edges with a rank for both ends: hubs rank highest, and the rest in a scrambled order."""
     degrees = edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
-    ranks = degrees.selectExpr("node", "int(log(16, count)) * 64 + pmod(xxhash64(node), 1) AS rank")
+    ranks = degrees.selectExpr("node", "shiftleft(floor(log(8, count)), 32) + hash(node) AS rank")
     for end in ("src", "dst"):
         edges = salted_join(edges, ranks.toDF(end, f"{end}_rank"), [end], "inner")
     return edges

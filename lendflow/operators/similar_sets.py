@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendflow.operators.pairs import pairs_sharing_a_key
 from lendflow.operators.skew import salted_join
+from lendflow.sources.storage import materialize
 
 # The chance of overlooking a pair that lies exactly on the threshold. It falls fast above it.
 _MISS_PROBABILITY = 1e-4
@@ -33,9 +34,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
                     array_min(transform(hashes, h -> xxhash64(h, band, row)))))))) AS bands""",
     )
     keys = [F.expr(f"bands[{band}]") for band in range(bands)]
-    pairs = pairs_sharing_a_key(signed, "set_id", keys).selectExpr(
-        "first.set_id AS set_id_1", "second.set_id AS set_id_2"
-    )
+    candidates = pairs_sharing_a_key(materialize(signed), "set_id", keys)
+    pairs = materialize(candidates.selectExpr("first.set_id set_id_1", "second.set_id set_id_2"))
     for side in (1, 2):
         contents = sets.selectExpr(f"set_id AS set_id_{side}", f"items AS items_{side}")
         pairs = salted_join(pairs, contents, [f"set_id_{side}"], "inner")

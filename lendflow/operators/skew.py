@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.session import task_count
-
 # A key is hot when it holds more rows than this session setting says.
 HOT_KEY_ROWS_SETTING = "spark.lendflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -21,6 +19,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to spread work on ``rows`` over: every core, and more for large data."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cores if shuffle_partitions <= cores or is_small(rows) else shuffle_partitions
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or None when there are none.
 
@@ -51,8 +56,8 @@ def salted_join(
 
     If ``few`` is small, Spark broadcasts it and skew does no harm. Otherwise the rows of each hot
     key are dealt out over all tasks, and only that key's rows of ``few`` are repeated to meet them.
-    The salt is a hash of the row, so a retried task deals its rows out the same way. Exact copies
-    therefore stay together, for adaptive execution to split.
+    The salt hashes the row and its partition: a retried task deals its rows out the same way, and
+    exact copies are still spread.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join is 'left' or 'inner', not {how!r}")
@@ -60,9 +65,9 @@ def salted_join(
     if is_hot is None:
         return many.join(few, list(keys), how)
 
-    salts = F.when(is_hot, task_count(many.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, task_count(many)).otherwise(1)
     hashable = [name for name, type_name in many.dtypes if "map<" not in type_name]
-    dealt = many.withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts).cast("int"))
+    dealt = many.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

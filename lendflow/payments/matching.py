@@ -42,12 +42,18 @@ def amounts_due(warehouse: Warehouse) -> DataFrame:
     return bills.selectExpr("loan_id", "due_date", "monthly_payment_due AS amount_due")
 
 
+def with_bill_due(deliveries: DataFrame, bills: DataFrame) -> DataFrame:
+    """Each payment once, with its loan's last bill due by the day it was paid."""
+    # The join brings repeated deliveries together, so dropping them after it saves a shuffle.
+    billed = lookup_as_of(deliveries, bills, ["loan_id"], on="payment_date", since="due_date")
+    return billed.distinct()
+
+
 def match_on_own_date(
-    payments: DataFrame, bills: DataFrame, tolerance: float = TOLERANCE
+    deliveries: DataFrame, bills: DataFrame, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Judge each payment alone against its loan's last bill due by the day it was paid."""
-    billed = lookup_as_of(payments, bills, ["loan_id"], on="payment_date", since="due_date")
-    return reconcile(billed, "payment_amount", "amount_due", tolerance)
+    """Judge each payment, once and alone, against the bill that was due when it was paid."""
+    return reconcile(with_bill_due(deliveries, bills), "payment_amount", "amount_due", tolerance)
 
 
 def as_reconciliation(matched: DataFrame, run_time: datetime) -> DataFrame:
@@ -117,7 +123,7 @@ def payment_match_backfill(
         days = payment_dates(backlog)
     months = _months_of(days)
 
-    matched = match_on_own_date(backlog.distinct(), amounts_due(warehouse), tolerance)
+    matched = match_on_own_date(backlog, amounts_due(warehouse), tolerance)
     kept = warehouse.read_or_empty(PAYMENT_RECONCILIATION, months).where(~_is_paid_on(days))
     rows = kept.unionByName(as_reconciliation(matched, run_time))
     warehouse.replace_partitions(PAYMENT_RECONCILIATION, rows, months, load_id(run_time, "backfill"))

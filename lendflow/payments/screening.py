@@ -31,9 +31,11 @@ def screen_payment_references(spark: SparkSession, source: str, *, show_last: in
 def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     """Find payments that repeat an earlier charge under another id, each with its original."""
     charge = ["loan_id", "payment_date", "payment_amount", "payment_method", "reference_num"]
-    payments = distinct_payments(Warehouse(spark, source), *charge, "received_at").dropna()
+    deliveries = Warehouse(spark, source).read(INCOMING_PAYMENTS).where("reference_num IS NOT NULL")
     repeated = (
-        payments.groupBy(charge)
+        deliveries.select("payment_id", *charge, "received_at")
+        .distinct()
+        .groupBy(charge)
         .agg(
             F.expr("min(struct(received_at, payment_id)).payment_id AS original_payment_id"),
             F.count("*").alias("charges"),
@@ -41,7 +43,7 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
         .where("charges > 1")
     )
     return (
-        salted_join(payments, repeated, charge, "inner")
+        salted_join(deliveries.select("payment_id", *charge), repeated, charge, "inner")
         .where("payment_id != original_payment_id")
         .select(
             "payment_id",
@@ -51,6 +53,7 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
             "payment_amount",
             "charges",
         )
+        .distinct()
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.sketches import distinct_sketch
 from lendflow.payments.matching import TOLERANCE, amounts_due, match_on_own_date
-from lendflow.payments.screening import distinct_payments
 from lendflow.sources.catalog import INCOMING_PAYMENTS
 from lendflow.sources.warehouse import Warehouse
 
@@ -43,7 +42,9 @@ def payment_variance_quantiles(
 ) -> DataFrame:
     """Estimate monthly quantiles of over- and underpayments, to judge the matching tolerance."""
     warehouse = Warehouse(spark, source)
-    payments = distinct_payments(warehouse, "loan_id", "payment_date", "payment_amount")
+    payments = warehouse.read(INCOMING_PAYMENTS).select(
+        "payment_id", "loan_id", "payment_date", "payment_amount"
+    )
     quantiles = F.percentile_approx("variance", [0.5, 0.9, 0.99], accuracy=10_000)
     return (
         match_on_own_date(payments, amounts_due(warehouse), tolerance)

@@ -13,8 +13,8 @@ _PACKAGES = "customers loans payments regulatory quality estate models plans str
 
 
 def _find_jobs() -> Iterator[Job]:
-    for name in _PACKAGES:
-        package = importlib.import_module(f"lendflow.{name}")
+    for area in _PACKAGES:
+        package = importlib.import_module(f"lendflow.{area}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

@@ -32,12 +32,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lendflow").config(map=merged).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is heavy on CPU but light on bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def submit(pool: Executor, spark: SparkSession, action: Callable[..., Any], *args: Any) -> Future:
     """Start an action on another thread, under this thread's Spark job group and scratch space."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)

@@ -41,7 +41,7 @@ def stream_payment_settlement(
     def settle(deliveries: DataFrame, load: str) -> None:
         days = matching.payment_dates(deliveries)
         judged = matching.stored_on(warehouse, PAYMENT_RECONCILIATION, *days)
-        payments = deliveries.distinct().join(judged, "payment_id", "left_anti")
+        payments = deliveries.join(judged, "payment_id", "left_anti")
         matched = matching.match_on_own_date(payments, matching.amounts_due(warehouse), tolerance)
         rows = matching.as_reconciliation(matched, run_time)
         # After a stop between the two writes, this gives back the verdicts stored before it.
