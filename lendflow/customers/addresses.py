@@ -13,6 +13,7 @@ from lendflow.session import run_together
 from lendflow.sources.catalog import Table
 from lendflow.sources.delimited import QUARANTINE_DDL, Feed, feed_lines, parse_lines, route_lines
 from lendflow.sources.files import LINE_KEY
+from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Warehouse
 
 ADDRESS_CORRECTIONS = Feed(
@@ -46,11 +47,10 @@ STREET_ABBREVIATIONS = {
 }
 
 
-def standardize_corrections(lines: DataFrame, run_time: datetime) -> tuple[DataFrame, DataFrame]:
-    """Each customer's last correction in standard form, and the lines that had to be rejected."""
-    corrections, rejects = route_lines(parse_lines(lines, ADDRESS_CORRECTIONS))
+def standardize_corrections(corrections: DataFrame, run_time: datetime) -> DataFrame:
+    """Each customer's last correction in standard form. It counts whole, nulls included."""
     has_zip4 = "contains(zip_code, '-') AND length(zip_code) >= 10"
-    addresses = latest_per_key(corrections, ["customer_id"], LINE_KEY).select(
+    return latest_per_key(corrections, ["customer_id"], LINE_KEY).select(
         "customer_id",
         replace_words(clean_upper("address_line1"), STREET_ABBREVIATIONS).alias("address_line1"),
         *(clean_upper(name).alias(name) for name in ("address_line2", "city", "state_code")),
@@ -59,12 +59,12 @@ def standardize_corrections(lines: DataFrame, run_time: datetime) -> tuple[DataF
         *LINE_KEY,
         timestamp_literal(run_time).alias("standardized_at"),
     )
-    return addresses, rejects
 
 
 def store_corrections(warehouse: Warehouse, lines: DataFrame, run_time: datetime, load: str) -> None:
     """Upsert corrections and quarantine bad lines. A line never displaces one of a later file."""
-    addresses, rejects = standardize_corrections(lines, run_time)
+    corrections, rejects = route_lines(materialize(parse_lines(lines, ADDRESS_CORRECTIONS)))
+    addresses = standardize_corrections(corrections, run_time)
     run_together(
         warehouse.spark,
         lambda: warehouse.upsert(STG_ADDRESS_STANDARDIZED, addresses, load),

@@ -10,7 +10,7 @@ from lendflow.functions.dates import timestamp_literal
 from lendflow.functions.text import join_present
 from lendflow.operators.merge import delete_matching, update_from, upsert
 from lendflow.sources.catalog import CUSTOMER_MASTER, CUSTOMER_UPDATES, DIM_CUSTOMER
-from lendflow.sources.delimited import feed_lines
+from lendflow.sources.delimited import feed_lines, parse_lines, route_lines
 from lendflow.sources.warehouse import Warehouse
 
 
@@ -36,10 +36,10 @@ def table_update(
     """Write the standardized corrections onto known customers' addresses, and return the master."""
     warehouse = Warehouse(spark, source, target)
     lines = feed_lines(warehouse.source, ADDRESS_CORRECTIONS)
-    addresses, _ = standardize_corrections(lines, run_time)
+    corrections, _ = route_lines(parse_lines(lines, ADDRESS_CORRECTIONS))
     customers = update_from(
         warehouse.read(CUSTOMER_MASTER),
-        addresses,
+        standardize_corrections(corrections, run_time),
         keys=["customer_id"],
         assignments={
             "address_line1": "address_line1",

@@ -20,12 +20,6 @@ def bare_table_name(name: Column | str) -> Column:
     return F.upper(F.substring_index(name, ".", -1))
 
 
-def table_settings() -> Column:
-    """A job's ``nodes`` cut down to what :func:`accesses_of` reads, for storing in between."""
-    fields = "n.component_name, n.table_text, n.query_text"
-    return F.expr(f"transform(nodes, n -> struct({fields})) AS nodes")
-
-
 def accesses_of(jobs: DataFrame, keep: Sequence[str] = ("job_id",)) -> DataFrame:
     """The distinct ``keep`` columns, ``table_name`` and ``access``, which is READ or WRITE.
 
@@ -81,7 +75,7 @@ def table_roles(accesses: DataFrame) -> DataFrame:
 
 def table_access(spark: SparkSession, source: str) -> DataFrame:
     """List the tables that each job reads and writes, pooling the job's versions."""
-    return accesses_of(read_inventory(spark, source))
+    return accesses_of(read_inventory(spark, source, "settings"))
 
 
 def tables_referenced(spark: SparkSession, source: str) -> DataFrame:

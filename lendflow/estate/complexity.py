@@ -24,6 +24,8 @@ COMPLEXITY = Table(
     effort_hours double, expression_count int, expression_score int, reasons array<string>""",
 )
 
+SCORED_PARTS = ("contexts", "routines", "connections", "settings", "schemas", "expressions")
+
 TIERS = Bands((30, 60), ("STRAIGHTFORWARD", "MODERATE", "COMPLEX"))
 # Effort in tenths of an hour, by tier: a fixed part, and a part for each point of the score.
 _FIXED_EFFORT = Bands(TIERS.cuts, (10, 20, 40))
@@ -126,8 +128,8 @@ def job_complexity(
 ) -> DataFrame:
     """Publish the complexity report, and return each job file's score, tier and effort."""
     reports = Warehouse(spark, source, target).reports
-    scored = publish_complexity(read_inventory(spark, source), reports, stock_routines)
-    return scored.drop("domain", "reasons")
+    jobs = read_inventory(spark, source, *SCORED_PARTS)
+    return publish_complexity(jobs, reports, stock_routines).drop("domain", "reasons")
 
 
 def job_complexity_reasons(
@@ -135,7 +137,7 @@ def job_complexity_reasons(
 ) -> DataFrame:
     """List, in order, the reasons behind each job file's complexity score."""
     return (
-        complexity_of(read_inventory(spark, source), stock_routines)
+        complexity_of(read_inventory(spark, source, *SCORED_PARTS), stock_routines)
         .selectExpr("path", "posexplode_outer(reasons) AS (place, reason)")
         .where("reason IS NOT NULL")
         .selectExpr("path", "place + 1 AS reason_no", "reason")
@@ -146,7 +148,7 @@ def tiers_by_domain(
     spark: SparkSession, source: str, *, stock_routines: Sequence[str] = STOCK_ROUTINES
 ) -> DataFrame:
     """Cross-tabulate job files by business domain and complexity tier."""
-    scored = complexity_of(read_inventory(spark, source), stock_routines)
+    scored = complexity_of(read_inventory(spark, source, *SCORED_PARTS), stock_routines)
     return scored.groupBy("domain").agg(*_jobs_per_tier())
 
 

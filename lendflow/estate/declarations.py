@@ -27,6 +27,9 @@ STOCK_ROUTINES = (
     "StudioStringUtil",
 )
 
+# Most of a job file is childless elements that cannot mention a parameter, even in escaped form.
+_LEAF_WITHOUT_MENTION = r"""<\w(?![^<]*?(?:context\.|&#))(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+/>"""
+
 
 def custom_routines(stock_routines: Sequence[str]) -> Column:
     """A job's own routine declarations, in document order and with repeats."""
@@ -48,23 +51,25 @@ def routines_used_by(jobs: DataFrame, stock_routines: Sequence[str] = STOCK_ROUT
 
 def shared_parameters(spark: SparkSession, source: str) -> DataFrame:
     """Find the run parameters that several jobs declare, with the jobs that share them."""
-    return parameters_shared_by(materialize(read_inventory(spark, source).select("job_id", "contexts")))
+    jobs = read_inventory(spark, source, "contexts").select("job_id", "contexts")
+    return parameters_shared_by(materialize(jobs))
 
 
 def routine_usage(
     spark: SparkSession, source: str, *, stock_routines: Sequence[str] = STOCK_ROUTINES
 ) -> DataFrame:
     """List the jobs that declare each custom routine, whether or not they call it."""
-    jobs = materialize(read_inventory(spark, source).select("job_id", "routines"))
-    return routines_used_by(jobs, stock_routines)
+    jobs = read_inventory(spark, source, "routines").select("job_id", "routines")
+    return routines_used_by(materialize(jobs), stock_routines)
 
 
 def unused_parameters(spark: SparkSession, source: str) -> DataFrame:
     """Find parameters that a job file declares but no attribute in any of its nodes reads."""
-    jobs, _ = split_malformed(parse_job_files(read_job_files(Folder(spark, source)), keep=("xml",)))
+    jobs, _ = split_malformed(parse_job_files(read_job_files(Folder(spark, source)), ["contexts"]))
     # A use may sit in an element that the inventory does not model, so the nodes are read again
     # without a schema. As JSON, each attribute is a member whose name starts with "@".
-    nodes = F.to_json(F.from_xml("xml", "node array<variant>", {"attributePrefix": "@"}))
+    trimmed = F.regexp_replace("xml", _LEAF_WITHOUT_MENTION, "")
+    nodes = F.to_json(F.from_xml(trimmed, "node array<variant>", {"attributePrefix": "@"}))
     quoted = F.regexp_extract_all(nodes, F.lit(r'[{,]"@[^"]*+":("(?:[^"\\]++|\\.)*+")'))
     mentions = F.filter(quoted, lambda value: value.contains("context."))
     values = F.from_json(F.format_string("[%s]", F.array_join(mentions, ",")), "array<string>")
@@ -83,8 +88,9 @@ def unused_parameters(spark: SparkSession, source: str) -> DataFrame:
 
 def schema_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find table columns that job files declare with different types or lengths."""
+    jobs = read_inventory(spark, source, "settings", "schemas", "columns")
     declarations = (
-        components_of(read_inventory(spark, source), ["job_id"])
+        components_of(jobs, ["job_id"])
         .selectExpr(
             "job_id",
             """btrim(table_text, '"') AS target""",

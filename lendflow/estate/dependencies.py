@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.access import accesses_of, edges_between, table_roles, table_settings
+from lendflow.estate.access import accesses_of, edges_between, table_roles
 from lendflow.estate.declarations import STOCK_ROUTINES, parameters_shared_by, routines_used_by
 from lendflow.estate.inventory import read_inventory
 from lendflow.operators import graph
@@ -54,7 +54,8 @@ def publish_graph(
 def job_dependencies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the dependency graph, and return its edges: who produces for whom, by which table."""
     reports = Warehouse(spark, source, target).reports
-    publish_graph(materialize(read_inventory(spark, source)), reports)
+    jobs = read_inventory(spark, source, "contexts", "routines", "settings")
+    publish_graph(materialize(jobs), reports)
     return read_json_section(reports, GRAPH_REPORT, EDGES)
 
 
@@ -164,7 +165,7 @@ def migration_waves(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _jobs_and_accesses(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    files = materialize(read_inventory(spark, source).select("job_id", table_settings()))
+    files = materialize(read_inventory(spark, source, "settings").select("job_id", "nodes"))
     return files.select("job_id").distinct(), materialize(accesses_of(files))
 
 

@@ -40,14 +40,15 @@ def expressions_of(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def expression_scores(spark: SparkSession, source: str) -> DataFrame:
     """List every output and variable expression with a score for how hard it is to convert."""
-    expressions = expressions_of(components_of(read_inventory(spark, source)), ["path", "node_no"])
+    nodes = components_of(read_inventory(spark, source, "expressions"))
+    expressions = expressions_of(nodes, ["path", "node_no"])
     score = F.expr(expression_score_sql("expression"))
     return expressions.drop("is_variable").withColumn("score", score)
 
 
 def expression_hotspots(spark: SparkSession, source: str, *, top: int = 50) -> DataFrame:
     """Show the first ``top`` mapper output expressions, the long and conditional ones first."""
-    nodes = components_of(read_inventory(spark, source), ["path", "job_id"])
+    nodes = components_of(read_inventory(spark, source, "expressions"), ["path", "job_id"])
     mappers = nodes.where(F.col("component_name") == MAPPER)
     grade_no = """CASE WHEN length(expression) > 100 OR contains(expression, '?') THEN 1
                        WHEN length(expression) > 50 THEN 2 ELSE 3 END"""

@@ -1,9 +1,12 @@
 """Turning job files into the nested inventory that every other estate job starts from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.operators.rows import use_all_cores, with_costly_column
+from lendflow.estate.job_xml import ALL_PARTS, with_job_content
+from lendflow.operators.rows import use_all_cores
 from lendflow.sources.catalog import JOB_DOCUMENTS, Table
 from lendflow.sources.files import read_whole_files
 from lendflow.sources.json_reports import write_json_report
@@ -32,36 +35,6 @@ INVENTORY = Table(
 
 MALFORMED = Table("malformed", "path string")
 
-# The parts of a job file that are read. A leading underscore marks an XML attribute.
-_MAPPER_TABLES = """array<struct<_name string,
-    mapperTableEntries array<struct<_name string, _expression string>>>>"""
-_DOCUMENT_DDL = f"""
-    context array<struct<_name string, contextParameter array<struct<
-        _name string, _type string, _value string, _comment string>>>>,
-    parameters array<struct<routinesParameter array<struct<_name string>>>>,
-    node array<struct<_componentName string,
-        elementParameter array<struct<_name string, _value string>>,
-        metadata array<struct<_connector string, _name string, column array<struct<_name string,
-            _type string, _length string, _nullable string, _key string, _sourceType string>>>>,
-        nodeData array<struct<outputTables {_MAPPER_TABLES}, varTables {_MAPPER_TABLES}>>>>,
-    connection array<struct<_source string, _target string, _label string, _connectorName string>>,
-    `#unreadable` string"""
-_XML_OPTIONS = {
-    "columnNameOfCorruptRecord": "#unreadable",
-    "valueTag": "#text",
-    "ignoreSurroundingSpaces": "false",
-}
-
-# Spark's XML reader stops at the end of the root element. This pattern checks what it leaves
-# unread: that only white space, comments and processing instructions follow.
-_ASIDE = r"(?><!--.*?-->|<\?.*?\?>)"
-_NOTHING_AFTER_ROOT = rf"""(?sx) \A \x{{FEFF}}?
-    (?: \s++ | {_ASIDE} | <!DOCTYPE [^\[>]*+ (?>\[.*?\]\s*>|>) )*+
-    <([^\s/>]++) (?: [^"'/>]++ | "[^"]*+" | '[^']*+' )*+
-    (?: /> | > (?: [^<]++ | {_ASIDE} | (?><!\[CDATA\[.*?\]\]>) | <(?!/?\1[\s/>]) )*+
-               (?: <\1[\s/>] .* )? </\1\s*> )
-    (?: \s++ | {_ASIDE} )*+ \z"""
-
 
 def read_job_files(source: Folder) -> DataFrame:
     """``path, xml`` from the table ``job_documents.parquet``, or else the files below ``source``."""
@@ -71,34 +44,20 @@ def read_job_files(source: Folder) -> DataFrame:
     return read_whole_files(source, f"*{JOB_FILE_SUFFIX}").toDF("path", "xml")
 
 
-def parse_job_files(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """An inventory row per job file, with ``well_formed`` and the ``keep`` columns of the input.
+def parse_job_files(documents: DataFrame, parts: Collection[str] = ALL_PARTS) -> DataFrame:
+    """The job files among some documents, with their names, ``well_formed`` and their content.
 
-    Lists are in document order and never null. Password values are dropped here, so that no later
-    step can leak one.
+    The domain is the parent folder, and the job's name is the file's without suffix and version.
     """
     files = use_all_cores(documents.where(F.col("path").endswith(JOB_FILE_SUFFIX)))
-    reading = F.struct(
-        F.from_xml("xml", _DOCUMENT_DDL, _XML_OPTIONS).alias("root"),
-        F.col("xml").rlike(_NOTHING_AFTER_ROOT).alias("ends_cleanly"),
-    )
     stem = rf"regexp_extract(substring_index(path, '/', -1), r'(?s)(.*)\Q{JOB_FILE_SUFFIX}\E')"
-    return (
-        with_costly_column(files, "doc", reading)
-        .selectExpr(
-            "path",
-            "split_part(path, '/', -2) AS domain",
-            rf"regexp_replace({stem}, r'(?s)\A(.*)_0\..*', '$1') AS job_name",
-            "concat(domain, '/', job_name) AS job_id",
-            f"{_contexts()} AS contexts",
-            f"{_routines()} AS routines",
-            f"{_nodes()} AS nodes",
-            f"{_connections()} AS connections",
-            "doc.root.`#unreadable` IS NULL AND doc.ends_cleanly AS well_formed",
-            *keep,
-        )
-        .selectExpr(*INVENTORY.columns, "well_formed", *keep)
+    named = files.selectExpr(
+        "*",
+        "split_part(path, '/', -2) AS domain",
+        rf"regexp_replace({stem}, r'(?s)\A(.*)_0\..*', '$1') AS job_name",
+        "concat(domain, '/', job_name) AS job_id",
     )
+    return with_job_content(named, parts)
 
 
 def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,14 +66,16 @@ def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where("well_formed").drop("well_formed"), malformed
 
 
-def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The inventory of the well-formed job files in a source folder."""
-    return split_malformed(parse_job_files(read_job_files(Folder(spark, folder))))[0]
+def read_inventory(spark: SparkSession, folder: str, *parts: str) -> DataFrame:
+    """The well-formed job files in a source folder, with their nodes and the named ``parts``."""
+    parsed = parse_job_files(read_job_files(Folder(spark, folder)), parts)
+    return split_malformed(parsed.drop("xml"))[0]
 
 
 def publish_inventory(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Parse all job files once; publish and return the inventory and the malformed paths."""
-    jobs, malformed = split_malformed(materialize(parse_job_files(read_job_files(warehouse.source))))
+    parsed = parse_job_files(read_job_files(warehouse.source)).drop("xml")
+    jobs, malformed = split_malformed(materialize(parsed))
     sections = {INVENTORY.name: jobs, MALFORMED.name: malformed}
     write_json_report(warehouse.reports, INVENTORY_REPORT, sections)
     return jobs, malformed
@@ -135,90 +96,3 @@ def job_inventory(spark: SparkSession, source: str, target: str | None = None) -
         "size(flatten(flatten(nodes.schemas).columns)) AS column_count",
         "size(flatten(nodes.expressions)) AS expression_count",
     )
-
-
-def _each(elements: str, variable: str, **fields: str) -> str:
-    """SQL for a struct of ``fields`` per element. Absent elements give an empty list."""
-    members = ", ".join(f"{value} AS {name}" for name, value in fields.items())
-    return f"transform(coalesce({elements}, array()), {variable} -> struct({members}))"
-
-
-def _contexts() -> str:
-    parameters = _each(
-        "c.contextParameter",
-        "p",
-        parameter_name="p._name",
-        parameter_type="p._type",
-        parameter_value="if(p._type = 'id_Password', NULL, nvl(p._value, ''))",
-        parameter_comment="nvl(p._comment, '')",
-    )
-    name = "nvl(c._name, 'Default')"
-    return _each("doc.root.context", "c", context_name=name, parameters=parameters)
-
-
-def _routines() -> str:
-    declared = _each("p.routinesParameter", "r", name="nvl(r._name, '')")
-    return f"flatten({_each('doc.root.parameters', 'p', declared=declared)}.declared).name"
-
-
-def _connections() -> str:
-    return _each(
-        "doc.root.connection",
-        "c",
-        source_node="c._source",
-        target_node="c._target",
-        label="c._label",
-        connector="nvl(c._connectorName, 'FLOW')",
-    )
-
-
-def _nodes() -> str:
-    def setting(name: str) -> str:
-        values = _each(f"filter(n.elementParameter, s -> s._name = '{name}')", "s", v="nvl(s._value, '')")
-        return f"try_element_at({values}, -1).v"
-
-    def entries(tables: str, output_name: str, is_variable: str) -> str:
-        filled = _each(
-            "filter(t.mapperTableEntries, e -> e._expression != '')",
-            "e",
-            output_name=output_name,
-            column_name="nvl(e._name, '')",
-            expression="e._expression",
-            is_variable=is_variable,
-        )
-        return f"flatten({_each(tables, 't', entries=filled)}.entries)"
-
-    outputs = entries("d.outputTables", "nvl(t._name, '')", is_variable="false")
-    variables = entries("d.varTables", "'__var__'", is_variable="true")
-    mappings = _each("n.nodeData", "d", entries=f"concat({outputs}, {variables})")
-    columns = _each(
-        "m.column",
-        "c",
-        column_name="c._name",
-        column_type="c._type",
-        column_length="c._length",
-        is_nullable="c._nullable <=> 'true'",
-        is_key="c._key <=> 'true'",
-        source_type="nvl(c._sourceType, '')",
-    )
-    schemas = _each(
-        "n.metadata",
-        "m",
-        connector="nvl(m._connector, '')",
-        schema_name="nvl(m._name, '')",
-        columns=columns,
-    )
-    return _each(
-        "doc.root.node",
-        "n",
-        component_name="nvl(n._componentName, '')",
-        unique_name=f"nvl({setting('UNIQUE_NAME')}, '')",
-        label=f"""nvl(btrim({setting("LABEL")}, '"'), '')""",
-        query_text=setting("QUERY"),
-        table_text=setting("TABLE"),
-        file_text=setting("FILENAME"),
-        data_action=setting("DATA_ACTION"),
-        db_version=setting("DB_VERSION"),
-        schemas=schemas,
-        expressions=f"flatten({mappings}.entries)",
-    )

@@ -17,6 +17,9 @@ from lendflow.sources.storage import materialize
 # Every "word.word", overlaps included, so that "a.b.c" gives both "a.b" and "b.c".
 _DOTTED_PAIR = r"(?<!\w)(?=(\w++\.\w++))"
 
+_MAPPER_PARTS = ("connections", "settings", "expressions")
+_FLOW_COLUMN = ["path", "flow", "name"]
+
 _SELECT_LIST = r"(?is)\bSELECT\s+(?:DISTINCT\s+)?(.*?)\s+FROM\b"
 # An item of a select list runs to the next comma that is outside literals and parentheses.
 _SELECT_ITEM = r"(?:[^,()\x27]++|\x27[^\x27]*+\x27|\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\))++"
@@ -79,36 +82,30 @@ def estate_lineage(jobs: DataFrame) -> DataFrame:
         lambda: materialize(_flows_written(jobs)),
         lambda: materialize(_columns_mapped(jobs)),
     )
-    flow_columns = reads.select("path", "flow", "name").union(mapped.select("path", "flow", "name"))
+    flow_columns = reads.select(_FLOW_COLUMN).union(mapped.select(_FLOW_COLUMN)).distinct()
     filled = materialize(
-        writes.join(flow_columns.distinct(), ["path", "flow"])
+        writes.join(flow_columns, ["path", "flow"])
         .where("size(declared) = 0 OR array_contains(declared, name)")
-        .selectExpr("path", "flow", "name", "dataset", "name AS dataset_column")
+        .selectExpr(*_FLOW_COLUMN, "struct(dataset, name AS column) AS src")
     )
-
-    # The graph's nodes are columns of datasets and of flows. Its edges point to the origin, and only
-    # the step from a dataset into the job that writes it has a length.
-    stored = "to_json(array(dataset, dataset_column))"
-    flowing = "to_json(array(path, flow, name))"
-    edges = (
-        filled.selectExpr(f"{stored} AS src", f"{flowing} AS dst", "1 AS distance")
-        .union(mapped.selectExpr(flowing, "to_json(array(path, used_flow, used_name))", "0"))
-        .union(reads.selectExpr(flowing, stored, "0"))
+    origins = reads.selectExpr(*_FLOW_COLUMN, "struct(dataset, dataset_column AS column) AS dst")
+    # An edge leads from a column that some job writes to one that the same job makes it from.
+    edges = materialize(
+        _through_mappers(filled, mapped).join(origins, _FLOW_COLUMN).select("src", "dst").distinct()
     )
-    place = ["dataset", "dataset_column"]
-    terminal = "struct(dataset, dataset_column)"
-    products = delete_matching(filled.select(place).distinct(), reads, ["dataset"])
-    sources = delete_matching(reads.select(place).distinct(), filled, place)
+
+    last_steps = delete_matching(edges.selectExpr("*", "src.dataset"), reads, ["dataset"])
+    sources = delete_matching(edges.selectExpr("dst AS src").distinct(), filled, ["src"])
     traces = shortest_distances(
-        edges,
-        starts=products.selectExpr(f"{terminal} AS origin", f"{stored} AS node"),
-        ends=sources.selectExpr(f"{stored} AS node", f"{terminal} AS goal"),
+        edges.join(edges.selectExpr("dst AS src").distinct(), "src", "left_semi"),
+        starts=last_steps.selectExpr("src AS origin", "dst AS node"),
+        ends=sources.selectExpr("src AS node", "src AS goal"),
     ).selectExpr(
         "origin.dataset AS report",
-        "origin.dataset_column AS report_column",
+        "origin.column AS report_column",
         "goal.dataset AS source",
-        "goal.dataset_column AS source_column",
-        "distance AS jobs_crossed",
+        "goal.column AS source_column",
+        "distance + 1 AS jobs_crossed",
     )
     written = writes.selectExpr("dataset AS source", "false AS is_external").distinct()
     return lookup(traces, written, ["source"]).selectExpr(
@@ -118,12 +115,23 @@ def estate_lineage(jobs: DataFrame) -> DataFrame:
 
 def column_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Trace each mapper output column through the mapper's variables to its input columns."""
-    return mapper_lineage(read_inventory(spark, source))
+    return mapper_lineage(read_inventory(spark, source, *_MAPPER_PARTS))
 
 
 def estate_column_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Trace each report column back across jobs, SQL and mappers to its source columns."""
-    return estate_lineage(materialize(read_inventory(spark, source).select("path", "nodes", "connections")))
+    jobs = read_inventory(spark, source, *_MAPPER_PARTS, "schemas", "columns")
+    return estate_lineage(materialize(jobs))
+
+
+def _through_mappers(filled: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Add the flow columns that each written column comes from, one mapper further back per pass."""
+    reached = frontier = filled
+    while not frontier.isEmpty():
+        earlier = frontier.join(mapped, _FLOW_COLUMN).select("path", "used_flow", "used_name", "src")
+        frontier = materialize(earlier.toDF(*reached.columns).subtract(reached))
+        reached = reached.union(frontier)
+    return reached
 
 
 def _endpoints(jobs: DataFrame, kind: str, keep: list[str]) -> DataFrame:

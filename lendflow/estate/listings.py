@@ -17,12 +17,12 @@ def components_of(jobs: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame
 
 def job_components(spark: SparkSession, source: str) -> DataFrame:
     """List every component of every job file with its main settings."""
-    return components_of(read_inventory(spark, source)).drop("schemas", "expressions")
+    return components_of(read_inventory(spark, source, "settings"))
 
 
 def job_columns(spark: SparkSession, source: str) -> DataFrame:
     """List every column that the job files declare, as a data dictionary."""
-    nodes = components_of(read_inventory(spark, source))
+    nodes = components_of(read_inventory(spark, source, "schemas", "columns"))
     schemas = explode_numbered(nodes, ["path", "node_no"], "schemas", "schema_no")
     place = ["path", "node_no", "schema_no"]
     columns = explode_numbered(schemas, [*place, "connector", "schema_name"], "columns", "column_no")
@@ -31,12 +31,14 @@ def job_columns(spark: SparkSession, source: str) -> DataFrame:
 
 def job_connections(spark: SparkSession, source: str) -> DataFrame:
     """List the flows and triggers between the components of every job file."""
-    return explode_numbered(read_inventory(spark, source), ["path"], "connections", "connection_no")
+    jobs = read_inventory(spark, source, "connections")
+    return explode_numbered(jobs, ["path"], "connections", "connection_no")
 
 
 def job_parameters(spark: SparkSession, source: str) -> DataFrame:
     """List every job file's run parameters per environment, with passwords withheld."""
-    contexts = explode_numbered(read_inventory(spark, source), ["path"], "contexts", "context_no")
+    jobs = read_inventory(spark, source, "contexts")
+    contexts = explode_numbered(jobs, ["path"], "contexts", "context_no")
     keep = ["path", "context_no", "context_name"]
     place = ["path", "context_no", "parameter_no"]
     parameters = explode_numbered(contexts, keep, "parameters", "parameter_no")

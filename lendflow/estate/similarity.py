@@ -45,4 +45,4 @@ def near_copies(jobs: DataFrame, threshold: float) -> DataFrame:
 
 def similar_jobs(spark: SparkSession, source: str, *, threshold: float = 0.8) -> DataFrame:
     """Find job files that share most of their expressions, by Jaccard similarity."""
-    return near_copies(read_inventory(spark, source), threshold)
+    return near_copies(read_inventory(spark, source, "expressions"), threshold)

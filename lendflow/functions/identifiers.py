@@ -42,13 +42,7 @@ def is_valid_account(account: Column) -> Column:
 
 def passes_luhn(number: Column) -> Column:
     """Whether the digits of a value end in a correct Luhn check digit."""
-    from_right = F.regexp_extract_all(F.reverse(number), F.lit("[0-9]"), 0).cast("array<int>")
-    weighted = F.transform(
-        from_right,
-        lambda digit, place: F.when((place % 2 == 0) | (digit == 9), digit).otherwise(digit * 2 % 9),
-    )
-    checksum = F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit)
-    return number.isNotNull() & number.rlike("[0-9]") & (checksum % 10 == 0)
+    return number.isNotNull() & F.call_function("luhn_check", digits_of(number))
 
 
 def is_valid_email(email: Column) -> Column:

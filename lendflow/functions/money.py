@@ -22,9 +22,20 @@ def exact_sum(amount: str) -> Column:
     return F.sum(F.col(amount).cast("decimal(38,12)")).cast("double")
 
 
+def to_units(amount: Column, places: int) -> Column:
+    """An amount as a whole number of its last decimal place, halves away from zero.
+
+    It is null if there is no such number. Only amounts near a half take the slow way by a decimal.
+    """
+    scaled = amount * 10**places
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.25) & (F.abs(scaled) < 1e14)
+    by_decimal = amount.try_cast(f"decimal(20,{places})") * 10**places
+    return F.when(is_clear, F.rint(scaled).cast("bigint")).otherwise(by_decimal.try_cast("bigint"))
+
+
 def to_cents(amount: Column) -> Column:
-    """Whole cents, halves away from zero; null for an amount that has no such value."""
-    return (amount.try_cast("decimal(20,2)") * 100).try_cast("bigint")
+    """Dollars as whole cents."""
+    return to_units(amount, 2)
 
 
 def from_cents(cents: Column) -> Column:

@@ -20,13 +20,13 @@ AMORTIZATION_SCHEDULE = Table(
     "amortization_schedule",
     """application_id string NOT NULL, level_payment decimal(18,2) NOT NULL, month int NOT NULL,
     payment decimal(18,2) NOT NULL, interest decimal(18,2) NOT NULL,
-    balance decimal(18,2) NOT NULL""",
+    balance decimal(18,2) NOT NULL, interest_to_date decimal(18,2) NOT NULL""",
 )
 
 # Rates are carried in ten-thousandths of a percent a year; dividing by this gives a monthly share.
 _RATE_DIVISOR = 10_000 * 100 * 12
 _GREATEST_CENTS = 10**18
-_CENT_COLUMNS = ["level_payment", "payment", "interest", "balance"]
+_AMOUNTS = ["level_payment", "payment", "interest", "balance", "interest_to_date"]
 
 
 def approved_loans(applications: DataFrame) -> DataFrame:
@@ -51,10 +51,8 @@ def repayment_schedules(loans: DataFrame, label: str = "application_id") -> Data
         F.expr("bigint(CAST(greatest(interest_rate, 0) AS decimal(14,4)) * 10000) AS rate"),
         "term_months",
     )
-    cents = ", ".join(f"{name} bigint" for name in _CENT_COLUMNS)
-    months = terms.mapInArrow(_repay, f"{label} {dict(terms.dtypes)[label]}, month int, {cents}")
-    dollars = [f"CAST({name} * 0.01 AS decimal(18,2)) AS {name}" for name in _CENT_COLUMNS]
-    return months.selectExpr(label, "month", *dollars)
+    amounts = ", ".join(f"{name} decimal(18,2)" for name in _AMOUNTS)
+    return terms.mapInArrow(_repay, f"{label} {dict(terms.dtypes)[label]}, month int, {amounts}")
 
 
 def amortization_schedule(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -62,10 +60,12 @@ def amortization_schedule(spark: SparkSession, source: str, target: str | None =
     warehouse = Warehouse(spark, source, target)
     loans = approved_loans(warehouse.read(LOAN_APPLICATION))
     schedule = warehouse.replace(AMORTIZATION_SCHEDULE, repayment_schedules(loans))
-    return schedule.groupBy("application_id", "level_payment").agg(
-        F.max("month").alias("months"),
-        F.max_by("payment", "month").alias("final_payment"),
-        F.sum("interest").cast("decimal(18,2)").alias("total_interest"),
+    return schedule.where("balance = 0").selectExpr(
+        "application_id",
+        "level_payment",
+        "month AS months",
+        "payment AS final_payment",
+        "interest_to_date AS total_interest",
     )
 
 
@@ -73,8 +73,8 @@ def _repay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels, *figures = batch.columns
         balance, level, rate, term = (figure.to_numpy() for figure in figures)
-        names = [batch.schema.names[0], "month", *_CENT_COLUMNS]
-        month = 0
+        names = [batch.schema.names[0], "month", *_AMOUNTS]
+        month, to_date = 0, np.zeros_like(balance)
         while len(labels):
             month += 1
             if (balance * (1 + rate / _RATE_DIVISOR)).max() >= _GREATEST_CENTS:
@@ -85,9 +85,14 @@ def _repay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owed = balance + interest
             running = (month < term) & (owed > level)
             payment = np.where(running, level, owed)
-            balance = owed - payment
+            balance, to_date = owed - payment, to_date + interest
             months = np.full(len(labels), month, dtype=np.int32)
-            yield pa.record_batch([labels, months, level, payment, interest, balance], names=names)
+            amounts = map(_as_dollars, (level, payment, interest, balance, to_date))
+            yield pa.record_batch([labels, months, *amounts], names=names)
             if not running.all():
-                labels = labels.filter(running)
+                labels, to_date = labels.filter(running), to_date[running]
                 balance, level, rate, term = (x[running] for x in (balance, level, rate, term))
+
+
+def _as_dollars(cents: np.ndarray) -> pa.Array:
+    return pa.array(cents).cast(pa.decimal128(19, 0)).view(pa.decimal128(18, 2))

@@ -23,6 +23,7 @@ from lendflow.sources.delimited import (
     split_fields,
 )
 from lendflow.sources.files import LINE_KEY
+from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Warehouse
 
 DAILY_APPLICATIONS = Feed(
@@ -47,22 +48,19 @@ STG_LOAN_APPLICATION = Table(
 )
 
 
-def parse_applications(
-    lines: DataFrame, on_error: OnError = "reject"
-) -> tuple[DataFrame, DataFrame]:
-    """The typed applications with a clean ``loan_type``, and the rejected lines.
+def parse_applications(lines: DataFrame) -> DataFrame:
+    """Each line's typed application with a clean ``loan_type``, or the reason to reject it.
 
     Beyond its schema, an application needs a rate: no payment can be worked out without one.
     """
     lacks_rate = "reason IS NULL AND interest_rate IS NULL"
-    parsed = parse_lines(lines, DAILY_APPLICATIONS).withColumns(
+    return parse_lines(lines, DAILY_APPLICATIONS).withColumns(
         {
             "loan_type": clean_upper("loan_type"),
             "reason": F.expr(f"if({lacks_rate}, 'MISSING_RATE', reason)"),
             "column_name": F.expr(f"if({lacks_rate}, 'interest_rate', column_name)"),
         }
     )
-    return route_lines(parsed, on_error)
 
 
 def stage_applications(applications: DataFrame, run_time: datetime) -> DataFrame:
@@ -86,7 +84,7 @@ def store_applications(
     on_error: OnError = "reject",
 ) -> DataFrame:
     """Append each line to staging or to the quarantine; return the staged rows as stored."""
-    applications, rejects = parse_applications(lines, on_error)
+    applications, rejects = route_lines(materialize(parse_applications(lines)), on_error)
     staged = stage_applications(applications, run_time)
     stored, _ = run_together(
         warehouse.spark,
@@ -120,7 +118,8 @@ def application_rejects(
 ) -> DataFrame:
     """Quarantine and return each bad application line with its reason, or stop on the first."""
     warehouse = Warehouse(spark, source, target)
-    _, rejects = parse_applications(feed_lines(warehouse.source, DAILY_APPLICATIONS), on_error)
+    parsed = parse_applications(feed_lines(warehouse.source, DAILY_APPLICATIONS))
+    _, rejects = route_lines(parsed, on_error)
     return warehouse.append(APPLICATION_QUARANTINE, rejects, load_id(run_time))
 
 

@@ -35,7 +35,8 @@ def job_archetypes(
     """
     warehouse = Warehouse(spark, source, target)
     shape = ", ".join(f"log1p(size({counted}))" for counted in _SHAPE_COUNTS)
-    files = materialize(read_inventory(spark, source).selectExpr("path", f"array({shape}) AS shape"))
+    jobs = read_inventory(spark, source, "expressions")
+    files = materialize(jobs.selectExpr("path", f"array({shape}) AS shape"))
     distances = _squared_distances(_learn_centres(files, archetypes))
     assigned = files.selectExpr("*", f"{distances} AS to_centres").selectExpr(
         "path", "shape", "int(array_position(to_centres, array_min(to_centres))) - 1 AS archetype"

@@ -110,13 +110,17 @@ def _coincidences(records: DataFrame) -> DataFrame:
     like, and there are never more of them than there are values.
     """
     details = ", ".join(("given", "family", *_DETAILS))
-    return (
-        records.selectExpr("struct(*) AS record", f"posexplode(array({details})) AS (detail, value)")
+    pairs = (
+        records.selectExpr("customer_id", f"posexplode(array({details})) AS (detail, value)")
         .where("value IS NOT NULL")
         .groupBy("detail", "value")
-        .agg(F.min("record").alias("first"), F.max("record").alias("second"))
-        .where("first.customer_id < second.customer_id")
+        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("second_id"))
+        .where("first_id < second_id")
     )
+    for side in ("first", "second"):
+        whole = records.selectExpr(f"customer_id AS {side}_id", f"struct(*) AS {side}")
+        pairs = pairs.join(whole, f"{side}_id")
+    return pairs
 
 
 def _count_held_out_duplicates(records: DataFrame) -> int:

@@ -30,7 +30,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], shrinkage: float)
     if not positives or not negatives:
         return {INTERCEPT: math.log((positives + 0.5) / (negatives + 0.5))}
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    learner = LogisticRegression(regParam=shrinkage, tol=1e-4)
+    learner = LogisticRegression(regParam=shrinkage, tol=1e-3)
     model = learner.fit(examples.select("label", vector.alias("features")))
     return {INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))}
 

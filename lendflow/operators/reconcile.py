@@ -5,25 +5,33 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.functions.money import exact
+from lendflow.functions.money import to_units
 
+_PLACES = 4
 
-def match_status(difference: Column, tolerance: float) -> Column:
+
+def match_status(difference: Column, tolerance: Decimal | int) -> Column:
     """Label the exact difference "paid less expected"; null means that nothing was expected."""
     return (
         F.when(difference.isNull(), "UNMATCHED")
-        .when(F.abs(difference) <= Decimal(str(tolerance)), "MATCHED")
-        .when(difference > 0, "OVERPAYMENT")
-        .otherwise("UNDERPAYMENT")
+        .when(difference > tolerance, "OVERPAYMENT")
+        .when(difference < -tolerance, "UNDERPAYMENT")
+        .otherwise("MATCHED")
     )
 
 
 def reconcile(rows: DataFrame, actual: str, expected: str, tolerance: float) -> DataFrame:
     """Add ``match_status`` and the absolute ``variance``, then round all three amounts to cents.
 
-    The amounts are compared as decimals. As doubles, 100.01 would be more than a cent over 100.00.
+    The amounts are compared exactly, in ten-thousandths of a dollar. As doubles, 100.01 would be
+    more than a cent over 100.00.
     """
-    paid, due = exact(F.col(actual)), exact(F.col(expected))
-    amounts = {actual: paid, expected: due, "variance": F.abs(paid - due)}
-    rounded = {name: F.round(amount, 2).cast("double") for name, amount in amounts.items()}
-    return rows.withColumns({**rounded, "match_status": match_status(paid - due, tolerance)})
+    in_units = rows.withColumns({name: to_units(F.col(name), _PLACES) for name in (actual, expected)})
+    difference = f"({actual} - {expected})"
+    allowed = int(Decimal(str(tolerance)).scaleb(_PLACES))
+    amounts = {actual: actual, expected: expected, "variance": f"abs{difference}"}
+    rounded = {
+        name: F.expr(f"(({units} + if({units} < 0, -50, 50)) div 100) / 100")
+        for name, units in amounts.items()
+    }
+    return in_units.withColumns({**rounded, "match_status": match_status(F.expr(difference), allowed)})

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,7 +185,7 @@ def statement_reconciliation(
         )
         .withColumn("difference", exact(F.expr("amount_paid - amount_due")))
     )
-    status = match_status(F.col("difference"), tolerance)
+    status = match_status(F.col("difference"), Decimal(str(tolerance)))
     return statements.withColumn(
         "match_status", F.when(F.col("payments") == 0, "UNPAID").otherwise(status)
     )

@@ -45,7 +45,7 @@ def payment_variance_quantiles(
     payments = warehouse.read(INCOMING_PAYMENTS).select(
         "payment_id", "loan_id", "payment_date", "payment_amount"
     )
-    quantiles = F.percentile_approx("variance", [0.5, 0.9, 0.99], accuracy=10_000)
+    quantiles = F.percentile_approx("variance", [0.5, 0.9, 0.99], accuracy=1000)
     return (
         match_on_own_date(payments, amounts_due(warehouse), tolerance)
         .where("match_status IN ('OVERPAYMENT', 'UNDERPAYMENT')")

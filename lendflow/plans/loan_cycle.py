@@ -11,8 +11,9 @@ from lendflow.operators.rows import latest_per_key
 from lendflow.plans.steps import RunLog, Step, run_steps
 from lendflow.session import run_together
 from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_RISK_SCORES, Table
-from lendflow.sources.delimited import feed_lines
+from lendflow.sources.delimited import feed_lines, route_lines
 from lendflow.sources.files import LINE_KEY
+from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Warehouse
 
 # The applications that each cycle found in the files and not yet in loan_application.
@@ -66,7 +67,8 @@ def loan_decision_cycle(
 
 
 def _find_new_applications(warehouse: Warehouse, load: str) -> DataFrame:
-    applications, rejects = parse_applications(feed_lines(warehouse.source, DAILY_APPLICATIONS))
+    parsed = parse_applications(feed_lines(warehouse.source, DAILY_APPLICATIONS))
+    applications, rejects = route_lines(materialize(parsed))
     new = latest_per_key(applications, ["application_id"], LINE_KEY).join(
         warehouse.read_or_empty(LOAN_APPLICATION), "application_id", "left_anti"
     )

@@ -1,5 +1,6 @@
 """Delimited files: inbound feeds, read line by line, and outbound reports."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lendflow.operators.rows import with_costly_column
+from lendflow.operators.rows import use_all_cores, with_costly_column
 from lendflow.operators.validation import OnError, check_schema, enforce_schema, route_rejects
 from lendflow.sources.catalog import Table
 from lendflow.sources.files import LINE_DDL, LINE_KEY, read_lines
@@ -75,32 +76,32 @@ def split_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     empty field is null, quoted or not. Spark's CSV parser is not used here because it silently
     repairs broken quoting.
     """
+    names, text = feed.record.columns, F.col("line_text")
     separator = f"\\x{{{ord(feed.separator):x}}}"
-    field = rf'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
-    count = len(feed.record.columns)
-    text = F.col("line_text")
-    fields = F.when(
-        text.rlike(rf"\A(?:{field}{separator}){{{count - 1}}}+{field}\z"),
-        F.regexp_extract_all(F.concat(text, F.lit(feed.separator)), F.lit(f"({field}){separator}")),
+    field = rf'(?:"(?:[^"]+|"")*+"|[^"{separator}]*)'
+    is_intact = text.rlike(rf"\A(?:{field}{separator})*+{field}\z")
+    terminated = F.concat(text, F.lit(feed.separator))
+    quoted = F.regexp_extract_all(terminated, F.lit(f"({field}){separator}"))
+    fields = F.when(~text.contains('"'), F.split(text, re.escape(feed.separator))).when(
+        is_intact, F.transform(quoted, _unquoted)
     )
     records = lines.where((F.col("line_no") > feed.header_lines) & text.rlike(r"(?U)\S"))
-    unquoted = """nullif(if(startswith(_fields[{0}], '"'),
-        replace(substr(_fields[{0}], 2, length(_fields[{0}]) - 2), '""', '"'), _fields[{0}]), '')"""
-    return with_costly_column(records, "_fields", fields).selectExpr(
+    return with_costly_column(use_all_cores(records), "_fields", fields).selectExpr(
         *lines.columns,
-        "_fields IS NOT NULL AS well_formed",
-        *(f"{unquoted.format(no)} AS {name}" for no, name in enumerate(feed.record.columns)),
+        f"array_size(_fields) <=> {len(names)} AS well_formed",
+        *(f"nullif(get(_fields, {no}), '') AS {name}" for no, name in enumerate(names)),
     )
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each record line with its typed fields, and a ``reason`` and ``column_name`` if it is bad."""
     keep = [*lines.columns, "well_formed"]
-    return check_schema(split_fields(lines, feed), feed.record.schema, keep).selectExpr(
+    judged = check_schema(split_fields(lines, feed), feed.record.schema, keep).selectExpr(
         "* EXCEPT (well_formed, reason, column_name)",
         "if(well_formed, reason, 'MALFORMED') AS reason",
         "if(well_formed, column_name, NULL) AS column_name",
     )
+    return with_costly_column(judged, "_line", F.struct("*")).select("_line.*")
 
 
 def route_lines(parsed: DataFrame, on_error: OnError = "reject") -> tuple[DataFrame, DataFrame]:
@@ -138,3 +139,8 @@ def read_report(spark: SparkSession, path: str, table: Table, separator: str = "
     rows = spark.read.schema(table.ddl).options(enforceSchema=False, **options).csv(path)
     required = [f.name for f in table.schema if f.dataType == StringType() and not f.nullable]
     return enforce_schema(rows.fillna("", required), table.schema, "fail")[0]
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

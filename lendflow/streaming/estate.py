@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.access import accesses_of, edges_between, table_settings
+from lendflow.estate.access import accesses_of, edges_between
 from lendflow.estate.inventory import JOB_FILE_SUFFIX, parse_job_files, split_malformed
 from lendflow.operators.rows import latest_per_key
 from lendflow.session import run_together
@@ -58,8 +58,8 @@ def stream_job_dependencies(
     """Maintain and return the graph between each job's newest well-formed file."""
     warehouse = Warehouse(spark, source, target)
 
-    def revise(parsed: DataFrame, load: str) -> None:
-        files, malformed = split_malformed(parsed)
+    def revise(batch: DataFrame, load: str) -> None:
+        files, malformed = split_malformed(materialize(_parse_versions(batch)))
         run_together(
             spark,
             lambda: warehouse.append(MALFORMED_JOB_FILES, malformed, load),
@@ -67,7 +67,7 @@ def stream_job_dependencies(
         )
 
     documents = _arriving_documents(warehouse.source, pace)
-    run_stream(warehouse, "job_dependencies", documents, revise, pace, prepare=_parse_versions)
+    run_stream(warehouse, "job_dependencies", documents, revise, pace)
     return warehouse.read_or_empty(CURRENT_JOB_DEPENDENCIES)
 
 
@@ -83,4 +83,4 @@ def _arriving_documents(source: Folder, pace: Pace) -> DataFrame:
 def _parse_versions(documents: DataFrame) -> DataFrame:
     number = F.regexp_extract("path", rf"_0\.([0-9]+)\Q{JOB_FILE_SUFFIX}\E\z", 1)
     version = F.coalesce(number.try_cast("decimal(38,0)"), F.lit(0)).alias("version")
-    return parse_job_files(documents).select("path", "job_id", version, table_settings(), "well_formed")
+    return parse_job_files(documents, ["settings"]).select("*", version).drop("xml")

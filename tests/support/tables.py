@@ -1,5 +1,6 @@
 """Building, storing and comparing small tables."""
 
+import csv
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -32,6 +33,15 @@ def read_records(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
+def report_rows(report: Path, separator: str = ",") -> list[dict]:
+    """The records of a published report, read part by part without Spark."""
+    records = []
+    for part in sorted(report.glob("part-*")):
+        with open(part, newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file, delimiter=separator)
+    return records
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
