@@ -4,6 +4,7 @@ No job reads the wall clock to stamp or select rows. Each takes one ``run_time``
 task, a restarted job and a rerun of an old day all produce the same rows.
 """
 
+import re
 from calendar import monthrange
 from datetime import date, datetime
 from typing import NamedTuple
@@ -26,6 +27,7 @@ def calendar_quarter(day: date) -> Quarter:
     return Quarter(f"Q{number}-{day.year}", date(day.year, last_month - 2, 1), last_day)
 
 
-def load_id(run_time: datetime, *qualifiers: str | int | date) -> str:
+def load_id(run_time: datetime, *qualifiers: str | float | date) -> str:
     """Name what one run appends to a table, so that a rerun can tell it is already there."""
-    return "_".join([f"{run_time:%Y%m%dT%H%M%S}", *map(str, qualifiers)])
+    stamp = re.sub("[-:]", "", run_time.isoformat())
+    return re.sub(r"[^\w.-]", "-", "_".join([stamp, *map(str, qualifiers)]))

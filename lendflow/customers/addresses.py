@@ -13,7 +13,7 @@ from lendflow.session import run_together
 from lendflow.sources.catalog import Table
 from lendflow.sources.delimited import QUARANTINE_DDL, Feed, feed_lines, parse_lines, route_lines
 from lendflow.sources.files import LINE_KEY
-from lendflow.sources.storage import materialize
+from lendflow.sources.storage import Folder, materialize
 from lendflow.sources.warehouse import Warehouse
 
 ADDRESS_CORRECTIONS = Feed(
@@ -47,6 +47,11 @@ STREET_ABBREVIATIONS = {
 }
 
 
+def parse_corrections(lines: DataFrame) -> DataFrame:
+    """Each line's correction, or the reason to reject it."""
+    return parse_lines(lines, ADDRESS_CORRECTIONS)
+
+
 def standardize_corrections(corrections: DataFrame, run_time: datetime) -> DataFrame:
     """Each customer's last correction in standard form. It counts whole, nulls included."""
     has_zip4 = "contains(zip_code, '-') AND length(zip_code) >= 10"
@@ -63,7 +68,7 @@ def standardize_corrections(corrections: DataFrame, run_time: datetime) -> DataF
 
 def store_corrections(warehouse: Warehouse, lines: DataFrame, run_time: datetime, load: str) -> None:
     """Upsert corrections and quarantine bad lines. A line never displaces one of a later file."""
-    corrections, rejects = route_lines(materialize(parse_lines(lines, ADDRESS_CORRECTIONS)))
+    corrections, rejects = route_lines(materialize(parse_corrections(lines)))
     addresses = standardize_corrections(corrections, run_time)
     run_together(
         warehouse.spark,
@@ -84,3 +89,8 @@ def address_standardization(
     lines = feed_lines(warehouse.source, ADDRESS_CORRECTIONS)
     store_corrections(warehouse, lines, run_time, load_id(run_time))
     return warehouse.read(STG_ADDRESS_STANDARDIZED).drop(*LINE_KEY)
+
+
+def address_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """List the correction lines that break the declared schema, without storing anything."""
+    return route_lines(parse_corrections(feed_lines(Folder(spark, source), ADDRESS_CORRECTIONS)))[1]

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
 from lendflow.customers.extract import pending_updates, progress_load, stage_customers
-from lendflow.functions.dates import timestamp_literal
 from lendflow.operators import versioning
 from lendflow.operators.rows import latest_per_key
 from lendflow.session import run_together
-from lendflow.sources.catalog import CUSTOMER_MASTER, DIM_CUSTOMER, Table
+from lendflow.sources.catalog import CUSTOMER_MASTER, DIM_CUSTOMER
 from lendflow.sources.warehouse import Warehouse
 
 CUSTOMER_DIMENSION = versioning.Dimension(
@@ -20,11 +19,6 @@ CUSTOMER_DIMENSION = versioning.Dimension(
     tracked=("full_name", "email", "account_status", "credit_score"),
 )
 
-# The versions that each load added, for consumers that follow the dimension incrementally.
-DIM_CUSTOMER_CHANGES = Table(
-    "dim_customer_changes", f"{DIM_CUSTOMER.ddl}, loaded_at timestamp_ntz NOT NULL"
-)
-
 _ATTRIBUTES = ["customer_id", "ssn_masked", *CUSTOMER_DIMENSION.tracked]
 
 
@@ -53,14 +47,17 @@ def customer_dimension_load(
         .where("change_type != 'GONE'")
         .select(*_ATTRIBUTES, F.lit(effective_date or run_time.date()).alias("eff_start_date"))
     )
-    numbered = versioning.number_versions(changes, CUSTOMER_DIMENSION, first_key)
-    added = warehouse.append(
-        DIM_CUSTOMER_CHANGES,
-        numbered.withColumn("loaded_at", timestamp_literal(run_time)),
-        load_id(run_time, first_key),
-    )
+    added = versioning.number_versions(changes, CUSTOMER_DIMENSION, first_key)
     loaded = versioning.add_versions(versions, added, CUSTOMER_DIMENSION)
-    return warehouse.replace(DIM_CUSTOMER, loaded)
+    return warehouse.replace(DIM_CUSTOMER, loaded, load_id(run_time, "from", first_key))
+
+
+def versions_added(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """The versions added since the first load at ``run_time``, whose name holds its first key."""
+    prefix = load_id(run_time, "from", "")
+    first_load = next(load for load in warehouse.loads(DIM_CUSTOMER) if load.startswith(prefix))
+    first_key = int(first_load.removeprefix(prefix))
+    return warehouse.read(DIM_CUSTOMER).where(F.col("dim_customer_sk") >= first_key)
 
 
 def scd2_history(

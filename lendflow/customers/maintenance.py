@@ -5,12 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.clock import DEFAULT_RUN_TIME
-from lendflow.customers.addresses import ADDRESS_CORRECTIONS, standardize_corrections
+from lendflow.customers.addresses import (
+    ADDRESS_CORRECTIONS,
+    parse_corrections,
+    standardize_corrections,
+)
 from lendflow.functions.dates import timestamp_literal
 from lendflow.functions.text import join_present
 from lendflow.operators.merge import delete_matching, update_from, upsert
 from lendflow.sources.catalog import CUSTOMER_MASTER, CUSTOMER_UPDATES, DIM_CUSTOMER
-from lendflow.sources.delimited import feed_lines, parse_lines, route_lines
+from lendflow.sources.delimited import feed_lines, route_lines
 from lendflow.sources.warehouse import Warehouse
 
 
@@ -36,7 +40,7 @@ def table_update(
     """Write the standardized corrections onto known customers' addresses, and return the master."""
     warehouse = Warehouse(spark, source, target)
     lines = feed_lines(warehouse.source, ADDRESS_CORRECTIONS)
-    corrections, _ = route_lines(parse_lines(lines, ADDRESS_CORRECTIONS))
+    corrections, _ = route_lines(parse_corrections(lines))
     customers = update_from(
         warehouse.read(CUSTOMER_MASTER),
         standardize_corrections(corrections, run_time),

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from lendflow.clock import DEFAULT_RUN_TIME
 from lendflow.customers.duplicates import NAME_THRESHOLD, identity_evidence
+from lendflow.customers.extract import stage_customers
+from lendflow.customers.validation import contact_rules
 from lendflow.functions.money import exact_sum
+from lendflow.loans.servicing import loan_states
 from lendflow.operators.graph import connected_components
 from lendflow.operators.lookups import lookup
 from lendflow.operators.pairs import link_to_smallest
-from lendflow.operators.rows import latest_per_key
 from lendflow.operators.similar_names import similar_names
 from lendflow.operators.skew import salted_join
-from lendflow.sources.catalog import CUSTOMER_MASTER, LOAN_BALANCE, Table
+from lendflow.operators.validation import validate
+from lendflow.sources.catalog import CUSTOMER_MASTER, Table
 from lendflow.sources.warehouse import Warehouse
 
 CUSTOMER_CLUSTERS = Table(
@@ -61,12 +64,9 @@ def customer_exposure(
 ) -> DataFrame:
     """Total each person's loans and arrears over all their records, as of each loan's last bill."""
     warehouse = Warehouse(spark, source)
-    state = ["due_date", "days_past_due", "outstanding_balance", "monthly_payment_due", "customer_id"]
-    bills = warehouse.read(LOAN_BALANCE).where(F.col("due_date") <= run_time.date())
-    loans = latest_per_key(bills.select("loan_id", *state), ["loan_id"], state)
     persons = resolve_persons(warehouse.read(CUSTOMER_MASTER))
     totals = (
-        salted_join(loans, persons, ["customer_id"], "inner")
+        salted_join(loan_states(warehouse, run_time), persons, ["customer_id"], "inner")
         .groupBy("master_id")
         .agg(
             F.count("*").alias("loans"),
@@ -82,3 +82,26 @@ def customer_exposure(
         .join(totals, "master_id", "left")
         .fillna(0, ["loans", "outstanding", "monthly_due", "delinquent_loans"])
     )
+
+
+def golden_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Merge each person's records into one that holds the newest valid value of every detail."""
+    customers = Warehouse(spark, source).read(CUSTOMER_MASTER)
+    usable_when = {
+        "full_name": "true",
+        "ssn_masked": "ssn_valid",
+        "date_of_birth": "date_of_birth IS NOT NULL",
+        "email": "email_valid",
+        "phone_primary": "phone_valid",
+        "full_address": "zip_valid",
+    }
+    newest = (
+        F.expr(f"max_by({detail}, if({usable}, struct(last_updated, customer_id), NULL)) {detail}")
+        for detail, usable in usable_when.items()
+    )
+    return (
+        stage_customers(validate(customers, contact_rules()))
+        .join(resolve_persons(customers), "customer_id")
+        .groupBy("master_id")
+        .agg(F.expr("count(*) AS records"), *newest, F.expr("min(customer_since) customer_since"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.estate.access import accesses_of, edges_between, table_roles
+from lendflow.estate.complexity import SCORED_PARTS, complexity_of, effort_summary
 from lendflow.estate.declarations import STOCK_ROUTINES, parameters_shared_by, routines_used_by
 from lendflow.estate.inventory import read_inventory
 from lendflow.operators import graph
@@ -164,6 +165,23 @@ def migration_waves(spark: SparkSession, source: str) -> DataFrame:
     return waves_of(*_jobs_and_accesses(spark, source))
 
 
+def migration_plan(
+    spark: SparkSession, source: str, *, stock_routines: Sequence[str] = STOCK_ROUTINES
+) -> DataFrame:
+    """Size each migration wave: its jobs, its largest cycle, and its files' tiers and effort."""
+    files = materialize(read_inventory(spark, source, *SCORED_PARTS))
+    waves = waves_of(files.select("job_id").distinct(), materialize(accesses_of(files)))
+    return (
+        lookup(complexity_of(files, stock_routines), waves, ["job_id"])
+        .groupBy("wave")
+        .agg(
+            F.count_distinct("job_id").alias("jobs"),
+            F.max("group_size").alias("largest_group"),
+            *effort_summary(),
+        )
+    )
+
+
 def _jobs_and_accesses(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     files = materialize(read_inventory(spark, source, "settings").select("job_id", "nodes"))
     return files.select("job_id").distinct(), materialize(accesses_of(files))

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.complexity import effort_summary
+from lendflow.estate.access import accesses_of, edges_between
+from lendflow.estate.complexity import SCORED_PARTS, complexity_of, effort_summary
 from lendflow.estate.dependencies import EDGES
+from lendflow.estate.inventory import parse_job_files, read_job_files, split_malformed
 from lendflow.estate.listings import count_components
 from lendflow.sources.catalog import Table
 from lendflow.sources.json_reports import write_json_report
@@ -105,3 +107,14 @@ def publish_manifest(
     }
     write_json_report(reports, MANIFEST_REPORT, sections)
     return manifest
+
+
+def estate_summary(
+    spark: SparkSession, source: str, *, statuses: DataFrame | None = None
+) -> DataFrame:
+    """Size up a whole estate in one row, without publishing any report."""
+    parsed = parse_job_files(read_job_files(Folder(spark, source)), SCORED_PARTS).drop("xml")
+    jobs, malformed = split_malformed(materialize(parsed))
+    accesses = materialize(accesses_of(jobs))
+    manifest = manifest_of(jobs, materialize(complexity_of(jobs)), statuses)
+    return summarize_estate(manifest, malformed, edges_between(accesses, accesses))

@@ -1,17 +1,23 @@
-"""Enriching and extracting loan applications."""
+"""Checking, enriching and extracting loan applications."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendflow.clock import DEFAULT_RUN_TIME
+from lendflow.functions.money import is_valid_amount
 from lendflow.operators.lookups import lookup_in_force
 from lendflow.operators.screening import screen_amounts
+from lendflow.operators.validation import Rule, validate
 from lendflow.sources.catalog import DIM_CUSTOMER, INPUT_TABLES, LOAN_APPLICATION
 from lendflow.sources.connectors import read_query
 from lendflow.sources.warehouse import Warehouse
 
+LENDING_LIMIT = 500_000.0
+
 LARGE_APPLICATIONS_BY_SURNAME = """
     SELECT a.application_id, a.customer_id, c.last_name, a.requested_amount, a.application_date,
            a.status
@@ -42,8 +48,28 @@ def parameterized_query(
     return read_query(spark, sql, parameters, tables)
 
 
+def application_validation(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    limit: float = LENDING_LIMIT,
+) -> DataFrame:
+    """Check each application's figures for values that the scorecard would take without a word."""
+    rules = [
+        Rule("amount_valid", "INVALID_AMOUNT", is_valid_amount(F.col("requested_amount"), limit)),
+        Rule("term_valid", "INVALID_TERM", F.col("term_months") > 0),
+        Rule("rate_valid", "INVALID_RATE", F.col("interest_rate") >= 0),
+        Rule("income_valid", "INVALID_INCOME", F.col("annual_income") > 0),
+        Rule("score_valid", "INVALID_CREDIT_SCORE", F.col("credit_score").between(300, 850)),
+        Rule("date_valid", "DATED_AHEAD", F.col("application_date") <= run_time.date()),
+    ]
+    validated = validate(Warehouse(spark, source).read(LOAN_APPLICATION), rules)
+    return validated.select("application_id", *(rule.flag for rule in rules), "validation_errors")
+
+
 def enrich_amounts(
-    spark: SparkSession, source: str, *, limit: float = 500_000.0, places: int = 2
+    spark: SparkSession, source: str, *, limit: float = LENDING_LIMIT, places: int = 2
 ) -> DataFrame:
     """Round, format and validate each application's amount, and work out its monthly payment."""
     figures = ["requested_amount", "interest_rate", "term_months"]

@@ -23,7 +23,7 @@ from lendflow.sources.delimited import (
     split_fields,
 )
 from lendflow.sources.files import LINE_KEY
-from lendflow.sources.storage import materialize
+from lendflow.sources.storage import Folder, materialize
 from lendflow.sources.warehouse import Warehouse
 
 DAILY_APPLICATIONS = Feed(
@@ -108,6 +108,14 @@ def loan_application_ingest(
     return store_applications(warehouse, lines, run_time, load_id(run_time), on_error).drop(*LINE_KEY)
 
 
+def delivered_applications(
+    spark: SparkSession, source: str, *, on_error: OnError = "reject"
+) -> DataFrame:
+    """Read the accepted lines of the application files with all their fields, storing nothing."""
+    lines = feed_lines(Folder(spark, source), DAILY_APPLICATIONS)
+    return route_lines(parse_applications(lines), on_error)[0]
+
+
 def application_rejects(
     spark: SparkSession,
     source: str,
@@ -132,7 +140,7 @@ def normalize_dates(
     on_error: OnError = "reject",
 ) -> DataFrame:
     """Parse the date of every well-formed application line, convert it and label its quarter."""
-    lines = feed_lines(Warehouse(spark, source).source, DAILY_APPLICATIONS)
+    lines = feed_lines(Folder(spark, source), DAILY_APPLICATIONS)
     texts = (
         split_fields(lines, DAILY_APPLICATIONS)
         .where("well_formed")

@@ -10,6 +10,7 @@ from lendflow.functions.bands import Bands
 from lendflow.functions.dates import fiscal_quarter
 from lendflow.functions.money import exact_sum, share
 from lendflow.loans.scoring import CURRENT_SCORECARD, Scorecard, lacks_rate, score_applications
+from lendflow.operators.rows import group_rates
 from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_BALANCE, LOAN_RISK_SCORES
 from lendflow.sources.warehouse import Warehouse
 
@@ -17,6 +18,7 @@ DELINQUENCY_DAYS = (30, 60, 90)
 DELINQUENCY_BANDS = Bands(
     DELINQUENCY_DAYS, ("UP_TO_30", "OVER_30", "OVER_60", "OVER_90"), closed="right"
 )
+CREDIT_BANDS = Bands((650, 700, 750), ("UNDER_650", "650_TO_699", "700_TO_749", "750_AND_UP"))
 
 
 def with_days_past_due(applications: DataFrame, bills: DataFrame, run_time: datetime) -> DataFrame:
@@ -60,6 +62,24 @@ def portfolio_summary(
     )
 
 
+def credit_band_outcomes(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    bands: Bands = CREDIT_BANDS,
+) -> DataFrame:
+    """Compare declines and delinquency across credit score bands, to see whether the cuts hold."""
+    portfolio = loan_portfolio(Warehouse(spark, source), run_time)
+    return group_rates(
+        portfolio.withColumn("credit_band", bands.of(F.col("credit_score"))),
+        keys=["credit_band"],
+        size="applications",
+        counts={"with_bills": F.col("days_past_due").isNotNull(), **trouble_conditions()},
+        rates={"decline_rate": "declines"},
+    ).withColumn("delinquency_rate", share("delinquent_30", "with_bills"))
+
+
 def scorecard_backtest(
     spark: SparkSession,
     source: str,

@@ -1,9 +1,14 @@
-"""Payment statistics from mergeable sketches, whose size does not grow with the payments."""
+"""Payment statistics. Distinct counts and quantiles come from sketches of bounded size."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.clock import DEFAULT_RUN_TIME
+from lendflow.functions.money import exact_sum
 from lendflow.functions.sketches import distinct_sketch
+from lendflow.operators.rows import trailing_window
 from lendflow.payments.matching import TOLERANCE, amounts_due, match_on_own_date
 from lendflow.sources.catalog import INCOMING_PAYMENTS
 from lendflow.sources.warehouse import Warehouse
@@ -37,6 +42,29 @@ def trailing_paying_loans(spark: SparkSession, source: str, *, days: int = 30) -
     )
 
 
+def recent_receipts(
+    spark: SparkSession,
+    source: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    months: int = 1,
+    days: int = 0,
+) -> DataFrame:
+    """Total what has come in for each loan within the trailing months and days."""
+    payments = Warehouse(spark, source).read(INCOMING_PAYMENTS)
+    return (
+        trailing_window(payments, "received_at", run_time, months=months, days=days)
+        .select("payment_id", "loan_id", "payment_amount", "received_at")
+        .distinct()
+        .groupBy("loan_id")
+        .agg(
+            F.count("*").alias("payments"),
+            exact_sum("payment_amount").alias("amount_received"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
 def payment_variance_quantiles(
     spark: SparkSession, source: str, *, tolerance: float = TOLERANCE
 ) -> DataFrame:

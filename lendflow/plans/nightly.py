@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
 from lendflow.customers.addresses import address_standardization
-from lendflow.customers.dimension import DIM_CUSTOMER_CHANGES, customer_dimension_load
+from lendflow.customers.dimension import customer_dimension_load, versions_added
 from lendflow.customers.duplicates import dedup_customer
 from lendflow.customers.extract import STG_CUSTOMER, customer_extract
 from lendflow.customers.validation import CUSTOMER_VALIDATION_RESULTS, customer_validation
@@ -52,7 +52,7 @@ def nightly_steps(warehouse: Warehouse, run_time: datetime, parameters: JobParam
         return tonight(CUSTOMER_VALIDATION_RESULTS, "validated_at")
 
     def new_versions(_: DataFrame) -> DataFrame:
-        return tonight(DIM_CUSTOMER_CHANGES, "loaded_at")
+        return versions_added(warehouse, run_time)
 
     def exact_pairs(pairs: DataFrame) -> DataFrame:
         return pairs.where("match_type != 'NAME'")

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendflow.operators.validation import OnError
 from lendflow.session import run_together

@@ -41,6 +41,7 @@ def occ_compliance_report(
     ``quarter`` labels the rows and filters nothing; it defaults to the run date's quarter.
     """
     warehouse = Warehouse(spark, source, target)
+    quarter = quarter or calendar_quarter(run_time).label
     late = {f"delinquency_rate_{days}": f"delinquent_{days}" for days in DELINQUENCY_DAYS}
     report = group_rates(
         loan_portfolio(warehouse, run_time),
@@ -49,8 +50,8 @@ def occ_compliance_report(
         counts=trouble_conditions(),
         rates={"decline_rate": "declines", **late},
         also=[exact_sum("requested_amount").alias("total_volume")],
-    ).withColumn("quarter", F.lit(quarter or calendar_quarter(run_time).label))
-    return warehouse.append(OCC_COMPLIANCE_REPORT, report, load_id(run_time))
+    ).withColumn("quarter", F.lit(quarter))
+    return warehouse.append(OCC_COMPLIANCE_REPORT, report, load_id(run_time, quarter))
 
 
 def write_archive(reports: DataFrame, folder: Folder, name: str) -> str:

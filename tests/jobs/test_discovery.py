@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lendflow.estate.manifest import estate_summary
 from lendflow.plans.discovery import discovery_run, job_manifest
 from tests.support import plain_estate
 from tests.support.odd_rows import MADE_UP_PASSWORD
@@ -60,6 +61,11 @@ def test_summary(documents, run):
     ]
 
 
+def test_the_summary_alone_equals_that_of_the_run(spark, run):
+    jobs, _, summary = run
+    assert_same_rows(estate_summary(spark, jobs), summary)
+
+
 def test_reports_are_ordered_complete_and_free_of_passwords(run):
     _, output, _ = run
     scores = [job["complexity_score"] for job in section(output, "complexity_report.json/jobs")]

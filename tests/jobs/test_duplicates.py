@@ -7,14 +7,15 @@ from typing import NamedTuple
 
 import pytest
 
-from lendflow.customers.duplicates import CUSTOMER_DEDUP_LOG, dedup_customer, match_pairs
-from lendflow.customers.persons import customer_clusters, customer_exposure
+from lendflow.customers.duplicates import dedup_customer, dedup_log, match_pairs
+from lendflow.customers.persons import customer_clusters, customer_exposure, golden_customers
 from lendflow.models.duplicates import duplicate_match_model
 from lendflow.models.logistic import MODEL_QUALITY
+from lendflow.sources.catalog import CUSTOMER_MASTER
 from lendflow.sources.warehouse import Warehouse
 from tests.support.brute_force import jaro_winkler, smallest_connected
-from tests.support.records import NOON, TODAY
-from tests.support.tables import assert_same_rows, read_records, rows_of
+from tests.support.records import NOON, TODAY, customer
+from tests.support.tables import assert_same_rows, read_records, rows_of, write_table
 
 
 class Person(NamedTuple):
@@ -84,8 +85,7 @@ def test_staged_duplicates(spark, source, target, people):
     assert len(found) == len(set(found))
     assert certain <= set(found) <= certain | merely_similar
     assert len(merely_similar & set(found)) >= 0.95 * len(merely_similar)
-    logged = Warehouse(spark, source, target).read(CUSTOMER_DEDUP_LOG)
-    assert_same_rows(logged, [(row[0], row[1], row[4]) for row in found])
+    assert_same_rows(dedup_log(spark, source, target), [(row[0], row[1], row[4]) for row in found])
 
 
 def test_strong_matches(spark, source, strong_pairs):
@@ -114,6 +114,20 @@ def test_exposure(spark, source, masters):
     assert_same_rows(customer_exposure(spark, source), expected)
 
 
+def test_a_golden_record_keeps_the_newest_valid_details(spark, tmp_path):
+    # The identity numbers and addresses are made up.
+    old, new = {"last_updated": None}, {"last_name": "Newer", "customer_since": TODAY}
+    records = [
+        customer("C1", ssn="123-45-6789", phone_primary="5550100000", zip_code="12345", **old),
+        customer("C2", ssn="123-45-6789", email="A@example.test", phone_primary="unknown"),
+        customer("C3", ssn="000-00-0000", email="a@example.test", zip_code="1", **new),
+        customer("C4"),
+    ]
+    merged = ("Ada Newer", "***-**-6789", None, "a@example.test", "5550100000", "12345", TODAY)
+    golden = golden_customers(spark, write_table(tmp_path, CUSTOMER_MASTER, records))
+    assert_same_rows(golden, [("C1", 3, *merged), ("C4", 1, "Ada C4", *[None] * 6)])
+
+
 def test_the_match_model_finds_held_out_duplicates(spark, source, target, people):
     ssn = {person.id: person.ssn for person in people}
     judged = rows_of(duplicate_match_model(spark, source, target))

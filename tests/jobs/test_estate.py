@@ -7,12 +7,13 @@ from itertools import combinations
 import pytest
 
 from lendflow.estate import access, complexity, declarations, dependencies, expressions, listings
+from lendflow.estate.faults import job_faults
 from lendflow.estate.inventory import job_inventory
 from lendflow.estate.lineage import column_lineage, estate_column_lineage
 from lendflow.estate.similarity import similar_jobs
 from lendflow.sources.catalog import JOB_DOCUMENTS
 from tests.support import brute_force, plain_estate
-from tests.support.job_files import columns, element, flow, job_file, mapping, node
+from tests.support.job_files import columns, element, flow, job_file, mapping, moving_job, node
 from tests.support.plain_estate import JobFile
 from tests.support.tables import assert_same_rows, read_records, rows_of, write_table
 
@@ -247,6 +248,40 @@ def test_waves(spark, source, files):
     assert_same_rows(dependencies.migration_waves(spark, source), expected)
 
 
+def test_migration_plan(spark, tmp_path):
+    documents = [
+        moving_job("d/a_0.1.item", [], ["A"]),
+        moving_job("d/a_0.2.item", [], ["A"]),
+        moving_job("d/b_0.1.item", ["A", "C"], ["B"]),
+        moving_job("d/c_0.1.item", ["B"], ["C"]),
+    ]
+    plan = dependencies.migration_plan(spark, write_table(tmp_path, JOB_DOCUMENTS, documents))
+    assert_same_rows(plan, [(1, 1, 1, 2, 0, 0, 2.0, 1.0), (2, 2, 2, 2, 0, 0, 2.5, 1.3)])
+
+
+def test_faults(spark, source, files):
+    expected = set()
+    for f in files:
+        names = Counter(n["UNIQUE_NAME"] or "" for n in f.nodes)
+        ends = {c.get(end) for c in f.connections for end in ("source", "target")}
+        unset = {
+            name
+            for n in f.nodes
+            for _, _, text in n.expressions
+            for name in re.findall(r"(?a)\bVar\.(\w+)", text)
+            if ("__var__", name) not in (entry[:2] for entry in n.expressions)
+        }
+        faults = {
+            "REPEATED_NODE_NAME": {name for name in names if names[name] > 1},
+            "UNKNOWN_NODE": ends - set(names),
+            "UNCONNECTED_NODE": set(names) - ends if f.nodes[1:] else (),
+            "UNKNOWN_VARIABLE": unset,
+        }
+        expected |= {(f.path, fault, name) for fault in faults for name in faults[fault]}
+    assert len({fault for _, fault, _ in expected}) == 4
+    assert_same_rows(job_faults(spark, source), expected)
+
+
 def test_shared_parameters(spark, source, files):
     declared = {(name, f.job_id) for f in files for name in f.parameters if name is not None}
     assert_same_rows(declarations.shared_parameters(spark, source), with_counts(declared, 2))
