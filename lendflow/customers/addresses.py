@@ -66,7 +66,9 @@ def standardize_corrections(corrections: DataFrame, run_time: datetime) -> DataF
     )
 
 
-def store_corrections(warehouse: Warehouse, lines: DataFrame, run_time: datetime, load: str) -> None:
+def store_corrections(
+    warehouse: Warehouse, lines: DataFrame, run_time: datetime, load: str
+) -> None:
     """Upsert corrections and quarantine bad lines. A line never displaces one of a later file."""
     corrections, rejects = route_lines(materialize(parse_corrections(lines)))
     addresses = standardize_corrections(corrections, run_time)
@@ -84,7 +86,7 @@ def address_standardization(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Upsert the delivered corrections into ``stg_address_standardized``, and return its addresses."""
+    """Upsert the delivered corrections into ``stg_address_standardized``; return its addresses."""
     warehouse = Warehouse(spark, source, target)
     lines = feed_lines(warehouse.source, ADDRESS_CORRECTIONS)
     store_corrections(warehouse, lines, run_time, load_id(run_time))

@@ -52,7 +52,7 @@ def accesses_of(jobs: DataFrame, keep: Sequence[str] = ("job_id",)) -> DataFrame
 
 
 def edges_between(writers: DataFrame, readers: DataFrame) -> DataFrame:
-    """``from_job, to_job, via_table`` from the writes in one access list to the reads in another."""
+    """``from_job, to_job, via_table`` from one access list's writes to another's reads."""
     writes = writers.where("access = 'WRITE'").selectExpr("table_name via_table", "job_id from_job")
     reads = readers.where("access = 'READ'").selectExpr("table_name via_table", "job_id to_job")
     edges = pairs_across(writes, reads, ["via_table"]).where("from_job != to_job")
@@ -79,5 +79,5 @@ def table_access(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tables_referenced(spark: SparkSession, source: str) -> DataFrame:
-    """List every table that some job uses, showing the estate's outside sources and end products."""
+    """List every table that some job uses, showing the estate's sources and end products."""
     return table_roles(table_access(spark, source))

@@ -33,7 +33,7 @@ _EFFORT_PER_POINT = Bands(TIERS.cuts, (1, 2, 3))
 
 
 class _Factor(NamedTuple):
-    """For each element ``n`` of the array ``of`` that meets ``when``: points, and maybe a reason."""
+    """Each element ``n`` of the array ``of`` that meets ``when`` earns points, for a reason."""
 
     of: str
     when: str
@@ -46,7 +46,12 @@ _FACTORS = (
     _Factor("array(size(nodes))", "n >= 5", "10", "n || ' components'"),
     _Factor("array(size(nodes))", "n IN (3, 4)", "5"),
     _Factor("array(size(connections))", "n >= 4", "10", "n || ' connections (multi-flow)'"),
-    _Factor("array(expression_score)", "n > 30", "25", "'Complex tMap expressions (score=' || n || ')'"),
+    _Factor(
+        "array(expression_score)",
+        "n > 30",
+        "25",
+        "'Complex tMap expressions (score=' || n || ')'",
+    ),
     _Factor(
         "array(expression_score)",
         "n BETWEEN 16 AND 30",
@@ -56,7 +61,9 @@ _FACTORS = (
     _Factor("array(expression_score)", "n BETWEEN 1 AND 15", "5"),
     _Factor("output_flows", "n > 1", "15", "'tMap has ' || n || ' output flows (split/reject)'"),
     _Factor("joined_sources", "n > 1", "10 * (n - 1)", "'tMap joins ' || n || ' input sources'"),
-    _Factor("array(custom)", "size(n) > 0", "8 * size(n)", "'Custom routines: ' || array_join(n, ', ')"),
+    _Factor(
+        "array(custom)", "size(n) > 0", "8 * size(n)", "'Custom routines: ' || array_join(n, ', ')"
+    ),
     _Factor("array(parameter_count)", "n > 5", "5", "n || ' context parameters'"),
     _Factor("nodes.component_name", "n = 'tDBRow'", "10", "'Uses tDBRow (dynamic SQL execution)'"),
     _Factor("array(databases)", "size(n) > 1", "10", "'Cross-database: ' || array_join(n, ', ')"),
@@ -68,7 +75,8 @@ def complexity_of(jobs: DataFrame, stock_routines: Sequence[str] = STOCK_ROUTINE
     mappers = f"filter(nodes, m -> m.component_name = '{MAPPER}')"
     joining = "exists(m.expressions, e -> e.is_variable OR e.expression RLIKE 'row[23]')"
     sources = "filter(connections, c -> c.target_node = m.unique_name).source_node"
-    scores = f"transform(flatten({mappers}.expressions), e -> {expression_score_sql('e.expression')})"
+    texts = f"flatten({mappers}.expressions).expression"
+    scores = f"transform({texts}, text -> {expression_score_sql('text')})"
     measured = with_costly_column(jobs, "scores", F.expr(scores))
     measured = measured.withColumn("custom", custom_routines(stock_routines)).selectExpr(
         "*",
@@ -82,8 +90,9 @@ def complexity_of(jobs: DataFrame, stock_routines: Sequence[str] = STOCK_ROUTINE
         "array_sort(array_distinct(filter(nodes.db_version, v -> v != ''))) AS databases",
     )
     factors = ", ".join(
-        f"transform(filter({f.of}, n -> {f.when}), n -> struct({f.points} points, {f.reason} reason))"
-        for f in _FACTORS
+        f"""transform(filter({factor.of}, n -> {factor.when}),
+            n -> struct({factor.points} AS points, {factor.reason} AS reason))"""
+        for factor in _FACTORS
     )
     scored = measured.withColumn("factors", F.expr(f"concat({factors})")).selectExpr(
         "*",

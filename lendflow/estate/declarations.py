@@ -45,7 +45,8 @@ def parameters_shared_by(jobs: DataFrame) -> DataFrame:
 
 def routines_used_by(jobs: DataFrame, stock_routines: Sequence[str] = STOCK_ROUTINES) -> DataFrame:
     """``routine_name, job_id, job_count`` for every custom routine and job that declares it."""
-    declared = jobs.select(F.explode(custom_routines(stock_routines)).alias("routine_name"), "job_id")
+    names = F.explode(custom_routines(stock_routines))
+    declared = jobs.select(names.alias("routine_name"), "job_id")
     return with_group_size(declared.distinct(), ["routine_name"], "job_count")
 
 
@@ -74,9 +75,10 @@ def unused_parameters(spark: SparkSession, source: str) -> DataFrame:
     mentions = F.filter(quoted, lambda value: value.contains("context."))
     values = F.from_json(F.format_string("[%s]", F.array_join(mentions, ",")), "array<string>")
 
-    declaring = jobs.selectExpr("path", "xml", "flatten(contexts.parameters).parameter_name AS names")
+    declaring = jobs.withColumn("names", F.expr("flatten(contexts.parameters).parameter_name"))
     use = r"concat(r'context\.', regexp_replace(name, r'\p{Punct}', r'\\$0'), r'(?!\w)')"
-    unused = f"filter(array_distinct(names), name -> name != '' AND NOT exists(uses, v -> v RLIKE {use}))"
+    is_unused = f"name != '' AND NOT exists(uses, value -> value RLIKE {use})"
+    unused = f"filter(array_distinct(names), name -> {is_unused})"
     return (
         with_costly_column(declaring, "uses", values)
         .selectExpr("path", "names", f"explode({unused}) AS parameter_name")

@@ -1,4 +1,4 @@
-"""The dependency graph between jobs, how far a change reaches in it, and the order to migrate in."""
+"""The dependency graph between jobs, how far a change reaches, and the order to migrate in."""
 
 from collections.abc import Sequence
 

@@ -37,8 +37,8 @@ MALFORMED = Table("malformed", "path string")
 
 
 def read_job_files(source: Folder) -> DataFrame:
-    """``path, xml`` from the table ``job_documents.parquet``, or else the files below ``source``."""
-    table = source / f"{JOB_DOCUMENTS.name}.parquet"
+    """``path, xml`` from the table ``job_documents``, or else from the files below ``source``."""
+    table = source / JOB_DOCUMENTS.file_name
     if table.exists():
         return source.spark.read.schema(JOB_DOCUMENTS.ddl).parquet(table.path)
     return read_whole_files(source, f"*{JOB_FILE_SUFFIX}").toDF("path", "xml")

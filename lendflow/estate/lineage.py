@@ -22,7 +22,8 @@ _FLOW_COLUMN = ["path", "flow", "name"]
 
 _SELECT_LIST = r"(?is)\bSELECT\s+(?:DISTINCT\s+)?(.*?)\s+FROM\b"
 # An item of a select list runs to the next comma that is outside literals and parentheses.
-_SELECT_ITEM = r"(?:[^,()\x27]++|\x27[^\x27]*+\x27|\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\))++"
+_PARENTHESES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
+_SELECT_ITEM = rf"(?:[^,()\x27]++|\x27[^\x27]*+\x27|{_PARENTHESES})++"
 _LITERAL_OR_ALIAS = r"(?i)\x27[^\x27]*+\x27|(?<=[\w)\x27])\s+(?:AS\s+)?\w+\s*\z"
 _SQL_WORDS = "CASE|WHEN|THEN|ELSE|END|AND|OR|NOT|IS|IN|LIKE|BETWEEN|NULL|AS|DISTINCT|SYSDATE"
 _COLUMN_MENTION = rf"(?i)(?<![\w.])(?<!\bAS )(?!(?:{_SQL_WORDS})\b)[a-z_]\w*+(?:\.\w++)*+(?!\s*\()"
@@ -39,7 +40,8 @@ def mapper_lineage(jobs: DataFrame) -> DataFrame:
     scope = f"""struct(
         filter(connections, c -> c.target_node = unique_name).label AS inputs,
         transform(filter(expressions, e -> e.is_variable), e -> struct(
-            'Var.' || e.column_name AS name, {mentions.format("e.expression")} AS uses)) variables)"""
+            'Var.' || e.column_name AS name,
+            {mentions.format("e.expression")} AS uses)) AS variables)"""
     next_level = """array_except(
         flatten(filter(scope.variables, v -> array_contains(element_at(levels, -1), v.name)).uses),
         flatten(levels))"""
@@ -125,10 +127,11 @@ def estate_column_lineage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _through_mappers(filled: DataFrame, mapped: DataFrame) -> DataFrame:
-    """Add the flow columns that each written column comes from, one mapper further back per pass."""
+    """Add the flow columns behind each written column, one mapper further back per pass."""
     reached = frontier = filled
     while not frontier.isEmpty():
-        earlier = frontier.join(mapped, _FLOW_COLUMN).select("path", "used_flow", "used_name", "src")
+        used = frontier.join(mapped, _FLOW_COLUMN)
+        earlier = used.select("path", "used_flow", "used_name", "src")
         frontier = materialize(earlier.toDF(*reached.columns).subtract(reached))
         reached = reached.union(frontier)
     return reached

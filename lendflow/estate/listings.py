@@ -25,7 +25,8 @@ def job_columns(spark: SparkSession, source: str) -> DataFrame:
     nodes = components_of(read_inventory(spark, source, "schemas", "columns"))
     schemas = explode_numbered(nodes, ["path", "node_no"], "schemas", "schema_no")
     place = ["path", "node_no", "schema_no"]
-    columns = explode_numbered(schemas, [*place, "connector", "schema_name"], "columns", "column_no")
+    keep = [*place, "connector", "schema_name"]
+    columns = explode_numbered(schemas, keep, "columns", "column_no")
     return columns.selectExpr(*place, "column_no", f"* EXCEPT ({', '.join(place)}, column_no)")
 
 

@@ -49,7 +49,8 @@ def manifest_of(
         f"""filter(transform({outputs}, n -> btrim(n.table_text, '"')), name -> name != '')
             AS target_tables""",
         """struct(nvl(complexity_score, 0) AS complexity_score, nvl(tier, 'UNKNOWN') AS tier,
-            nvl(effort_hours, 0) AS effort_hours, nvl(reasons, array()) AS reasons) AS complexity""",
+            nvl(effort_hours, 0) AS effort_hours,
+            nvl(reasons, array()) AS reasons) AS complexity""",
         "nvl(conversion_status, 'NOT_STARTED') AS conversion_status",
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendflow.estate.inventory import read_inventory
 from lendflow.operators.pairs import pairs_across
+from lendflow.operators.rows import with_costly_column
 from lendflow.operators.similar_sets import similar_sets
 from lendflow.operators.skew import salted_join
 from lendflow.sources.storage import materialize
@@ -15,14 +16,11 @@ def near_copies(jobs: DataFrame, threshold: float) -> DataFrame:
 
     Files with the same set are compared as one, however many copies there are.
     """
+    texts = F.expr("sort_array(array_distinct(flatten(nodes.expressions).expression))")
     files = materialize(
-        jobs.selectExpr(
-            "path",
-            "job_id",
-            "explode(array(array_sort(array_distinct(flatten(nodes.expressions).expression)))) items",
-        )
+        with_costly_column(jobs, "items", texts)
         .where("size(items) > 0")
-        .withColumn("set_id", F.expr("unhex(sha2(to_json(items), 256))"))
+        .selectExpr("path", "job_id", "items", "unhex(sha2(to_json(items), 256)) AS set_id")
     )
     sets = files.groupBy("set_id").agg(F.first("items").alias("items"), F.count("*").alias("files"))
     sets = materialize(sets)

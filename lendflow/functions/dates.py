@@ -28,7 +28,7 @@ def format_date(day: Column | str, pattern: str) -> Column:
 
 
 def fiscal_quarter(day: Column | str) -> Column:
-    """A label such as ``Q1-FY2024``. Fiscal years start on October 1 and are named for their end."""
+    """A label such as ``Q1-FY2024``. A fiscal year starts on October 1 and is named for its end."""
     shifted = F.add_months(day, 3)
     return F.concat(F.lit("Q"), F.quarter(shifted), F.lit("-FY"), F.year(shifted))
 

@@ -18,7 +18,7 @@ def undashed(ssn: Column) -> Column:
 
 
 def is_valid_ssn(ssn: Column) -> Column:
-    """Whether an SSN could have been issued. Dashes are ignored wherever they are; spaces are not."""
+    """Whether an SSN could have been issued. Dashes are ignored anywhere; spaces are not."""
     return matches_whole(undashed(ssn), _ISSUED_SSN)
 
 

@@ -42,7 +42,7 @@ def parameterized_query(
     sql: str = LARGE_APPLICATIONS_BY_SURNAME,
     parameters: Mapping[str, Any] = DEFAULT_PARAMETERS,
 ) -> DataFrame:
-    """Run a SQL extract that names input tables as ``{table}`` and typed parameters as ``:name``."""
+    """Run a SQL extract that names input tables as ``{table}`` and parameters as ``:name``."""
     warehouse = Warehouse(spark, source)
     tables = {t.name: warehouse.read(t) for t in INPUT_TABLES if f"{{{t.name}}}" in sql}
     return read_query(spark, sql, parameters, tables)
@@ -73,9 +73,9 @@ def enrich_amounts(
 ) -> DataFrame:
     """Round, format and validate each application's amount, and work out its monthly payment."""
     figures = ["requested_amount", "interest_rate", "term_months"]
-    applications = Warehouse(spark, source).read(LOAN_APPLICATION).select("application_id", *figures)
+    rows = Warehouse(spark, source).read(LOAN_APPLICATION).select("application_id", *figures)
     amount, rate, term = figures
-    screened = screen_amounts(applications, amount, limit=limit, places=places, rate=rate, term=term)
+    screened = screen_amounts(rows, amount, limit=limit, places=places, rate=rate, term=term)
     return screened.drop(*figures)
 
 

@@ -105,7 +105,8 @@ def loan_application_ingest(
     """Append the delivered applications to ``stg_loan_application``, and return them."""
     warehouse = Warehouse(spark, source, target)
     lines = feed_lines(warehouse.source, DAILY_APPLICATIONS)
-    return store_applications(warehouse, lines, run_time, load_id(run_time), on_error).drop(*LINE_KEY)
+    staged = store_applications(warehouse, lines, run_time, load_id(run_time), on_error)
+    return staged.drop(*LINE_KEY)
 
 
 def delivered_applications(

@@ -1,7 +1,8 @@
 -- The rows of a table named applications under the current scorecard.
 SELECT * EXCLUDE (risk_score),
        annual_income > 0 AND interest_rate IS NULL AS missing_rate,
-       if(annual_income > 0, (monthly_payment * 12 + coalesce(existing_debt, 0)) / annual_income, 999)
+       if(annual_income > 0,
+          (monthly_payment * 12 + coalesce(existing_debt, 0)) / annual_income, 999)
            AS dti,
        CASE WHEN credit_score >= 750 THEN 100 WHEN credit_score >= 700 THEN 75
             WHEN credit_score >= 650 THEN 50 ELSE 25 END AS credit_points,

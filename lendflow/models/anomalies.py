@@ -46,13 +46,14 @@ def score_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
         / (others + {_PRIOR_PAYMENTS * _PRIOR_METHOD_SHARE}D)"""
     return lookup(observed, lookup(methods, habits, ["loan_id"]), method).selectExpr(
         *billed.columns,
-        *(f"{_surprise(name, spread)} AS {name}_surprise" for name, spread in _PRIOR_SPREAD.items()),
+        *(f"{_surprise(name)} AS {name}_surprise" for name in _PRIOR_SPREAD),
         f"abs(ln({method_share})) AS method_surprise",
         f"""amount_surprise + timing_surprise + method_surprise
             + if(due_date IS NULL, {_NO_BILL_SURPRISE}D, 0) AS anomaly_score""",
         """CASE WHEN due_date IS NULL THEN 'NO_BILL'
                 WHEN amount_surprise >= greatest(timing_surprise, method_surprise) THEN 'AMOUNT'
-                WHEN timing_surprise >= method_surprise THEN 'TIMING' ELSE 'METHOD' END AS reason""",
+                WHEN timing_surprise >= method_surprise THEN 'TIMING'
+                ELSE 'METHOD' END AS reason""",
     )
 
 
@@ -77,8 +78,9 @@ def payment_anomalies(spark: SparkSession, source: str, *, review_above: float =
     return ranked.withColumn("needs_review", F.col("anomaly_score") >= review_above)
 
 
-def _surprise(name: str, prior_spread: float) -> str:
+def _surprise(name: str) -> str:
     """SQL for ln(1 + z^2) of a figure among the loan's other payments; its tails are heavy."""
     mean = f"({name}_sum - {name}) / weight"
-    squares = f"({name}_squares - {name} * {name} + {_PRIOR_PAYMENTS * prior_spread**2}D) / weight"
+    prior = _PRIOR_PAYMENTS * _PRIOR_SPREAD[name] ** 2
+    squares = f"({name}_squares - {name} * {name} + {prior}D) / weight"
     return f"nvl(log1p(try_divide(pow({name} - {mean}, 2), {squares} - pow({mean}, 2))), 0)"

@@ -11,7 +11,8 @@ from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Warehouse
 
 JOB_ARCHETYPES = Table(
-    "job_archetypes", "archetype int NOT NULL, mean_vector array<double> NOT NULL, size bigint NOT NULL"
+    "job_archetypes",
+    "archetype int NOT NULL, mean_vector array<double> NOT NULL, size bigint NOT NULL",
 )
 
 # A job's shape is ln(1 + count) of these, in this order.

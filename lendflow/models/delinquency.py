@@ -9,6 +9,7 @@ from lendflow.clock import DEFAULT_RUN_TIME
 from lendflow.functions.money import monthly_payment, ratio
 from lendflow.functions.text import clean_upper
 from lendflow.loans.portfolio import with_days_past_due
+from lendflow.loans.ratios import loan_to_value
 from lendflow.models import logistic
 from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_BALANCE
 from lendflow.sources.storage import materialize
@@ -28,9 +29,7 @@ def application_features() -> dict[str, Column]:
     return {
         "credit": F.expr("least(greatest(credit_score, 300), 850) / 100"),
         "debt_to_income": F.least(burden, F.lit(1.0)),
-        "loan_to_value": F.expr(
-            "if(collateral_value > 0, least(greatest(requested_amount / collateral_value, 0), 2), 0)"
-        ),
+        "loan_to_value": F.least(F.greatest(loan_to_value(), F.lit(0.0)), F.lit(2.0)),
         "years_employed": F.expr("least(greatest(employment_years, 0), 10)"),
         "employment_unknown": F.expr("int(employment_years IS NULL)"),
         "rate": F.expr("least(greatest(interest_rate, 0), 40)"),
@@ -46,7 +45,8 @@ def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     levels = scored.groupBy(F.round("probability", 5).alias("level")).agg(
         F.expr("double(count_if(label = 1)) AS bad"), F.expr("double(count_if(label = 0)) AS good")
     )
-    figures = levels.withColumn("good_so_far", F.sum("good").over(Window.orderBy("level"))).selectExpr(
+    ranked = levels.withColumn("good_so_far", F.sum("good").over(Window.orderBy("level")))
+    figures = ranked.selectExpr(
         "nvl(sum(bad + good), 0) AS rows",
         "try_divide(sum(bad), sum(bad + good)) AS delinquency_rate",
         "try_divide(sum(bad * (good_so_far - good / 2)), sum(bad) * sum(good)) AS area_under_roc",
@@ -75,7 +75,8 @@ def delinquency_model(
         .when(F.col("application_date") < test_from, "TRAIN")
         .otherwise("TEST")
     )
-    billed = with_days_past_due(warehouse.read(LOAN_APPLICATION), warehouse.read(LOAN_BALANCE), run_time)
+    applications, bills = warehouse.read(LOAN_APPLICATION), warehouse.read(LOAN_BALANCE)
+    billed = with_days_past_due(applications, bills, run_time)
     examples = materialize(
         billed.select(
             "application_id",

@@ -7,7 +7,8 @@ from lendflow.functions.identifiers import is_valid_email, is_valid_ssn, undashe
 from lendflow.functions.text import clean_upper, digits_of
 from lendflow.models import logistic
 from lendflow.operators.ordering import assign_keys
-from lendflow.operators.pairs import pairs_sharing_a_key
+from lendflow.operators.pairs import pairs_in_blocks
+from lendflow.operators.skew import with_group_size
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_MASTER
 from lendflow.sources.storage import materialize
@@ -15,9 +16,8 @@ from lendflow.sources.warehouse import Warehouse
 
 MODEL_NAME = "duplicate_match"
 
-# A pair is examined if it agrees on all parts of one of these. Each joins a piece of the name to
-# another detail, so that a shared mailbox or a placeholder date does not pair up all who have it,
-# and a typo in one name leaves the other to find the pair.
+# A pair is examined if it agrees on all parts of one of these blocks. Each joins a detail to a
+# piece of one name, so that a typo in the other name does not hide the pair.
 _BLOCKS = (
     ("birth", "left(given, 4)"),
     ("birth", "left(family, 4)"),
@@ -30,6 +30,8 @@ _BLOCKS = (
     ("given", "family", "left(birth, 4)"),
     ("given", "family", "zip"),
 )
+# With more records than this, a block's detail is a placeholder that identifies nobody.
+_CROWDED = 50
 _DETAILS = ("birth", "email", "phone", "street", "zip")
 _LIKENESS = """1 - levenshtein(first.{0}, second.{0})
     / greatest(length(first.{0}), length(second.{0}), 1)"""
@@ -59,8 +61,10 @@ def comparable_records(customers: DataFrame) -> DataFrame:
     )
 
 
-def describe_pairs(pairs: DataFrame) -> DataFrame:
-    """The ids, label, ``held_out`` flag and features of pairs of comparable records."""
+def describe_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The ids, label, ``held_out`` flag and features of the pairs ``id_1, id_2``."""
+    for side, key in (("first", "id_1"), ("second", "id_2")):
+        pairs = pairs.join(records.selectExpr(f"customer_id AS {key}", f"struct(*) AS {side}"), key)
     return pairs.selectExpr(
         "first.customer_id AS customer_id_1",
         "second.customer_id AS customer_id_2",
@@ -80,21 +84,21 @@ def duplicate_match_model(
     """
     warehouse = Warehouse(spark, source, target)
     records = materialize(comparable_records(warehouse.read(CUSTOMER_MASTER)))
-    blocks = [F.expr(" || '|' || ".join(parts)) for parts in _BLOCKS]
     candidates, findable = run_together(
         spark,
-        lambda: materialize(describe_pairs(pairs_sharing_a_key(records, "customer_id", blocks))),
+        lambda: materialize(describe_pairs(_candidates(records), records)),
         lambda: _count_held_out_duplicates(records),
     )
     if logistic.stored_weights(warehouse, MODEL_NAME, version) is None:
-        examples = candidates.union(describe_pairs(_coincidences(records)))
+        examples = candidates.union(describe_pairs(_coincidences(records), records))
         training = materialize(examples.where("label IS NOT NULL AND NOT held_out"))
         weights = logistic.fit_logistic(training, list(_FEATURES), shrinkage=0.002)
         logistic.store_figures(warehouse, logistic.MODEL_WEIGHTS, MODEL_NAME, version, weights)
 
     estimate = logistic.probability(logistic.stored_weights(warehouse, MODEL_NAME, version))
     matches = candidates.withColumn("match_probability", estimate).where("match_probability >= 0.5")
-    judged, right = matches.where("held_out").selectExpr("count(label)", "count_if(label = 1)").first()
+    held_out = matches.where("held_out")
+    judged, right = held_out.selectExpr("count(label)", "count_if(label = 1)").first()
     quality = {
         "precision": right / judged if judged else None,
         "recall": right / findable if findable else None,
@@ -103,6 +107,19 @@ def duplicate_match_model(
     return matches.drop(*_FEATURES)
 
 
+def _candidates(records: DataFrame) -> DataFrame:
+    """The pairs worth examining. A crowded block is split further, by the whole name."""
+    keys = ", ".join(" || '|' || ".join(parts) for parts in _BLOCKS)
+    members = (
+        records.selectExpr("*", f"posexplode(array({keys})) AS (kind, key)")
+        .where("key IS NOT NULL")
+        .selectExpr("customer_id id", "xxhash64(kind, key) block", "xxhash64(given, family) name")
+    )
+    refined = F.expr(f"if(size > {_CROWDED}, xxhash64(block, name), block)")
+    sized = with_group_size(members, ["block"], "size", at_least=2)
+    return pairs_in_blocks(materialize(sized.select("id", refined.alias("block"))))
+
+
 def _coincidences(records: DataFrame) -> DataFrame:
     """One pair for every value that several records share.
 
@@ -110,17 +127,13 @@ def _coincidences(records: DataFrame) -> DataFrame:
     like, and there are never more of them than there are values.
     """
     details = ", ".join(("given", "family", *_DETAILS))
-    pairs = (
+    return (
         records.selectExpr("customer_id", f"posexplode(array({details})) AS (detail, value)")
         .where("value IS NOT NULL")
         .groupBy("detail", "value")
-        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("second_id"))
-        .where("first_id < second_id")
+        .agg(F.min("customer_id").alias("id_1"), F.max("customer_id").alias("id_2"))
+        .where("id_1 < id_2")
     )
-    for side in ("first", "second"):
-        whole = records.selectExpr(f"customer_id AS {side}_id", f"struct(*) AS {side}")
-        pairs = pairs.join(whole, f"{side}_id")
-    return pairs
 
 
 def _count_held_out_duplicates(records: DataFrame) -> int:

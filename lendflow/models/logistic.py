@@ -13,7 +13,8 @@ from lendflow.sources.catalog import Table
 from lendflow.sources.warehouse import Warehouse
 
 MODEL_WEIGHTS = Table(
-    "model_weights", "model string NOT NULL, version string NOT NULL, name string NOT NULL, value double"
+    "model_weights",
+    "model string NOT NULL, version string NOT NULL, name string NOT NULL, value double",
 )
 MODEL_QUALITY = Table("model_quality", MODEL_WEIGHTS.ddl)
 
@@ -37,12 +38,16 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], shrinkage: float)
 
 def probability(weights: Weights) -> Column:
     """The model's estimate, as a plain expression over the feature columns."""
-    terms = (f"{weight!r}D * {'1' if name == INTERCEPT else name}" for name, weight in weights.items())
+    terms = (f"{value!r}D * {1 if name == INTERCEPT else name}" for name, value in weights.items())
     return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
 def store_figures(
-    warehouse: Warehouse, table: Table, model: str, version: str, figures: Mapping[str, float | None]
+    warehouse: Warehouse,
+    table: Table,
+    model: str,
+    version: str,
+    figures: Mapping[str, float | None],
 ) -> None:
     """Record a model version's weights or quality figures. What is recorded is never changed."""
     columns = {"name": list(figures), "value": pa.array(figures.values(), pa.float64())}

@@ -44,7 +44,9 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, ends: DataFrame) ->
     ``ends`` those at which a goal is met, as ``node, goal``. The distance counts the edges between.
     """
     paths = _peak_paths(edges, F.min)
-    climbs = paths.where("dst_rank >= src_rank").selectExpr("src AS node", "dst AS peak", "distance")
+    climbs = paths.where("dst_rank >= src_rank").selectExpr(
+        "src AS node", "dst AS peak", "distance"
+    )
     descents = paths.where("src_rank >= dst_rank").selectExpr(
         "dst AS node", "src AS peak", "distance"
     )

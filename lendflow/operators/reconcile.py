@@ -26,7 +26,7 @@ def reconcile(rows: DataFrame, actual: str, expected: str, tolerance: float) ->
     The amounts are compared exactly, in ten-thousandths of a dollar. As doubles, 100.01 would be
     more than a cent over 100.00.
     """
-    in_units = rows.withColumns({name: to_units(F.col(name), _PLACES) for name in (actual, expected)})
+    in_units = {name: to_units(F.col(name), _PLACES) for name in (actual, expected)}
     difference = f"({actual} - {expected})"
     allowed = int(Decimal(str(tolerance)).scaleb(_PLACES))
     amounts = {actual: actual, expected: expected, "variance": f"abs{difference}"}
@@ -34,4 +34,5 @@ def reconcile(rows: DataFrame, actual: str, expected: str, tolerance: float) ->
         name: F.expr(f"(({units} + if({units} < 0, -50, 50)) div 100) / 100")
         for name, units in amounts.items()
     }
-    return in_units.withColumns({**rounded, "match_status": match_status(F.expr(difference), allowed)})
+    status = match_status(F.expr(difference), allowed)
+    return rows.withColumns(in_units).withColumns({**rounded, "match_status": status})

@@ -64,7 +64,7 @@ def group_rates(
 
 
 def explode_numbered(rows: DataFrame, keep: Sequence[str], array: str, number: str) -> DataFrame:
-    """A row per struct in ``array``: the ``keep`` columns, its ``number`` from 1, and its fields."""
+    """A row per struct in ``array``: the ``keep`` columns, its ``number`` from 1 and its fields."""
     # A plain explode makes Spark compute the array twice more, to filter out the empty ones first.
     exploded = rows.selectExpr(*keep, f"posexplode_outer({array}) AS (_place, _element)")
     present = exploded.where("_place IS NOT NULL")

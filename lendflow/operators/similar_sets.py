@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.operators.pairs import pairs_sharing_a_key
+from lendflow.operators.pairs import pairs_in_blocks
 from lendflow.operators.skew import salted_join
 from lendflow.sources.storage import materialize
 
@@ -27,15 +27,13 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     design = min(threshold, 0.95)
     width = max(int(math.log(_BAND_AGREEMENT) / math.log(design)), 1)
     bands = math.ceil(math.log(_MISS_PROBABILITY) / math.log(1 - design**width))
-    signed = sets.selectExpr("set_id", "transform(items, x -> xxhash64(x)) AS hashes").selectExpr(
-        "set_id",
-        f"""explode(array(transform(sequence(1, {bands}), band -> xxhash64(
-                transform(sequence(1, {width}), row ->
-                    array_min(transform(hashes, h -> xxhash64(h, band, row)))))))) AS bands""",
+    minimums = f"""transform(sequence(1, {width}), row ->
+        array_min(transform(hashes, hash -> xxhash64(hash, band, row))))"""
+    members = sets.selectExpr("set_id", "transform(items, x -> xxhash64(x)) AS hashes").selectExpr(
+        "set_id AS id",
+        f"explode(transform(sequence(1, {bands}), band -> xxhash64(band, {minimums}))) AS block",
     )
-    keys = [F.expr(f"bands[{band}]") for band in range(bands)]
-    candidates = pairs_sharing_a_key(materialize(signed), "set_id", keys)
-    pairs = materialize(candidates.selectExpr("first.set_id set_id_1", "second.set_id set_id_2"))
+    pairs = materialize(pairs_in_blocks(members).toDF("set_id_1", "set_id_2"))
     for side in (1, 2):
         contents = sets.selectExpr(f"set_id AS set_id_{side}", f"items AS items_{side}")
         pairs = salted_join(pairs, contents, [f"set_id_{side}"], "inner")

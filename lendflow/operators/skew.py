@@ -14,9 +14,15 @@ _HOTTEST_KEYS = 1000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within its own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark puts the size of some rows, or of all their input, within its broadcast limit.
+
+    The input is considered too because Spark sizes a join as the product of its sides.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    input_size = sum(leaves.apply(no).stats().sizeInBytes() for no in range(leaves.size()))
+    return min(plan.stats().sizeInBytes(), input_size) <= limit
 
 
 def task_count(rows: DataFrame) -> int:
@@ -72,7 +78,9 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
+def with_group_size(
+    rows: DataFrame, keys: Sequence[str], name: str, at_least: int = 1
+) -> DataFrame:
     """Add the size of each row's group, keeping groups of ``at_least`` rows with non-null keys."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
     return salted_join(rows, sizes, keys, "inner")

@@ -98,7 +98,8 @@ def payment_match(
     )
     bills = amounts_due(warehouse).where(F.col("due_date") <= day)
     billed = lookup(payments, bills, ["loan_id"], order_by=["due_date", "amount_due"])
-    verdicts = as_reconciliation(reconcile(billed, "payment_amount", "amount_due", tolerance), run_time)
+    matched = reconcile(billed, "payment_amount", "amount_due", tolerance)
+    verdicts = as_reconciliation(matched, run_time)
     stored = warehouse.append(PAYMENT_RECONCILIATION, verdicts, load_id(run_time, day))
     return stored.drop("payment_date", "due_date", "settlement_status")
 
@@ -127,7 +128,7 @@ def payment_match_backfill(
     matched = match_on_own_date(backlog, amounts_due(warehouse), tolerance)
     kept = warehouse.read_or_empty(PAYMENT_RECONCILIATION, months).where(~_is_paid_on(days))
     rows = kept.unionByName(as_reconciliation(matched, run_time))
-    warehouse.replace_partitions(PAYMENT_RECONCILIATION, rows, months, load_id(run_time, "backfill"))
+    warehouse.replace_partitions(PAYMENT_RECONCILIATION, rows, months, load_id(run_time))
     stored = stored_on(warehouse, PAYMENT_RECONCILIATION, *days)
     return stored.drop("customer_id", "reconciled_at", "settlement_status")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
 from lendflow.functions.bands import Bands
 from lendflow.functions.dates import timestamp_literal
-from lendflow.operators.rows import latest_per_key
+from lendflow.operators.skew import salted_join
 from lendflow.payments.matching import PAYMENT_RECONCILIATION, stored_on
 from lendflow.sources.catalog import INCOMING_PAYMENTS, Table
 from lendflow.sources.warehouse import Warehouse
@@ -38,34 +38,31 @@ def settlements_for(verdicts: DataFrame, run_time: datetime, auto_limit: float)
 
 
 def store_settlements(
-    warehouse: Warehouse, day: date, run_time: datetime, auto_limit: float = AUTO_LIMIT
+    warehouse: Warehouse, day: date | None, run_time: datetime, auto_limit: float = AUTO_LIMIT
 ) -> DataFrame:
-    """Settle a day's matched payments that have no settlement yet; return this run's."""
-    settled = stored_on(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id")
-    verdicts = stored_on(warehouse, PAYMENT_RECONCILIATION, day)
-    unsettled = latest_per_key(verdicts, ["payment_id"], ["reconciled_at"]).join(
-        settled, "payment_id", "left_anti"
-    )
-    settlements = settlements_for(unsettled, run_time, auto_limit)
-    return warehouse.append(PAYMENT_SETTLEMENT, settlements, load_id(run_time, day))
+    """Settle the matched payments that have no settlement yet; return this run's."""
+    settled = _rows_of(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id")
+    verdicts = _rows_of(warehouse, PAYMENT_RECONCILIATION, day)
+    unsettled = verdicts.join(settled, "payment_id", "left_anti")
+    settlements = settlements_for(unsettled, run_time, auto_limit).distinct()
+    return warehouse.append(PAYMENT_SETTLEMENT, settlements, load_id(run_time, day or "all"))
 
 
-def mark_reconciled(warehouse: Warehouse, day: date, run_time: datetime) -> None:
-    """Flag every delivery of a day's settled payments, as of the time each was settled.
+def mark_reconciled(warehouse: Warehouse, day: date | None, run_time: datetime) -> None:
+    """Flag every delivery of the settled payments, as of the time each was settled.
 
     This works from the stored settlements and not from what one run added, so it finishes the work
     of a run that stopped, and writes nothing for a day that is already done.
     """
-    settled = stored_on(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id", "settled_at")
-    unmarked = (
-        warehouse.read(INCOMING_PAYMENTS)
-        .where(F.col("payment_date") == day)
-        .where("reconciled IS DISTINCT FROM 'Y'")
-        .join(settled, "payment_id")
-    )
+    settled = _rows_of(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id", "settled_at")
+    deliveries = warehouse.read(INCOMING_PAYMENTS).where("reconciled IS DISTINCT FROM 'Y'")
+    if day:
+        deliveries = deliveries.where(F.col("payment_date") == day)
+    unmarked = salted_join(deliveries, settled, ["payment_id"], "inner")
     if not unmarked.isEmpty():
         flags = {"reconciled": F.lit("Y"), "reconciled_date": F.col("settled_at")}
-        warehouse.upsert(INCOMING_PAYMENTS, unmarked.withColumns(flags), load_id(run_time, day))
+        load = load_id(run_time, day or "all")
+        warehouse.upsert(INCOMING_PAYMENTS, unmarked.withColumns(flags), load)
 
 
 def settle_payments(
@@ -77,15 +74,14 @@ def settle_payments(
     payment_date: date | None = None,
     auto_limit: float = AUTO_LIMIT,
 ) -> DataFrame:
-    """Settle a day's matched payments and mark them reconciled; return the new settlements.
+    """Settle the matched payments and mark them reconciled; return this run's settlements.
 
-    The day defaults to the run date. Settlements are stored first, so a stop can leave a settled
-    payment unmarked for the next run to finish, but never a marked payment unsettled.
+    ``payment_date`` confines the work to one day's partition. Settlements are stored first, so a
+    stop can leave a settled payment for the next run to mark, but never a marked one unsettled.
     """
     warehouse = Warehouse(spark, source, target)
-    day = payment_date or run_time.date()
-    settlements = store_settlements(warehouse, day, run_time, auto_limit)
-    mark_reconciled(warehouse, day, run_time)
+    settlements = store_settlements(warehouse, payment_date, run_time, auto_limit)
+    mark_reconciled(warehouse, payment_date, run_time)
     return settlements.drop("payment_date")
 
 
@@ -98,3 +94,7 @@ def settlement_states(warehouse: Warehouse) -> DataFrame:
     )
     flags = warehouse.read(INCOMING_PAYMENTS).select("payment_id", "reconciled", "reconciled_date")
     return flags.distinct().join(settled, "payment_id", "left").fillna(0, ["settlements"])
+
+
+def _rows_of(warehouse: Warehouse, table: Table, day: date | None) -> DataFrame:
+    return stored_on(warehouse, table, day) if day else warehouse.read_or_empty(table)

@@ -87,6 +87,6 @@ def job_manifest(
     stock_routines: Sequence[str] = STOCK_ROUTINES,
     statuses: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish the migration manifest and the reports it rests on; return a flat row per job file."""
+    """Publish the migration manifest and the reports behind it; return a flat row per job file."""
     warehouse = Warehouse(spark, source, target)
     return flatten_manifest(discover(warehouse, start_at, stock_routines, statuses))

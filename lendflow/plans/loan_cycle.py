@@ -40,11 +40,14 @@ def loan_decision_cycle(
     def score() -> int:
         return loan_risk_scoring(*places, run_time=run_time, model_version=model_version).count()
 
+    def write_back() -> int:
+        return loan_status_update(*places, run_time=run_time).count()
+
     steps = [
         Step("ingest", lambda: _find_new_applications(warehouse, load).count()),
         Step("merge", lambda: _add_new_applications(warehouse, load).count(), ("ingest",)),
         Step("score", score, ("merge",)),
-        Step("write_back", lambda: loan_status_update(*places, run_time=run_time).count(), ("score",)),
+        Step("write_back", write_back, ("score",)),
     ]
     run_steps(steps, RunLog(warehouse, load_id(run_time, "loan_cycle")))
 

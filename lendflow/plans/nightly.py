@@ -27,7 +27,9 @@ from lendflow.sources.warehouse import Warehouse
 JobParameters = Mapping[str, Mapping[str, Any]]
 
 
-def nightly_steps(warehouse: Warehouse, run_time: datetime, parameters: JobParameters) -> list[Step]:
+def nightly_steps(
+    warehouse: Warehouse, run_time: datetime, parameters: JobParameters
+) -> list[Step]:
     """The night's jobs, what each must wait for, and what each reports as its row count."""
     places = (warehouse.spark, warehouse.source.path, warehouse.target.path)
 
@@ -46,7 +48,10 @@ def nightly_steps(warehouse: Warehouse, run_time: datetime, parameters: JobParam
         return warehouse.read(table).where(F.col(stamp) == timestamp_literal(run_time))
 
     def on_staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-        return lambda *args, **named: job(*args, staged=tonight(STG_CUSTOMER, "etl_load_ts"), **named)
+        def run(*args: Any, **named: Any) -> DataFrame:
+            return job(*args, staged=tonight(STG_CUSTOMER, "etl_load_ts"), **named)
+
+        return run
 
     def passes(_: DataFrame) -> DataFrame:
         return tonight(CUSTOMER_VALIDATION_RESULTS, "validated_at")

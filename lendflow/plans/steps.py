@@ -18,7 +18,7 @@ _EVENT_DDL = """job_name string, status string, started_at timestamp, ended_at t
 
 
 class Step(NamedTuple):
-    """A job that is safe to run again, returns its row count, and must follow the jobs ``after``."""
+    """A job that is safe to run again, returns its row count and follows the jobs ``after``."""
 
     name: str
     run: Callable[[], int]
@@ -85,7 +85,8 @@ def run_steps(steps: Sequence[Step], log: RunLog, only: str | None = None) -> No
             outcomes[step.name] = submit(pool, log.folder.spark, run_when_ready, step)
     errors = {name: done.exception() for name, done in outcomes.items() if done.exception()}
     if errors:
-        raise RunFailed(f"failed or not started: {', '.join(errors)}") from next(iter(errors.values()))
+        first_error = next(iter(errors.values()))
+        raise RunFailed(f"failed or not started: {', '.join(errors)}") from first_error
 
 
 def _needed_for(steps: Sequence[Step], only: str | None) -> list[Step]:

@@ -1,9 +1,10 @@
 """Copying operational tables and proving each copy with control totals."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendflow.operators.validation import OnError
 from lendflow.session import run_together
@@ -15,6 +16,7 @@ from lendflow.sources.catalog import (
     Table,
 )
 from lendflow.sources.connectors import FolderTable, Location, read_table
+from lendflow.sources.storage import Folder
 from lendflow.sources.warehouse import Warehouse
 
 # The operational tables, each with the amount that its control total sums.
@@ -25,36 +27,58 @@ CONTROL_AMOUNTS = {
     INCOMING_PAYMENTS: "payment_amount",
 }
 
+_TOTALS_DDL = """table_name string, row_count bigint, distinct_keys bigint, null_values bigint,
+    amount_total decimal(28,2)"""
+_ADDITIVE_TOTALS = ["row_count", "null_values", "amount_total"]
+
+
+class CopyMismatch(RuntimeError):
+    """A destination did not grow by exactly what was sent to it."""
+
+
+def control_totals(rows: DataFrame, table: Table, amount: str) -> DataFrame:
+    """One row of figures that a faithful copy shares with its original."""
+    nulls = " + ".join(f"int({name} IS NULL)" for name in table.columns)
+    total = f"coalesce(sum(CAST({amount} AS decimal(28,2))), 0)"
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        f"count(DISTINCT {table.columns[0]}) AS distinct_keys",
+        f"coalesce(sum({nulls}), 0) AS null_values",
+        f"CAST({total} AS decimal(28,2)) AS amount_total",
+    )
+
 
 def copy_table(
     spark: SparkSession,
     table: Table,
+    amount: str,
     origin: Location,
     destination: Location,
     rejects: Location | None = None,
-) -> DataFrame:
-    """Append a table's rows to ``destination`` under their declared schema, and read it back.
+) -> Row:
+    """Append a table's rows to ``destination``, check that they arrived, and return its totals.
 
-    Rows that break the schema go to ``rejects``; without such a place they stop the copy.
+    Rows that break the declared schema go to ``rejects``; without such a place they stop the copy.
     """
+
+    def additive_totals(rows: DataFrame) -> Row:
+        return control_totals(rows, table, amount).select(_ADDITIVE_TOTALS).first()
+
     rows, rejected = read_table(spark, origin, table, "reject" if rejects else "fail")
+    # Totalling comes first, so a bad row stops the copy before anything is written.
+    parts = [additive_totals(rows)]
+    if destination.exists(spark):
+        parts.append(additive_totals(destination.read(spark)))
     if rejects:
         rejects.append(rejected)
     destination.append(rows)
-    return destination.read(spark)
-
 
-def control_totals(rows: DataFrame, table: Table, amount: str) -> DataFrame:
-    """One row of figures that a faithful copy shares with its original."""
-    nulls = " + ".join(f"int({name} IS NULL)" for name in table.columns)
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        "count(*) AS row_count",
-        f"count(DISTINCT {table.columns[0]}) AS distinct_keys",
-        f"coalesce(sum({nulls}), 0) AS null_values",
-        f"""CAST(coalesce(sum(CAST({amount} AS decimal(28,2))), 0) AS decimal(28,2))
-            AS amount_total""",
-    )
+    totals = control_totals(destination.read(spark), table, amount).first()
+    for name in _ADDITIVE_TOTALS:
+        if totals[name] != (expected := sum(part[name] for part in parts)):
+            raise CopyMismatch(f"{name} of {table.name} is {totals[name]}, not {expected}")
+    return totals
 
 
 def table_scan(
@@ -74,13 +98,14 @@ def table_scan(
     warehouse = Warehouse(spark, source, target)
     copies = warehouse.target / "copies"
 
-    def copy(table: Table) -> DataFrame:
-        file_name = f"{table.name}.parquet"
-        origin = (origins or {}).get(table.name, FolderTable((warehouse.source / file_name).path))
-        destination = (destinations or {}).get(table.name, FolderTable((copies / file_name).path))
-        rejects = FolderTable((copies / "rejects" / file_name).path)
-        copied = copy_table(spark, table, origin, destination, rejects if on_error == "reject" else None)
-        return control_totals(copied, table, CONTROL_AMOUNTS[table])
+    def copy(table: Table, amount: str) -> dict:
+        def below(folder: Folder) -> FolderTable:
+            return FolderTable((folder / table.file_name).path)
+
+        origin = (origins or {}).get(table.name, below(warehouse.source))
+        destination = (destinations or {}).get(table.name, below(copies))
+        rejects = below(copies / "rejects") if on_error == "reject" else None
+        return copy_table(spark, table, amount, origin, destination, rejects).asDict()
 
-    totals = run_together(spark, *(partial(copy, table) for table in CONTROL_AMOUNTS))
-    return reduce(DataFrame.unionByName, totals)
+    totals = run_together(spark, *(partial(copy, *entry) for entry in CONTROL_AMOUNTS.items()))
+    return spark.createDataFrame(pa.Table.from_pylist(totals), _TOTALS_DDL)

@@ -39,7 +39,7 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.expr("count(*) AS row_count"),
             F.expr(f"count_if(`{name}` IS NULL) AS null_count"),
-            F.expr(f"max(length(`{name}`))" if kind == "string" else "int(NULL)").alias("max_length"),
+            F.max(F.length(name if kind == "string" else F.lit(None))).alias("max_length"),
             F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
         )
         for name, kind in rows.dtypes
@@ -49,7 +49,7 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every column of the operational tables. Distinct counts are within about 2 percent."""
+    """Profile every column of the operational tables, with distinct counts to about 2 percent."""
     warehouse = Warehouse(spark, source)
     profiles = (profile_columns(warehouse.read(table), table.name) for table in CONTROL_AMOUNTS)
     return reduce(DataFrame.unionByName, profiles)

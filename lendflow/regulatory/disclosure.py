@@ -96,7 +96,7 @@ def denial_rates(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Turn a period's disclosure rows into denial and approval rates by state and income bracket."""
+    """Turn a period's disclosures into denial and approval rates by state and income bracket."""
     rows = disclosure_rows(Warehouse(spark, source), *_period(run_time, start, end))
     state = clean_upper("state_code")
     action = F.col("action_taken")

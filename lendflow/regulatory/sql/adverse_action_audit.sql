@@ -10,6 +10,7 @@ SELECT application_id, finding, status, actions, first_action_date
 FROM (
     SELECT *, 'NO_ACTION' AS finding FROM cases WHERE status = 'AUTO_DECLINE' AND actions = 0
     UNION ALL SELECT *, 'NO_NOTICE' FROM cases WHERE actions > 0 AND notices = 0
-    UNION ALL SELECT *, 'APPROVED_WITH_ACTION' FROM cases WHERE status = 'AUTO_APPROVE' AND actions > 0
+    UNION ALL SELECT *, 'APPROVED_WITH_ACTION'
+              FROM cases WHERE status = 'AUTO_APPROVE' AND actions > 0
     UNION ALL SELECT *, 'ACTION_TOO_EARLY' FROM cases WHERE early > 0
 )

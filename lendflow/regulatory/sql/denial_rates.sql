@@ -1,4 +1,5 @@
-SELECT coalesce(nullif(upper(regexp_replace(state_code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), ''),
+SELECT coalesce(nullif(upper(
+                regexp_replace(state_code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), ''),
                 'UNKNOWN') AS state_code,
        income_bracket, count(*) AS applications,
        count(*) FILTER (action_taken IN ('DENIED', 'AUTO_DECLINE')) AS denied,

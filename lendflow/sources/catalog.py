@@ -25,6 +25,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder within a source folder."""
+        return f"{self.name}.parquet"
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators.validation import OnError, enforce_schema
 from lendflow.sources.catalog import Table
+from lendflow.sources.storage import Folder
 
 
 class Location(Protocol):
     """Somewhere a table can be read from and appended to."""
 
+    def exists(self, spark: SparkSession) -> bool: ...
+
     def read(self, spark: SparkSession) -> DataFrame: ...
 
     def append(self, rows: DataFrame) -> None: ...
@@ -25,6 +28,9 @@ class FolderTable:
     path: str
     format: str = "parquet"
 
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists()
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(self.path, format=self.format)
 
@@ -38,6 +44,9 @@ class CatalogTable:
 
     name: str
 
+    def exists(self, spark: SparkSession) -> bool:
+        return spark.catalog.tableExists(self.name)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
@@ -59,6 +68,10 @@ class DatabaseTable:
     split_on: str | None = None
     connections: int = 16
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Database tables are created by their owners, and reading a missing one is an error."""
+        return True
+
     def read(self, spark: SparkSession) -> DataFrame:
         ranges = {}
         if self.split_on:

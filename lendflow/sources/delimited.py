@@ -42,6 +42,11 @@ class Feed:
     def name(self) -> str:
         return self.record.name
 
+    @property
+    def lines(self) -> Table:
+        """The table that holds the feed where its files have been landed line by line."""
+        return Table(self.name, LINE_DDL)
+
 
 def read_delimited(
     spark: SparkSession,
@@ -63,7 +68,7 @@ def read_delimited(
 
 def feed_lines(source: Folder, feed: Feed) -> DataFrame:
     """A feed's lines: from the table ``<name>.parquet``, or else the raw files below ``<name>``."""
-    landed = source / f"{feed.name}.parquet"
+    landed = source / feed.lines.file_name
     if landed.exists():
         return source.spark.read.schema(LINE_DDL).parquet(landed.path)
     return read_lines(source / feed.name, feed.encoding)
@@ -107,7 +112,8 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def route_lines(parsed: DataFrame, on_error: OnError = "reject") -> tuple[DataFrame, DataFrame]:
     """Split parsed lines into records and quarantine rows, or stop on the first bad one."""
     records, rejects = route_rejects(parsed, on_error, identify_by=LINE_KEY)
-    return records.drop("line_text"), rejects.select(*LINE_KEY, "reason", "column_name", "line_text")
+    quarantined = rejects.select(*LINE_KEY, "reason", "column_name", "line_text")
+    return records.drop("line_text"), quarantined
 
 
 def write_delimited(

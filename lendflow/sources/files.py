@@ -19,13 +19,15 @@ def name_below(folder: Folder, uri: str = "_metadata.file_path") -> Column:
 
 def read_whole_files(folder: Folder, glob: str) -> DataFrame:
     """``file_name, text`` for every file below a folder whose name matches ``glob``."""
-    spark = folder.spark
-    scan = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    texts = scan.select(name_below(folder).alias("file_name"), F.col("value").alias("text"))
-    # A scan gives no row for a file of zero bytes, although the file is in its listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(name_below(folder, "uri").alias("file_name"), F.lit("").alias("text"))
-    return texts.union(empty.join(texts, "file_name", "left_anti"))
+    spark, search = folder.spark, {"recursiveFileLookup": True, "pathGlobFilter": glob}
+    file_name = name_below(folder).alias("file_name")
+    texts = spark.read.text(folder.path, wholetext=True, **search)
+    # A scan gives no row for a file of zero bytes, although the file is in Spark's listing. The
+    # binary source names the other files without opening them.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
+    filled = spark.read.load(folder.path, "binaryFile", **search).select(file_name)
+    empty = listing.select(name_below(folder, "uri")).subtract(filled).withColumn("text", F.lit(""))
+    return texts.select(file_name, F.col("value").alias("text")).union(empty)
 
 
 def read_lines(folder: Folder, encoding: str = "UTF-8") -> DataFrame:

@@ -24,5 +24,5 @@ def read_json_section(folder: Folder, name: str, section: Table) -> DataFrame:
     """One section of a published report, under its declared schema."""
     location = folder / name / section.name
     if not location.exists():
-        raise FileNotFoundError(f"{name} is missing from {folder.path}; run the stage that writes it")
+        raise FileNotFoundError(f"{name} is missing from {folder.path}; run its stage first")
     return folder.spark.read.json(location.path, schema=section.ddl, mode="FAILFAST", lineSep="\n")

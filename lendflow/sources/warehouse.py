@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lendflow.sources.catalog import Table
 from lendflow.sources.storage import Folder, new_shared_folder
 
-# Upserts are folded into a new state when there are this many, or they reach this share of its size.
+# Upserts are folded into a new state when there are this many, or they are this share of its size.
 _MOST_PENDING_UPSERTS = 100
 _GREATEST_PENDING_SHARE = 0.5
 
@@ -125,7 +125,7 @@ class Warehouse:
         states = [place for place, write in enumerate(writes) if write.kind == "replace"]
         if states:
             return writes[states[-1] :]
-        given = self.source / f"{table.name}.parquet"
+        given = self.source / table.file_name
         is_given = not table.partition_by and given.exists()
         return [_Write(given, "replace", "input"), *writes] if is_given else writes
 
@@ -172,7 +172,7 @@ class Warehouse:
         folder = home / f"{last_number + 1:08d}.{kind}.{load}"
         writer = rows.write
         if table.partition_by:
-            placed = rows.withColumn("part", F.expr(table.partition_by)).hint("rebalance", "part")
+            placed = rows.withColumn("part", F.expr(table.partition_by))
             writer = placed.write.partitionBy("part").mode("append")
         # A partition that ends up without rows still has to hide its earlier content.
         for partition in partitions:

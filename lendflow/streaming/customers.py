@@ -22,7 +22,8 @@ _TRACKED_DDL = "full_name string, email string, account_status string, credit_sc
 # Every update is kept: one that changed nothing may start a version once a late one precedes it.
 CUSTOMER_CHANGE_LOG = Table(
     "customer_change_log",
-    f"customer_id string NOT NULL, valid_from timestamp_ntz NOT NULL, update_id bigint, {_TRACKED_DDL}",
+    f"""customer_id string NOT NULL, valid_from timestamp_ntz NOT NULL, update_id bigint NOT NULL,
+    {_TRACKED_DDL}""",
 )
 
 CUSTOMER_HISTORY = Table(
@@ -83,7 +84,7 @@ def stream_customer_history(
     """Maintain a Type 2 history from the change feed, fitting late changes in; return it."""
     warehouse = Warehouse(spark, source, target)
     updates = stage_customers(table_stream(warehouse.source, CUSTOMER_UPDATES, pace))
-    changes = updates.selectExpr("customer_id", "last_updated AS valid_from", "update_id", *_TRACKED)
+    changes = updates.selectExpr("customer_id", "last_updated valid_from", "update_id", *_TRACKED)
 
     def revise(batch: DataFrame, load: str) -> None:
         revise_history(warehouse, batch, load)

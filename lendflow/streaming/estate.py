@@ -72,7 +72,7 @@ def stream_job_dependencies(
 
 
 def _arriving_documents(source: Folder, pace: Pace) -> DataFrame:
-    if (source / f"{JOB_DOCUMENTS.name}.parquet").exists():
+    if (source / JOB_DOCUMENTS.file_name).exists():
         return table_stream(source, JOB_DOCUMENTS, pace)
     files = arrivals(source, pace).text(
         source.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{JOB_FILE_SUFFIX}"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lendflow.sources.catalog import Table
 from lendflow.sources.delimited import Feed
-from lendflow.sources.files import LINE_DDL, locate_lines, number_lines
+from lendflow.sources.files import locate_lines, number_lines
 from lendflow.sources.storage import Folder, materialize, scratch_space
 from lendflow.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def arrivals(source: Folder, pace: Pace) -> DataStreamReader:
 def table_stream(source: Folder, table: Table, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that arrive at ``<source>/<name>.parquet``."""
     # Written as a glob, the path may be one file as well as a folder.
-    location = source / f"{{{table.name}.parquet}}"
+    location = source / f"{{{table.file_name}}}"
     return arrivals(source, pace).schema(table.ddl).parquet(location.path)
 
 
@@ -81,9 +81,8 @@ def run_feed_stream(
 ) -> None:
     """:func:`run_stream` over a feed's numbered lines, from its table of lines or its raw files."""
     source = warehouse.source
-    if (source / f"{feed.name}.parquet").exists():
-        lines = table_stream(source, Table(feed.name, LINE_DDL), pace)
-        run_stream(warehouse, name, lines, handle, pace)
+    if (source / feed.lines.file_name).exists():
+        run_stream(warehouse, name, table_stream(source, feed.lines, pace), handle, pace)
     else:
         folder = source / feed.name
         scan = arrivals(source, pace).text(folder.path, recursiveFileLookup=True)

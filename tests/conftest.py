@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many tiny jobs, which the JVM's optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

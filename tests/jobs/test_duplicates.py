@@ -99,7 +99,7 @@ def test_clusters(spark, source, masters):
 
 
 def test_exposure(spark, source, masters):
-    order = ["due_date", "days_past_due", "outstanding_balance", "monthly_payment_due", "customer_id"]
+    order = "due_date days_past_due outstanding_balance monthly_payment_due customer_id".split()
     bills = sorted(read_records(source, "loan_balance"), key=lambda bill: [bill[c] for c in order])
     loans = defaultdict(list)
     for bill in {bill["loan_id"]: bill for bill in bills if bill["due_date"] <= TODAY}.values():

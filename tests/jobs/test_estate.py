@@ -109,7 +109,8 @@ def test_components(spark, source, files):
 
 def test_columns(spark, source, files):
     expected = [
-        (f.path, n.number, schema_no, column_no, schema.get("connector", ""), schema.get("name", ""))
+        (f.path, n.number, schema_no, column_no)
+        + (schema.get("connector", ""), schema.get("name", ""))
         + tuple(map(c.get, ("name", "type", "length")))
         + (c.get("nullable") == "true", c.get("key") == "true", c.get("sourceType", ""))
         for f in files
@@ -227,7 +228,8 @@ def test_table_access(spark, source, files):
 def test_tables_referenced(spark, source, files):
     counts = Counter((table, kind) for _, table, kind in plain_estate.accesses(files))
     sizes = {(table, counts[table, "READ"], counts[table, "WRITE"]) for table, _ in counts}
-    expected = [(t, r, w, "INTERMEDIATE" if r and w else "SINK" if w else "SOURCE") for t, r, w in sizes]
+    roles = {(True, True): "INTERMEDIATE", (True, False): "SOURCE", (False, True): "SINK"}
+    expected = [(table, r, w, roles[r > 0, w > 0]) for table, r, w in sizes]
     assert_same_rows(access.tables_referenced(spark, source), expected)
 
 
@@ -364,7 +366,9 @@ def test_lineage_crosses_jobs_sql_mappers_and_cycles(spark, tmp_path):
             node("tSortRow", UNIQUE_NAME="sort"),
             node(
                 "tMap",
-                mapping({"out": {"KEY": "s.ID", "DUE": "Var.v", "NOTE": "s.NOTE"}}, [("v", "s.TOTAL")]),
+                mapping(
+                    {"out": {"KEY": "s.ID", "DUE": "Var.v", "NOTE": "s.NOTE"}}, [("v", "s.TOTAL")]
+                ),
                 UNIQUE_NAME="map",
             ),
             node("tUniqRow", UNIQUE_NAME="unique"),
@@ -382,8 +386,13 @@ def test_lineage_crosses_jobs_sql_mappers_and_cycles(spark, tmp_path):
         ),
         job_file(
             "d/report.item",
-            node("tDBInput", columns("key", "due", "note", "gap", "x"), UNIQUE_NAME="in", TABLE="staged"),
-            node("tFileInputDelimited", columns("DUE"), UNIQUE_NAME="trigger", FILENAME='"/in/t.csv"'),
+            node(
+                "tDBInput",
+                columns("key", "due", "note", "gap", "x"),
+                UNIQUE_NAME="in",
+                TABLE="staged",
+            ),
+            node("tFileInputDelimited", columns("DUE"), UNIQUE_NAME="go", FILENAME='"/in/t.csv"'),
             node(
                 "tFileOutputDelimited",
                 columns("KEY", "DUE", "NOTE", "GAP"),
@@ -391,7 +400,7 @@ def test_lineage_crosses_jobs_sql_mappers_and_cycles(spark, tmp_path):
                 FILENAME='context.dir + "/due.csv"',
             ),
             flow("in", "write", "row1"),
-            element("connection", source="trigger", target="write", label="ok", connectorName="SUBJOB_OK"),
+            flow("go", "write", "ok", connectorName="SUBJOB_OK"),
         ),
     ]
     traced = estate_column_lineage(spark, write_table(tmp_path, JOB_DOCUMENTS, documents))

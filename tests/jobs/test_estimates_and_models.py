@@ -47,7 +47,7 @@ def test_trailing_paying_loans(spark, source):
 
 def test_variance_quantiles(spark, source):
     exact = """
-        SELECT date_trunc('month', payment_date)::DATE, match_status, list(variance ORDER BY variance)
+        SELECT date_trunc('month', payment_date)::DATE, match_status, list_sort(list(variance))
         FROM {{judged_payments}} WHERE match_status LIKE '%PAYMENT' GROUP BY ALL"""
     groups = {row[:2]: row[2] for row in query(source, expand_sql(exact)).fetchall()}
     found = rows_of(payment_variance_quantiles(spark, source))
@@ -96,7 +96,8 @@ def test_archetypes_explain_most_of_the_variety(spark, source, target):
         return np.log1p([*endpoints, kinds.count("tMap"), kinds.count("tDBRow"), len(file.texts)])
 
     files = plain_estate.well_formed(read_records(source, "job_documents"))
-    found = {path: rest for path, *rest in rows_of(archetypes.job_archetypes(spark, source, target))}
+    clustered = archetypes.job_archetypes(spark, source, target)
+    found = {path: rest for path, *rest in rows_of(clustered)}
     shapes = np.array([shape(file) for file in files])
     numbers, distances = map(np.array, zip(*(found[file.path] for file in files)))
     assert len(found) == len(files) and set(numbers) == set(range(8))
@@ -109,7 +110,8 @@ def test_archetypes_explain_most_of_the_variety(spark, source, target):
 
 def test_few_shapes_get_an_archetype_each(spark, tmp_path):
     documents = [moving_job(f"d/{no}.item", "T" * reads, []) for no, reads in enumerate([1, 1, 2])]
-    found = archetypes.job_archetypes(spark, write_table(tmp_path, catalog.JOB_DOCUMENTS, documents))
+    source = write_table(tmp_path, catalog.JOB_DOCUMENTS, documents)
+    found = archetypes.job_archetypes(spark, source)
     assert_same_rows(found, [("d/0.item", 0, 0.0), ("d/1.item", 0, 0.0), ("d/2.item", 1, 0.0)])
 
 

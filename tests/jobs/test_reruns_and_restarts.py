@@ -1,6 +1,7 @@
 """What the jobs store, and that a rerun or a restart after a stop leaves the same state."""
 
 import json
+from bisect import insort
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -56,7 +57,7 @@ def test_the_extract_stops_on_a_row_that_breaks_the_schema(spark, tmp_path, targ
     assert not Warehouse(spark, source, target).loads(extract.STG_CUSTOMER)
 
 
-def test_each_validated_customer_is_stored_once_in_one_output(spark, small_source, target, warehouse):
+def test_each_verdict_is_stored_once_in_one_output(spark, small_source, target, warehouse):
     for _ in range(2):
         verdicts = validation.customer_validation(spark, small_source, target)
     passes = warehouse.read(validation.CUSTOMER_VALIDATION_RESULTS)
@@ -159,7 +160,8 @@ def test_a_restart_finishes_the_write_back_and_settles_nothing_twice(spark, paym
     written = report_rows(Path(target, "reports", "discrepancy_report_2024-01-15.csv"))
     assert_same_rows([row.values() for row in written], report.fillna(""))
     two_days_on = NOON + timedelta(days=2)
-    assert matching.payment_discrepancy(spark, payment_source, target, run_time=two_days_on).isEmpty()
+    later_report = matching.payment_discrepancy(spark, payment_source, target, run_time=two_days_on)
+    assert later_report.isEmpty()
 
 
 def test_a_held_payment_is_not_settled(spark, payment_source, target):
@@ -196,7 +198,7 @@ def logged_statuses(target: str) -> dict[str, list[str]]:
     statuses = {}
     for path in Path(target).glob("run_log/*/*.json"):
         event = json.loads(path.read_text())
-        statuses[event["job_name"]] = sorted([*statuses.get(event["job_name"], []), event["status"]])
+        insort(statuses.setdefault(event["job_name"], []), event["status"])
     return statuses
 
 
@@ -207,7 +209,8 @@ def test_a_stopped_night_holds_back_dependants_and_restarts(spark, small_source,
     assert stopped["loan_risk_scoring"] == ["FAILED", "RUNNING"]
     assert not stopped.keys() & {"loan_status_update", "cfpb_extract", "occ_compliance_report"}
 
-    assert_meets_spec(nightly_batch_run(spark, small_source, target), small_source, "nightly_row_counts")
+    restarted = nightly_batch_run(spark, small_source, target)
+    assert_meets_spec(restarted, small_source, "nightly_row_counts")
     finished = logged_statuses(target)
     assert finished["customer_extract"] == finished["cfpb_extract"] == ["RUNNING", "SUCCESS"]
     assert finished["payment_settlement"] == ["FAILED", "RUNNING", "RUNNING", "SUCCESS"]

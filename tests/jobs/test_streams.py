@@ -64,7 +64,12 @@ def test_table_streams(spark, source, tmp_path, target, job, table_name, stop_at
 @pytest.mark.parametrize(
     "job, feed, stop_at, spec",
     [
-        (feeds.stream_address_upsert, "address_corrections", "address_quarantine", "latest_addresses"),
+        (
+            feeds.stream_address_upsert,
+            "address_corrections",
+            "address_quarantine",
+            "latest_addresses",
+        ),
         (
             feeds.stream_application_ingest,
             "daily_applications",
@@ -97,18 +102,21 @@ def test_the_graph_follows_each_jobs_newest_file(spark, source, tmp_path, target
 
     documents = read_records(source, "job_documents")
     files = sorted(plain_estate.well_formed(documents), key=lambda file: (file.version, file.path))
-    assert_same_rows(edges, plain_estate.dependencies({file.job_id: file for file in files}.values()))
-    unreadable = {d["path"] for d in documents if d["path"].endswith(".item")} - {f.path for f in files}
+    newest = {file.job_id: file for file in files}
+    assert_same_rows(edges, plain_estate.dependencies(newest.values()))
+    job_paths = {document["path"] for document in documents if document["path"].endswith(".item")}
+    unreadable = job_paths - {file.path for file in files}
     reported = Warehouse(spark, inbox, target).read(estate.MALFORMED_JOB_FILES)
     assert_same_rows(reported, [(path,) for path in unreadable])
 
 
 def test_a_newer_version_takes_edges_away_and_an_older_one_adds_none(spark, tmp_path, target):
     def arrive(*documents: dict):
-        drop_files(tmp_path / "jobs", [(document["path"], document["xml"]) for document in documents])
+        drop_files(tmp_path / "jobs", [tuple(document.values()) for document in documents])
         return estate.stream_job_dependencies(spark, str(tmp_path / "jobs"), target)
 
-    first = arrive(moving_job("d/w_0.9.item", [], ["A"]), moving_job("d/r_0.2.item", ["A", "B"], []))
+    reader = moving_job("d/r_0.2.item", ["A", "B"], [])
+    first = arrive(moving_job("d/w_0.9.item", [], ["A"]), reader)
     assert_same_rows(first, [("d/w", "d/r", "A")])
     second = arrive(
         moving_job("d/w_0.10.item", [], ["B", "C"]),

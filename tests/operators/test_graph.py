@@ -20,7 +20,8 @@ def edge_table(spark, edges):
 
 
 def test_connected_components(spark, large_data_plans):
-    expected = [pair for pair in brute_force.smallest_connected(EDGES).items() if pair[0] != pair[1]]
+    roots = brute_force.smallest_connected(EDGES)
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert_same_rows(graph.connected_components(edge_table(spark, EDGES)), expected)
 
 
@@ -53,7 +54,8 @@ def test_longest_distances(spark):
 def test_a_hub_does_not_pair_its_two_sides(spark):
     """Ten billion pairs of nodes are connected through this hub, so listing them would not end."""
     edges = spark.range(1, 100_001).selectExpr("stack(2, id, 0L, 0L, -id) AS (src, dst)")
-    assert_same_rows(graph.longest_distances(edges).groupBy("depth").count(), [(1, 1), (2, 100_000)])
+    nodes_by_depth = graph.longest_distances(edges).groupBy("depth").count()
+    assert_same_rows(nodes_by_depth, [(1, 1), (2, 100_000)])
 
 
 def test_graphs_without_edges(spark):

@@ -40,12 +40,14 @@ def test_no_tile_holds_much_more_than_its_size(spark):
 
 
 def test_each_pair_that_shares_a_key_comes_once(spark):
-    pairs = pairs_sharing_a_key(frame(spark, "id int, a int, b int", RECORDS), "id", "ab", tile_size=7)
+    records = frame(spark, "id int, a int, b int", RECORDS)
+    pairs = pairs_sharing_a_key(records, "id", ["a", "b"], tile_size=7)
     assert_same_rows(pairs.select("first.id", "second.id").toDF("x", "y"), SHARING)
 
 
 def test_links_connect_what_the_pairs_would(spark):
-    links = rows_of(link_to_smallest(frame(spark, "id int, a int, b int", RECORDS), "id", "ab"))
+    records = frame(spark, "id int, a int, b int", RECORDS)
+    links = rows_of(link_to_smallest(records, "id", ["a", "b"]))
     assert len(links) <= 2 * len(RECORDS)
     assert brute_force.smallest_connected(links) == brute_force.smallest_connected(SHARING)
 
@@ -76,7 +78,8 @@ def test_connecting_pairs_are_fewer_but_connect_the_same_names(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_sets(spark, threshold):
     generator = random.Random(1)
-    sets = [{"common", *generator.sample("abcdefghijkl", generator.randint(1, 9))} for _ in range(80)]
+    letters = "abcdefghijkl"
+    sets = [{"common", *generator.sample(letters, generator.randint(1, 9))} for _ in range(80)]
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)

@@ -66,7 +66,8 @@ def test_schema_enforcement_sets_bad_rows_aside_or_stops(spark):
     rows = frame(spark, "ID double, day string", [(1.0, " 2024-01-15"), (1.5, None), (None, "x")])
     good, bad = enforce_schema(rows, schema, "reject")
     assert_same_rows(good, [(1, date(2024, 1, 15))])
-    assert_same_rows(bad, [("BAD_TYPE", "id", '{"ID":1.5}'), ("MISSING_VALUE", "id", '{"day":"x"}')])
+    faults = [("BAD_TYPE", "id", '{"ID":1.5}'), ("MISSING_VALUE", "id", '{"day":"x"}')]
+    assert_same_rows(bad, faults)
     with pytest.raises(PySparkException, match="BAD_TYPE id|MISSING_VALUE id"):
         enforce_schema(rows, schema, "fail")[0].count()
     with pytest.raises(ValueError, match="absent"):

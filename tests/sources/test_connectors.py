@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lendflow.loans.applications import DEFAULT_PARAMETERS, parameterized_query
-from lendflow.quality.copies import copy_table
+from lendflow.quality.copies import CopyMismatch, copy_table
 from lendflow.sources.audit import log_rows
 from lendflow.sources.catalog import Table
 from lendflow.sources.connectors import CatalogTable, DatabaseTable, FolderTable
@@ -16,20 +16,35 @@ THINGS = Table("things", "id bigint NOT NULL, note string")
 
 
 def test_a_copy_from_a_folder_to_the_catalog_and_back(spark, tmp_path):
-    origin, rejects = FolderTable(str(tmp_path / "origin"), "orc"), FolderTable(str(tmp_path / "bad"))
+    origin = FolderTable(str(tmp_path / "origin"), "orc")
+    rejects = FolderTable(str(tmp_path / "rejects"))
     origin.append(frame(spark, "note string, id int", [("a", 1), ("a", 1), (None, 2), ("b", None)]))
     spark.sql(f"CREATE TABLE copied (id bigint, note string) USING parquet LOCATION '{tmp_path}/t'")
-    copy_table(spark, THINGS, origin, CatalogTable("default.copied"), rejects)
-    back = copy_table(spark, THINGS, CatalogTable("copied"), FolderTable(str(tmp_path / "back")))
-    assert_same_rows(back, [(1, "a"), (1, "a"), (2, None)])
+    copy_table(spark, THINGS, "id", origin, CatalogTable("default.copied"), rejects)
+    back = FolderTable(str(tmp_path / "back"))
+    back.append(frame(spark, THINGS.ddl, [(7, "there before")]))
+    assert copy_table(spark, THINGS, "id", CatalogTable("copied"), back) == ("things", 4, 3, 1, 11)
+    assert_same_rows(back.read(spark), [(1, "a"), (1, "a"), (2, None), (7, "there before")])
     assert_same_rows(rejects.read(spark), [("MISSING_VALUE", "id", '{"note":"b"}')])
     with pytest.raises(PySparkException, match="MISSING_VALUE id"):
-        copy_table(spark, THINGS, origin, FolderTable(str(tmp_path / "strict")))
+        copy_table(spark, THINGS, "id", origin, FolderTable(str(tmp_path / "strict")))
+
+
+def test_a_copy_that_loses_rows_is_refused(spark, tmp_path):
+    class Deduplicating(FolderTable):
+        def append(self, rows):
+            super().append(rows.distinct())
+
+    origin = FolderTable(str(tmp_path / "origin"))
+    origin.append(frame(spark, THINGS.ddl, [(1, "a"), (1, "a")]))
+    with pytest.raises(CopyMismatch, match="row_count of things is 1, not 2"):
+        copy_table(spark, THINGS, "id", origin, Deduplicating(str(tmp_path / "copy")))
 
 
 def test_a_database_table_is_read_in_ranges_and_hides_its_credentials():
     # The address and password are made up, and no database is contacted.
-    table = DatabaseTable("jdbc:example://db", "loans", {"password": "made-up"}, "id", connections=4)
+    credentials = {"password": "made-up"}
+    table = DatabaseTable("jdbc:example://db", "loans", credentials, split_on="id", connections=4)
     session, rows = MagicMock(), MagicMock()
     session.read.load.return_value.first.return_value = (5, 90)
     table.read(session)
@@ -42,7 +57,8 @@ def test_a_database_table_is_read_in_ranges_and_hides_its_credentials():
 
 
 @pytest.mark.parametrize(
-    "name_start, expected", [("O'Hara%", [("Y4",)]), ("%", []), ("x') OR ('1' = '1", []), ("{a}", [])]
+    "name_start, expected",
+    [("O'Hara%", [("Y4",)]), ("%", []), ("x') OR ('1' = '1", []), ("{a}", [])],
 )
 def test_a_query_parameter_is_only_ever_a_value(spark, source, name_start, expected):
     parameters = {**DEFAULT_PARAMETERS, "name_start": name_start}

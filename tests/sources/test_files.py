@@ -32,7 +32,11 @@ def test_delimited_files_are_typed_and_bad_lines_set_aside(spark, delivery):
     assert_same_rows(records, [(name, 2, 1, 'é|"x"', date(2024, 1, 15)), (name, 4, 2, None, None)])
     assert_same_rows(
         rejects.drop("file_name"),
-        [(5, "BAD_TYPE", "id", "x||"), (6, "MALFORMED", None, '3|"open|'), (7, "MALFORMED", None, "4|")],
+        [
+            (5, "BAD_TYPE", "id", "x||"),
+            (6, "MALFORMED", None, '3|"open|'),
+            (7, "MALFORMED", None, "4|"),
+        ],
     )
 
 

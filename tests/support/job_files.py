@@ -33,8 +33,8 @@ def mapping(outputs: Mapping[str, Mapping[str, str]], variables: Iterable[tuple]
     return element("nodeData", element("varTables", *entries(variables), name="Var"), *tables)
 
 
-def flow(source: str, target: str, label: str) -> str:
-    return element("connection", source=source, target=target, label=label)
+def flow(source: str, target: str, label: str, **attributes: str) -> str:
+    return element("connection", source=source, target=target, label=label, **attributes)
 
 
 def moving_job(path: str, reads: Iterable[str], writes: Iterable[str]) -> dict:

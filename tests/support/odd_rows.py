@@ -152,7 +152,7 @@ _OUTPUTS = {
 _SHARED = {f"c{no}": f"row1.ODD_{no}" for no in range(4)}
 JOB_FILES = [
     {"path": "top.item", "xml": "<r/>"},
-    {"path": "odd/marked_0.item", "xml": '﻿<r><node/><!-- </r> --></r>\n<!-- fine -->'},
+    {"path": "odd/marked_0.item", "xml": "\N{BOM}<r><node/><!-- </r> --></r>\n<!-- fine -->"},
     {"path": "odd/nested_0.1.item", "xml": "<r><r><node/></r><node>text</node></r>"},
     {"path": "odd/trailing_0.1.item", "xml": "<r><node/></r>junk"},
     {"path": "odd/twice_0.1.item", "xml": "<r><node/></r><r><node/></r>"},

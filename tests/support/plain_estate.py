@@ -63,7 +63,8 @@ class JobFile:
         self.mappers = [node for node in self.nodes if node.kind == "tMap"]
         self.connections = self.xml.findall("connection")
         self.parameters = [p.get("name") for p in self.xml.iterfind("context/contextParameter")]
-        self.routines = [r.get("name", "") for r in self.xml.iterfind("parameters/routinesParameter")]
+        declared = self.xml.iterfind("parameters/routinesParameter")
+        self.routines = [routine.get("name", "") for routine in declared]
         self.custom_routines = [name for name in self.routines if name not in STOCK_ROUTINES]
         self.texts = [text for node in self.nodes for _, _, text in node.expressions]
 

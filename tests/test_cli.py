@@ -14,7 +14,8 @@ def test_a_job_runs_with_typed_parameters(spark, small_source, target, tmp_path,
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     output = str(tmp_path / "result")
     places = ["--source", small_source, "--target", target, "--output", output]
-    cli.main(["run", "cfpb_extract", *places, "--run-time", "2023-05-01", "--set", "start=2023-01-01"])
+    period = ["--run-time", "2023-05-01", "--set", "start=2023-01-01"]
+    cli.main(["run", "cfpb_extract", *places, *period])
     periods = spark.read.parquet(output).select("report_period").distinct()
     assert periods.collect() == [("2023-01-01 to 2023-06-30",)]
 

@@ -44,7 +44,7 @@ def test_ssn_validity(check):
 
 
 def test_ssn_formatting(check):
-    cases = {"123 45 6789": "123-45-6789", "x000000000": "000-00-0000", "12-34": "12-34", None: None}
+    cases = {"123 45 6789": "123-45-6789", "x000000000": "000-00-0000", "1-2": "1-2", None: None}
     check(identifiers.format_ssn, "string", cases)
 
 
@@ -129,7 +129,8 @@ def test_date_labels(check):
         None: None,
     }
     check(dates.fiscal_quarter, "date", quarters)
-    assert calendar_quarter(date(2023, 12, 31)) == ("Q4-2023", date(2023, 10, 1), date(2023, 12, 31))
+    year_end = date(2023, 12, 31)
+    assert calendar_quarter(year_end) == ("Q4-2023", date(2023, 10, 1), year_end)
 
 
 def test_hours_ignore_daylight_saving_time(check):
