@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendflow.estate.inventory import read_inventory
 from lendflow.estate.listings import components_of
 from lendflow.operators.pairs import pairs_across
+from lendflow.operators.skew import salted_join
 
 # The name is only looked ahead at, so that "valid_from FROM t" still finds t.
 _NAME_AHEAD = r"\s+(?=(\w+(?:\.\w+)*+))"
@@ -73,6 +74,13 @@ def table_roles(accesses: DataFrame) -> DataFrame:
     )
 
 
+def handovers_of(jobs: DataFrame) -> DataFrame:
+    """The accesses to tables that are both written and read; no others link two jobs."""
+    accesses = accesses_of(jobs)
+    between = table_roles(accesses).where("table_role = 'INTERMEDIATE'").select("table_name")
+    return salted_join(accesses, between, ["table_name"], "inner")
+
+
 def table_access(spark: SparkSession, source: str) -> DataFrame:
     """List the tables that each job reads and writes, pooling the job's versions."""
     return accesses_of(read_inventory(spark, source, "settings"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.estate.declarations import STOCK_ROUTINES, custom_routines
-from lendflow.estate.expressions import MAPPER, expression_score_sql
+from lendflow.estate.expressions import MAPPER, expression_score
 from lendflow.estate.inventory import read_inventory
 from lendflow.functions.bands import Bands
 from lendflow.operators.rows import with_costly_column
@@ -27,9 +27,9 @@ COMPLEXITY = Table(
 SCORED_PARTS = ("contexts", "routines", "connections", "settings", "schemas", "expressions")
 
 TIERS = Bands((30, 60), ("STRAIGHTFORWARD", "MODERATE", "COMPLEX"))
-# Effort in tenths of an hour, by tier: a fixed part, and a part for each point of the score.
-_FIXED_EFFORT = Bands(TIERS.cuts, (10, 20, 40))
-_EFFORT_PER_POINT = Bands(TIERS.cuts, (1, 2, 3))
+# Hours of effort by tier: a fixed part, and a part for each point of the score.
+_FIXED_HOURS = Bands(TIERS.cuts, (1, 2, 4))
+_HOURS_PER_POINT = Bands(TIERS.cuts, (0.1, 0.2, 0.3))
 
 
 class _Factor(NamedTuple):
@@ -75,9 +75,8 @@ def complexity_of(jobs: DataFrame, stock_routines: Sequence[str] = STOCK_ROUTINE
     mappers = f"filter(nodes, m -> m.component_name = '{MAPPER}')"
     joining = "exists(m.expressions, e -> e.is_variable OR e.expression RLIKE 'row[23]')"
     sources = "filter(connections, c -> c.target_node = m.unique_name).source_node"
-    texts = f"flatten({mappers}.expressions).expression"
-    scores = f"transform({texts}, text -> {expression_score_sql('text')})"
-    measured = with_costly_column(jobs, "scores", F.expr(scores))
+    texts = F.expr(f"flatten({mappers}.expressions).expression")
+    measured = with_costly_column(jobs, "scores", F.transform(texts, expression_score))
     measured = measured.withColumn("custom", custom_routines(stock_routines)).selectExpr(
         "*",
         "size(scores) AS expression_count",
@@ -100,7 +99,7 @@ def complexity_of(jobs: DataFrame, stock_routines: Sequence[str] = STOCK_ROUTINE
         "array_compact(factors.reason) AS reasons",
     )
     score = F.col("complexity_score")
-    effort = (_FIXED_EFFORT.of(score) + _EFFORT_PER_POINT.of(score) * score) / 10
+    effort = F.round(_FIXED_HOURS.of(score) + _HOURS_PER_POINT.of(score) * score, 1)
     rated = scored.withColumns({"tier": TIERS.of(score), "effort_hours": effort})
     return rated.selectExpr(*COMPLEXITY.columns)
 

@@ -1,4 +1,4 @@
-"""The dependency graph between jobs, how far a change reaches, and the order to migrate in."""
+"""The dependency graph between jobs, as a published report."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.estate.access import accesses_of, edges_between, table_roles
-from lendflow.estate.complexity import SCORED_PARTS, complexity_of, effort_summary
 from lendflow.estate.declarations import STOCK_ROUTINES, parameters_shared_by, routines_used_by
 from lendflow.estate.inventory import read_inventory
-from lendflow.operators import graph
-from lendflow.operators.lookups import lookup
-from lendflow.operators.skew import salted_join
 from lendflow.sources.catalog import Table
 from lendflow.sources.json_reports import read_json_section, write_json_report
 from lendflow.sources.storage import Folder, materialize
@@ -58,136 +54,3 @@ def job_dependencies(spark: SparkSession, source: str, target: str | None = None
     jobs = read_inventory(spark, source, "contexts", "routines", "settings")
     publish_graph(materialize(jobs), reports)
     return read_json_section(reports, GRAPH_REPORT, EDGES)
-
-
-def impact_of(jobs: DataFrame, accesses: DataFrame) -> DataFrame:
-    """How many jobs and domains lie downstream of each ``job_id``, and how far away.
-
-    The search runs from table to table, so a table with many writers and readers is one node and
-    not an edge for every pair of them. Jobs that feed the same tables share one search.
-    """
-    handovers = _handovers(accesses)
-    reads = handovers.where("access = 'READ'").selectExpr("job_id", "table_name AS src")
-    writes = handovers.where("access = 'WRITE'").selectExpr("job_id", "table_name AS dst")
-    # 128 bits that identify the set of tables a job feeds, without gathering the set.
-    fed_tables = "concat(bit_xor(xxhash64(1, dst)), ' ', bit_xor(xxhash64(2, dst))) AS origin"
-    origins = writes.groupBy("job_id").agg(F.expr(fed_tables))
-    reached = graph.shortest_distances(
-        edges=salted_join(reads, writes, ["job_id"], "inner"),
-        starts=lookup(writes, origins, ["job_id"]).selectExpr("origin", "dst AS node").distinct(),
-        ends=reads.selectExpr("src AS node", "job_id AS goal"),
-    )
-    reached = materialize(
-        reached.selectExpr(
-            "origin",
-            "goal AS job_id",
-            "substring_index(goal, '/', 1) AS domain",
-            "distance + 1 AS distance",
-        )
-    )
-
-    by_domain = reached.groupBy("origin", "domain").agg(F.count("*").alias("in_domain"))
-    domains = by_domain.groupBy("origin").agg(F.count("*").alias("domains"))
-    totals = (
-        reached.groupBy("origin", "distance")
-        .count()
-        .groupBy("origin")
-        .agg(
-            F.expr("sum(if(distance = 1, count, 0)) AS direct"),
-            F.expr("sum(count) AS downstream"),
-            F.expr("max(distance) AS farthest"),
-            F.expr("max_by(count, distance) AS at_farthest"),
-        )
-        .join(domains, "origin")
-    )
-    # A job on a cycle turns up in its own search, and has to be taken out of the figures again.
-    own = lookup(reached.join(origins, ["origin", "job_id"]), by_domain, ["origin", "domain"])
-    return (
-        jobs.join(lookup(origins, totals, ["origin"]), "job_id", "left")
-        .join(own.select("job_id", "distance", "in_domain"), "job_id", "left")
-        .selectExpr(
-            "job_id",
-            "direct - int(distance <=> 1) AS direct_jobs",
-            "downstream - int(distance IS NOT NULL) AS downstream_jobs",
-            "domains - int(in_domain <=> 1) AS downstream_domains",
-            "farthest - int(distance <=> farthest AND at_farthest = 1) AS max_distance",
-        )
-        .fillna(0)
-    )
-
-
-def waves_of(jobs: DataFrame, accesses: DataFrame) -> DataFrame:
-    """Each job's group of mutually dependent jobs, and the earliest wave in which it can move.
-
-    Tables stay in the graph as nodes between the jobs, so it has one edge per access.
-    """
-    job, table = "concat('job ', job_id)", "concat('table ', table_name)"
-    edges = materialize(
-        _handovers(accesses).selectExpr(
-            f"if(access = 'WRITE', {job}, {table}) AS src",
-            f"if(access = 'WRITE', {table}, {job}) AS dst",
-            "access = 'READ' AS enters_job",
-        )
-    )
-    cycles = materialize(graph.strong_components(edges))
-    for end in ("src", "dst"):
-        edges = lookup(edges, cycles.toDF(end, f"{end}_cycle"), [end])
-    # Entering a job or a cycle takes a wave; passing through a table does not.
-    depths = graph.longest_distances(
-        edges.selectExpr(
-            "nvl(src_cycle, src) AS src",
-            "nvl(dst_cycle, dst) AS dst",
-            "int(enters_job OR dst_cycle IS NOT NULL) AS distance",
-        )
-    )
-    members = (
-        jobs.selectExpr("job_id", f"{job} AS node")
-        .join(cycles, "node", "left")
-        .selectExpr("job_id", "nvl(component, node) AS node")
-    )
-    groups = (
-        members.groupBy("node")
-        .agg(F.min("job_id").alias("group_id"), F.count("*").alias("group_size"))
-        .join(depths, "node", "left")
-    )
-    return lookup(members, groups, ["node"]).selectExpr(
-        "job_id", "group_id", "group_size", "1 + nvl(depth, 0) AS wave"
-    )
-
-
-def job_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how far a change or failure in each job reaches through the dependency graph."""
-    return impact_of(*_jobs_and_accesses(spark, source))
-
-
-def migration_waves(spark: SparkSession, source: str) -> DataFrame:
-    """Order jobs into waves: producers move before their consumers, and cycles move together."""
-    return waves_of(*_jobs_and_accesses(spark, source))
-
-
-def migration_plan(
-    spark: SparkSession, source: str, *, stock_routines: Sequence[str] = STOCK_ROUTINES
-) -> DataFrame:
-    """Size each migration wave: its jobs, its largest cycle, and its files' tiers and effort."""
-    files = materialize(read_inventory(spark, source, *SCORED_PARTS))
-    waves = waves_of(files.select("job_id").distinct(), materialize(accesses_of(files)))
-    return (
-        lookup(complexity_of(files, stock_routines), waves, ["job_id"])
-        .groupBy("wave")
-        .agg(
-            F.count_distinct("job_id").alias("jobs"),
-            F.max("group_size").alias("largest_group"),
-            *effort_summary(),
-        )
-    )
-
-
-def _jobs_and_accesses(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    files = materialize(read_inventory(spark, source, "settings").select("job_id", "nodes"))
-    return files.select("job_id").distinct(), materialize(accesses_of(files))
-
-
-def _handovers(accesses: DataFrame) -> DataFrame:
-    """The accesses to tables that are both written and read; no others link jobs."""
-    between = table_roles(accesses).where("table_role = 'INTERMEDIATE'").select("table_name")
-    return salted_join(accesses, between, ["table_name"], "inner")

@@ -1,8 +1,9 @@
 """Scoring and grading the expressions in mappers by how hard they are to convert."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.estate.inventory import read_inventory
@@ -11,26 +12,35 @@ from lendflow.operators.rows import explode_numbered
 
 MAPPER = "tMap"
 
-# Constructs that earn their points once, wherever they occur in an expression's text.
+# Pieces of program text, and the points that an expression earns once for holding any of them.
 _CONSTRUCT_POINTS = {
-    r"\.replaceAll\(|\.replace\(": 3,
-    r"\.substring\(": 2,
-    r"\.contains\(|\.matches\(": 3,
-    r"[A-Z][a-zA-Z]+\.\w+\(": 4,
-    r"Math\.": 3,
-    r"Integer\.parseInt|\(int\)|\(double\)": 2,
+    (".replaceAll(", ".replace("): 3,
+    (".substring(",): 2,
+    (".contains(", ".matches("): 3,
+    ("Math.",): 3,
+    ("Integer.parseInt", "(int)", "(double)"): 2,
 }
+# A call on a capitalized name. That is meant to find routines, and also finds some column names.
+_ROUTINE_CALL = r"[A-Z][a-zA-Z]+\.\w+\("
 
 
-def expression_score_sql(text: str) -> str:
-    """SQL for the score of the expression ``text``: its constructs, branches, logic and length."""
-    terms = [
-        *(f"if({text} RLIKE r'{form}', {points}, 0)" for form, points in _CONSTRUCT_POINTS.items()),
-        f"if({text} LIKE '%?%' AND {text} LIKE '%:%', 5 + 3 * regexp_count({text}, '[?]'), 0)",
-        f"2 * regexp_count({text}, '&&|[|][|]')",
-        f"greatest(int(length({text}) / 80) - 1, 0)",
+def expression_score(text: Column) -> Column:
+    """The points for an expression's constructs, branches, logical operators and length."""
+
+    def holds_any(*pieces: str) -> Column:
+        return text.rlike("|".join(map(re.escape, pieces)))
+
+    branches = F.regexp_count(text, F.lit("[?]"))
+    conditional_points = [
+        *((holds_any(*pieces), points) for pieces, points in _CONSTRUCT_POINTS.items()),
+        (text.rlike(_ROUTINE_CALL), 4),
+        (text.contains("?") & text.contains(":"), 5 + 3 * branches),
     ]
-    return f"({' + '.join(terms)})"
+    return (
+        sum(F.when(applies, points).otherwise(0) for applies, points in conditional_points)
+        + 2 * F.regexp_count(text, F.lit("&&|[|][|]"))
+        + F.greatest((F.length(text) / 80).cast("int") - 1, F.lit(0))
+    )
 
 
 def expressions_of(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -42,7 +52,7 @@ def expression_scores(spark: SparkSession, source: str) -> DataFrame:
     """List every output and variable expression with a score for how hard it is to convert."""
     nodes = components_of(read_inventory(spark, source, "expressions"))
     expressions = expressions_of(nodes, ["path", "node_no"])
-    score = F.expr(expression_score_sql("expression"))
+    score = expression_score(F.col("expression"))
     return expressions.drop("is_variable").withColumn("score", score)
 
 

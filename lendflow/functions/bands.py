@@ -17,8 +17,8 @@ class Bands:
     """
 
     cuts: tuple[float, ...]
-    labels: tuple[str, ...] | tuple[int, ...]
-    missing: str | int | None = None
+    labels: tuple[str, ...] | tuple[float, ...]
+    missing: str | float | None = None
     closed: Literal["left", "right"] = "left"
 
     def __post_init__(self) -> None:

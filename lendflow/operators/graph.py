@@ -43,19 +43,29 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, ends: DataFrame) ->
     ``starts`` lists the nodes at which each origin enters the graph, as ``origin, node``, and
     ``ends`` those at which a goal is met, as ``node, goal``. The distance counts the edges between.
     """
+    return meet_at_peaks(*ways_over_peaks(edges, starts, ends))
+
+
+def ways_over_peaks(
+    edges: DataFrame, starts: DataFrame, ends: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`shortest_distances` in two compact halves, split at each path's top-ranked node.
+
+    Returns ``origin, peak, distance`` for the ways up, and ``goal, peak, distance`` for those down.
+    """
     paths = _peak_paths(edges, F.min)
-    climbs = paths.where("dst_rank >= src_rank").selectExpr(
-        "src AS node", "dst AS peak", "distance"
-    )
-    descents = paths.where("src_rank >= dst_rank").selectExpr(
-        "dst AS node", "src AS peak", "distance"
-    )
-    up = _distances_to_peaks(starts, climbs, "origin").withColumnRenamed("distance", "up")
-    down = _distances_to_peaks(ends, descents, "goal").withColumnRenamed("distance", "down")
+    climbs = paths.where("dst_rank >= src_rank").selectExpr("src node", "dst peak", "distance")
+    descents = paths.where("src_rank >= dst_rank").selectExpr("dst node", "src peak", "distance")
+    up = _distances_to_peaks(starts, climbs, "origin")
+    return up, _distances_to_peaks(ends, descents, "goal")
+
+
+def meet_at_peaks(up: DataFrame, down: DataFrame) -> DataFrame:
+    """Join ways up and ways down into the shortest ``origin, goal, distance``."""
     return (
-        salted_join(up, down, ["peak"], "inner")
+        salted_join(up, down.withColumnRenamed("distance", "descent"), ["peak"], "inner")
         .groupBy("origin", "goal")
-        .agg(F.expr("min(up + down) AS distance"))
+        .agg(F.expr("min(distance + descent) AS distance"))
     )
 
 

@@ -22,31 +22,32 @@ def lookup(
 
 
 def lookup_as_of(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], on: str, since: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, on: str, since: str, value: str
 ) -> DataFrame:
-    """Add the ``table`` row with the latest date ``since`` that is not after the row's date ``on``.
+    """Add the table's latest date ``since`` up to the row's date ``on``, and its ``value``.
 
-    Table rows of the same date are ranked by their other columns, in order.
+    Of several values on that date the greatest counts. To look up several columns, pass a struct.
     """
-    days = carry_forward(rows.select(*keys, on).distinct(), table, keys, on, since)
-    return salted_join(rows, days, [*keys, on])
+    days = rows.select(*keys, on).distinct()
+    answers = carry_forward(days, table, keys, on=on, since=since, value=value)
+    return salted_join(rows, answers, [*keys, on])
 
 
 def carry_forward(
-    days: DataFrame, table: DataFrame, keys: Sequence[str], on: str, since: str
+    days: DataFrame, table: DataFrame, keys: Sequence[str], *, on: str, since: str, value: str
 ) -> DataFrame:
     """:func:`lookup_as_of` for rows that are already reduced to one per key and date.
 
     Both sides are merged into one timeline per key. A timeline has at most two entries per
     calendar day, however many rows the key has.
     """
-    values = [name for name in table.columns if name not in (*keys, since)]
-    entries = table.groupBy(*keys, F.col(since).alias(on)).agg(
-        F.max(F.struct(since, *values)).alias("_entry")
-    )
-    timeline = days.withColumn("_asks", F.lit(True)).unionByName(
-        entries.dropna(subset=[*keys, on]), allowMissingColumns=True
+    entries = (
+        table.dropna(subset=[*keys, since])
+        .groupBy(*keys, since)
+        .agg(F.max(value).alias(value))
+        .selectExpr(*keys, f"{since} AS {on}", f"struct({since}, {value}) AS _entry")
     )
+    timeline = days.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(on, F.asc_nulls_first("_asks"))

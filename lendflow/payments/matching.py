@@ -29,6 +29,7 @@ PAYMENT_RECONCILIATION = Table(
     partition_by="trunc(payment_date, 'month')",
 )
 
+_BILL_DUE = {"on": "payment_date", "since": "due_date", "value": "amount_due"}
 _PAYMENT_COLUMNS = ["payment_id", "loan_id", "customer_id", "payment_date", "payment_amount"]
 
 
@@ -46,8 +47,7 @@ def amounts_due(warehouse: Warehouse) -> DataFrame:
 def with_bill_due(deliveries: DataFrame, bills: DataFrame) -> DataFrame:
     """Each payment once, with its loan's last bill due by the day it was paid."""
     # The join brings repeated deliveries together, so dropping them after it saves a shuffle.
-    billed = lookup_as_of(deliveries, bills, ["loan_id"], on="payment_date", since="due_date")
-    return billed.distinct()
+    return lookup_as_of(deliveries, bills, ["loan_id"], **_BILL_DUE).distinct()
 
 
 def match_on_own_date(
@@ -174,7 +174,7 @@ def statement_reconciliation(
         .groupBy("loan_id", "payment_date")
         .agg(F.count("*").alias("payments"), F.sum(exact(F.col("payment_amount"))).alias("paid"))
     )
-    credited = carry_forward(daily, bills, ["loan_id"], on="payment_date", since="due_date")
+    credited = carry_forward(daily, bills, ["loan_id"], **_BILL_DUE)
     statements = (
         credited.where("due_date IS NOT NULL")
         .unionByName(bills, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Screening, keying and enriching individual payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lendflow.sources.catalog import (
     LOAN_APPLICATION,
     LOAN_BALANCE,
 )
+from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Warehouse
 
 
@@ -31,37 +34,38 @@ def screen_payment_references(spark: SparkSession, source: str, *, show_last: in
 def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     """Find payments that repeat an earlier charge under another id, each with its original."""
     charge = ["loan_id", "payment_date", "payment_amount", "payment_method", "reference_num"]
-    deliveries = Warehouse(spark, source).read(INCOMING_PAYMENTS).where("reference_num IS NOT NULL")
-    repeated = (
-        deliveries.select("payment_id", *charge, "received_at")
-        .distinct()
-        .groupBy(charge)
-        .agg(
-            F.expr("min(struct(received_at, payment_id)).payment_id AS original_payment_id"),
-            F.count("*").alias("charges"),
-        )
-        .where("charges > 1")
+    deliveries = (
+        Warehouse(spark, source)
+        .read(INCOMING_PAYMENTS)
+        .where("reference_num IS NOT NULL")
+        .select("payment_id", *charge, "received_at", F.xxhash64(*charge).alias("fingerprint"))
+    )
+    # Few charges repeat, so counting narrow fingerprints first leaves little to compare exactly.
+    recurring = deliveries.groupBy("fingerprint").count().where("count > 1")
+    suspects = materialize(salted_join(deliveries, recurring, ["fingerprint"], "inner").distinct())
+    originals = suspects.groupBy(charge).agg(
+        F.expr("min(struct(received_at, payment_id)).payment_id AS original_payment_id"),
+        F.count("*").alias("charges"),
     )
     return (
-        salted_join(deliveries.select("payment_id", *charge), repeated, charge, "inner")
+        salted_join(suspects, originals, charge, "inner")
         .where("payment_id != original_payment_id")
-        .select(
-            "payment_id",
-            "original_payment_id",
-            "loan_id",
-            "payment_date",
-            "payment_amount",
-            "charges",
-        )
-        .distinct()
+        .select("payment_id", "original_payment_id", *charge, "charges")
+        .drop("payment_method", "reference_num")
     )
 
 
-def surrogate_keys(spark: SparkSession, source: str, *, start: int = 1, step: int = 1) -> DataFrame:
-    """Give every payment a gap-free ``payment_sk``, in the order of loan, date and payment id."""
-    payments = distinct_payments(Warehouse(spark, source), "loan_id", "payment_date")
-    order = ["loan_id", "payment_date", "payment_id"]
-    return assign_keys(payments, "payment_sk", order, start, step)
+def surrogate_keys(
+    spark: SparkSession,
+    source: str,
+    *,
+    order_by: Sequence[str] = ("loan_id", "payment_date"),
+    start: int = 1,
+    step: int = 1,
+) -> DataFrame:
+    """Give every payment a gap-free ``payment_sk``, in the order ``order_by`` and then by id."""
+    payments = distinct_payments(Warehouse(spark, source), *order_by)
+    return assign_keys(payments, "payment_sk", [*order_by, "payment_id"], start, step)
 
 
 def unique_lookup(spark: SparkSession, source: str) -> DataFrame:

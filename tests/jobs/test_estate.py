@@ -8,9 +8,11 @@ import pytest
 
 from lendflow.estate import access, complexity, declarations, dependencies, expressions, listings
 from lendflow.estate.faults import job_faults
+from lendflow.estate.impact import job_impact
 from lendflow.estate.inventory import job_inventory
 from lendflow.estate.lineage import column_lineage, estate_column_lineage
 from lendflow.estate.similarity import similar_jobs
+from lendflow.estate.waves import migration_plan, migration_waves
 from lendflow.sources.catalog import JOB_DOCUMENTS
 from tests.support import brute_force, plain_estate
 from tests.support.job_files import columns, element, flow, job_file, mapping, moving_job, node
@@ -241,13 +243,13 @@ def test_dependencies(spark, source, files):
 def test_impact(spark, source, files):
     edges = [edge[:2] for edge in plain_estate.dependencies(files)]
     expected = brute_force.impacts({f.job_id for f in files}, edges)
-    assert_same_rows(dependencies.job_impact(spark, source), expected)
+    assert_same_rows(job_impact(spark, source, hub_reach=6), expected)
 
 
 def test_waves(spark, source, files):
     edges = [edge[:2] for edge in plain_estate.dependencies(files)]
     expected = brute_force.waves({f.job_id for f in files}, edges)
-    assert_same_rows(dependencies.migration_waves(spark, source), expected)
+    assert_same_rows(migration_waves(spark, source), expected)
 
 
 def test_migration_plan(spark, tmp_path):
@@ -257,7 +259,7 @@ def test_migration_plan(spark, tmp_path):
         moving_job("d/b_0.1.item", ["A", "C"], ["B"]),
         moving_job("d/c_0.1.item", ["B"], ["C"]),
     ]
-    plan = dependencies.migration_plan(spark, write_table(tmp_path, JOB_DOCUMENTS, documents))
+    plan = migration_plan(spark, write_table(tmp_path, JOB_DOCUMENTS, documents))
     assert_same_rows(plan, [(1, 1, 1, 2, 0, 0, 2.0, 1.0), (2, 2, 2, 2, 0, 0, 2.5, 1.3)])
 
 

@@ -60,6 +60,7 @@ def test_lookup_as_of(spark):
         ["k"],
         on="day",
         since="since",
+        value="v",
     )
 
     def latest(key, day):
