@@ -33,7 +33,8 @@ def resolve_persons(customers: DataFrame) -> DataFrame:
     each spelling of a name is compared once, through its smallest id.
     """
     records = identity_evidence(customers)
-    equal = link_to_smallest(records, "customer_id", ["ssn", "email", "birth_and_name"])
+    birth_and_name = F.expr("concat(date_of_birth, ' ', name)")
+    equal = link_to_smallest(records, "customer_id", ["ssn", "email", birth_and_name])
     spellings = records.groupBy("date_of_birth", "name").agg(F.min("customer_id").alias("id"))
     similar = (
         similar_names(spellings, ["date_of_birth"], NAME_THRESHOLD, connecting_only=True)

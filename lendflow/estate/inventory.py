@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.estate.job_xml import ALL_PARTS, with_job_content
-from lendflow.operators.rows import use_all_cores
+from lendflow.operators.skew import use_all_cores
 from lendflow.sources.catalog import JOB_DOCUMENTS, Table
 from lendflow.sources.files import read_whole_files
 from lendflow.sources.json_reports import write_json_report

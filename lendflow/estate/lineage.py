@@ -1,232 +1,93 @@
-"""Column lineage: within each mapper, and across the jobs of the whole estate."""
+"""Column lineage within a job: through each mapper's variables, and along the flows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.access import bare_table_name
 from lendflow.estate.expressions import MAPPER, expressions_of
 from lendflow.estate.inventory import read_inventory
 from lendflow.estate.listings import components_of
-from lendflow.operators.graph import shortest_distances
-from lendflow.operators.lookups import lookup
-from lendflow.operators.merge import delete_matching
 from lendflow.operators.rows import with_costly_column
-from lendflow.session import run_together
-from lendflow.sources.storage import materialize
 
-# Every "word.word", overlaps included, so that "a.b.c" gives both "a.b" and "b.c".
-_DOTTED_PAIR = r"(?<!\w)(?=(\w++\.\w++))"
+LINEAGE_PARTS = ("connections", "settings", "expressions")
 
-_MAPPER_PARTS = ("connections", "settings", "expressions")
-_FLOW_COLUMN = ["path", "flow", "name"]
-
-_SELECT_LIST = r"(?is)\bSELECT\s+(?:DISTINCT\s+)?(.*?)\s+FROM\b"
-# An item of a select list runs to the next comma that is outside literals and parentheses.
-_PARENTHESES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
-_SELECT_ITEM = rf"(?:[^,()\x27]++|\x27[^\x27]*+\x27|{_PARENTHESES})++"
-_LITERAL_OR_ALIAS = r"(?i)\x27[^\x27]*+\x27|(?<=[\w)\x27])\s+(?:AS\s+)?\w+\s*\z"
-_SQL_WORDS = "CASE|WHEN|THEN|ELSE|END|AND|OR|NOT|IS|IN|LIKE|BETWEEN|NULL|AS|DISTINCT|SYSDATE"
-_COLUMN_MENTION = rf"(?i)(?<![\w.])(?<!\bAS )(?!(?:{_SQL_WORDS})\b)[a-z_]\w*+(?:\.\w++)*+(?!\s*\()"
-_TABLE_AND_ALIAS = r"(?i)\b(?:FROM|JOIN)\s+(\w+(?:\.\w+)*)(?=(?:\s+(?:AS\s+)?(\w+))?)"
+# Connections of these kinds start a node and carry no rows.
+_TRIGGERS = "_OK|_ERROR|RUN_IF|ITERATE"
 
 
 def mapper_lineage(jobs: DataFrame) -> DataFrame:
-    """Each mapper output with the input columns it reaches, and the fewest variables on the way.
-
-    Variables never leave their mapper, so the breadth-first search runs inside each row and needs
-    no shuffle. Each step visits only what is new, which makes cycles harmless.
-    """
-    mentions = f"array_distinct(regexp_extract_all({{}}, r'{_DOTTED_PAIR}'))"
-    scope = f"""struct(
-        filter(connections, c -> c.target_node = unique_name).label AS inputs,
-        transform(filter(expressions, e -> e.is_variable), e -> struct(
-            'Var.' || e.column_name AS name,
-            {mentions.format("e.expression")} AS uses)) AS variables)"""
-    next_level = """array_except(
-        flatten(filter(scope.variables, v -> array_contains(element_at(levels, -1), v.name)).uses),
-        flatten(levels))"""
-    levels = f"""aggregate(
-        scope.variables,
-        CAST(array({mentions.format("expression")}) AS array<array<string>>),
-        (levels, step) -> if(exists(element_at(levels, -1), name -> startswith(name, 'Var.')),
-                             array_append(levels, {next_level}), levels))"""
-
+    """Each mapper output with the input columns it reaches, and the fewest variables on the way."""
+    variables = F.transform(
+        F.expr("filter(expressions, e -> e.is_variable)"),
+        lambda e: _definition(F.concat(F.lit("Var."), e.column_name), _mentions(e.expression)),
+    )
+    inputs = F.expr("filter(connections, c -> c.target_node = unique_name).label")
     mappers = components_of(jobs, ["path", "connections"]).where(F.col("component_name") == MAPPER)
-    scoped = with_costly_column(mappers, "scope", F.expr(scope))
+    mappers = mappers.withColumns({"variables": variables, "inputs": inputs})
+
+    levels = _follow(_mentions(F.col("expression")), F.col("variables"))
     output = ["path", "node_no", "expression_no", "output_name", "column_name"]
     return (
-        expressions_of(scoped, ["path", "node_no", "scope"])
+        expressions_of(mappers, ["path", "node_no", "variables", "inputs"])
         .where("NOT is_variable")
-        .selectExpr(*output, "scope.inputs", f"posexplode({levels}) AS (hops, names)")
+        .select(*output, "inputs", F.posexplode(levels).alias("hops", "names"))
         .withColumn("name", F.explode("names"))
-        .selectExpr(
-            *output,
-            "split_part(name, '.', 1) AS source_flow",
-            "split_part(name, '.', 2) AS source_column",
-            "hops",
-            "inputs",
-        )
+        .withColumn("source_flow", F.substring_index("name", ".", 1))
         .where("source_flow != 'Var' AND array_contains(inputs, source_flow)")
-        .drop("inputs")
+        .selectExpr(*output, "source_flow", "split_part(name, '.', 2) AS source_column", "hops")
     )
 
 
-def estate_lineage(jobs: DataFrame) -> DataFrame:
-    """Each column of an end product with the columns it derives from, across any number of jobs.
+def flow_origins(jobs: DataFrame) -> DataFrame:
+    """For the flow ``input`` that enters the node ``unique_name``, each ``flow`` it continues.
 
-    An end product, ``report``, is a table or file that jobs write and none reads. A trace ends at a
-    ``source`` column that no job fills. ``is_external`` is false if jobs do write other columns of
-    that source, which points to a gap. ``jobs_crossed`` counts the jobs on the shortest way.
+    Sorts, filters and the like pass their columns on unchanged, so a flow is followed up through
+    every node that is not a mapper. It also counts as continuing itself.
     """
-    reads, writes, mapped = run_together(
-        jobs.sparkSession,
-        lambda: materialize(_columns_read(jobs)),
-        lambda: materialize(_flows_written(jobs)),
-        lambda: materialize(_columns_mapped(jobs)),
-    )
-    flow_columns = reads.select(_FLOW_COLUMN).union(mapped.select(_FLOW_COLUMN)).distinct()
-    filled = materialize(
-        writes.join(flow_columns, ["path", "flow"])
-        .where("size(declared) = 0 OR array_contains(declared, name)")
-        .selectExpr(*_FLOW_COLUMN, "struct(dataset, name AS column) AS src")
+    wired = jobs.selectExpr(
+        "path",
+        f"filter(nodes, n -> n.component_name = '{MAPPER}').unique_name AS mappers",
+        f"filter(connections, c -> c.connector NOT RLIKE '{_TRIGGERS}') AS flows",
     )
-    origins = reads.selectExpr(*_FLOW_COLUMN, "struct(dataset, dataset_column AS column) AS dst")
-    # An edge leads from a column that some job writes to one that the same job makes it from.
-    edges = materialize(
-        _through_mappers(filled, mapped).join(origins, _FLOW_COLUMN).select("src", "dst").distinct()
+    continuations = F.transform(
+        F.expr("filter(flows, out -> NOT array_contains(mappers, out.source_node))"),
+        lambda out: _definition(
+            out.label, F.filter("flows", lambda flow: flow.target_node == out.source_node).label
+        ),
     )
-
-    last_steps = delete_matching(edges.selectExpr("*", "src.dataset"), reads, ["dataset"])
-    sources = delete_matching(edges.selectExpr("dst AS src").distinct(), filled, ["src"])
-    traces = shortest_distances(
-        edges.join(edges.selectExpr("dst AS src").distinct(), "src", "left_semi"),
-        starts=last_steps.selectExpr("src AS origin", "dst AS node"),
-        ends=sources.selectExpr("src AS node", "src AS goal"),
-    ).selectExpr(
-        "origin.dataset AS report",
-        "origin.column AS report_column",
-        "goal.dataset AS source",
-        "goal.column AS source_column",
-        "distance + 1 AS jobs_crossed",
-    )
-    written = writes.selectExpr("dataset AS source", "false AS is_external").distinct()
-    return lookup(traces, written, ["source"]).selectExpr(
-        *traces.columns, "nvl(is_external, true) AS is_external"
+    upstream = F.flatten(_follow(F.array("label"), F.col("continuations")))
+    return (
+        with_costly_column(wired, "continuations", continuations)
+        .select("path", "continuations", F.inline("flows"))
+        .select("path", "target_node", "label", F.explode(upstream))
+        .toDF("path", "unique_name", "input", "flow")
     )
 
 
 def column_lineage(spark: SparkSession, source: str) -> DataFrame:
     """Trace each mapper output column through the mapper's variables to its input columns."""
-    return mapper_lineage(read_inventory(spark, source, *_MAPPER_PARTS))
+    return mapper_lineage(read_inventory(spark, source, *LINEAGE_PARTS))
 
 
-def estate_column_lineage(spark: SparkSession, source: str) -> DataFrame:
-    """Trace each report column back across jobs, SQL and mappers to its source columns."""
-    jobs = read_inventory(spark, source, *_MAPPER_PARTS, "schemas", "columns")
-    return estate_lineage(materialize(jobs))
+def _mentions(expression: Column) -> Column:
+    """Every "word.word" in an expression, overlaps included: "a.b.c" gives "a.b" and "b.c"."""
+    return F.array_distinct(F.regexp_extract_all(expression, F.lit(r"(?<!\w)(?=(\w++\.\w++))")))
 
 
-def _through_mappers(filled: DataFrame, mapped: DataFrame) -> DataFrame:
-    """Add the flow columns behind each written column, one mapper further back per pass."""
-    reached = frontier = filled
-    while not frontier.isEmpty():
-        used = frontier.join(mapped, _FLOW_COLUMN)
-        earlier = used.select("path", "used_flow", "used_name", "src")
-        frontier = materialize(earlier.toDF(*reached.columns).subtract(reached))
-        reached = reached.union(frontier)
-    return reached
-
-
-def _endpoints(jobs: DataFrame, kind: str, keep: list[str]) -> DataFrame:
-    """Input or output nodes with their ``declared`` columns and the table or file they name."""
-    setting = F.expr("""nullif(btrim(table_text, '"'), '')""")
-    file_name = F.expr(r"""'file:' || nullif(regexp_extract(file_text, r'([^/"]*)"?\s*\z'), '')""")
-    declared = "flatten(filter(schemas, s -> s.connector = 'FLOW').columns).column_name"
-    return (
-        components_of(jobs, keep)
-        .where(F.col("component_name").contains(kind))
-        .withColumn("dataset", F.coalesce(bare_table_name(setting), file_name))
-        .withColumn("declared", F.expr(f"transform({declared}, name -> upper(name))"))
-    )
+def _definition(name: Column, uses: Column) -> Column:
+    return F.struct(name.alias("defined"), uses.alias("uses"))
 
 
-def _columns_read(jobs: DataFrame) -> DataFrame:
-    """The ``dataset, dataset_column`` behind each column ``name`` of each input's ``flow``.
+def _follow(names: Column, definitions: Column) -> Column:
+    """A list of levels: ``names``, the new names that their definitions use, and so on.
 
-    A query's select items go to the declared columns by position. Where they do not line up, as
-    with ``*``, a column is taken to have the same name in the query's first table.
+    Definitions never leave their job file, so this breadth-first search runs inside the row and
+    needs no shuffle. Each level holds only what is new, which makes cycles harmless.
     """
-    queries = _endpoints(jobs, "Input", ["path", "connections"]).selectExpr(
-        "path",
-        "dataset",
-        "declared",
-        "filter(connections, c -> c.source_node = unique_name).label AS flows",
-        "if(dataset IS NULL, nvl(query_text, ''), '') AS query",
-        f"regexp_extract_all(upper(query), r'{_TABLE_AND_ALIAS}', 1) AS tables",
-        f"regexp_extract_all(upper(query), r'{_TABLE_AND_ALIAS}', 2) AS aliases",
-        f"regexp_extract_all(regexp_extract(query, r'{_SELECT_LIST}'), r'{_SELECT_ITEM}', 0) items",
-    )
-    item = f"upper(regexp_replace(items[place], r'{_LITERAL_OR_ALIAS}', ' '))"
-    lined_up = r"size(items) = size(declared) AND NOT exists(items, i -> i RLIKE r'\*\s*\z')"
-    mentions = f"if({lined_up}, regexp_extract_all({item}, r'{_COLUMN_MENTION}', 0), array(name))"
-    qualifier = "split_part(mention, '.', -2)"
-    table = f"""if({qualifier} = '', get(tables, 0),
-        nvl(get(tables, int(array_position(aliases, {qualifier})) - 1), {qualifier}))"""
-    return (
-        queries.selectExpr("*", "posexplode(declared) AS (place, name)")
-        .withColumn("mention", F.explode(F.expr(mentions)))
-        .select(
-            "path",
-            F.explode("flows").alias("flow"),
-            "name",
-            F.coalesce("dataset", bare_table_name(F.expr(table))).alias("dataset"),
-            F.substring_index("mention", ".", -1).alias("dataset_column"),
-        )
-        .dropna()
-    )
-
-
-def _columns_mapped(jobs: DataFrame) -> DataFrame:
-    """The ``used_flow, used_name`` behind each column ``name`` of a mapper's output ``flow``."""
-    origins = _flow_origins(jobs).selectExpr("path", "input AS source_flow", "flow AS used_flow")
-    return (
-        mapper_lineage(jobs)
-        .join(origins, ["path", "source_flow"])
-        .selectExpr(
-            "path",
-            "output_name AS flow",
-            "upper(column_name) AS name",
-            "used_flow",
-            "upper(source_column) AS used_name",
-        )
-    )
-
 
-def _flows_written(jobs: DataFrame) -> DataFrame:
-    """Each output's ``dataset`` and ``declared`` columns, with every ``flow`` that reaches it."""
-    outputs = _endpoints(jobs, "Output", ["path"]).where("dataset IS NOT NULL")
-    fed = outputs.join(_flow_origins(jobs), ["path", "unique_name"])
-    return fed.select("path", "dataset", "declared", "flow")
+    def add_level(levels: Column, _: Column) -> Column:
+        last = F.element_at(levels, -1)
+        used = F.filter(definitions, lambda one: F.array_contains(last, one.defined)).uses
+        new = F.array_except(F.flatten(used), F.flatten(levels))
+        return F.when(F.size(last) > 0, F.array_append(levels, new)).otherwise(levels)
 
-
-def _flow_origins(jobs: DataFrame) -> DataFrame:
-    """For the flow ``input`` that enters the node ``unique_name``, each ``flow`` it continues.
-
-    Sorts, filters and the like pass their columns on unchanged, so a flow is followed up through
-    every node that is not a mapper. It also counts as continuing itself.
-    """
-    passing = f"filter(nodes, n -> n.component_name != '{MAPPER}').unique_name AS passing"
-    data_flows = "filter(connections, c -> c.connector NOT RLIKE '_OK|_ERROR|RUN_IF|ITERATE') flows"
-    feeding = "array_contains(array_intersect(found.source_node, passing), f.target_node)"
-    upstream = f"""aggregate(passing, filter(flows, f -> f = entering), (found, step) ->
-        array_union(found, filter(flows, f -> {feeding})))"""
-    return (
-        jobs.selectExpr("path", passing, data_flows)
-        .withColumn("entering", F.explode("flows"))
-        .selectExpr(
-            "path",
-            "entering.target_node AS unique_name",
-            "entering.label AS input",
-            f"explode({upstream}.label) AS flow",
-        )
-    )
+    return F.aggregate(definitions, F.array(names).cast("array<array<string>>"), add_level)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.money import to_cents
 from lendflow.loans.ratios import level_payment
-from lendflow.operators.rows import use_all_cores
+from lendflow.operators.skew import use_all_cores
 from lendflow.session import ship_with_tasks
 from lendflow.sources.catalog import LOAN_APPLICATION, Table
 from lendflow.sources.warehouse import Warehouse

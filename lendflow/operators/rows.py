@@ -78,9 +78,3 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     not do that to the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan of only a few files before CPU-heavy work. Larger scans are not shuffled."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 0 < len(scanned.inputFiles()) < cores else scanned

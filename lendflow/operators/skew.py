@@ -1,4 +1,4 @@
-"""Finding hot keys, and joining so that no hot key ends up in one task."""
+"""Spreading work evenly: finding hot keys, and joining so that none ends up in one task."""
 
 from collections.abc import Sequence
 
@@ -11,18 +11,30 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined as usual.
 _HOTTEST_KEYS = 1000
+_MODEST_BYTES_PER_CORE = 32 << 20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark puts the size of some rows, or of all their input, within its broadcast limit.
-
-    The input is considered too because Spark sizes a join as the product of its sides.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, capped by the size of the input: it sizes a join as a product."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     input_size = sum(leaves.apply(no).stats().sizeInBytes() for no in range(leaves.size()))
-    return min(plan.stats().sizeInBytes(), input_size) <= limit
+    return min(plan.stats().sizeInBytes(), input_size)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether some rows are within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan of a few modest files before CPU-heavy work. Larger scans are not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    is_modest = estimated_bytes(scanned) < cores * _MODEST_BYTES_PER_CORE
+    if is_modest and len(scanned.inputFiles()) < cores:
+        return scanned.repartition(cores)
+    return scanned
 
 
 def task_count(rows: DataFrame) -> int:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lendflow.operators.rows import use_all_cores, with_costly_column
+from lendflow.operators.rows import with_costly_column
+from lendflow.operators.skew import use_all_cores
 from lendflow.operators.validation import OnError, check_schema, enforce_schema, route_rejects
 from lendflow.sources.catalog import Table
 from lendflow.sources.files import LINE_DDL, LINE_KEY, read_lines

@@ -71,7 +71,8 @@ def masters(people, strong_pairs) -> dict[str, str]:
     return {p.id: p.id for p in people} | smallest_connected([pair[:2] for pair in strong_pairs])
 
 
-def test_staged_duplicates(spark, source, target, people):
+@pytest.fixture(scope="module")
+def staged_pairs(people) -> tuple[set, set]:
     certain, merely_similar = set(), set()
     for a, b in combinations(people, 2):
         flags = agree(a.ssn_ending, b.ssn_ending), agree(a.email, b.email), a.name == b.name
@@ -80,7 +81,22 @@ def test_staged_duplicates(spark, source, target, people):
             words = [str(flag).lower() for flag in flags]
             details = "SSN={};EMAIL={};NAME={};conf={}".format(*words, kind[1])
             (certain if any(flags) else merely_similar).add((a.id, b.id, *kind, details, NOON))
+    return certain, merely_similar
+
+
+def test_staged_duplicates_with_all_names_compared(spark, source, staged_pairs):
+    assert_same_rows(dedup_customer(spark, source, all_names=True), set.union(*staged_pairs))
+
+
+def test_staged_duplicates_within_a_birth_date(spark, source, people, staged_pairs):
+    born = {person.id: person.born for person in people}
+    expected = [pair for pair in set.union(*staged_pairs) if agree(born[pair[0]], born[pair[1]])]
+    found = dedup_customer(spark, source, within=["date_of_birth"], all_names=True)
+    assert_same_rows(found, expected)
+
 
+def test_staged_duplicates(spark, source, target, staged_pairs):
+    certain, merely_similar = staged_pairs
     found = rows_of(dedup_customer(spark, source, target))
     assert len(found) == len(set(found))
     assert certain <= set(found) <= certain | merely_similar

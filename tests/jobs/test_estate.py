@@ -10,7 +10,8 @@ from lendflow.estate import access, complexity, declarations, dependencies, expr
 from lendflow.estate.faults import job_faults
 from lendflow.estate.impact import job_impact
 from lendflow.estate.inventory import job_inventory
-from lendflow.estate.lineage import column_lineage, estate_column_lineage
+from lendflow.estate.lineage import column_lineage
+from lendflow.estate.report_lineage import estate_column_lineage
 from lendflow.estate.similarity import similar_jobs
 from lendflow.estate.waves import migration_plan, migration_waves
 from lendflow.sources.catalog import JOB_DOCUMENTS
