@@ -14,17 +14,38 @@ LINEAGE_PARTS = ("connections", "settings", "expressions")
 _TRIGGERS = "_OK|_ERROR|RUN_IF|ITERATE"
 
 
+def definition(name: Column, uses: Column) -> Column:
+    """The statement, for :func:`follow`, that a name is made from a list of other names."""
+    return F.struct(name.alias("defined"), uses.alias("uses"))
+
+
+def follow(names: Column, definitions: Column) -> Column:
+    """A list of levels: ``names``, the new names that their definitions use, and so on.
+
+    Definitions never leave their job file, so this breadth-first search runs inside the row and
+    needs no shuffle. Each level holds only what is new, which makes cycles harmless.
+    """
+
+    def add_level(levels: Column, _: Column) -> Column:
+        last = F.element_at(levels, -1)
+        used = F.filter(definitions, lambda one: F.array_contains(last, one.defined)).uses
+        new = F.array_except(F.flatten(used), F.flatten(levels))
+        return F.when(F.size(last) > 0, F.array_append(levels, new)).otherwise(levels)
+
+    return F.aggregate(definitions, F.array(names).cast("array<array<string>>"), add_level)
+
+
 def mapper_lineage(jobs: DataFrame) -> DataFrame:
     """Each mapper output with the input columns it reaches, and the fewest variables on the way."""
     variables = F.transform(
         F.expr("filter(expressions, e -> e.is_variable)"),
-        lambda e: _definition(F.concat(F.lit("Var."), e.column_name), _mentions(e.expression)),
+        lambda e: definition(F.concat(F.lit("Var."), e.column_name), _mentions(e.expression)),
     )
     inputs = F.expr("filter(connections, c -> c.target_node = unique_name).label")
     mappers = components_of(jobs, ["path", "connections"]).where(F.col("component_name") == MAPPER)
     mappers = mappers.withColumns({"variables": variables, "inputs": inputs})
 
-    levels = _follow(_mentions(F.col("expression")), F.col("variables"))
+    levels = follow(_mentions(F.col("expression")), F.col("variables"))
     output = ["path", "node_no", "expression_no", "output_name", "column_name"]
     return (
         expressions_of(mappers, ["path", "node_no", "variables", "inputs"])
@@ -50,11 +71,11 @@ def flow_origins(jobs: DataFrame) -> DataFrame:
     )
     continuations = F.transform(
         F.expr("filter(flows, out -> NOT array_contains(mappers, out.source_node))"),
-        lambda out: _definition(
+        lambda out: definition(
             out.label, F.filter("flows", lambda flow: flow.target_node == out.source_node).label
         ),
     )
-    upstream = F.flatten(_follow(F.array("label"), F.col("continuations")))
+    upstream = F.flatten(follow(F.array("label"), F.col("continuations")))
     return (
         with_costly_column(wired, "continuations", continuations)
         .select("path", "continuations", F.inline("flows"))
@@ -71,23 +92,3 @@ def column_lineage(spark: SparkSession, source: str) -> DataFrame:
 def _mentions(expression: Column) -> Column:
     """Every "word.word" in an expression, overlaps included: "a.b.c" gives "a.b" and "b.c"."""
     return F.array_distinct(F.regexp_extract_all(expression, F.lit(r"(?<!\w)(?=(\w++\.\w++))")))
-
-
-def _definition(name: Column, uses: Column) -> Column:
-    return F.struct(name.alias("defined"), uses.alias("uses"))
-
-
-def _follow(names: Column, definitions: Column) -> Column:
-    """A list of levels: ``names``, the new names that their definitions use, and so on.
-
-    Definitions never leave their job file, so this breadth-first search runs inside the row and
-    needs no shuffle. Each level holds only what is new, which makes cycles harmless.
-    """
-
-    def add_level(levels: Column, _: Column) -> Column:
-        last = F.element_at(levels, -1)
-        used = F.filter(definitions, lambda one: F.array_contains(last, one.defined)).uses
-        new = F.array_except(F.flatten(used), F.flatten(levels))
-        return F.when(F.size(last) > 0, F.array_append(levels, new)).otherwise(levels)
-
-    return F.aggregate(definitions, F.array(names).cast("array<array<string>>"), add_level)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendflow.estate.access import bare_table_name
 from lendflow.estate.inventory import read_inventory
-from lendflow.estate.lineage import LINEAGE_PARTS, flow_origins, mapper_lineage
+from lendflow.estate.lineage import LINEAGE_PARTS, definition, flow_origins, follow, mapper_lineage
 from lendflow.estate.listings import components_of
 from lendflow.estate.select_lists import columns_in, select_items, table_of, tables_in
 from lendflow.operators.graph import shortest_distances
@@ -38,9 +38,9 @@ def report_lineage(jobs: DataFrame) -> DataFrame:
         .selectExpr(*_FLOW_COLUMN, "struct(dataset, name AS column) AS src")
     )
     # An edge leads from a column that some job writes to one that the same job makes it from.
-    edges = materialize(
-        _through_mappers(filled, mapped).join(reads, _FLOW_COLUMN).select("src", "dst").distinct()
-    )
+    origins = reads.selectExpr("path", "flow || '.' || name AS flow_column", "dst")
+    derivations = _through_mappers(filled, mapped).join(origins, ["path", "flow_column"])
+    edges = materialize(derivations.select("src", "dst").distinct())
 
     used = edges.selectExpr("dst AS src").distinct()
     consumed = reads.select("dst.dataset")
@@ -69,13 +69,14 @@ def estate_column_lineage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _through_mappers(filled: DataFrame, mapped: DataFrame) -> DataFrame:
-    """Add the flow columns behind each written column, one mapper further back per pass."""
-    reached = frontier = filled
-    while not (used := frontier.join(mapped, _FLOW_COLUMN)).isEmpty():
-        earlier = used.select("path", "used_flow", "used_name", "src")
-        frontier = materialize(earlier.toDF(*reached.columns).subtract(reached))
-        reached = reached.union(frontier)
-    return reached
+    """Each written column ``src`` with every ``flow_column`` behind it, over chains of mappers."""
+    step = definition(F.expr("flow || '.' || name"), F.array("used"))
+    # One job file's mappings are no larger than the file, which was a single row to begin with.
+    mappings = mapped.groupBy("path").agg(F.collect_list(step).alias("steps"))
+    levels = follow(F.expr("array(flow || '.' || name)"), F.expr("coalesce(steps, array())"))
+    return filled.join(mappings, "path", "left").select(
+        "path", "src", F.explode(F.flatten(levels)).alias("flow_column")
+    )
 
 
 def _endpoints(jobs: DataFrame, kind: str) -> DataFrame:
@@ -117,7 +118,7 @@ def _columns_read(jobs: DataFrame) -> DataFrame:
 
 
 def _columns_mapped(jobs: DataFrame) -> DataFrame:
-    """The ``used_flow, used_name`` behind each column of a mapper's output flow."""
+    """The flow columns ``used`` for each column of a mapper's output flow."""
     origins = flow_origins(jobs).selectExpr("path", "input AS source_flow", "flow AS used_flow")
     return (
         mapper_lineage(jobs)
@@ -126,8 +127,7 @@ def _columns_mapped(jobs: DataFrame) -> DataFrame:
             "path",
             "output_name AS flow",
             "upper(column_name) AS name",
-            "used_flow",
-            "upper(source_column) AS used_name",
+            "used_flow || '.' || upper(source_column) AS used",
         )
     )
 

@@ -1,6 +1,7 @@
 """Repayment schedules, exact to the cent."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ AMORTIZATION_SCHEDULE = Table(
 # Rates are carried in ten-thousandths of a percent a year; dividing by this gives a monthly share.
 _RATE_DIVISOR = 10_000 * 100 * 12
 _GREATEST_CENTS = 10**18
+_MONTHS_AT_A_TIME = 12
 _AMOUNTS = ["level_payment", "payment", "interest", "balance", "interest_to_date"]
 
 
@@ -42,7 +44,7 @@ def repayment_schedules(loans: DataFrame, label: str = "application_id") -> Data
 
     Every month's interest is rounded, so each balance depends on the one before and no closed form
     gives it. A task therefore steps a whole batch of loans through the months together, in whole
-    cents, and hands each month on as it goes: memory does not grow with the term.
+    cents, and hands them on as it goes: memory does not grow with the term.
     """
     terms = use_all_cores(loans).select(
         label,
@@ -72,26 +74,33 @@ def amortization_schedule(spark: SparkSession, source: str, target: str | None =
 def _repay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels, *figures = batch.columns
-        balance, level, rate, term = (figure.to_numpy() for figure in figures)
         names = [batch.schema.names[0], "month", *_AMOUNTS]
-        month, to_date = 0, np.zeros_like(balance)
-        while len(labels):
-            month += 1
-            if (balance * (1 + rate / _RATE_DIVISOR)).max() >= _GREATEST_CENTS:
-                raise OverflowError("a loan's balance has outgrown 16 digits of dollars")
-            # Splitting the balance keeps the product with the rate within 64 bits.
-            high, low = np.divmod(balance, _RATE_DIVISOR)
-            interest = high * rate + (low * rate + _RATE_DIVISOR // 2) // _RATE_DIVISOR
-            owed = balance + interest
-            running = (month < term) & (owed > level)
-            payment = np.where(running, level, owed)
-            balance, to_date = owed - payment, to_date + interest
-            months = np.full(len(labels), month, dtype=np.int32)
-            amounts = map(_as_dollars, (level, payment, interest, balance, to_date))
-            yield pa.record_batch([labels, months, *amounts], names=names)
-            if not running.all():
-                labels, to_date = labels.filter(running), to_date[running]
-                balance, level, rate, term = (x[running] for x in (balance, level, rate, term))
+        for some in batched(_months(*(figure.to_numpy() for figure in figures)), _MONTHS_AT_A_TIME):
+            loans, months, *amounts = map(np.concatenate, zip(*some))
+            yield pa.record_batch([labels.take(loans), months, *map(_as_dollars, amounts)], names)
+
+
+def _months(
+    balance: np.ndarray, level: np.ndarray, rate: np.ndarray, term: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each month, the positions of the loans still running, its number, and their amounts."""
+    loans, to_date, month = np.arange(len(balance)), np.zeros_like(balance), 0
+    while len(loans):
+        month += 1
+        if (to_date + balance * (1 + rate / _RATE_DIVISOR)).max() >= _GREATEST_CENTS:
+            raise OverflowError("a loan's amounts have outgrown 16 digits of dollars")
+        # Splitting the balance keeps the product with the rate within 64 bits.
+        high, low = np.divmod(balance, _RATE_DIVISOR)
+        interest = high * rate + (low * rate + _RATE_DIVISOR // 2) // _RATE_DIVISOR
+        owed = balance + interest
+        running = (month < term) & (owed > level)
+        payment = np.where(running, level, owed)
+        balance, to_date = owed - payment, to_date + interest
+        months = np.full(len(loans), month, dtype=np.int32)
+        yield loans, months, level, payment, interest, balance, to_date
+        loans, balance, level, rate, term, to_date = (
+            figure[running] for figure in (loans, balance, level, rate, term, to_date)
+        )
 
 
 def _as_dollars(cents: np.ndarray) -> pa.Array:

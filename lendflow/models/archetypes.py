@@ -24,6 +24,9 @@ _SHAPE_COUNTS = (
     "flatten(nodes.expressions)",
 )
 _AXES = range(len(_SHAPE_COUNTS))
+# K-means is started afresh while it leaves more than this share of the variety unexplained.
+_UNEXPLAINED_SHARE = 0.2
+_MOST_ATTEMPTS = 12
 
 
 def job_archetypes(
@@ -60,11 +63,22 @@ def _learn_centres(files: DataFrame, count: int) -> list[list[float]]:
     if len(few) <= count:
         return sorted(row.shape for row in few)
     points = shapes.select(array_to_vector(F.col("shape")).alias("features"), "count")
-    for seed in range(20):
+    spreads = (
+        f"sum(count * pow(shape[{axis}], 2)) - pow(sum(count * shape[{axis}]), 2) / sum(count)"
+        for axis in _AXES
+    )
+    acceptable_cost = _UNEXPLAINED_SHARE * shapes.selectExpr(" + ".join(spreads)).first()[0]
+    fits = []
+    for seed in range(_MOST_ATTEMPTS):
         model = KMeans(k=count, weightCol="count", seed=seed, tol=0.01).fit(points)
-        if len(model.clusterCenters()) == count and all(model.summary.clusterSizes):
-            return sorted(centre.tolist() for centre in model.clusterCenters())
-    raise RuntimeError(f"k-means kept leaving one of {count} archetypes empty")
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        if len(centres) == count and all(model.summary.clusterSizes):
+            fits.append((model.summary.trainingCost, centres))
+            if model.summary.trainingCost <= acceptable_cost:
+                break
+    if not fits:
+        raise RuntimeError(f"k-means kept leaving one of {count} archetypes empty")
+    return min(fits)[1]
 
 
 def _squared_distance(coordinates: list[str]) -> str:

@@ -71,7 +71,7 @@ def meet_at_peaks(up: DataFrame, down: DataFrame) -> DataFrame:
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on a cycle; a component is named by one of its nodes."""
-    paths = _peak_paths(edges, F.min)
+    paths = _peak_paths(edges.withColumn("distance", F.lit(0)), F.min)
     reverse = paths.selectExpr("dst AS src", "src AS dst")
     # The top-ranked node of a component is the peak of the paths to and from all the others.
     top = "max(greatest(struct(src_rank AS rank, src AS id), struct(dst_rank AS rank, dst AS id)))"
