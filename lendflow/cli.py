@@ -19,8 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in sorted(JOBS.items()):
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(JOBS[name]).splitlines()[0] for name in sorted(JOBS)}
+        print("\n".join(f"{name:28}{text.replace('``', '')}" for name, text in summaries.items()))
         return
 
     job = JOBS[options.job]

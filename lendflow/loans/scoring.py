@@ -145,7 +145,7 @@ def loan_status_update(
     warehouse = Warehouse(spark, source, target)
     scores = recent_scores(warehouse, run_time)
     updated = update_from(
-        warehouse.read(LOAN_APPLICATION),
+        warehouse.read(LOAN_APPLICATION).join(scores, "application_id", "left_semi"),
         scores,
         keys=["application_id"],
         assignments={
@@ -154,9 +154,10 @@ def loan_status_update(
             "last_updated": timestamp_literal(run_time),
         },
     )
-    applications, _ = run_together(
+    load = load_id(run_time)
+    run_together(
         spark,
-        lambda: warehouse.replace(LOAN_APPLICATION, updated),
-        lambda: warehouse.append(STATUS_UPDATE_LOG, scores, load_id(run_time)),
+        lambda: warehouse.upsert(LOAN_APPLICATION, updated, load),
+        lambda: warehouse.append(STATUS_UPDATE_LOG, scores, load),
     )
-    return applications
+    return warehouse.read(LOAN_APPLICATION)

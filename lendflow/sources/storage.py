@@ -37,10 +37,6 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def size(self) -> int:
-        """The bytes held at and below this path."""
-        return self._file_system.getContentSummary(self._handle).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and sorted."""
         matches = self._file_system.globStatus((self / pattern)._handle) or []

@@ -14,7 +14,7 @@ side; any other write needs the table to itself.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from lendflow.sources.catalog import Table
 from lendflow.sources.storage import Folder, new_shared_folder
 
-# Upserts are folded into a new state when there are this many, or they are this share of its size.
-_MOST_PENDING_UPSERTS = 100
-_GREATEST_PENDING_SHARE = 0.5
+# When a table has this many upserts for readers to apply, they are folded into one write.
+_MOST_PENDING_UPSERTS = 30
 
 
 class _Write(NamedTuple):
@@ -95,10 +94,9 @@ class Warehouse:
         """Put ``rows`` in place of the stored rows with their key; remove other keys in ``delete``.
 
         Only the changes are written, and readers apply them, so the cost follows the size of the
-        change and not that of the table.
+        change and not that of the table, and rows that are added to an input table still show.
         """
-        earlier = self._live_writes(table)
-        if not earlier:
+        if not self._live_writes(table):
             self.replace(table, rows, load)
             return
         changes = _typed(table, rows).withColumn("_kept", F.lit(True))
@@ -107,8 +105,12 @@ class Warehouse:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(table, changes, "upsert", load)
 
-        state, *pending = [write.folder.size() for write in self._live_writes(table)]
-        if len(pending) >= _MOST_PENDING_UPSERTS or sum(pending) > state * _GREATEST_PENDING_SHARE:
+        state, *pending = self._live_writes(table)
+        if len(pending) < _MOST_PENDING_UPSERTS:
+            return
+        if state.kind == "input":
+            self._write(table, self._newest_changes(table, pending), "folded", load)
+        else:
             self.replace(table, self.read(table), load)
 
     def _writes(self, table: Table) -> list[_Write]:
@@ -120,14 +122,13 @@ class Warehouse:
         return [w.folder for w in self._writes(table) if (w.kind, w.load) == ("append", load)]
 
     def _live_writes(self, table: Table) -> list[_Write]:
-        """The last whole state of a table, which may be the input table, and all writes since."""
-        writes = self._writes(table)
-        states = [place for place, write in enumerate(writes) if write.kind == "replace"]
-        if states:
-            return writes[states[-1] :]
+        """The last whole state of a table, which may be the input table, and the writes since."""
         given = self.source / table.file_name
-        is_given = not table.partition_by and given.exists()
-        return [_Write(given, "replace", "input"), *writes] if is_given else writes
+        live = [_Write(given, "input", "")] if not table.partition_by and given.exists() else []
+        for write in self._writes(table):
+            kept = {"replace": 0, "folded": 1}.get(write.kind, len(live))
+            live[kept:] = [write]
+        return live
 
     def _combine(
         self, table: Table, writes: list[_Write], partitions: Collection[date] | None
@@ -135,27 +136,31 @@ class Warehouse:
         if table.partition_by:
             return self._scan(table, _live_partitions(writes, partitions))
         if any(write.kind == "upsert" for write in writes):
-            return self._apply_upserts(table, writes[0].folder, [w.folder for w in writes[1:]])
-        return self._scan(table, [write.folder for write in writes])
+            return self._apply_upserts(table, writes[0], writes[1:])
+        # The first folder is scanned apart, because an input table may have its own partitioning.
+        folders = [write.folder for write in writes]
+        first = self._scan(table, folders[:1])
+        return first.unionByName(self._scan(table, folders[1:])) if folders[1:] else first
 
-    def _apply_upserts(self, table: Table, state: Folder, upserts: list[Folder]) -> DataFrame:
+    def _apply_upserts(self, table: Table, state: _Write, upserts: list[_Write]) -> DataFrame:
         key = list(table.key)
-        stored = self._scan(table, [state])
-        changes = (
-            self.spark.read.schema(f"{table.ddl}, _kept boolean")
-            .parquet(*(folder.path for folder in upserts))
-            .withColumn("_write", F.expr("split_part(_metadata.file_path, '/', -2)"))
-        )
+        stored, changes = self._scan(table, [state.folder]), self._newest_changes(table, upserts)
         untouched = stored.join(changes.select(key), key, "left_anti")
         if table.newest_by:
             contested = stored.join(changes.select(key), key, "left_semi")
-            changes = changes.unionByName(contested, allowMissingColumns=True)
-        if table.newest_by or len(upserts) > 1:
-            ranked = changes.withColumn("_rank", F.struct(*table.newest_by, "_write"))
-            newest = ranked.groupBy(key).agg(F.max("_rank").alias("_rank"))
-            changes = ranked.join(newest, [*key, "_rank"], "left_semi")
+            rivals = changes.unionByName(contested, allowMissingColumns=True)
+            changes = _greatest_rows(rivals, key, [*table.newest_by, "_kept"])
         return changes.where("_kept IS NOT FALSE").selectExpr(*table.columns).unionByName(untouched)
 
+    def _newest_changes(self, table: Table, upserts: list[_Write]) -> DataFrame:
+        """Each changed key's newest rows, or a row that is not ``_kept`` if it was deleted."""
+        paths = [write.folder.path for write in upserts]
+        changes = self.spark.read.schema(f"{table.ddl}, _kept boolean").parquet(*paths)
+        if len(upserts) == 1:
+            return changes
+        numbered = changes.withColumn("_write", F.expr("split_part(_metadata.file_path, '/', -2)"))
+        return _greatest_rows(numbered, table.key, [*table.newest_by, "_write"]).drop("_write")
+
     def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
             nulls = self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in table.columns))
@@ -187,6 +192,13 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def _greatest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """All rows that tie for the top of their key."""
+    ranked = rows.withColumn("_rank", F.struct(*order_by))
+    top = ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
+    return ranked.join(top, [*key, "_rank"], "left_semi").select(rows.columns)
+
+
 def _live_partitions(writes: list[_Write], wanted: Collection[date] | None) -> list[Folder]:
     live: dict[str, list[Folder]] = {}
     for write in writes:

@@ -221,6 +221,19 @@ def test_a_stopped_night_holds_back_dependants_and_restarts(spark, small_source,
     ]
 
 
+def test_the_next_night_decides_only_the_applications_that_arrived_since(spark, tmp_path, target):
+    write_table(tmp_path, catalog.CUSTOMER_MASTER, [make.customer("C1")])
+    applications, run_times = [], [NOON, NOON + timedelta(days=3)]
+    for name, run_time in zip(("first", "second"), run_times):
+        applications.append(make.application(name, "C1"))
+        source = write_table(tmp_path, catalog.LOAN_APPLICATION, applications)
+        ran = nightly_batch_run(spark, source, target, run_time=run_time, only="loan_status_update")
+        assert_same_rows(ran.select("rows_out"), [(1,), (1,)])
+    decided = Warehouse(spark, source, target).read(catalog.LOAN_APPLICATION)
+    expected = [("AUTO_APPROVE", run_time) for run_time in run_times]
+    assert_same_rows(decided.select("status", "last_updated"), expected)
+
+
 def test_one_job_of_the_night_runs_with_its_parameters(spark, payment_source, target):
     parameters = {"payment_match": {"tolerance": 50.0}}
     ran = nightly_batch_run(

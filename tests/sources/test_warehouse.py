@@ -14,7 +14,7 @@ from tests.support.tables import assert_same_rows, frame, write_table
 ITEMS = Table("items", "k int, v string", key=("k",))
 RANKED = Table("ranked", ITEMS.ddl, key=("k",), newest_by=("v",))
 DAILY = Table("daily", "day date, v string", partition_by="day")
-GIVEN = [(no, f"given {no}") for no in range(2000)]
+GIVEN = [(no, f"given {no}") for no in range(20)]
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
 
 
@@ -56,15 +56,24 @@ def test_an_unfinished_write_is_invisible(warehouse, items, target):
     assert_same_rows(warehouse.read(ITEMS), [*GIVEN, (-1, "a")])
 
 
-def test_upserts_write_only_the_changes_until_they_are_folded_in(warehouse, items, target):
+@pytest.mark.parametrize("has_own_state", [False, True])
+def test_upserts_are_folded_together_and_never_hide_new_input(
+    warehouse, items, tmp_path, monkeypatch, has_own_state
+):
+    monkeypatch.setattr("lendflow.sources.warehouse._MOST_PENDING_UPSERTS", 3)
+    if has_own_state:
+        warehouse.replace(ITEMS, warehouse.read(ITEMS))
     warehouse.upsert(ITEMS, items((0, "a"), (1, "b"), (-1, "c"), (-1, "c")), "one")
     warehouse.upsert(ITEMS, items((0, None)), "two", delete=items((0, ""), (1, ""), (2, "")))
     expected = [(0, None), (-1, "c"), (-1, "c"), *GIVEN[3:]]
     assert_same_rows(warehouse.read(ITEMS), expected)
-    assert not list(Path(target).glob("items/*.replace.*"))
-    warehouse.upsert(ITEMS, items(*GIVEN[3:]), "three")
-    assert_same_rows(warehouse.read(ITEMS), expected)
-    assert all(".replace." in path for path in warehouse.read(ITEMS).inputFiles())
+
+    warehouse.upsert(ITEMS, items(GIVEN[3]), "three")
+    assert not any(".upsert." in path for path in warehouse.read(ITEMS).inputFiles())
+    warehouse.upsert(ITEMS, items((2, "back")), "four")
+    write_table(tmp_path, ITEMS, [{"k": k, "v": v} for k, v in [*GIVEN, (-5, "arrived")]])
+    arrived = [] if has_own_state else [(-5, "arrived")]
+    assert_same_rows(warehouse.read(ITEMS), [*expected, (2, "back"), *arrived])
 
 
 def test_an_upsert_of_an_older_row_loses(warehouse, items):
