@@ -46,6 +46,15 @@ def job_parameters(spark: SparkSession, source: str) -> DataFrame:
     return parameters.selectExpr(*place, f"* EXCEPT ({', '.join(place)})")
 
 
+def job_routines(spark: SparkSession, source: str) -> DataFrame:
+    """List every routine that each job file declares, stock ones and repeats included."""
+    return (
+        read_inventory(spark, source, "routines")
+        .selectExpr("path", "posexplode(routines) AS (place, routine_name)")
+        .selectExpr("path", "place + 1 AS routine_no", "routine_name")
+    )
+
+
 def count_components(jobs: DataFrame) -> DataFrame:
     """Nodes per component type, with a ``position`` that puts the most used first."""
     counts = components_of(jobs).groupBy("component_name").agg(F.count("*").alias("node_count"))

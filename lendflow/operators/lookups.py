@@ -1,6 +1,6 @@
 """Lookups: left joins that give each row at most one match, so rows are never lost or repeated."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,14 @@ def lookup(
     return salted_join(rows, unique, keys)
 
 
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`lookup` in several tables, each listed under its unique key, a column of ``rows``."""
+    enriched = rows
+    for key, table in tables.items():
+        enriched = salted_join(enriched, table, [key], sample_from=rows)
+    return enriched
+
+
 def lookup_as_of(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, on: str, since: str, value: str
 ) -> DataFrame:

@@ -68,18 +68,22 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "left"
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """A left or inner equi-join in which any key of ``many`` may hold a large share of its rows.
 
     If ``few`` is small, Spark broadcasts it and skew does no harm. Otherwise the rows of each hot
     key are dealt out over all tasks, and only that key's rows of ``few`` are repeated to meet them.
     The salt hashes the row and its partition: a retried task deals its rows out the same way, and
-    exact copies are still spread.
+    exact copies are still spread. ``sample_from`` has the same keys as ``many`` and costs less.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join is 'left' or 'inner', not {how!r}")
-    is_hot = None if is_small(few) else hot_key_test(many, keys)
+    is_hot = None if is_small(few) else hot_key_test(sample_from or many, keys)
     if is_hot is None:
         return many.join(few, list(keys), how)
 

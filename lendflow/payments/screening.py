@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.operators.lookups import lookup
+from lendflow.operators.lookups import lookup, lookup_all
 from lendflow.operators.ordering import assign_keys
 from lendflow.operators.rows import latest_per_key
 from lendflow.operators.screening import screen_account_numbers
@@ -83,5 +83,5 @@ def unique_lookup(spark: SparkSession, source: str) -> DataFrame:
     )
     payments = warehouse.read(INCOMING_PAYMENTS).select(*own, "customer_id")
     customers = warehouse.read(CUSTOMER_MASTER).select("customer_id", *customer)
-    enriched = lookup(lookup(payments, customers, ["customer_id"]), loans, ["loan_id"])
+    enriched = lookup_all(payments, {"customer_id": customers, "loan_id": loans})
     return enriched.select(*own, *customer, *bill, "loan_type")

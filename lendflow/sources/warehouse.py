@@ -72,6 +72,14 @@ class Warehouse:
         """The names of a table's finished writes, oldest first."""
         return [write.load for write in self._writes(table)]
 
+    def superseded_files(self, table: Table) -> list[str]:
+        """The data files that a table no longer reads, for a retention job to expire.
+
+        Their folders and markers must stay: the names record which loads have been done.
+        """
+        written = (self._scan(table, [write.folder]).inputFiles() for write in self._writes(table))
+        return sorted(set().union(*written) - set(self.read_or_empty(table).inputFiles()))
+
     def append(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
         """Add rows unless the table already holds ``load``; return that load as stored."""
         if stored := self._appended(table, load):

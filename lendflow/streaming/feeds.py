@@ -24,10 +24,10 @@ def stream_application_ingest(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Stage or quarantine each line of the arriving application files once; return the staging."""
-    warehouse = Warehouse(spark, source, target)
+    warehouse, now = Warehouse(spark, source, target), pace.clock(run_time)
 
     def ingest(lines: DataFrame, load: str) -> None:
-        store_applications(warehouse, lines, run_time, load)
+        store_applications(warehouse, lines, now(), load)
 
     run_feed_stream(warehouse, "application_ingest", DAILY_APPLICATIONS, ingest, pace)
     return warehouse.read_or_empty(STG_LOAN_APPLICATION).drop("ingested_at")
@@ -45,10 +45,10 @@ def stream_address_upsert(
 
     Files rank by name and not by arrival, so a late file never undoes a newer correction.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse, now = Warehouse(spark, source, target), pace.clock(run_time)
 
     def correct(lines: DataFrame, load: str) -> None:
-        store_corrections(warehouse, lines, run_time, load)
+        store_corrections(warehouse, lines, now(), load)
 
     run_feed_stream(warehouse, "address_upsert", ADDRESS_CORRECTIONS, correct, pace)
     return warehouse.read_or_empty(STG_ADDRESS_STANDARDIZED).drop("standardized_at")

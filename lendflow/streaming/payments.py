@@ -36,20 +36,20 @@ def stream_payment_settlement(
     Repeats are recognized by the reconciliation table itself and not by stream state, so a payment
     that the nightly batch has already judged is not settled a second time either.
     """
-    warehouse = Warehouse(spark, source, target)
+    warehouse, now = Warehouse(spark, source, target), pace.clock(run_time)
 
-    def settle(deliveries: DataFrame, load: str) -> None:
-        days = matching.payment_dates(deliveries)
+    def settle(arrived: DataFrame, load: str) -> None:
+        days = matching.payment_dates(arrived)
         judged = matching.stored_on(warehouse, PAYMENT_RECONCILIATION, *days)
-        payments = deliveries.join(judged, "payment_id", "left_anti")
+        payments = arrived.join(judged, "payment_id", "left_anti")
         matched = matching.match_on_own_date(payments, matching.amounts_due(warehouse), tolerance)
-        rows = matching.as_reconciliation(matched, run_time)
+        rows = matching.as_reconciliation(matched, now())
         # After a stop between the two writes, this gives back the verdicts stored before it.
         verdicts = warehouse.append(PAYMENT_RECONCILIATION, rows, load)
-        warehouse.append(PAYMENT_SETTLEMENT, settlements_for(verdicts, run_time, auto_limit), load)
+        warehouse.append(PAYMENT_SETTLEMENT, settlements_for(verdicts, now(), auto_limit), load)
 
     stream = matching.open_deliveries(table_stream(warehouse.source, INCOMING_PAYMENTS, pace))
-    run_stream(warehouse, "payment_settlement", stream, settle, pace)
+    run_stream(warehouse, "payment_settlement", stream, settle, pace, lambda rows: rows.distinct())
     settled = warehouse.read_or_empty(PAYMENT_SETTLEMENT).select("payment_id", "settlement_type")
     return (
         warehouse.read_or_empty(PAYMENT_RECONCILIATION)

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
@@ -25,6 +27,13 @@ class Pace:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    def clock(self, run_time: datetime) -> Callable[[], datetime]:
+        """What to stamp batches with: the run time, moving on only if the stream keeps running."""
+        started = monotonic()
+        if not self.interval:
+            return lambda: run_time
+        return lambda: run_time + timedelta(seconds=round(monotonic() - started))
+
 
 CATCH_UP = Pace()
 
@@ -54,7 +63,8 @@ def run_stream(
     """Call ``handle(rows, load)`` with the new or changed rows of each batch.
 
     After a stop, Spark offers the unfinished batch again under the same ``load``. A handler that
-    appends under that name, or upserts, therefore takes effect exactly once.
+    appends under that name, or upserts, therefore takes effect exactly once. ``prepare`` is applied
+    to the batch first.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

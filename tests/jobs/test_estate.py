@@ -144,6 +144,11 @@ def test_parameters(spark, source, files):
     assert_same_rows(listings.job_parameters(spark, source), expected)
 
 
+def test_routines(spark, source, files):
+    expected = [(f.path, no, name) for f in files for no, name in enumerate(f.routines, 1)]
+    assert_same_rows(listings.job_routines(spark, source), expected)
+
+
 def test_component_distribution(spark, source, files):
     counts = Counter(n.kind for f in files for n in f.nodes)
     ranked = enumerate(sorted(counts, key=lambda kind: (-counts[kind], kind)), 1)

@@ -13,6 +13,7 @@ from lendflow.streaming import customers, estate, feeds, payments
 from lendflow.streaming.runner import Pace
 from tests.support import plain_estate
 from tests.support.job_files import moving_job
+from tests.support.records import NOON
 from tests.support.stops import stop_before_writing
 from tests.support.tables import assert_meets_spec, assert_same_rows, read_records
 
@@ -94,6 +95,14 @@ def test_streams_of_raw_files(spark, source, tmp_path, target, job, feed, stop_a
         assert_meets_spec(quarantine, source, "application_rejects")
 
 
+def test_only_a_running_stream_moves_its_clock(monkeypatch):
+    seconds = [100.0]
+    monkeypatch.setattr("lendflow.streaming.runner.monotonic", lambda: seconds[-1])
+    running, catching_up = Pace(interval="1 minute").clock(NOON), Pace().clock(NOON)
+    seconds.append(160.0)
+    assert (running(), catching_up()) == (NOON.replace(minute=1), NOON)
+
+
 def test_the_graph_follows_each_jobs_newest_file(spark, source, tmp_path, target):
     inbox = deliver_shuffled(source, "job_documents", tmp_path / "inbox", range(3))
     with stop_before_writing("current_job_dependencies", after_writes=1):

@@ -91,6 +91,8 @@ def test_partitions_are_replaced_one_by_one(spark, warehouse):
     assert len(warehouse.read(DAILY, [MONDAY]).inputFiles()) == 1
     warehouse.replace_partitions(DAILY, both.limit(0), [TUESDAY], "clear")
     assert_same_rows(warehouse.read(DAILY), [(MONDAY, "c")])
+    superseded = spark.read.parquet(*warehouse.superseded_files(DAILY))
+    assert_same_rows(superseded, [(MONDAY, "a"), (TUESDAY, "b")] * 2)
 
 
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(warehouse):
