@@ -56,12 +56,12 @@ def job_routines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def count_components(jobs: DataFrame) -> DataFrame:
-    """Nodes per component type, with a ``position`` that puts the most used first."""
-    counts = components_of(jobs).groupBy("component_name").agg(F.count("*").alias("node_count"))
-    ranked = assign_keys(counts, "position", [F.desc("node_count"), "component_name"])
-    return ranked.selectExpr("component_name", "node_count", "int(position) AS position")
+    """The nodes per component type."""
+    return components_of(jobs).groupBy("component_name").agg(F.count("*").alias("node_count"))
 
 
 def component_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Count the estate's components by type, largest first."""
-    return count_components(read_inventory(spark, source))
+    counts = count_components(read_inventory(spark, source))
+    ranked = assign_keys(counts, "position", [F.desc("node_count"), "component_name"])
+    return ranked.selectExpr("component_name", "node_count", "int(position) AS position")

@@ -98,10 +98,11 @@ def publish_manifest(
 ) -> DataFrame:
     """Publish the entries with the sections of the ``graph`` and estate totals; return them."""
     manifest = materialize(manifest)
+    components = count_components(manifest.selectExpr("path", "components AS nodes"))
     sections = {
         "jobs": manifest,
         **{f"dependency_graph/{name}": rows for name, rows in graph.items()},
-        "component_distribution": count_components(manifest.selectExpr("path", "components nodes")),
+        "component_distribution": components.orderBy(F.desc("node_count"), "component_name"),
         "domains": manifest.select("domain").distinct(),
         "target_tables": manifest.selectExpr("explode(target_tables) AS table_name").distinct(),
         SUMMARY.name: summarize_estate(manifest, malformed, graph[EDGES.name]),

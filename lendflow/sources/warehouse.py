@@ -29,6 +29,12 @@ _MOST_PENDING_UPSERTS = 30
 
 
 class _Write(NamedTuple):
+    """A finished write. Its ``kind`` says what it does to the writes before it.
+
+    ``append`` adds rows, and ``upsert`` overrides some keys. ``folded`` stands for all the changes
+    to the ``input`` table so far. ``partitions`` hides some partitions, and ``replace`` everything.
+    """
+
     folder: Folder
     kind: str
     load: str
@@ -104,6 +110,8 @@ class Warehouse:
         Only the changes are written, and readers apply them, so the cost follows the size of the
         change and not that of the table, and rows that are added to an input table still show.
         """
+        if not table.key:
+            raise ValueError(f"table {table.name} declares no key to upsert on")
         if not self._live_writes(table):
             self.replace(table, rows, load)
             return
@@ -134,8 +142,11 @@ class Warehouse:
         given = self.source / table.file_name
         live = [_Write(given, "input", "")] if not table.partition_by and given.exists() else []
         for write in self._writes(table):
-            kept = {"replace": 0, "folded": 1}.get(write.kind, len(live))
-            live[kept:] = [write]
+            if write.kind == "replace":
+                live = []
+            elif write.kind == "folded":
+                live = live[:1]
+            live.append(write)
         return live
 
     def _combine(
@@ -143,7 +154,7 @@ class Warehouse:
     ) -> DataFrame:
         if table.partition_by:
             return self._scan(table, _live_partitions(writes, partitions))
-        if any(write.kind == "upsert" for write in writes):
+        if any(write.kind in ("upsert", "folded") for write in writes):
             return self._apply_upserts(table, writes[0], writes[1:])
         # The first folder is scanned apart, because an input table may have its own partitioning.
         folders = [write.folder for write in writes]
