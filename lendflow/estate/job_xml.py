@@ -21,14 +21,15 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Spark's XML reader stops at the end of the root element. This pattern checks what it leaves
-# unread: that only white space, comments and processing instructions follow.
+# Spark's XML reader ignores namespaces and stops at the end of the root element. This pattern adds
+# that the root's prefix is declared, and that only white space, comments and instructions follow.
 _ASIDE = r"(?><!--.*?-->|<\?.*?\?>)"
-_NOTHING_AFTER_ROOT = rf"""(?sx) \A \x{{FEFF}}?
+_ONE_SOUND_ROOT = rf"""(?sx) \A \x{{FEFF}}?
     (?: \s++ | {_ASIDE} | <!DOCTYPE [^\[>]*+ (?>\[.*?\]\s*>|>) )*+
-    <([^\s/>]++) (?: [^"'/>]++ | "[^"]*+" | '[^']*+' )*+
-    (?: /> | > (?: [^<]+ | {_ASIDE} | (?><!\[CDATA\[.*?\]\]>) | <(?!/?\1[\s/>]) )*+
-               (?: <\1[\s/>] .* )? </\1\s*> )
+    < (?! (?<prefix>[^\s/>:]++): (?![^<]*\sxmlns:\k<prefix>\s*=) )
+    (?<root>[^\s/>]++) (?: [^"'/>]++ | "[^"]*+" | '[^']*+' )*+
+    (?: /> | > (?: [^<]+ | {_ASIDE} | (?><!\[CDATA\[.*?\]\]>) | <(?!/?\k<root>[\s/>]) )*+
+               (?: <\k<root>[\s/>] .* )? </\k<root>\s*> )
     (?: \s++ | {_ASIDE} )*+ \z"""
 
 
@@ -56,12 +57,12 @@ def with_job_content(files: DataFrame, parts: Collection[str] = ALL_PARTS) -> Da
     )
     reading = F.struct(
         F.from_xml("xml", f"{content.ddl}, `#unreadable` string", _XML_OPTIONS).alias("root"),
-        F.col("xml").rlike(_NOTHING_AFTER_ROOT).alias("ends_cleanly"),
+        F.col("xml").rlike(_ONE_SOUND_ROOT).alias("is_sound"),
     )
     return with_costly_column(files, "doc", reading).selectExpr(
         *files.columns,
         *(f"{value} AS {name}" for name, value in content.fields.items()),
-        "doc.root.`#unreadable` IS NULL AND doc.ends_cleanly AS well_formed",
+        "doc.root.`#unreadable` IS NULL AND doc.is_sound AS well_formed",
     )
 
 

@@ -18,11 +18,12 @@ from lendflow.sources.storage import Folder, publishing
 QUARANTINE_DDL = """file_name string NOT NULL, line_no bigint NOT NULL, reason string NOT NULL,
     column_name string, line_text string NOT NULL"""
 
-# RFC 4180 quoting with nothing trimmed. Spark's defaults escape with backslashes and trim.
+# RFC 4180 quoting. Spark's defaults escape with backslashes, trim, and can swallow a NUL character.
 _LOSSLESS_CSV = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -103,6 +103,7 @@ PAYMENTS = [
 _TEXTS = ["", "NULL", " x ", '"', '"a"|"b"', "a\\", '\\"', "a\r\nb", "\r", "\n\n", "#x", "\0", "😀"]
 REPORTS = [
     *(make.report(f"R{no}", text, NOON + _TICK) for no, text in enumerate(_TEXTS)),
+    make.report("control", '\0"\0'),
     make.report("#first", "\nreport_id|report_type|quarter|generated_at|report_data\n"),
     make.report("kept", "x" * 100_000, datetime(2017, 1, 15)),
     make.report("expired", "x", datetime(2017, 1, 15) - _TICK),
@@ -157,6 +158,7 @@ JOB_FILES = [
     {"path": "odd/trailing_0.1.item", "xml": "<r><node/></r>junk"},
     {"path": "odd/twice_0.1.item", "xml": "<r><node/></r><r><node/></r>"},
     {"path": "odd/crossed_0.1.item", "xml": "<r><a></b></r>"},
+    {"path": "odd/unbound_0.1.item", "xml": '<j:r xmlns:k="urn:example:job"><node/></j:r>'},
     {"path": "odd/blank_0.1.item", "xml": " "},
     {"path": "odd/other.ITEM", "xml": "<r><node/></r>"},
     moving_job("odd/self_0.1.item", ["ODD_LOOP"], ["odd_loop"]),
