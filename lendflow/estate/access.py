@@ -10,6 +10,9 @@ from lendflow.estate.listings import components_of
 from lendflow.operators.pairs import pairs_across
 from lendflow.operators.skew import salted_join
 
+JOB_NODE = "concat('job ', job_id)"
+_TABLE_NODE = "concat('table ', table_name)"
+
 # The name is only looked ahead at, so that "valid_from FROM t" still finds t.
 _NAME_AHEAD = r"\s+(?=(\w+(?:\.\w+)*+))"
 _READ_IN_SQL = rf"(?i)(?:FROM|JOIN){_NAME_AHEAD}"
@@ -75,10 +78,19 @@ def table_roles(accesses: DataFrame) -> DataFrame:
 
 
 def handovers_of(jobs: DataFrame) -> DataFrame:
-    """The accesses to tables that are both written and read; no others link two jobs."""
+    """The accesses to tables that are both written and read, each with an edge ``src, dst``.
+
+    Jobs and tables are both nodes of this graph. A table with many writers and readers, or a job
+    with many tables, then adds one edge per access and not one per pair of them.
+    """
     accesses = accesses_of(jobs)
     between = table_roles(accesses).where("table_role = 'INTERMEDIATE'").select("table_name")
-    return salted_join(accesses, between, ["table_name"], "inner")
+    return salted_join(accesses, between, ["table_name"], "inner").selectExpr(
+        "job_id",
+        "access",
+        f"if(access = 'WRITE', {JOB_NODE}, {_TABLE_NODE}) AS src",
+        f"if(access = 'WRITE', {_TABLE_NODE}, {JOB_NODE}) AS dst",
+    )
 
 
 def table_access(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ from lendflow.operators.lookups import lookup
 from lendflow.operators.skew import salted_join
 from lendflow.sources.storage import materialize
 
-# A table is treated as a hub when it leads to more jobs than this. Results do not depend on it.
+# A node is treated as a hub when it leads to more jobs than this. Results do not depend on it.
 HUB_REACH = 100
 
 
@@ -53,13 +53,11 @@ def job_impact(spark: SparkSession, source: str, *, hub_reach: int = HUB_REACH)
 
 
 def _ways_between_jobs(handovers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The search runs from table to table, so a busy table is one node and not a mesh of edges."""
-    reads = handovers.where("access = 'READ'").selectExpr("job_id", "table_name AS src")
-    writes = handovers.where("access = 'WRITE'").selectExpr("job_id", "table_name AS dst")
+    """From the tables that each job writes to those that each job reads, counting jobs entered."""
     up, down = graph.ways_over_peaks(
-        edges=salted_join(reads, writes, ["job_id"], "inner"),
-        starts=writes.toDF("origin", "node"),
-        ends=reads.toDF("goal", "node"),
+        edges=handovers.selectExpr("src", "dst", "int(access = 'READ') AS distance"),
+        starts=handovers.where("access = 'WRITE'").selectExpr("job_id AS origin", "dst AS node"),
+        ends=handovers.where("access = 'READ'").selectExpr("job_id AS goal", "src AS node"),
     )
     return up.withColumn("distance", F.col("distance") + 1), materialize(down)
 

@@ -14,7 +14,8 @@ from lendflow.sources.storage import materialize
 def near_copies(jobs: DataFrame, threshold: float) -> DataFrame:
     """Pairs of files of different jobs whose sets of expressions have at least that similarity.
 
-    Files with the same set are compared as one, however many copies there are.
+    Distinct sets are compared, then paired by job and only last by file, so neither pasted copies
+    nor a job's many versions add work beyond the pairs they give.
     """
     texts = F.expr("sort_array(array_distinct(flatten(nodes.expressions).expression))")
     files = materialize(
@@ -22,22 +23,24 @@ def near_copies(jobs: DataFrame, threshold: float) -> DataFrame:
         .where("size(items) > 0")
         .selectExpr("path", "job_id", "items", "unhex(sha2(to_json(items), 256)) AS set_id")
     )
-    sets = files.groupBy("set_id").agg(F.first("items").alias("items"), F.count("*").alias("files"))
-    sets = materialize(sets)
-    identical = sets.where("files > 1").selectExpr("set_id", "set_id", "size(items)", "1D")
+    sets = materialize(files.groupBy("set_id").agg(F.first("items").alias("items")))
+    identical = sets.selectExpr("set_id", "set_id", "size(items)", "1D")
     set_pairs = similar_sets(sets, threshold).union(identical)
 
-    holders = files.select("set_id", "path", "job_id")
-    first = salted_join(holders.toDF("set_id_1", "a", "job_a"), set_pairs, ["set_id_1"], "inner")
-    return (
-        pairs_across(materialize(first), holders.toDF("set_id_2", "b", "job_b"), ["set_id_2"])
-        .where("job_a != job_b AND (set_id_1 != set_id_2 OR a < b)")
-        .selectExpr(
-            "least(a, b) AS path_1",
-            "greatest(a, b) AS path_2",
-            "shared AS shared_expressions",
-            "similarity",
-        )
+    holders = files.select("set_id", "job_id").distinct()
+    first = salted_join(holders.toDF("set_id_1", "job_1"), set_pairs, ["set_id_1"], "inner")
+    pairs = pairs_across(materialize(first), holders.toDF("set_id_2", "job_2"), ["set_id_2"]).where(
+        "if(set_id_1 = set_id_2, job_1 < job_2, job_1 != job_2)"
+    )
+    for side in (1, 2):
+        holder = [f"set_id_{side}", f"job_{side}"]
+        paths = files.select("set_id", "job_id", "path").toDF(*holder, f"file_{side}")
+        pairs = salted_join(paths, pairs, holder, "inner")
+    return pairs.selectExpr(
+        "least(file_1, file_2) AS path_1",
+        "greatest(file_1, file_2) AS path_2",
+        "shared AS shared_expressions",
+        "similarity",
     )
 
 

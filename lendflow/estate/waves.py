@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.access import handovers_of
+from lendflow.estate.access import JOB_NODE, handovers_of
 from lendflow.estate.complexity import SCORED_PARTS, complexity_of, effort_summary
 from lendflow.estate.declarations import STOCK_ROUTINES
 from lendflow.estate.inventory import read_inventory
@@ -15,18 +15,8 @@ from lendflow.sources.storage import materialize
 
 
 def waves_of(files: DataFrame) -> DataFrame:
-    """Each job's group of mutually dependent jobs, and the earliest wave in which it can move.
-
-    Tables stay in the graph as nodes between the jobs, so it has one edge per access.
-    """
-    job, table = "concat('job ', job_id)", "concat('table ', table_name)"
-    edges = materialize(
-        handovers_of(files).selectExpr(
-            f"if(access = 'WRITE', {job}, {table}) AS src",
-            f"if(access = 'WRITE', {table}, {job}) AS dst",
-            "access = 'READ' AS enters_job",
-        )
-    )
+    """Each job's group of mutually dependent jobs, and the earliest wave in which it can move."""
+    edges = materialize(handovers_of(files))
     cycles = materialize(graph.strong_components(edges))
     for end in ("src", "dst"):
         edges = lookup(edges, cycles.toDF(end, f"{end}_cycle"), [end])
@@ -35,11 +25,11 @@ def waves_of(files: DataFrame) -> DataFrame:
         edges.selectExpr(
             "nvl(src_cycle, src) AS src",
             "nvl(dst_cycle, dst) AS dst",
-            "int(enters_job OR dst_cycle IS NOT NULL) AS distance",
+            "int(access = 'READ' OR dst_cycle IS NOT NULL) AS distance",
         )
     )
     members = (
-        files.selectExpr("job_id", f"{job} AS node")
+        files.selectExpr("job_id", f"{JOB_NODE} AS node")
         .distinct()
         .join(cycles, "node", "left")
         .selectExpr("job_id", "nvl(component, node) AS node")

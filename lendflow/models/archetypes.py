@@ -58,7 +58,7 @@ def job_archetypes(
 
 def _learn_centres(files: DataFrame, count: int) -> list[list[float]]:
     """K-means over the distinct shapes, weighted by their files. No centre is left without one."""
-    shapes = materialize(files.groupBy("shape").count())
+    shapes = materialize(files.groupBy("shape").count().orderBy("shape"))
     few = shapes.select("shape").take(count + 1)
     if len(few) <= count:
         return sorted(row.shape for row in few)
