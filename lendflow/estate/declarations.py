@@ -67,24 +67,15 @@ def routine_usage(
 def unused_parameters(spark: SparkSession, source: str) -> DataFrame:
     """Find parameters that a job file declares but no attribute in any of its nodes reads."""
     jobs, _ = split_malformed(parse_job_files(read_job_files(Folder(spark, source)), ["contexts"]))
-    # A use may sit in an element that the inventory does not model, so the nodes are read again
-    # without a schema. As JSON, each attribute is a member whose name starts with "@".
-    trimmed = F.regexp_replace("xml", _LEAF_WITHOUT_MENTION, "")
-    nodes = F.to_json(F.from_xml(trimmed, "node array<variant>", {"attributePrefix": "@"}))
-    quoted = F.regexp_extract_all(nodes, F.lit(r'[{,]"@[^"]*+":("(?:[^"\\]++|\\.)*+")'))
-    mentions = F.filter(quoted, lambda value: value.contains("context."))
-    values = F.from_json(F.format_string("[%s]", F.array_join(mentions, ",")), "array<string>")
-
-    declaring = jobs.withColumn("names", F.expr("flatten(contexts.parameters).parameter_name"))
-    use = r"concat(r'context\.', regexp_replace(name, r'\p{Punct}', r'\\$0'), r'(?!\w)')"
-    is_unused = f"name != '' AND NOT exists(uses, value -> value RLIKE {use})"
-    unused = f"filter(array_distinct(names), name -> {is_unused})"
+    names = F.expr("flatten(contexts.parameters).parameter_name")
+    unused = F.filter(F.array_distinct("names"), lambda name: ~_is_used(name, F.col("values")))
+    declarations = "size(filter(names, name -> name = parameter_name)) AS declarations"
     return (
-        with_costly_column(declaring, "uses", values)
-        .selectExpr("path", "names", f"explode({unused}) AS parameter_name")
-        .selectExpr(
-            "path", "parameter_name", "size(filter(names, n -> n = parameter_name)) AS declarations"
-        )
+        with_costly_column(jobs, "values", _node_attributes(F.col("xml")))
+        .withColumn("names", names)
+        .withColumn("parameter_name", F.explode(unused))
+        .where("parameter_name != ''")
+        .selectExpr("path", "parameter_name", declarations)
     )
 
 
@@ -117,3 +108,23 @@ def schema_conflicts(spark: SparkSession, source: str) -> DataFrame:
         .where("size(forms) > 1")
         .withColumn("forms", F.array_join("forms", ","))
     )
+
+
+def _node_attributes(xml: Column) -> Column:
+    """The attribute values in a job file's nodes, at any depth, that mention some parameter.
+
+    A use may sit in an element that the inventory does not model, so the nodes are read again
+    without a schema. As JSON, each attribute is then a member whose name starts with "@".
+    """
+    trimmed = F.regexp_replace(xml, _LEAF_WITHOUT_MENTION, "")
+    nodes = F.to_json(F.from_xml(trimmed, "node array<variant>", {"attributePrefix": "@"}))
+    quoted = F.regexp_extract_all(nodes, F.lit(r'[{,]"@[^"]*+":("(?:[^"\\]++|\\.)*+")'))
+    mentions = F.filter(quoted, lambda value: value.contains("context."))
+    return F.from_json(F.format_string("[%s]", F.concat_ws(",", mentions)), "array<string>")
+
+
+def _is_used(name: Column, values: Column) -> Column:
+    """Whether a value holds ``context.<name>``, and not merely a longer name that starts so."""
+    escaped = F.regexp_replace(name, r"\p{Punct}", r"\\$0")
+    use = F.format_string(r"context\.%s(?!\w)", escaped)
+    return F.exists(values, lambda value: F.regexp_like(value, use))

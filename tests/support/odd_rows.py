@@ -164,6 +164,13 @@ JOB_FILES = [
     moving_job("odd/self_0.1.item", ["ODD_LOOP"], ["odd_loop"]),
     moving_job("odd/peer_0.9.item", ["ODD_LOOP"], ["x.ODD_LOOP", "ODD_END"]),
     moving_job("elsewhere/odd/peer_0.10.item", ["ODD_END"], ["ODD_T"]),
+    job_file(
+        "odd/bare_0.1.item",
+        element("context", *(element("contextParameter", name=name) for name in "pqrs")),
+        "<node>\n</node><node></node><node>text</node><node> <a/> </node>",
+        "<node><a><b v='c&#111;ntext.p'/><b v='/>'/><b w='x' v='context.q'/></a></node>",
+        "<!-- <node v='context.r'/> --><connection label='context.s'/>",
+    ),
     job_file("odd/four_0.1.item", node("tMap", mapping({"out": _SHARED}))),
     job_file("odd/five_0.1.item", node("tOther", mapping({"out": {**_SHARED, "c": "1"}}))),
     job_file(
