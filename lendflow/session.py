@@ -1,8 +1,9 @@
 """Session settings and small helpers for running work on a session."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -32,6 +33,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lendflow").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings for the length of a block, and then put the caller's back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def submit(pool: Executor, spark: SparkSession, action: Callable[..., Any], *args: Any) -> Future:
     """Start an action on another thread, under this thread's Spark job group and scratch space."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
