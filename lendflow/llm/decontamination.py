@@ -27,6 +27,7 @@ _FILTER_BITS_PER_SEED = 256
 _MOST_FILTER_BITS = 1 << 28
 # A seed sets the filter bits that these shifts of its hash point at.
 _FILTER_SHIFTS = (0, 18, 36)
+_PASS_ALL = np.array([-1], np.int64)
 
 
 @dataclass(frozen=True)
@@ -124,12 +125,13 @@ def _seeds(texts: DataFrame, rule: OverlapRule, bloom_filter: Broadcast | None =
 
     def hash_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            plain = pc.replace_substring_regex(pc.utf8_lower(chunk["text"]), _OTHER_PUNCTUATION, " ")
+            lowered = pc.utf8_lower(chunk["text"])
+            plain = pc.replace_substring_regex(lowered, _OTHER_PUNCTUATION, " ")
             words = Words.split(plain, ASCII_PUNCTUATION)
             hashes = words.hashes()
             for offsets in rule.patterns:
                 seeds = pattern_hashes(hashes, offsets).view(np.int64)
-                places = _passing(seeds, bloom_filter.value) if bloom_filter else np.arange(len(seeds))
+                places = _passing(seeds, bloom_filter.value if bloom_filter else _PASS_ALL)
                 places = places[places + offsets[-1] < words.bounds[words.text_of(places) + 1]]
                 if not len(places):
                     continue

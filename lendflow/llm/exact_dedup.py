@@ -98,7 +98,8 @@ def _verdicts(docs: DataFrame, fan_in: int, confirm: bool) -> DataFrame:
     entries = leaves.selectExpr("run", *_IDENTITY, "key AS keeper", "1L AS group_size")
     groups = stored(merge_runs(entries, runs, fan_in).where("group_size > 1"))
     if confirm:
-        confirm_copies(docs, salted_join(leaves, groups, _IDENTITY, "inner").select("key", "keeper"))
+        members = salted_join(leaves, groups, _IDENTITY, "inner")
+        confirm_copies(docs, members.select("key", "keeper"))
     return salted_join(leaves, groups, _IDENTITY).selectExpr(
         "key", "digest", "coalesce(keeper, key) AS keeper", "coalesce(group_size, 1) AS group_size"
     )

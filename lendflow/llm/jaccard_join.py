@@ -5,8 +5,8 @@ steps decide which sets share a tile, and none of them can lose a link:
 
 1. Documents with equal sets are one class, which its smallest id represents.
 2. A set leaves if too few of its shingles occur anywhere else to reach the threshold.
-3. Similar sets share one of their rarest shingles (Chaudhuri et al., 2006). The sets under each such
-   shingle form a neighbourhood, and neighbourhoods with the same smallest member are one.
+3. Similar sets share one of their rarest shingles (Chaudhuri et al., 2006). The sets under each
+   such shingle form a neighbourhood, and neighbourhoods with the same smallest member are one.
 
 A neighbourhood is then cut into size bands, so that similar sets lie in the same band or the next.
 
@@ -58,7 +58,7 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between two classes, and the classes' members.
 
-    Returns ``src, dst, n_common, n_union`` with ``src < dst``, and ``doc_id, n_shingles, class_id``.
+    Returns ``src, dst, n_common, n_union``, ``src`` smaller, and ``doc_id, n_shingles, class_id``.
     """
     threshold = exact_threshold(similarity)
     classes, sets, members = _prepare(docs, width, threshold)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that shows a licence. Its key phrases, in square brackets, must appear unchanged."""
+    """A wording that shows a licence. Its [key phrases] must appear unchanged."""
 
     label: str
     wording: str

@@ -90,7 +90,8 @@ def _first_occurrences(texts: DataFrame, threshold: Fraction, slots: int) -> Dat
     """
     share = f"{threshold.numerator} / {threshold.denominator}"
     needed = f"(size * {threshold.numerator}L + {threshold.denominator - 1})"
-    keys = f"transform(tokens, t -> shiftleft(bigint(counts[pmod(hash(t), {slots})]), 32) + hash(t))"
+    count = f"bigint(counts[pmod(hash(token), {slots})])"
+    keys = f"transform(tokens, token -> shiftleft({count}, 32) + hash(token))"
     parity = (
         "transform(sequence(0, shiftleft(1, class) - 1), word -> aggregate("
         "if(class = 0, keys, filter(keys, key -> key >> 6 & shiftleft(1, class) - 1 = word)), "
@@ -137,7 +138,7 @@ def _reaches(overlap: str, threshold: Fraction) -> str:
 
 
 def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """``block, line_id`` for the prefix tokens under which a line meets one that passes the filters.
+    """``block, line_id`` for each prefix token under which a line meets a possible partner.
 
     Besides length and position, the masks bound the overlap: each bit in which they differ stands
     for a token that only one of the lines has.
@@ -145,11 +146,10 @@ def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     postings = (
         lines.select("line_id", "size", "prefix", F.explode("masks").alias("mask"))
         .select("line_id", "size", "mask", F.posexplode("prefix").alias("position", "token"))
-        .selectExpr(
-            "shiftleft(bigint(token), 8) + size(mask) AS block", "line_id", "size", "position", "mask"
-        )
+        .withColumn("block", F.expr("shiftleft(bigint(token), 8) + size(mask)"))
+        .drop("token")
     )
-    differing = "aggregate(zip_with(x.mask, y.mask, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
+    differing = "reduce(zip_with(x.mask, y.mask, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
     upper_bounds = (
         "least(x.size, y.size)",
         "least(x.size - x.position, y.size - y.position)",

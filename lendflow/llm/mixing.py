@@ -103,7 +103,7 @@ def _ranked(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
 
 
 def _targets(draws: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its size and target, the copies that are certain, and the words left to sample."""
+    """Per source: its size and target, the certain copies, and the words left to sample."""
     weighed = weights.groupBy(F.struct("source").alias("origin")).agg(
         F.expr("greatest(max(nanvl(double(weight), 0)), 0) AS weight")
     )
@@ -147,7 +147,8 @@ def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
     No task sorts a whole source. Ranks are summed in bands, whose number and size both grow only
     with the square root of the source, and just the band in which the sample ends is put in order.
     """
-    log_rank = F.least(F.log(F.greatest("rank.odds_ratio", F.lit(1e-300))), 800 + F.col("rank.draw"))
+    # No finite ratio has a logarithm near 800, so infinite ones follow in the order of their draws.
+    log_rank = F.expr("least(ln(greatest(rank.odds_ratio, 1e-300)), 800 + rank.draw)")
     banded = salted_join(draws.where("size > 0"), targets, ["origin"], "inner").select(
         "origin", F.floor(log_rank * F.sqrt("documents")).alias("band"), "rank", "size", "rest"
     )

@@ -65,7 +65,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """One row per input row: ``doc_id``, a ``score`` from 0 to 1, and the statistics behind it.
 
-    An empty text has every statistic at 0 and is scored like any other. Ids are only passed through.
+    An empty text has every statistic at 0 and is scored as usual. Ids are only passed through.
     """
     return _with_statistics(texts_of(docs), F.struct("doc_id")).select(
         "row.doc_id", model.probability().alias("score"), *STATISTICS
@@ -91,6 +91,6 @@ def _with_statistics(docs: DataFrame, carried: Column) -> DataFrame:
         ),
     )
     ratios = {
-        name: F.expr(f"({count}) / greatest({total}, 1)") for name, (count, total) in _RATIOS.items()
+        name: F.expr(f"({part}) / greatest({whole}, 1)") for name, (part, whole) in _RATIOS.items()
     }
     return parts.select("row", computed_once(**ratios))

@@ -49,7 +49,7 @@ def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:
-    """Where each document names a licence family, all licences found, and the best match's score."""
+    """Where each document names a licence family, all licences found, and the best score."""
     families = [template.label for template in LICENSE_NAMES]
     scanned = scan_licenses(read_table(spark, source, "documents"))
     base = F.filter("matches", lambda match: match.label.isin(families))

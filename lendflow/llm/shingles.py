@@ -1,7 +1,7 @@
 """The shingle sets of a corpus, and how much of each set occurs anywhere else.
 
-A text's set holds its distinct runs of ``width`` words, or the whole sequence if it has fewer. Words
-are split at ASCII white space, with A-Z lower-cased, and a shingle is kept as a 64-bit hash.
+A text's set holds its distinct runs of ``width`` words, or the whole sequence if it has fewer.
+Words are split at ASCII white space, with A-Z lower-cased, and a shingle is kept as a 64-bit hash.
 """
 
 from collections.abc import Iterator
@@ -39,8 +39,8 @@ def shingle_sets(texts: DataFrame, width: int, with_shingles: bool = True) -> Da
                 columns["shingles"] = list_array(shingles, bounds)
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, size long, digest binary"
-    return texts.mapInArrow(describe, f"{schema}, shingles array<long>" if with_shingles else schema)
+    extra = ", shingles array<long>" if with_shingles else ""
+    return texts.mapInArrow(describe, f"doc_id long, size long, digest binary{extra}")
 
 
 def shared_shingle_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:

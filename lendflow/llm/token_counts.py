@@ -69,8 +69,8 @@ def longest_prefix_within(budget: int) -> Column:
     """
     if budget < 0:
         raise ValueError(f"a token budget cannot be negative, as {budget} is")
-    fits = F.transform("prefix_tokens", lambda tokens: tokens <= budget)
-    from_end = F.when(total_tokens() <= budget, 1).otherwise(F.array_position(F.reverse(fits), True))
+    fits = F.reverse(F.transform("prefix_tokens", lambda tokens: tokens <= budget))
+    from_end = F.when(total_tokens() <= budget, 1).otherwise(F.array_position(fits, True))
     return F.size("prefix_tokens") - from_end
 
 
@@ -94,11 +94,11 @@ class PrefixCounter:
     def __init__(self, model: bytes):
         self._tokenizer = tokenizer = SentencePieceProcessor(model_proto=model)
         self._pieces = ahocorasick.Automaton()
+        special_kinds = tokenizer.is_byte, tokenizer.is_control, tokenizer.is_unknown
         for token in range(tokenizer.get_piece_size()):
-            if tokenizer.is_byte(token) or tokenizer.is_control(token) or tokenizer.is_unknown(token):
-                continue
-            piece = tokenizer.id_to_piece(token).replace(_SPACE_MARK, " ")
-            self._pieces.add_word(piece, piece)
+            if not any(is_special(token) for is_special in special_kinds):
+                piece = tokenizer.id_to_piece(token).replace(_SPACE_MARK, " ")
+                self._pieces.add_word(piece, piece)
         self._pieces.make_automaton()
         self._known_segments: dict[str, bytes] = {}
         self._known_pairs: dict[tuple[str, str], bool] = {}

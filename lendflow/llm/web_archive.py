@@ -28,7 +28,7 @@ _URI_ESCAPES = {"\r": "%0D", "\n": "%0A", "\t": "%09", " ": "%20"}
 
 
 def archive_records(records: DataFrame, path: str) -> None:
-    """Store any WARC records, such as those of ``read_warc_files``, as a new archive at ``path``."""
+    """Store WARC records, such as ``read_warc_files`` gives, as a new archive at ``path``."""
     payload = F.coalesce("payload", F.lit(b""))
     address = _address(payload).alias("address")
     headers = records.select("warc_header", "http_header", address)
@@ -66,7 +66,8 @@ def archive_pages(pages: DataFrame, path: str, fetched_at: datetime = DEFAULT_RU
 def restore_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of an archive. A payload that is missing or fails its digest raises when read."""
     headers = spark.read.parquet(f"{path}/headers")
-    joined = salted_join(headers.where("address IS NOT NULL"), read_payloads(spark, path), ["address"])
+    addressed = headers.where("address IS NOT NULL")
+    joined = salted_join(addressed, read_payloads(spark, path), ["address"])
     complaint = F.concat(F.lit("the archive has no intact payload for "), F.hex("address"))
     is_intact = _address(F.col("payload")) == F.col("address")
     payload = F.when(is_intact, F.col("payload")).otherwise(F.raise_error(complaint))
@@ -92,13 +93,14 @@ def page_index(records: DataFrame) -> DataFrame:
     Sizes and digests are measured on the payloads, which for a revisit is that of the response it
     refers to. A digest that contradicts the record's header raises when read.
     """
+    holder = F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID"))
     entries = stored(
         records.select(
             header_field(_PAGE_ID_FIELD).cast("long").alias("page_id"),
             header_field("WARC-Type").alias("record_type"),
             header_field("WARC-Target-URI").alias("url"),
             header_field("WARC-Payload-Digest").alias("declared"),
-            F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID")).alias("holder"),
+            holder.alias("holder"),
             F.length("payload").cast("long").alias("n_bytes"),
             sha1_base32(F.col("payload")).alias("sha1"),
         )
@@ -183,7 +185,10 @@ def _capture() -> Column:
 def _page_headers(captures: DataFrame, fetched_at: datetime) -> DataFrame:
     is_revisit = F.coalesce(F.col("capture") != F.col("original"), F.lit(False))
     date = F.lit(f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}")
-    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("n_bytes")}
+    http_fields = {
+        "Content-Type": F.lit("text/html; charset=utf-8"),
+        "Content-Length": F.col("n_bytes"),
+    }
     http_header = _header("HTTP/1.1 200 OK", http_fields)
     warc_fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
