@@ -53,8 +53,10 @@ def test_query_agrees_with_brute_force(spark, small_source):
         for doc in read_records(small_source, "documents")
     }
     assert any(counts.values())
-    report = benchmark_contamination(spark, small_source).select("doc_id", "contaminated", "n_items")
-    assert_same_rows(report, [(doc_id, count > 0, count) for doc_id, count in counts.items()])
+    assert_same_rows(
+        benchmark_contamination(spark, small_source).select("doc_id", "contaminated", "n_items"),
+        [(doc_id, count > 0, count) for doc_id, count in counts.items()],
+    )
 
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark, large_data_plans):

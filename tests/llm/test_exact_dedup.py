@@ -72,7 +72,7 @@ def test_a_text_on_a_third_of_the_rows(spark, large_data_plans):
 
 
 def test_eight_runs_meet_in_three_sorted_rounds_and_need_the_same_witness(spark):
-    ddl = "run int, digest binary, n_bytes int, witness long, keeper struct<id long>, group_size long"
+    ddl = "run int, digest binary, n_bytes int, witness long, keeper struct<id int>, group_size int"
     entries = frame(spark, ddl, [(run, b"d", 1, run % 2, {"id": 9 - run}, 1) for run in range(8)])
     merged = merge_runs(entries, runs=8, fan_in=2)
     plan = final_plan(merged)

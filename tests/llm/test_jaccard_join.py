@@ -27,7 +27,7 @@ def all_links(sets: dict[int, frozenset], similarity: float) -> list[tuple]:
 
 
 def tangled_texts() -> list[str | None]:
-    """Families of edited copies, a chain, a crowd, shared boilerplate and pairs on the threshold."""
+    """Edited copies, a chain, a crowd, shared boilerplate and pairs on the threshold."""
     dice = random.Random(4)
     texts = []
     for length in (1, 3, 6, 20, 45, 120, 400):
