@@ -5,16 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.clock import DEFAULT_RUN_TIME, load_id
+from lendflow.clock import DEFAULT_RUN_TIME
 from lendflow.functions.dates import timestamp_literal
 from lendflow.functions.text import clean_upper, replace_words
 from lendflow.operators.rows import latest_per_key
-from lendflow.session import run_together
-from lendflow.sources.catalog import Table
+from lendflow.sources.catalog import Table, hash_bucket
 from lendflow.sources.delimited import QUARANTINE_DDL, Feed, feed_lines, parse_lines, route_lines
 from lendflow.sources.files import LINE_KEY
-from lendflow.sources.storage import Folder, materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.intake import Intake
+from lendflow.sources.warehouse import Place, Warehouse
 
 ADDRESS_CORRECTIONS = Feed(
     Table(
@@ -34,6 +33,7 @@ STG_ADDRESS_STANDARDIZED = Table(
     line_no bigint NOT NULL, standardized_at timestamp_ntz NOT NULL""",
     key=("customer_id",),
     newest_by=("file_name", "line_no"),
+    partition_by=hash_bucket("customer_id"),
 )
 
 # Postal abbreviations, applied to whole words of the first address line.
@@ -66,33 +66,32 @@ def standardize_corrections(corrections: DataFrame, run_time: datetime) -> DataF
     )
 
 
-def store_corrections(
-    warehouse: Warehouse, lines: DataFrame, run_time: datetime, load: str
-) -> None:
-    """Upsert corrections and quarantine bad lines. A line never displaces one of a later file."""
-    corrections, rejects = route_lines(materialize(parse_corrections(lines)))
-    addresses = standardize_corrections(corrections, run_time)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.upsert(STG_ADDRESS_STANDARDIZED, addresses, load),
-        lambda: warehouse.append(ADDRESS_QUARANTINE, rejects, load),
-    )
+ADDRESS_INTAKE = Intake(
+    ADDRESS_CORRECTIONS,
+    parse_corrections,
+    standardize_corrections,
+    STG_ADDRESS_STANDARDIZED,
+    ADDRESS_QUARANTINE,
+)
 
 
 def address_standardization(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Upsert the delivered corrections into ``stg_address_standardized``; return its addresses."""
+    """Upsert the new files' corrections into ``stg_address_standardized``; return its addresses.
+
+    A line never displaces one of a later file, whichever arrives first.
+    """
     warehouse = Warehouse(spark, source, target)
-    lines = feed_lines(warehouse.source, ADDRESS_CORRECTIONS)
-    store_corrections(warehouse, lines, run_time, load_id(run_time))
-    return warehouse.read(STG_ADDRESS_STANDARDIZED).drop(*LINE_KEY)
+    ADDRESS_INTAKE.load_new_files(warehouse, run_time)
+    return warehouse.read_or_empty(STG_ADDRESS_STANDARDIZED).drop(*LINE_KEY)
 
 
-def address_rejects(spark: SparkSession, source: str) -> DataFrame:
+def address_rejects(spark: SparkSession, source: Place) -> DataFrame:
     """List the correction lines that break the declared schema, without storing anything."""
-    return route_lines(parse_corrections(feed_lines(Folder(spark, source), ADDRESS_CORRECTIONS)))[1]
+    lines = feed_lines(Warehouse(spark, source).source, ADDRESS_CORRECTIONS)
+    return route_lines(parse_corrections(lines))[1]

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
-from lendflow.customers.extract import pending_updates, progress_load, stage_customers
+from lendflow.customers.extract import (
+    FeedProgress,
+    feed_progress,
+    pending_updates,
+    progress_loads,
+    stage_customers,
+    updates_through,
+)
 from lendflow.operators import versioning
 from lendflow.operators.rows import latest_per_key
+from lendflow.operators.skew import salted_join
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_MASTER, DIM_CUSTOMER
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.storage import materialize
+from lendflow.sources.warehouse import Place, Warehouse
 
 CUSTOMER_DIMENSION = versioning.Dimension(
     key="customer_id",
@@ -24,8 +33,8 @@ _ATTRIBUTES = ["customer_id", "ssn_masked", *CUSTOMER_DIMENSION.tracked]
 
 def customer_dimension_load(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     effective_date: date | None = None,
@@ -61,34 +70,54 @@ def versions_added(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def scd2_history(
-    spark: SparkSession, source: str, target: str | None = None, *, through: date | None = None
+    spark: SparkSession, source: Place, target: Place | None = None, *, through: date | None = None
 ) -> DataFrame:
     """Catch the dimension up on the change feed, one version per changed day, and return it.
 
-    The last day loaded is recorded in the same write as the versions, so a later run resumes after
-    it. ``through`` is the last day to take. Null counts as a value.
+    Progress is recorded in the same write as the versions, so a later run resumes there. An update
+    that arrives late has its customer's versions worked out again from its day on, and those that
+    still start on the same day keep their keys. ``through`` is the last day to take. Null counts as
+    a value.
     """
     warehouse = Warehouse(spark, source, target)
     versions = warehouse.read_or_empty(DIM_CUSTOMER)
-    updates = pending_updates(warehouse, DIM_CUSTOMER, through)
-    last_day, first_key = run_together(
+    done = feed_progress(warehouse, DIM_CUSTOMER)
+    feed = updates_through(warehouse, through, done)
+    pending = pending_updates(feed, done)
+    reached, first_key = run_together(
         spark,
-        lambda: updates.agg(F.max("batch_date")).first()[0],
+        lambda: FeedProgress(*pending.agg(F.max("batch_date"), F.max("update_id")).first()),
         lambda: versioning.next_surrogate(versions, CUSTOMER_DIMENSION),
     )
-    if last_day is None:
+    if reached.last_day is None:
         return versions
 
-    order = ["last_updated", "update_id"]
-    staged = stage_customers(updates).selectExpr(*_ATTRIBUTES, *order, "batch_date eff_start_date")
-    daily = latest_per_key(staged, ["customer_id", "eff_start_date"], order).drop(*order)
+    if done:
+        reached = FeedProgress(*map(max, done, reached))
+        since = materialize(pending.groupBy("customer_id").agg(F.min("batch_date").alias("since")))
+        replayed = salted_join(feed, since, ["customer_id"], "inner").where("batch_date >= since")
+        first_own_key = int(progress_loads(warehouse, DIM_CUSTOMER)[0].rpartition("_")[2])
+        versions, undone = versioning.rewind(versions, since, CUSTOMER_DIMENSION, first_own_key)
+        daily = _last_of_each_day(stage_customers(replayed), undone)
+    else:
+        daily, undone = _last_of_each_day(stage_customers(pending)), None
     changes = versioning.detect_daily_changes(daily, versions, CUSTOMER_DIMENSION)
-    added = versioning.number_versions(changes, CUSTOMER_DIMENSION, first_key)
+    added = versioning.number_versions(changes, CUSTOMER_DIMENSION, first_key, undone)
     loaded = versioning.add_versions(versions, added, CUSTOMER_DIMENSION)
-    return warehouse.replace(DIM_CUSTOMER, loaded, progress_load(last_day))
+    return warehouse.replace(DIM_CUSTOMER, loaded, f"{reached.load}_{first_key}")
+
+
+def _last_of_each_day(updates: DataFrame, undone: DataFrame | None = None) -> DataFrame:
+    """One staged row per customer and day. On a day without updates, a version ``undone``."""
+    order = ["last_updated", "update_id"]
+    staged = updates.selectExpr(*_ATTRIBUTES, *order, "batch_date AS eff_start_date")
+    if undone is not None:
+        fallback = undone.select(*_ATTRIBUTES, "eff_start_date")
+        staged = staged.unionByName(fallback, allowMissingColumns=True)
+    return latest_per_key(staged, ["customer_id", "eff_start_date"], order).drop(*order)
 
 
-def change_detection(spark: SparkSession, source: str) -> DataFrame:
+def change_detection(spark: SparkSession, source: Place) -> DataFrame:
     """List the customers who are new, changed or gone, comparing the master with the dimension."""
     warehouse = Warehouse(spark, source)
     staged = stage_customers(warehouse.read(CUSTOMER_MASTER)).select(*_ATTRIBUTES)
@@ -97,7 +126,7 @@ def change_detection(spark: SparkSession, source: str) -> DataFrame:
     ).select("customer_id", "change_type", "changed_columns", "dim_customer_sk")
 
 
-def dimension_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dimension_repair(spark: SparkSession, source: Place, target: Place | None = None) -> DataFrame:
     """Close the gaps and overlaps between versions; return them all, marking those ``repaired``."""
     warehouse = Warehouse(spark, source, target)
     repaired = versioning.repair_periods(warehouse.read(DIM_CUSTOMER), CUSTOMER_DIMENSION)

@@ -15,10 +15,10 @@ from lendflow.functions.text import join_present
 from lendflow.operators.merge import delete_matching, update_from, upsert
 from lendflow.sources.catalog import CUSTOMER_MASTER, CUSTOMER_UPDATES, DIM_CUSTOMER
 from lendflow.sources.delimited import feed_lines, route_lines
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 
-def table_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def table_upsert(spark: SparkSession, source: Place, target: Place | None = None) -> DataFrame:
     """Upsert each customer's latest row of the change feed into the master, and return it."""
     warehouse = Warehouse(spark, source, target)
     customers = upsert(
@@ -32,8 +32,8 @@ def table_upsert(spark: SparkSession, source: str, target: str | None = None) ->
 
 def table_update(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
@@ -57,7 +57,7 @@ def table_update(
     return warehouse.replace(CUSTOMER_MASTER, customers)
 
 
-def table_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def table_delete(spark: SparkSession, source: Place, target: Place | None = None) -> DataFrame:
     """Delete every dimension version of the customers with closed accounts; return what remains."""
     warehouse = Warehouse(spark, source, target)
     closed = warehouse.read(CUSTOMER_MASTER).where("account_status = 'CLOSED'")

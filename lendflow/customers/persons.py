@@ -18,7 +18,7 @@ from lendflow.operators.similar_names import similar_names
 from lendflow.operators.skew import salted_join
 from lendflow.operators.validation import validate
 from lendflow.sources.catalog import CUSTOMER_MASTER, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 CUSTOMER_CLUSTERS = Table(
     "customer_clusters",
@@ -49,7 +49,7 @@ def resolve_persons(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def customer_clusters(spark: SparkSession, source: Place, target: Place | None = None) -> DataFrame:
     """Store and return the map from every customer to their person, with that person's records."""
     warehouse = Warehouse(spark, source, target)
     persons = resolve_persons(warehouse.read(CUSTOMER_MASTER))
@@ -61,7 +61,7 @@ def customer_clusters(spark: SparkSession, source: str, target: str | None = Non
 
 
 def customer_exposure(
-    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Place, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Total each person's loans and arrears over all their records, as of each loan's last bill."""
     warehouse = Warehouse(spark, source)
@@ -85,7 +85,7 @@ def customer_exposure(
     )
 
 
-def golden_customers(spark: SparkSession, source: str) -> DataFrame:
+def golden_customers(spark: SparkSession, source: Place) -> DataFrame:
     """Merge each person's records into one that holds the newest valid value of every detail."""
     customers = Warehouse(spark, source).read(CUSTOMER_MASTER)
     usable_when = {

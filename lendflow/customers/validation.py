@@ -13,7 +13,7 @@ from lendflow.operators.screening import screen_ssns
 from lendflow.operators.validation import Rule, validate
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_MASTER, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 CUSTOMER_VALIDATION_RESULTS = Table(
     "customer_validation_results",
@@ -53,8 +53,8 @@ def rejects_of(validated: DataFrame, run_time: datetime) -> DataFrame:
 
 def customer_validation(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
@@ -81,13 +81,13 @@ def customer_validation(
 
 
 def customer_rejects(
-    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Place, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """List the active customers who would fail validation, and why, without storing anything."""
     return rejects_of(validate_active(Warehouse(spark, source).read(CUSTOMER_MASTER)), run_time)
 
 
-def screen_identifiers(spark: SparkSession, source: str, *, show_last: int = 4) -> DataFrame:
+def screen_identifiers(spark: SparkSession, source: Place, *, show_last: int = 4) -> DataFrame:
     """Validate, format and mask every customer's SSN."""
     customers = Warehouse(spark, source).read(CUSTOMER_MASTER).select("customer_id", "ssn")
     return screen_ssns(customers, "ssn", show_last).drop("ssn")

@@ -13,7 +13,7 @@ from lendflow.loans.ratios import level_payment
 from lendflow.operators.skew import use_all_cores
 from lendflow.session import ship_with_tasks
 from lendflow.sources.catalog import LOAN_APPLICATION, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 ship_with_tasks(__name__)
 
@@ -57,7 +57,9 @@ def repayment_schedules(loans: DataFrame, label: str = "application_id") -> Data
     return terms.mapInArrow(_repay, f"{label} {dict(terms.dtypes)[label]}, month int, {amounts}")
 
 
-def amortization_schedule(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def amortization_schedule(
+    spark: SparkSession, source: Place, target: Place | None = None
+) -> DataFrame:
     """Store every approved loan's schedule; return its length, last payment and total interest."""
     warehouse = Warehouse(spark, source, target)
     loans = approved_loans(warehouse.read(LOAN_APPLICATION))

@@ -14,7 +14,7 @@ from lendflow.operators.screening import screen_amounts
 from lendflow.operators.validation import Rule, validate
 from lendflow.sources.catalog import DIM_CUSTOMER, INPUT_TABLES, LOAN_APPLICATION
 from lendflow.sources.connectors import read_query
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 LENDING_LIMIT = 500_000.0
 
@@ -37,7 +37,7 @@ DEFAULT_PARAMETERS = {
 
 def parameterized_query(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     sql: str = LARGE_APPLICATIONS_BY_SURNAME,
     parameters: Mapping[str, Any] = DEFAULT_PARAMETERS,
@@ -50,7 +50,7 @@ def parameterized_query(
 
 def application_validation(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     limit: float = LENDING_LIMIT,
@@ -69,7 +69,7 @@ def application_validation(
 
 
 def enrich_amounts(
-    spark: SparkSession, source: str, *, limit: float = LENDING_LIMIT, places: int = 2
+    spark: SparkSession, source: Place, *, limit: float = LENDING_LIMIT, places: int = 2
 ) -> DataFrame:
     """Round, format and validate each application's amount, and work out its monthly payment."""
     figures = ["requested_amount", "interest_rate", "term_months"]
@@ -79,7 +79,7 @@ def enrich_amounts(
     return screened.drop(*figures)
 
 
-def application_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
+def application_customer_as_of(spark: SparkSession, source: Place) -> DataFrame:
     """Attach to each application the customer version that was in force on the day it was made."""
     warehouse = Warehouse(spark, source)
     own = ["application_id", "customer_id", "application_date"]

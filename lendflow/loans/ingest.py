@@ -12,7 +12,6 @@ from lendflow.functions.text import clean_upper
 from lendflow.loans.ratios import RATIO_PLACES, loan_to_value, yearly_payments
 from lendflow.operators.screening import screen_dates
 from lendflow.operators.validation import OnError
-from lendflow.session import run_together
 from lendflow.sources.catalog import Table
 from lendflow.sources.delimited import (
     QUARANTINE_DDL,
@@ -23,8 +22,9 @@ from lendflow.sources.delimited import (
     split_fields,
 )
 from lendflow.sources.files import LINE_KEY
-from lendflow.sources.storage import Folder, materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.intake import Intake
+from lendflow.sources.storage import materialize
+from lendflow.sources.warehouse import Place, Warehouse
 
 DAILY_APPLICATIONS = Feed(
     Table(
@@ -76,51 +76,42 @@ def stage_applications(applications: DataFrame, run_time: datetime) -> DataFrame
     )
 
 
-def store_applications(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    run_time: datetime,
-    load: str,
-    on_error: OnError = "reject",
-) -> DataFrame:
-    """Append each line to staging or to the quarantine; return the staged rows as stored."""
-    applications, rejects = route_lines(materialize(parse_applications(lines)), on_error)
-    staged = stage_applications(applications, run_time)
-    stored, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.append(STG_LOAN_APPLICATION, staged, load),
-        lambda: warehouse.append(APPLICATION_QUARANTINE, rejects, load),
-    )
-    return stored
+APPLICATION_INTAKE = Intake(
+    DAILY_APPLICATIONS,
+    parse_applications,
+    stage_applications,
+    STG_LOAN_APPLICATION,
+    APPLICATION_QUARANTINE,
+)
 
 
 def loan_application_ingest(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     on_error: OnError = "reject",
 ) -> DataFrame:
-    """Append the delivered applications to ``stg_loan_application``, and return them."""
+    """Append the new files' applications to ``stg_loan_application``; return this run's."""
     warehouse = Warehouse(spark, source, target)
-    lines = feed_lines(warehouse.source, DAILY_APPLICATIONS)
-    staged = store_applications(warehouse, lines, run_time, load_id(run_time), on_error)
-    return staged.drop(*LINE_KEY)
+    APPLICATION_INTAKE.load_new_files(warehouse, run_time, on_error=on_error)
+    staged = warehouse.read_or_empty(STG_LOAN_APPLICATION)
+    return staged.where(F.col("ingested_at") == timestamp_literal(run_time)).drop(*LINE_KEY)
 
 
 def delivered_applications(
-    spark: SparkSession, source: str, *, on_error: OnError = "reject"
+    spark: SparkSession, source: Place, *, on_error: OnError = "reject"
 ) -> DataFrame:
     """Read the accepted lines of the application files with all their fields, storing nothing."""
-    lines = feed_lines(Folder(spark, source), DAILY_APPLICATIONS)
+    lines = feed_lines(Warehouse(spark, source).source, DAILY_APPLICATIONS)
     return route_lines(parse_applications(lines), on_error)[0]
 
 
 def application_rejects(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     on_error: OnError = "reject",
@@ -128,20 +119,21 @@ def application_rejects(
     """Quarantine and return each bad application line with its reason, or stop on the first."""
     warehouse = Warehouse(spark, source, target)
     parsed = parse_applications(feed_lines(warehouse.source, DAILY_APPLICATIONS))
-    _, rejects = route_lines(parsed, on_error)
-    return warehouse.append(APPLICATION_QUARANTINE, rejects, load_id(run_time))
+    rejects = materialize(route_lines(parsed, on_error)[1])
+    APPLICATION_INTAKE.set_aside(warehouse, rejects, load_id(run_time))
+    return rejects
 
 
 def normalize_dates(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     from_pattern: str = ISO_DATE,
     to_pattern: str = US_DATE,
     on_error: OnError = "reject",
 ) -> DataFrame:
     """Parse the date of every well-formed application line, convert it and label its quarter."""
-    lines = feed_lines(Folder(spark, source), DAILY_APPLICATIONS)
+    lines = feed_lines(Warehouse(spark, source).source, DAILY_APPLICATIONS)
     texts = (
         split_fields(lines, DAILY_APPLICATIONS)
         .where("well_formed")

@@ -12,7 +12,7 @@ from lendflow.functions.money import exact_sum, share
 from lendflow.loans.scoring import CURRENT_SCORECARD, Scorecard, lacks_rate, score_applications
 from lendflow.operators.rows import group_rates
 from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_BALANCE, LOAN_RISK_SCORES
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 DELINQUENCY_DAYS = (30, 60, 90)
 DELINQUENCY_BANDS = Bands(
@@ -47,7 +47,7 @@ def trouble_conditions() -> dict[str, Column]:
 
 
 def portfolio_summary(
-    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Place, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Summarize counts, volume, mean risk and delinquency by fiscal quarter and loan type."""
     return (
@@ -64,7 +64,7 @@ def portfolio_summary(
 
 def credit_band_outcomes(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     bands: Bands = CREDIT_BANDS,
@@ -82,7 +82,7 @@ def credit_band_outcomes(
 
 def scorecard_backtest(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     scorecard: Scorecard = CURRENT_SCORECARD,
@@ -104,7 +104,7 @@ def scorecard_backtest(
     )
 
 
-def delinquency_roll_rates(spark: SparkSession, source: str) -> DataFrame:
+def delinquency_roll_rates(spark: SparkSession, source: Place) -> DataFrame:
     """Measure, month by month, how loans move between delinquency bands from bill to bill."""
     bills = (
         Warehouse(spark, source)

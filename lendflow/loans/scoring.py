@@ -17,7 +17,7 @@ from lendflow.operators.scorecard import Factor, apply_scorecard
 from lendflow.operators.skew import salted_join
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_MASTER, LOAN_APPLICATION, LOAN_RISK_SCORES, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 SCORING_REJECTS = Table(
     "scoring_rejects",
@@ -110,8 +110,8 @@ def recent_scores(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def loan_risk_scoring(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     model_version: str = MODEL_VERSION,
@@ -136,8 +136,8 @@ def loan_risk_scoring(
 
 def loan_status_update(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
@@ -145,7 +145,7 @@ def loan_status_update(
     warehouse = Warehouse(spark, source, target)
     scores = recent_scores(warehouse, run_time)
     updated = update_from(
-        warehouse.read(LOAN_APPLICATION).join(scores, "application_id", "left_semi"),
+        warehouse.read(LOAN_APPLICATION),
         scores,
         keys=["application_id"],
         assignments={
@@ -155,9 +155,9 @@ def loan_status_update(
         },
     )
     load = load_id(run_time)
-    run_together(
+    applications, _ = run_together(
         spark,
-        lambda: warehouse.upsert(LOAN_APPLICATION, updated, load),
+        lambda: warehouse.replace(LOAN_APPLICATION, updated, load),
         lambda: warehouse.append(STATUS_UPDATE_LOG, scores, load),
     )
-    return warehouse.read(LOAN_APPLICATION)
+    return applications

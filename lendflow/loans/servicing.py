@@ -14,7 +14,7 @@ from lendflow.operators.rows import group_rates, latest_per_key
 from lendflow.operators.skew import salted_join
 from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_BALANCE, Table
 from lendflow.sources.delimited import read_report, write_delimited
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 LOAN_SNAPSHOTS = Table(
     "loan_snapshots",
@@ -47,8 +47,8 @@ def loan_states(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def snapshot_loans(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
@@ -65,8 +65,8 @@ def snapshot_loans(
 
 def loan_tape(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
@@ -80,7 +80,7 @@ def loan_tape(
 
 
 def vintage_delinquency(
-    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Place, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Show how each quarter's loans fall over 30 days behind as they age, month by month."""
     warehouse = Warehouse(spark, source)
@@ -106,7 +106,7 @@ def vintage_delinquency(
 
 
 def cash_flow_forecast(
-    spark: SparkSession, source: str, *, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Place, *, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Total the principal and interest that approved loans are to repay in each coming month.
 

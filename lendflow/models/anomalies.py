@@ -8,7 +8,7 @@ from lendflow.operators.ordering import assign_keys
 from lendflow.payments.matching import amounts_due, with_bill_due
 from lendflow.sources.catalog import INCOMING_PAYMENTS
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 # What a loan is assumed to do before any payment is seen, worth this many payments: it pays about
 # the billed amount (give or take 15 percent) about on the due date (give or take 5 days).
@@ -57,7 +57,9 @@ def score_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
-def payment_anomalies(spark: SparkSession, source: str, *, review_above: float = 3.0) -> DataFrame:
+def payment_anomalies(
+    spark: SparkSession, source: Place, *, review_above: float = 3.0
+) -> DataFrame:
     """Rank every open payment, most unusual first, and mark those that need a manual review."""
     warehouse = Warehouse(spark, source)
     details = ["loan_id", "payment_date", "payment_amount", "payment_method"]

@@ -13,7 +13,7 @@ from lendflow.loans.ratios import loan_to_value
 from lendflow.models import logistic
 from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_BALANCE
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 MODEL_NAME = "delinquency"
 # Each gets a weight of its own. Car loans, and any other type, are the baseline.
@@ -56,8 +56,8 @@ def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
 
 def delinquency_model(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     test_from: date = date(2023, 1, 1),

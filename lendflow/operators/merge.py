@@ -22,6 +22,19 @@ def upsert(
     return winners.selectExpr(*target.columns).unionByName(untouched)
 
 
+def upsert_newer(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    """:func:`upsert`, except that a target row stays if the source's is older or has no stamp."""
+    if not newest_by:
+        return upsert(target, source, keys)
+    held = target.select(*keys, F.struct(*newest_by).alias("_stamp")).alias("held")
+    same_key = " AND ".join(f"offered.{key} = held.{key}" for key in keys)
+    is_older = f"{newest_by[0]} IS NULL OR struct({', '.join(newest_by)}) < _stamp"
+    winners = source.alias("offered").join(held, F.expr(f"{same_key} AND ({is_older})"), "anti")
+    return upsert(target, winners, keys)
+
+
 def update_from(
     target: DataFrame,
     source: DataFrame,

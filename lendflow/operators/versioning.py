@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lendflow.operators.merge import update_from
 from lendflow.operators.ordering import assign_keys, with_neighbour
 from lendflow.operators.rows import latest_per_key, split_rows
+from lendflow.operators.skew import salted_join
+from lendflow.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -86,12 +88,41 @@ def next_surrogate(versions: DataFrame, dimension: Dimension) -> int:
     return (versions.agg(F.max(dimension.surrogate)).first()[0] or 0) + 1
 
 
-def number_versions(changes: DataFrame, dimension: Dimension, first_key: int) -> DataFrame:
-    """Turn changes, one per member and start date, into versions that follow on from each other."""
+def number_versions(
+    changes: DataFrame, dimension: Dimension, first_key: int, undone: DataFrame | None = None
+) -> DataFrame:
+    """Turn changes, one per member and start date, into versions that follow on from each other.
+
+    A version takes over the key of an ``undone`` one with the same member and start date.
+    """
+    identity = [dimension.start, dimension.key]
     by_day = Window.partitionBy(dimension.key).orderBy(dimension.start)
     ended = changes.withColumn(dimension.end, F.lead(dimension.start).over(by_day))
     flagged = ended.withColumn(dimension.current, F.col(dimension.end).isNull().cast("int"))
-    return assign_keys(flagged, dimension.surrogate, [dimension.start, dimension.key], first_key)
+    if undone is None:
+        return assign_keys(flagged, dimension.surrogate, identity, first_key)
+    keys = undone.groupBy(identity).agg(F.max(dimension.surrogate).alias(dimension.surrogate))
+    keyed = materialize(flagged.join(keys, identity, "left"))
+    known, new = split_rows(keyed, F.col(dimension.surrogate).isNotNull())
+    new = assign_keys(new.drop(dimension.surrogate), dimension.surrogate, identity, first_key)
+    return known.unionByName(new)
+
+
+def rewind(
+    versions: DataFrame, since: DataFrame, dimension: Dimension, first_key: int
+) -> tuple[DataFrame, DataFrame]:
+    """The dimension as it was before each listed member's date ``since``, and the versions undone.
+
+    Only versions from ``first_key`` on are undone. Those that they had closed are open again.
+    """
+    is_undone = F.expr(f"{dimension.start} >= since AND {dimension.surrogate} >= {first_key}")
+    undone, kept = split_rows(salted_join(versions, since, [dimension.key]), is_undone)
+    undone = materialize(undone.drop("since"))
+    closings = undone.groupBy(dimension.key).agg(F.min(dimension.start).alias(dimension.end))
+    opening = {dimension.end: "NULL", dimension.current: "1"}
+    listed, others = split_rows(kept, F.col("since").isNotNull())
+    reopened = update_from(listed, closings, [dimension.key, dimension.end], opening)
+    return materialize(others.unionByName(reopened).select(versions.columns)), undone
 
 
 def add_versions(versions: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:

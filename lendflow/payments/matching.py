@@ -15,7 +15,7 @@ from lendflow.operators.reconcile import match_status, reconcile
 from lendflow.operators.rows import trailing_window
 from lendflow.sources.catalog import INCOMING_PAYMENTS, LOAN_BALANCE, Table
 from lendflow.sources.delimited import write_delimited
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 TOLERANCE = 0.01
 
@@ -29,6 +29,14 @@ PAYMENT_RECONCILIATION = Table(
     partition_by="trunc(payment_date, 'month')",
 )
 
+PAYMENT_SETTLEMENT = Table(
+    "payment_settlement",
+    """payment_id string NOT NULL, loan_id string NOT NULL, payment_date date NOT NULL,
+    settlement_amount double NOT NULL, settlement_type string NOT NULL,
+    settled_at timestamp_ntz NOT NULL""",
+    partition_by=PAYMENT_RECONCILIATION.partition_by,
+)
+
 _BILL_DUE = {"on": "payment_date", "since": "due_date", "value": "amount_due"}
 _PAYMENT_COLUMNS = ["payment_id", "loan_id", "customer_id", "payment_date", "payment_amount"]
 
@@ -44,6 +52,11 @@ def amounts_due(warehouse: Warehouse) -> DataFrame:
     return bills.selectExpr("loan_id", "due_date", "monthly_payment_due AS amount_due")
 
 
+def bills_for(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """:func:`amounts_due` of just the loans that some payments name."""
+    return amounts_due(warehouse).join(payments.select("loan_id").distinct(), "loan_id", "semi")
+
+
 def with_bill_due(deliveries: DataFrame, bills: DataFrame) -> DataFrame:
     """Each payment once, with its loan's last bill due by the day it was paid."""
     # The join brings repeated deliveries together, so dropping them after it saves a shuffle.
@@ -76,8 +89,8 @@ def stored_on(warehouse: Warehouse, table: Table, *days: date) -> DataFrame:
 
 def payment_match(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     payment_date: date | None = None,
@@ -90,13 +103,9 @@ def payment_match(
     warehouse = Warehouse(spark, source, target)
     day = payment_date or run_time.date()
     judged = stored_on(warehouse, PAYMENT_RECONCILIATION, day).select("payment_id")
-    payments = (
-        open_deliveries(warehouse.read(INCOMING_PAYMENTS))
-        .where(F.col("payment_date") == day)
-        .distinct()
-        .join(judged, "payment_id", "left_anti")
-    )
-    bills = amounts_due(warehouse).where(F.col("due_date") <= day)
+    paid = open_deliveries(warehouse.read(INCOMING_PAYMENTS)).where(F.col("payment_date") == day)
+    payments = paid.distinct().join(judged, "payment_id", "left_anti")
+    bills = bills_for(warehouse, paid).where(F.col("due_date") <= day)
     billed = lookup(payments, bills, ["loan_id"], order_by=["due_date", "amount_due"])
     matched = reconcile(billed, "payment_amount", "amount_due", tolerance)
     verdicts = as_reconciliation(matched, run_time)
@@ -106,8 +115,8 @@ def payment_match(
 
 def payment_match_backfill(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     payment_date: date | None = None,
@@ -115,7 +124,8 @@ def payment_match_backfill(
 ) -> DataFrame:
     """Reconcile the whole backlog of open payments, or one date of it again; return the verdicts.
 
-    The stored rows of the dates worked on are replaced, and those of all other dates are kept.
+    A new verdict replaces the payment's stored one and inherits its hold. The verdicts of payments
+    that are settled or no longer open stay as they are, like those of all other dates.
     """
     warehouse = Warehouse(spark, source, target)
     backlog = open_deliveries(warehouse.read(INCOMING_PAYMENTS))
@@ -125,18 +135,27 @@ def payment_match_backfill(
         days = payment_dates(backlog)
     months = _months_of(days)
 
-    matched = match_on_own_date(backlog, amounts_due(warehouse), tolerance)
-    kept = warehouse.read_or_empty(PAYMENT_RECONCILIATION, months).where(~_is_paid_on(days))
-    rows = kept.unionByName(as_reconciliation(matched, run_time))
+    earlier = warehouse.read_or_empty(PAYMENT_RECONCILIATION, months)
+    settled = earlier.join(stored_on(warehouse, PAYMENT_SETTLEMENT, *days), "payment_id", "semi")
+    unsettled = backlog.join(settled, "payment_id", "left_anti")
+    holds = (
+        earlier.where("settlement_status IS NOT NULL")
+        .groupBy("payment_id")
+        .agg(F.max("settlement_status").alias("settlement_status"))
+    )
+    matched = match_on_own_date(unsettled, amounts_due(warehouse), tolerance)
+    verdicts = as_reconciliation(matched, run_time).drop("settlement_status")
+    kept = earlier.join(unsettled, "payment_id", "left_anti")
+    rows = kept.unionByName(verdicts.join(holds, "payment_id", "left"))
     warehouse.replace_partitions(PAYMENT_RECONCILIATION, rows, months, load_id(run_time))
-    stored = stored_on(warehouse, PAYMENT_RECONCILIATION, *days)
+    stored = stored_on(warehouse, PAYMENT_RECONCILIATION, *days).join(backlog, "payment_id", "semi")
     return stored.drop("customer_id", "reconciled_at", "settlement_status")
 
 
 def payment_discrepancy(
     spark: SparkSession,
-    source: str,
-    target: str,
+    source: Place,
+    target: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     report_date: date | None = None,
@@ -162,7 +181,7 @@ def payment_discrepancy(
 
 
 def statement_reconciliation(
-    spark: SparkSession, source: str, *, tolerance: float = TOLERANCE
+    spark: SparkSession, source: Place, *, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Compare every bill with the sum of its payments, so split payments add up and gaps show."""
     warehouse = Warehouse(spark, source)

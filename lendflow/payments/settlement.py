@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
 from lendflow.functions.bands import Bands
 from lendflow.functions.dates import timestamp_literal
-from lendflow.operators.skew import salted_join
-from lendflow.payments.matching import PAYMENT_RECONCILIATION, stored_on
+from lendflow.operators.merge import update_from
+from lendflow.operators.rows import split_rows
+from lendflow.payments.matching import PAYMENT_RECONCILIATION, PAYMENT_SETTLEMENT, stored_on
 from lendflow.sources.catalog import INCOMING_PAYMENTS, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 AUTO_LIMIT = 5000.0
 
-PAYMENT_SETTLEMENT = Table(
-    "payment_settlement",
-    """payment_id string NOT NULL, loan_id string NOT NULL, payment_date date NOT NULL,
-    settlement_amount double NOT NULL, settlement_type string NOT NULL,
-    settled_at timestamp_ntz NOT NULL""",
-    partition_by=PAYMENT_RECONCILIATION.partition_by,
-)
 
+def settlements_for(
+    verdicts: DataFrame, settled: DataFrame, run_time: datetime, auto_limit: float
+) -> DataFrame:
+    """A settlement per matched payment that is neither held back nor among those ``settled``.
 
-def settlements_for(verdicts: DataFrame, run_time: datetime, auto_limit: float) -> DataFrame:
-    """A settlement per matched payment that is not held back; large ones go to manual review."""
+    Payments above ``auto_limit`` go to manual review.
+    """
     routes = Bands((auto_limit,), ("AUTO", "MANUAL_REVIEW"), closed="right")
-    return verdicts.where("match_status = 'MATCHED' AND settlement_status IS NULL").select(
+    due = verdicts.where("match_status = 'MATCHED' AND settlement_status IS NULL")
+    unsettled = due.join(settled, "payment_id", "left_anti").dropDuplicates(["payment_id"])
+    return unsettled.select(
         "payment_id",
         "loan_id",
         "payment_date",
@@ -41,10 +41,9 @@ def store_settlements(
     warehouse: Warehouse, day: date | None, run_time: datetime, auto_limit: float = AUTO_LIMIT
 ) -> DataFrame:
     """Settle the matched payments that have no settlement yet; return this run's."""
-    settled = _rows_of(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id")
     verdicts = _rows_of(warehouse, PAYMENT_RECONCILIATION, day)
-    unsettled = verdicts.join(settled, "payment_id", "left_anti")
-    settlements = settlements_for(unsettled, run_time, auto_limit).distinct()
+    settled = _rows_of(warehouse, PAYMENT_SETTLEMENT, day)
+    settlements = settlements_for(verdicts, settled, run_time, auto_limit)
     return warehouse.append(PAYMENT_SETTLEMENT, settlements, load_id(run_time, day or "all"))
 
 
@@ -55,20 +54,22 @@ def mark_reconciled(warehouse: Warehouse, day: date | None, run_time: datetime)
     of a run that stopped, and writes nothing for a day that is already done.
     """
     settled = _rows_of(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id", "settled_at")
-    deliveries = warehouse.read(INCOMING_PAYMENTS).where("reconciled IS DISTINCT FROM 'Y'")
-    if day:
-        deliveries = deliveries.where(F.col("payment_date") == day)
-    unmarked = salted_join(deliveries, settled, ["payment_id"], "inner")
-    if not unmarked.isEmpty():
-        flags = {"reconciled": F.lit("Y"), "reconciled_date": F.col("settled_at")}
-        load = load_id(run_time, day or "all")
-        warehouse.upsert(INCOMING_PAYMENTS, unmarked.withColumns(flags), load)
+    is_open = F.expr("reconciled IS DISTINCT FROM 'Y'")
+    # Only the day's open payments are joined. All others go straight into the new state.
+    waiting, others = split_rows(
+        warehouse.read(INCOMING_PAYMENTS),
+        is_open & (F.col("payment_date") == day) if day else is_open,
+    )
+    if not waiting.join(settled, "payment_id", "left_semi").isEmpty():
+        flags = {"reconciled": "'Y'", "reconciled_date": "settled_at"}
+        payments = others.unionByName(update_from(waiting, settled, ["payment_id"], flags))
+        warehouse.replace(INCOMING_PAYMENTS, payments, load_id(run_time, day or "all"))
 
 
 def settle_payments(
     spark: SparkSession,
-    source: str,
-    target: str,
+    source: Place,
+    target: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     payment_date: date | None = None,

@@ -11,10 +11,10 @@ from lendflow.functions.sketches import distinct_sketch
 from lendflow.operators.rows import trailing_window
 from lendflow.payments.matching import TOLERANCE, amounts_due, match_on_own_date
 from lendflow.sources.catalog import INCOMING_PAYMENTS
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 
-def trailing_paying_loans(spark: SparkSession, source: str, *, days: int = 30) -> DataFrame:
+def trailing_paying_loans(spark: SparkSession, source: Place, *, days: int = 30) -> DataFrame:
     """Estimate, for each payment date, how many loans and customers paid in the trailing days.
 
     Payments are sketched once per day, and only the sketches are repeated across the windows.
@@ -44,7 +44,7 @@ def trailing_paying_loans(spark: SparkSession, source: str, *, days: int = 30) -
 
 def recent_receipts(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     months: int = 1,
@@ -66,7 +66,7 @@ def recent_receipts(
 
 
 def payment_variance_quantiles(
-    spark: SparkSession, source: str, *, tolerance: float = TOLERANCE
+    spark: SparkSession, source: Place, *, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Estimate monthly quantiles of over- and underpayments, to judge the matching tolerance."""
     warehouse = Warehouse(spark, source)

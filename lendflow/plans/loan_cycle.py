@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
-from lendflow.loans.ingest import APPLICATION_QUARANTINE, DAILY_APPLICATIONS, parse_applications
+from lendflow.loans.ingest import APPLICATION_INTAKE, DAILY_APPLICATIONS, parse_applications
 from lendflow.loans.scoring import MODEL_VERSION, loan_risk_scoring, loan_status_update
 from lendflow.operators.rows import latest_per_key
 from lendflow.plans.steps import RunLog, Step, run_steps
@@ -14,7 +14,7 @@ from lendflow.sources.catalog import LOAN_APPLICATION, LOAN_RISK_SCORES, Table
 from lendflow.sources.delimited import feed_lines, route_lines
 from lendflow.sources.files import LINE_KEY
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 # The applications that each cycle found in the files and not yet in loan_application.
 NEW_APPLICATIONS = Table("new_applications", DAILY_APPLICATIONS.record.ddl)
@@ -22,8 +22,8 @@ NEW_APPLICATIONS = Table("new_applications", DAILY_APPLICATIONS.record.ddl)
 
 def loan_decision_cycle(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     model_version: str = MODEL_VERSION,
@@ -34,7 +34,7 @@ def loan_decision_cycle(
     To restart a stopped cycle, call again with the same ``target`` and ``run_time``.
     """
     warehouse = Warehouse(spark, source, target)
-    places = (spark, source, warehouse.target.path)
+    places = warehouse.places
     load = load_id(run_time)
 
     def score() -> int:
@@ -78,7 +78,7 @@ def _find_new_applications(warehouse: Warehouse, load: str) -> DataFrame:
     stored, _ = run_together(
         warehouse.spark,
         lambda: warehouse.append(NEW_APPLICATIONS, new, load),
-        lambda: warehouse.append(APPLICATION_QUARANTINE, rejects, load),
+        lambda: APPLICATION_INTAKE.set_aside(warehouse, rejects, load),
     )
     return stored
 

@@ -22,7 +22,7 @@ from lendflow.plans.steps import RunLog, Step, run_steps
 from lendflow.regulatory.compliance import occ_compliance_report, regulatory_archive
 from lendflow.regulatory.disclosure import cfpb_extract
 from lendflow.sources.catalog import Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 JobParameters = Mapping[str, Mapping[str, Any]]
 
@@ -31,7 +31,7 @@ def nightly_steps(
     warehouse: Warehouse, run_time: datetime, parameters: JobParameters
 ) -> list[Step]:
     """The night's jobs, what each must wait for, and what each reports as its row count."""
-    places = (warehouse.spark, warehouse.source.path, warehouse.target.path)
+    places = warehouse.places
 
     def step(
         name: str,
@@ -86,8 +86,8 @@ def nightly_steps(
 
 def nightly_batch_run(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     parameters: JobParameters | None = None,

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lendflow.clock import DEFAULT_RUN_TIME
 from lendflow.payments.matching import TOLERANCE, payment_match
 from lendflow.payments.settlement import AUTO_LIMIT, settle_payments
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 
 def close_payment_day(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     payment_date: date | None = None,
@@ -24,7 +24,7 @@ def close_payment_day(
 
     Running it again finishes a day that was stopped at any point, and changes nothing otherwise.
     """
-    target = Warehouse(spark, source, target).target.path
+    places = Warehouse(spark, source, target).places
     day = {"run_time": run_time, "payment_date": payment_date}
-    payment_match(spark, source, target, tolerance=tolerance, **day)
-    return settle_payments(spark, source, target, auto_limit=auto_limit, **day)
+    payment_match(*places, tolerance=tolerance, **day)
+    return settle_payments(*places, auto_limit=auto_limit, **day)

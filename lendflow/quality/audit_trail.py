@@ -10,13 +10,13 @@ from lendflow.loans import scoring
 from lendflow.session import run_together
 from lendflow.sources.audit import AUDIT_LOG, log_rows
 from lendflow.sources.catalog import CUSTOMER_MASTER
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 
 def audit_rows(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from lendflow.sources.catalog import (
 )
 from lendflow.sources.connectors import FolderTable, Location, read_table
 from lendflow.sources.storage import Folder
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 # The operational tables, each with the amount that its control total sums.
 CONTROL_AMOUNTS = {
@@ -83,8 +83,8 @@ def copy_table(
 
 def table_scan(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     on_error: OnError = "fail",
     origins: Mapping[str, Location] | None = None,

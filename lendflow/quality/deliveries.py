@@ -9,7 +9,7 @@ from lendflow.customers.addresses import ADDRESS_CORRECTIONS, parse_corrections
 from lendflow.functions.money import share
 from lendflow.loans.ingest import DAILY_APPLICATIONS, parse_applications
 from lendflow.sources.delimited import feed_lines
-from lendflow.sources.storage import Folder
+from lendflow.sources.warehouse import Place, Warehouse
 
 _PARSERS = {ADDRESS_CORRECTIONS: parse_corrections, DAILY_APPLICATIONS: parse_applications}
 
@@ -35,11 +35,11 @@ def account_for_lines(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_report(spark: SparkSession, source: str) -> DataFrame:
+def delivery_report(spark: SparkSession, source: Place) -> DataFrame:
     """Count the skipped, accepted and rejected lines of each file of both feeds."""
     reports = []
     for feed, parse in _PARSERS.items():
-        lines = feed_lines(Folder(spark, source), feed)
+        lines = feed_lines(Warehouse(spark, source).source, feed)
         counts = account_for_lines(lines, parse(lines))
         reports.append(counts.select(F.lit(feed.name).alias("feed"), "*"))
     return reduce(DataFrame.unionByName, reports)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendflow.functions.sketches import distinct_sketch
 from lendflow.quality.copies import CONTROL_AMOUNTS
 from lendflow.sources import catalog
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 
 class Link(NamedTuple):
@@ -48,7 +48,7 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
     return profiled.select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
 
 
-def column_profile(spark: SparkSession, source: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Place) -> DataFrame:
     """Profile every column of the operational tables, with distinct counts to about 2 percent."""
     warehouse = Warehouse(spark, source)
     profiles = (profile_columns(warehouse.read(table), table.name) for table in CONTROL_AMOUNTS)
@@ -72,7 +72,7 @@ def count_orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame
     )
 
 
-def orphan_references(spark: SparkSession, source: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Place) -> DataFrame:
     """Count the rows that point at nothing, for each link that the jobs join on."""
     warehouse = Warehouse(spark, source)
     linked = {table for link in LINKS for table in (link.child, link.parent)}

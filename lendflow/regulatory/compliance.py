@@ -12,7 +12,7 @@ from lendflow.operators.rows import group_rates, trailing_window
 from lendflow.sources.catalog import COMPLIANCE_REPORTS, Table
 from lendflow.sources.delimited import read_report, write_delimited
 from lendflow.sources.storage import Folder
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 OCC_COMPLIANCE_REPORT = Table(
     "occ_compliance_report",
@@ -30,8 +30,8 @@ _ARCHIVE_SEPARATOR = "|"
 
 def occ_compliance_report(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     quarter: str | None = None,
@@ -69,8 +69,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def regulatory_archive(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     retention_months: int = RETENTION_MONTHS,
@@ -84,7 +84,7 @@ def regulatory_archive(
 
 
 def archive_restore(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: str | None = None
+    spark: SparkSession, source: Place, target: Place | None = None, *, archive: str | None = None
 ) -> DataFrame:
     """Restore reports from an archive into ``compliance_reports_restored``, and return them.
 

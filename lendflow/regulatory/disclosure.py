@@ -20,7 +20,7 @@ from lendflow.sources.catalog import (
 )
 from lendflow.sources.delimited import write_delimited
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 INCOME_BRACKETS = Bands((50_000, 100_000), ("LOW", "MEDIUM", "HIGH"), missing="NOT_REPORTED")
 
@@ -73,8 +73,8 @@ def disclosure_rows(warehouse: Warehouse, start: date, end: date) -> DataFrame:
 
 def cfpb_extract(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     start: date | None = None,
@@ -90,7 +90,7 @@ def cfpb_extract(
 
 def denial_rates(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     start: date | None = None,
@@ -112,7 +112,7 @@ def denial_rates(
     )
 
 
-def adverse_action_audit(spark: SparkSession, source: str) -> DataFrame:
+def adverse_action_audit(spark: SparkSession, source: Place) -> DataFrame:
     """Find applications whose status and adverse action records contradict each other."""
     warehouse = Warehouse(spark, source)
     actions = (

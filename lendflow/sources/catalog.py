@@ -6,13 +6,18 @@ from functools import cached_property
 from pyspark.sql.types import StructType
 
 
+def hash_bucket(column: str, buckets: int = 16) -> str:
+    """The partitioning that spreads a table evenly, and keeps each value of a column together."""
+    return f"int(pmod(xxhash64({column}), {buckets}))"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and columns, and how it may be changed in part.
 
-    A table that takes upserts has a ``key``. The last write wins for each key, or the greatest row
-    by ``newest_by`` where that is given. A table that grows by the day is instead partitioned by a
-    SQL expression that gives a date.
+    A table that takes upserts has a ``key``, and ``newest_by`` tells which of two rows with one key
+    is the newer. A table that changes a little at a time is partitioned by a SQL expression that
+    gives a date or a :func:`hash_bucket`.
     """
 
     name: str
@@ -63,6 +68,7 @@ LOAN_APPLICATION = Table(
     existing_debt double, collateral_value double, application_date date NOT NULL,
     status string NOT NULL, risk_score int, last_updated timestamp_ntz""",
     key=("application_id",),
+    newest_by=("last_updated",),
 )
 
 LOAN_RISK_SCORES = Table(
@@ -72,6 +78,7 @@ LOAN_RISK_SCORES = Table(
     decision string NOT NULL, decision_factors string NOT NULL,
     scored_at timestamp_ntz NOT NULL""",
     key=("application_id",),
+    newest_by=("scored_at",),
 )
 
 # One row per reason given for refusing an application.
@@ -97,6 +104,7 @@ INCOMING_PAYMENTS = Table(
     reference_num string, reconciled string, reconciled_date timestamp_ntz,
     received_at timestamp_ntz NOT NULL""",
     key=("payment_id",),
+    newest_by=("reconciled_date",),
 )
 
 COMPLIANCE_REPORTS = Table(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators.validation import OnError, enforce_schema
 from lendflow.sources.catalog import Table
-from lendflow.sources.storage import Folder
+from lendflow.sources.storage import Folder, publishing
 
 
 class Location(Protocol):
-    """Somewhere a table can be read from and appended to."""
+    """Somewhere a table can be read from and written to."""
 
     def exists(self, spark: SparkSession) -> bool: ...
 
@@ -20,6 +20,9 @@ class Location(Protocol):
 
     def append(self, rows: DataFrame) -> None: ...
 
+    def replace(self, rows: DataFrame, stored_in: Folder) -> None:
+        """Make ``rows`` the whole content. They are Parquet files in a lasting folder."""
+
 
 @dataclass(frozen=True)
 class FolderTable:
@@ -37,6 +40,12 @@ class FolderTable:
     def append(self, rows: DataFrame) -> None:
         rows.write.save(self.path, format=self.format, mode="append")
 
+    def replace(self, rows: DataFrame, stored_in: Folder) -> None:
+        """Swap in a finished copy. The earlier files are kept beside it, below ``_superseded``."""
+        parent, _, name = Folder(stored_in.spark, self.path).uri.rpartition("/")
+        with publishing(Folder(stored_in.spark, parent), name) as draft:
+            rows.write.save(draft.path, format=self.format)
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -53,6 +62,20 @@ class CatalogTable:
     def append(self, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name, mode="append")
 
+    def replace(self, rows: DataFrame, stored_in: Folder) -> None:
+        """Point the table at the new files in one step. Its earlier files stay where they are."""
+        spark, location = stored_in.spark, {"folder": stored_in.uri}
+        if not self.exists(spark):
+            spark.catalog.createTable(self.name, stored_in.uri, "parquet", rows.schema)
+            return
+        columns = spark.catalog.listColumns(self.name)
+        plain = {c.name.lower(): c.dataType for c in columns if not (c.isPartition or c.isBucket)}
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        fits = plain == dict(rows.dtypes) and len(plain) == len(columns)
+        if not fits or details.get("Provider", "").lower() != "parquet":
+            raise ValueError(f"{self.name} must be a plain Parquet table of the declared columns")
+        spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", location)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -88,6 +111,11 @@ class DatabaseTable:
     def append(self, rows: DataFrame) -> None:
         rows.write.save(mode="append", **self._options(dbtable=self.name, batchsize="10000"))
 
+    def replace(self, rows: DataFrame, stored_in: Folder) -> None:
+        """Empty the table and fill it again, which keeps its definition, indexes and grants."""
+        options = self._options(dbtable=self.name, batchsize="10000", truncate="true")
+        rows.write.save(mode="overwrite", **options)
+
     def _options(self, **specific: str) -> dict[str, str]:
         common = {"format": "jdbc", "url": self.url, "numPartitions": str(self.connections)}
         return {**common, **specific, **self.options}

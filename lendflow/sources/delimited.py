@@ -12,7 +12,7 @@ from lendflow.operators.rows import with_costly_column
 from lendflow.operators.skew import use_all_cores
 from lendflow.operators.validation import OnError, check_schema, enforce_schema, route_rejects
 from lendflow.sources.catalog import Table
-from lendflow.sources.files import LINE_DDL, LINE_KEY, read_lines
+from lendflow.sources.files import LINE_DDL, LINE_KEY, list_files, read_lines
 from lendflow.sources.storage import Folder, publishing
 
 QUARANTINE_DDL = """file_name string NOT NULL, line_no bigint NOT NULL, reason string NOT NULL,
@@ -68,12 +68,22 @@ def read_delimited(
     return route_lines(parse_lines(lines, feed), on_error)
 
 
-def feed_lines(source: Folder, feed: Feed) -> DataFrame:
-    """A feed's lines: from the table ``<name>.parquet``, or else the raw files below ``<name>``."""
+def feed_lines(source: Folder, feed: Feed, wanted: Column | str = "true") -> DataFrame:
+    """A feed's lines: from the table ``<name>.parquet``, or else the raw files below ``<name>``.
+
+    ``wanted`` is a condition on ``file_name``. Files that fail it are not read.
+    """
     landed = source / feed.lines.file_name
     if landed.exists():
-        return source.spark.read.schema(LINE_DDL).parquet(landed.path)
-    return read_lines(source / feed.name, feed.encoding)
+        return source.spark.read.schema(LINE_DDL).parquet(landed.path).where(wanted)
+    return read_lines(source / feed.name, feed.encoding, wanted)
+
+
+def feed_files(source: Folder, feed: Feed) -> DataFrame:
+    """The ``file_name`` of each of a feed's files."""
+    if (source / feed.lines.file_name).exists():
+        return feed_lines(source, feed).select("file_name").distinct()
+    return list_files(source / feed.name)
 
 
 def split_fields(lines: DataFrame, feed: Feed) -> DataFrame:

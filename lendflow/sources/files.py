@@ -19,21 +19,22 @@ def name_below(folder: Folder, uri: str = "_metadata.file_path") -> Column:
 
 def read_whole_files(folder: Folder, glob: str) -> DataFrame:
     """``file_name, text`` for every file below a folder whose name matches ``glob``."""
-    spark, search = folder.spark, {"recursiveFileLookup": True, "pathGlobFilter": glob}
-    file_name = name_below(folder).alias("file_name")
-    texts = spark.read.text(folder.path, wholetext=True, **search)
-    # A scan gives no row for a file of zero bytes, although the file is in Spark's listing. The
-    # binary source names the other files without opening them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
-    filled = spark.read.load(folder.path, "binaryFile", **search).select(file_name)
-    empty = listing.select(name_below(folder, "uri")).subtract(filled).withColumn("text", F.lit(""))
-    return texts.select(file_name, F.col("value").alias("text")).union(empty)
-
-
-def read_lines(folder: Folder, encoding: str = "UTF-8") -> DataFrame:
-    """``file_name, line_no, line_text`` for all files below a folder."""
+    search = {"recursiveFileLookup": True, "pathGlobFilter": glob}
+    texts = folder.spark.read.text(folder.path, wholetext=True, **search)
+    filled = texts.select(name_below(folder).alias("file_name"), F.col("value").alias("text"))
+    return filled.union(_empty_files(texts).select(name_below(folder, "uri"), F.lit("")))
+
+
+def list_files(folder: Folder) -> DataFrame:
+    """The ``file_name`` of every file below a folder that holds anything, without opening one."""
+    files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
+    return files.select(name_below(folder).alias("file_name"))
+
+
+def read_lines(folder: Folder, encoding: str = "UTF-8", wanted: Column | str = "true") -> DataFrame:
+    """``file_name, line_no, line_text`` for the files below a folder whose name is ``wanted``."""
     scan = folder.spark.read.text(folder.path, recursiveFileLookup=True)
-    return number_lines(locate_lines(scan, folder, encoding))
+    return number_lines(locate_lines(scan, folder, encoding).where(wanted))
 
 
 def locate_lines(scan: DataFrame, folder: Folder, encoding: str = "UTF-8") -> DataFrame:
@@ -62,3 +63,22 @@ def number_lines(located: DataFrame) -> DataFrame:
         .join(offsets, ["file_name", "_split"])
         .selectExpr("file_name", "_before + _place AS line_no", "line_text")
     )
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of zero bytes, for which a scan gives no row.
+
+    Spark has listed all files for the scan already. Its own file pruning picks the empty ones
+    out of that listing in the JVM, so the tree is not listed again and only their names come back.
+    """
+    jvm = scan.sparkSession._jvm
+    sources = jvm.org.apache.spark.sql.execution.datasources
+    plan = scan.where("_metadata.file_size = 0")._jdf.queryExecution().sparkPlan()
+    leaf = plan.collectLeaves().head()
+    status_class = jvm.java.lang.Class.forName("org.apache.hadoop.fs.FileStatus")
+    statuses = leaf.relation().location().allFiles()
+    listed = statuses.toArray(jvm.scala.reflect.ClassTag.apply(status_class))
+    pruning = sources.FilePruningRunner(leaf.dataFilters())
+    files = pruning.prune(sources.PartitionDirectory.apply(None, listed)).files()
+    uris = [files.apply(no).getPath().toUri().toString() for no in range(files.size())]
+    return scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))

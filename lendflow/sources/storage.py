@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,14 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def fingerprint(self) -> str:
+        """A name that changes when files are added here, removed or written anew."""
+        if not self.exists():
+            return "absent"
+        summary = self._file_system.getContentSummary(self._handle)
+        modified = self._file_system.getFileStatus(self._handle).getModificationTime()
+        return f"{summary.getFileCount()}-{summary.getLength()}-{modified}"
+
     def create(self) -> None:
         self._file_system.mkdirs(self._handle)
 
@@ -63,6 +71,12 @@ class Folder:
 _scratch_tables: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """Scratch space for a session without a cluster. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="lendflow-", ignore_cleanup_errors=True)
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder that every executor can reach, below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -70,8 +84,7 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lendflow-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch().name
     return Folder(spark, root) / f"lendflow-{purpose}-{uuid.uuid4().hex}"
 
 

@@ -5,35 +5,33 @@ every write goes to a new numbered folder below the table's own, and counts only
 left its ``_SUCCESS`` marker there::
 
     stg_customer/00000001.append.20240115T120000_2024-01-15/
-    dim_customer/00000001.replace.state/
-    loan_risk_scores/00000001.upsert.20240115T120000/
+    loan_risk_scores/00000001.replace.20240115T120000/
+    customer_history/00000002.partitions.customer_history-1/part=7/
 
-Readers see a table as it was before a write or after it, never in between, and a job may replace
-the very table it reads. Nothing is overwritten or deleted. Appends to a table may run side by
-side; any other write needs the table to itself.
+Folders hold nothing but the table's rows: a change is merged when it is written, into a whole new
+state or whole new partitions. Readers see a table as it was before a write or after it, and a job
+may replace the very table it reads. Nothing is overwritten or deleted. Appends to a table may run
+side by side; any other write needs the table to itself.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.operators.merge import upsert, upsert_newer
 from lendflow.sources.catalog import Table
+from lendflow.sources.named_tables import NamedTables, Place, hand_over
 from lendflow.sources.storage import Folder, new_shared_folder
 
-# When a table has this many upserts for readers to apply, they are folded into one write.
-_MOST_PENDING_UPSERTS = 30
+Partitions = Collection[date | int]
 
 
 class _Write(NamedTuple):
-    """A finished write. Its ``kind`` says what it does to the writes before it.
-
-    ``append`` adds rows, and ``upsert`` overrides some keys. ``folded`` stands for all the changes
-    to the ``input`` table so far. ``partitions`` hides some partitions, and ``replace`` everything.
-    """
+    """A finished write: ``append`` adds rows, and ``partitions`` and ``replace`` supersede some."""
 
     folder: Folder
     kind: str
@@ -41,43 +39,66 @@ class _Write(NamedTuple):
 
 
 class Warehouse:
-    """The tables below ``target``, on top of the read-only input tables below ``source``.
+    """The tables at ``target``, on top of the read-only input tables at ``source``.
 
-    An input table is the Parquet file or folder ``<source>/<name>.parquet``. Without a ``target``
-    the output goes to a new folder in the cluster's shared scratch space, which suits a trial run.
+    Each is a folder, or :class:`NamedTables` if some tables are elsewhere. An input table is the
+    Parquet file or folder ``<source>/<name>.parquet``. Without a ``target`` the output goes to a
+    new folder in the cluster's shared scratch space, which suits a trial run.
     """
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None = None):
+    def __init__(self, spark: SparkSession, source: Place, target: Place | None = None):
         self.spark = spark
-        self.source = Folder(spark, source)
-        self.target = Folder(spark, target) if target else new_shared_folder(spark, "warehouse")
+        self._inputs = NamedTables.at(source)
+        self._outputs = NamedTables.at(target or new_shared_folder(spark, "warehouse").path)
+        self.source = Folder(spark, self._inputs.folder)
+        self.target = Folder(spark, self._outputs.folder)
+        self._editions_read: dict[str, str] = {}
+
+    @property
+    def places(self) -> tuple[SparkSession, Place, Place]:
+        """The leading arguments with which another job works on the same tables."""
+        return self.spark, self._inputs, self._outputs
 
     @property
     def reports(self) -> Folder:
         """Where files for people and other systems are published."""
         return self.target / "reports"
 
-    def read(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """A table's current rows under its declared schema, or only those of some partitions."""
-        writes = self._live_writes(table)
-        if not writes:
+        rows = self._current(table, partitions)
+        if rows is None:
             raise FileNotFoundError(
                 f"table {table.name} is in neither {self.source.path} nor {self.target.path}"
             )
-        return self._combine(table, writes, partitions)
+        return rows
 
-    def read_or_empty(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
+    def read_or_empty(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Like :meth:`read`, for a table that no job may have written yet."""
-        return self._combine(table, self._live_writes(table), partitions)
+        rows = self._current(table, partitions)
+        return self._scan(table, []) if rows is None else rows
 
     def read_load(self, table: Table, load: str) -> DataFrame:
         """The rows that were appended as ``load``."""
-        return self._scan(table, self._appended(table, load)).drop("part")
+        return self._scan(table, self._appended(table, load))
 
     def loads(self, table: Table) -> list[str]:
         """The names of a table's finished writes, oldest first."""
         return [write.load for write in self._writes(table)]
 
+    def live_folders(self, table: Table, partitions: Partitions | None = None) -> list[Folder]:
+        """The folders below the target in which any Parquet reader finds a table's rows."""
+        wanted = None if partitions is None else {f"part={part}" for part in partitions}
+        folders, superseded = [], set()
+        for write in reversed(self._live_writes(table)):
+            if not table.partition_by:
+                folders.append(write.folder)
+            elif wanted is None or not wanted <= superseded:
+                names = [name for name in write.folder.find("part=*") if name not in superseded]
+                folders += [write.folder / n for n in names if wanted is None or n in wanted]
+                superseded.update(names if write.kind == "partitions" else ())
+        return folders
+
     def superseded_files(self, table: Table) -> list[str]:
         """The data files that a table no longer reads, for a retention job to expire.
 
@@ -88,46 +109,86 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
         """Add rows unless the table already holds ``load``; return that load as stored."""
+        self._hand_over(table)
         if stored := self._appended(table, load):
-            return self._scan(table, stored).drop("part")
-        return self._write(table, _typed(table, rows), "append", load)
+            return self._scan(table, stored)
+        named = self._outputs.locations.get(table.name)
+        if named and not named.exists(self.spark) and (given := self._given(table)) is not None:
+            self.replace(table, given)
+        return self._write(table, rows, "append", load)
 
     def replace(self, table: Table, rows: DataFrame, load: str = "state") -> DataFrame:
         """Make ``rows`` the table's whole content; return them as stored."""
-        return self._write(table, _typed(table, rows), "replace", load)
+        return self._write(table, rows, "replace", load)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[date], load: str
+        self, table: Table, rows: DataFrame, partitions: Partitions, load: str
     ) -> None:
         """Make ``rows`` the whole content of some partitions, and leave the others alone."""
-        self._write(table, _typed(table, rows), "partitions", load, partitions)
+        if table.name in {*self._inputs.locations, *self._outputs.locations}:
+            others = self.read_or_empty(table).where(~_lies_in(table, partitions))
+            self.replace(table, others.union(_typed(table, rows)), load)
+        else:
+            self._write(table, rows, "partitions", load, partitions)
 
     def upsert(
-        self, table: Table, rows: DataFrame, load: str, delete: DataFrame | None = None
+        self, table: Table, rows: DataFrame, load: str, partitions: Partitions | None = None
     ) -> None:
-        """Put ``rows`` in place of the stored rows with their key; remove other keys in ``delete``.
+        """Put ``rows`` in place of the stored rows with their key, and write the new state.
 
-        Only the changes are written, and readers apply them, so the cost follows the size of the
-        change and not that of the table, and rows that are added to an input table still show.
+        Of a partitioned table, only the ``partitions`` are read and written again, by default those
+        that the rows lie in. There a row also gives way to a stored one that is newer.
         """
         if not table.key:
             raise ValueError(f"table {table.name} declares no key to upsert on")
-        if not self._live_writes(table):
-            self.replace(table, rows, load)
+        rows = _typed(table, rows)
+        if not table.partition_by:
+            self.replace(table, upsert(self.read_or_empty(table), rows, table.key), load)
             return
-        changes = _typed(table, rows).withColumn("_kept", F.lit(True))
-        if delete is not None:
-            removals = delete.select(*table.key, F.lit(False).alias("_kept"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(table, changes, "upsert", load)
-
-        state, *pending = self._live_writes(table)
-        if len(pending) < _MOST_PENDING_UPSERTS:
-            return
-        if state.kind == "input":
-            self._write(table, self._newest_changes(table, pending), "folded", load)
+        partitions = partitions_of(table, rows) if partitions is None else partitions
+        stored = self.read_or_empty(table, partitions)
+        merged = upsert_newer(stored, rows, table.key, table.newest_by)
+        self.replace_partitions(table, merged, partitions, load)
+
+    def _current(self, table: Table, partitions: Partitions | None) -> DataFrame | None:
+        """A whole state supersedes the input table, except for rows that have changed there."""
+        self._hand_over(table)
+        writes = self._live_writes(table)
+        state = writes[0].folder if writes and writes[0].kind == "replace" else None
+        named = self._outputs.locations.get(table.name)
+        if is_named := bool(named and named.exists(self.spark)):
+            stored = _typed(table, named.read(self.spark)).where(_lies_in(table, partitions))
         else:
-            self.replace(table, self.read(table), load)
+            stored = self._scan(table, self.live_folders(table, partitions)) if writes else None
+
+        edition = self._input_edition(table)
+        if state or is_named:
+            is_own_input = is_named and named == self._inputs.locations.get(table.name)
+            is_up_to_date = state and edition and (state / edition).exists()
+            if not table.newest_by or is_own_input or is_up_to_date:
+                return stored
+        given = self._given(table, partitions)
+        if given is None or stored is None:
+            return stored if given is None else given
+        if state or is_named:
+            return upsert_newer(given, stored, table.key, table.newest_by)
+        return given.unionByName(stored)
+
+    def _given(self, table: Table, partitions: Partitions | None = None) -> DataFrame | None:
+        if named := self._inputs.locations.get(table.name):
+            if named.exists(self.spark):
+                return _typed(table, named.read(self.spark)).where(_lies_in(table, partitions))
+        elif not table.partition_by and (folder := self.source / table.file_name).exists():
+            return self._scan(table, [folder])
+        return None
+
+    def _input_edition(self, table: Table) -> str | None:
+        """The marker of a state that was made from the input table as it is now."""
+        if not table.newest_by or table.name in self._inputs.locations:
+            return None
+        edition = f"_INPUT_{(self.source / table.file_name).fingerprint()}"
+        self._editions_read.setdefault(table.name, edition)
+        return edition
 
     def _writes(self, table: Table) -> list[_Write]:
         home = self.target / table.name
@@ -135,74 +196,54 @@ class Warehouse:
         return [_Write(home / name, *name.split(".", 2)[1:]) for name in names]
 
     def _appended(self, table: Table, load: str) -> list[Folder]:
-        return [w.folder for w in self._writes(table) if (w.kind, w.load) == ("append", load)]
+        home = self.target / table.name
+        return [home / m.split("/")[0] for m in home.find(f"*.append.{_checked(load)}/_SUCCESS")]
 
     def _live_writes(self, table: Table) -> list[_Write]:
-        """The last whole state of a table, which may be the input table, and the writes since."""
-        given = self.source / table.file_name
-        live = [_Write(given, "input", "")] if not table.partition_by and given.exists() else []
-        for write in self._writes(table):
-            if write.kind == "replace":
-                live = []
-            elif write.kind == "folded":
-                live = live[:1]
-            live.append(write)
-        return live
-
-    def _combine(
-        self, table: Table, writes: list[_Write], partitions: Collection[date] | None
-    ) -> DataFrame:
-        if table.partition_by:
-            return self._scan(table, _live_partitions(writes, partitions))
-        if any(write.kind in ("upsert", "folded") for write in writes):
-            return self._apply_upserts(table, writes[0], writes[1:])
-        # The first folder is scanned apart, because an input table may have its own partitioning.
-        folders = [write.folder for write in writes]
-        first = self._scan(table, folders[:1])
-        return first.unionByName(self._scan(table, folders[1:])) if folders[1:] else first
-
-    def _apply_upserts(self, table: Table, state: _Write, upserts: list[_Write]) -> DataFrame:
-        key = list(table.key)
-        stored, changes = self._scan(table, [state.folder]), self._newest_changes(table, upserts)
-        untouched = stored.join(changes.select(key), key, "left_anti")
-        if table.newest_by:
-            contested = stored.join(changes.select(key), key, "left_semi")
-            rivals = changes.unionByName(contested, allowMissingColumns=True)
-            changes = _greatest_rows(rivals, key, [*table.newest_by, "_kept"])
-        return changes.where("_kept IS NOT FALSE").selectExpr(*table.columns).unionByName(untouched)
-
-    def _newest_changes(self, table: Table, upserts: list[_Write]) -> DataFrame:
-        """Each changed key's newest rows, or a row that is not ``_kept`` if it was deleted."""
-        paths = [write.folder.path for write in upserts]
-        changes = self.spark.read.schema(f"{table.ddl}, _kept boolean").parquet(*paths)
-        if len(upserts) == 1:
-            return changes
-        numbered = changes.withColumn("_write", F.expr("split_part(_metadata.file_path, '/', -2)"))
-        return _greatest_rows(numbered, table.key, [*table.newest_by, "_write"]).drop("_write")
+        """The last whole state of a table, if there is one, and the writes since."""
+        writes = self._writes(table)
+        states = [at for at, write in enumerate(writes) if write.kind == "replace"]
+        return writes[max(states, default=0) :]
 
     def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
             nulls = self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in table.columns))
             return _typed(table, nulls).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*(folder.path for folder in folders))
+        return self.spark.read.schema(table.ddl).parquet(*(f.path for f in folders)).drop("part")
 
     def _write(
-        self, table: Table, rows: DataFrame, kind: str, load: str, partitions: Collection[date] = ()
+        self, table: Table, rows: DataFrame, kind: str, load: str, partitions: Partitions = ()
     ) -> DataFrame:
-        if not re.fullmatch(r"[\w.-]+", load):
-            raise ValueError(f"a load name may hold only letters, digits and _ . -, not {load!r}")
         home = self.target / table.name
         last_number = max((int(name.split(".")[0]) for name in home.find("[0-9]*")), default=0)
-        folder = home / f"{last_number + 1:08d}.{kind}.{load}"
+        folder = home / f"{last_number + 1:08d}.{kind}.{_checked(load)}"
+        rows = _typed(table, rows)
         writer = rows.write
-        if table.partition_by:
+        if table.partition_by and table.name not in self._outputs.locations:
             placed = rows.withColumn("part", F.expr(table.partition_by))
-            writer = placed.write.partitionBy("part").mode("append")
-        # A partition that ends up without rows still has to hide its earlier content.
+            writer = placed.hint("rebalance", "part").write.partitionBy("part").mode("append")
+        # A partition that ends up without rows still has to supersede its earlier content.
         for partition in partitions:
             (folder / f"part={partition}").create()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
-        return self._scan(table, [folder]).drop("part")
+        if kind == "replace" and table.name in self._editions_read:
+            folder.write_text(self._editions_read[table.name], "")
+        self._hand_over(table)
+        return self._scan(table, [folder])
+
+    def _hand_over(self, table: Table) -> None:
+        if named := self._outputs.locations.get(table.name):
+            for write in self._live_writes(table):
+                hand_over(write.folder, table, named, replaces=write.kind == "replace")
+
+
+def partitions_of(table: Table, rows: DataFrame) -> list[date | int]:
+    """The partitions that some rows lie in. The calendar or the bucket count bounds them."""
+    return [part for (part,) in rows.selectExpr(table.partition_by).distinct().collect()]
+
+
+def _lies_in(table: Table, partitions: Partitions | None) -> Column:
+    return F.lit(True) if partitions is None else F.expr(table.partition_by).isin(list(partitions))
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
@@ -211,18 +252,7 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _greatest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """All rows that tie for the top of their key."""
-    ranked = rows.withColumn("_rank", F.struct(*order_by))
-    top = ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
-    return ranked.join(top, [*key, "_rank"], "left_semi").select(rows.columns)
-
-
-def _live_partitions(writes: list[_Write], wanted: Collection[date] | None) -> list[Folder]:
-    live: dict[str, list[Folder]] = {}
-    for write in writes:
-        for name in write.folder.find("part=*"):
-            earlier = [] if write.kind == "partitions" else live.get(name, [])
-            live[name] = [*earlier, write.folder / name]
-    names = live if wanted is None else [f"part={partition}" for partition in sorted(set(wanted))]
-    return [folder for name in names for folder in live.get(name, [])]
+def _checked(load: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", load):
+        raise ValueError(f"a load name may hold only letters, digits and _ . -, not {load!r}")
+    return load

@@ -9,11 +9,11 @@ from lendflow.customers.validation import contact_rules, validate_active
 from lendflow.functions.dates import hour_start
 from lendflow.functions.money import share
 from lendflow.operators.ordering import with_neighbour
-from lendflow.operators.rows import changed_since, latest_per_key
+from lendflow.operators.rows import changed_since, latest_per_key, split_rows
 from lendflow.operators.skew import salted_join
 from lendflow.session import run_together
-from lendflow.sources.catalog import CUSTOMER_UPDATES, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.catalog import CUSTOMER_UPDATES, Table, hash_bucket
+from lendflow.sources.warehouse import Place, Warehouse, partitions_of
 from lendflow.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 _TRACKED = CUSTOMER_DIMENSION.tracked
@@ -24,13 +24,14 @@ CUSTOMER_CHANGE_LOG = Table(
     "customer_change_log",
     f"""customer_id string NOT NULL, valid_from timestamp_ntz NOT NULL, update_id bigint NOT NULL,
     {_TRACKED_DDL}""",
+    partition_by=hash_bucket("customer_id"),
 )
 
 CUSTOMER_HISTORY = Table(
     "customer_history",
     f"""customer_id string NOT NULL, valid_from timestamp_ntz NOT NULL, valid_to timestamp_ntz,
     {_TRACKED_DDL}, is_current int NOT NULL""",
-    key=("customer_id", "valid_from"),
+    partition_by=CUSTOMER_CHANGE_LOG.partition_by,
 )
 
 UPDATE_REJECTS = Table(
@@ -60,26 +61,30 @@ def versions_from(changes: DataFrame) -> DataFrame:
 
 
 def revise_history(warehouse: Warehouse, changes: DataFrame, load: str) -> None:
-    """Log a batch of changes, and rebuild each customer's history from their earliest one on."""
+    """Log a batch of changes, and rebuild each customer's history from their earliest one on.
+
+    Only the partitions that hold those customers are read and written.
+    """
     warehouse.append(CUSTOMER_CHANGE_LOG, changes, load)
     earliest = changes.agg(F.min("valid_from")).first()[0]
     if earliest is None:
         return
+    touched = partitions_of(CUSTOMER_HISTORY, changes)
     since = changes.groupBy("customer_id").agg(F.min("valid_from").alias("since"))
-    recent = changed_since(warehouse.read(CUSTOMER_CHANGE_LOG), "valid_from", earliest)
+    recent = changed_since(warehouse.read(CUSTOMER_CHANGE_LOG, touched), "valid_from", earliest)
     replayed = salted_join(recent, since, ["customer_id"], "inner").where("valid_from >= since")
-    history = warehouse.read_or_empty(CUSTOMER_HISTORY)
-    affected = salted_join(history, since, ["customer_id"], "inner").where(
-        "valid_to IS NULL OR valid_to >= since"
-    )
+    stored = warehouse.read_or_empty(CUSTOMER_HISTORY, touched)
+    history = salted_join(stored, since, ["customer_id"])
+    affected, settled = split_rows(history, F.coalesce("valid_to", "since") >= F.col("since"))
     # The version in force just before stands in for everything earlier.
     preceding = affected.where("valid_from < since").drop("valid_to", "is_current")
     rebuilt = versions_from(replayed.unionByName(preceding, allowMissingColumns=True).drop("since"))
-    warehouse.upsert(CUSTOMER_HISTORY, rebuilt, load, delete=affected)
+    revised = settled.drop("since").unionByName(rebuilt.select(CUSTOMER_HISTORY.columns))
+    warehouse.replace_partitions(CUSTOMER_HISTORY, revised, touched, load)
 
 
 def stream_customer_history(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Place, target: Place | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain a Type 2 history from the change feed, fitting late changes in; return it."""
     warehouse = Warehouse(spark, source, target)
@@ -113,7 +118,7 @@ def add_to_hourly_counts(warehouse: Warehouse, verdicts: DataFrame, load: str) -
 
 
 def stream_validation_monitor(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Place, target: Place | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate each update of an active customer once, log the rejects, and count by the hour."""
     warehouse = Warehouse(spark, source, target)

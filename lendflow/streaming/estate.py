@@ -7,10 +7,10 @@ from lendflow.estate.access import accesses_of, edges_between
 from lendflow.estate.inventory import JOB_FILE_SUFFIX, parse_job_files, split_malformed
 from lendflow.operators.rows import latest_per_key
 from lendflow.session import run_together
-from lendflow.sources.catalog import JOB_DOCUMENTS, Table
+from lendflow.sources.catalog import JOB_DOCUMENTS, Table, hash_bucket
 from lendflow.sources.files import name_below
 from lendflow.sources.storage import Folder, materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Warehouse, partitions_of
 from lendflow.streaming.runner import CATCH_UP, Pace, arrivals, run_stream, table_stream
 
 MALFORMED_JOB_FILES = Table("malformed_job_files", "path string NOT NULL")
@@ -22,34 +22,54 @@ CURRENT_JOB_ACCESS = Table(
     table_name string, access string""",
     key=("job_id",),
     newest_by=("version", "path"),
+    partition_by=hash_bucket("job_id"),
+)
+
+# The same accesses again, to be found by table.
+CURRENT_TABLE_USERS = Table(
+    "current_table_users",
+    "table_name string NOT NULL, job_id string NOT NULL, access string NOT NULL",
+    partition_by=hash_bucket("table_name"),
 )
 
 CURRENT_JOB_DEPENDENCIES = Table(
     "current_job_dependencies",
     "from_job string NOT NULL, to_job string NOT NULL, via_table string NOT NULL",
-    key=("from_job", "to_job", "via_table"),
+    partition_by=hash_bucket("via_table"),
 )
 
 
 def revise_graph(warehouse: Warehouse, files: DataFrame, load: str) -> None:
-    """Take in parsed files, and work out again only the edges at the jobs they belong to."""
+    """Take in parsed files, and work out again only the edges at the jobs they belong to.
+
+    Only the partitions of those jobs, and of the tables that they use or used, are touched. The
+    jobs' own rows are written last, so that after a stop they still tell which tables those were.
+    """
     file_columns = ["job_id", "version", "path"]
     arrived = files.select(file_columns).unionByName(
         accesses_of(files, file_columns), allowMissingColumns=True
     )
-    newest = latest_per_key(files.select(file_columns), ["job_id"], ["version", "path"])
-    warehouse.upsert(CURRENT_JOB_ACCESS, arrived.join(newest, "path", "left_semi"), load)
-
-    touched = newest.select("job_id")
-    accesses = warehouse.read(CURRENT_JOB_ACCESS)
-    theirs = materialize(accesses.join(touched, "job_id", "left_semi"))
-    others = accesses.join(touched, "job_id", "left_anti")
-    edges = edges_between(theirs, accesses).union(edges_between(others, theirs))
-    stored = warehouse.read_or_empty(CURRENT_JOB_DEPENDENCIES)
-    outdated = stored.join(touched.toDF("from_job"), "from_job", "left_semi").unionByName(
-        stored.join(touched.toDF("to_job"), "to_job", "left_semi")
+    touched = files.select("job_id")
+    job_parts = partitions_of(CURRENT_JOB_ACCESS, touched)
+    former = warehouse.read_or_empty(CURRENT_JOB_ACCESS, job_parts).join(touched, "job_id", "semi")
+    rivals = materialize(arrived.unionByName(former).distinct())
+    newest = latest_per_key(rivals.select(file_columns), ["job_id"], ["version", "path"])
+    theirs = materialize(rivals.join(newest, "path", "left_semi"))
+    table_parts = partitions_of(CURRENT_TABLE_USERS, rivals.where("table_name IS NOT NULL"))
+
+    users = warehouse.read_or_empty(CURRENT_TABLE_USERS, table_parts)
+    others = users.join(touched, "job_id", "left_anti")
+    users = others.unionByName(theirs.where("table_name IS NOT NULL").select(others.columns))
+    edges = warehouse.read_or_empty(CURRENT_JOB_DEPENDENCIES, table_parts)
+    for end in ("from_job", "to_job"):
+        edges = edges.join(touched.toDF(end), end, "left_anti")
+    edges = edges.unionByName(edges_between(theirs, users).union(edges_between(others, theirs)))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_partitions(CURRENT_TABLE_USERS, users, table_parts, load),
+        lambda: warehouse.replace_partitions(CURRENT_JOB_DEPENDENCIES, edges, table_parts, load),
     )
-    warehouse.upsert(CURRENT_JOB_DEPENDENCIES, edges, load, delete=outdated)
+    warehouse.upsert(CURRENT_JOB_ACCESS, theirs, load, job_parts)
 
 
 def stream_job_dependencies(

@@ -5,20 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.clock import DEFAULT_RUN_TIME
-from lendflow.customers.addresses import (
-    ADDRESS_CORRECTIONS,
-    STG_ADDRESS_STANDARDIZED,
-    store_corrections,
-)
-from lendflow.loans.ingest import DAILY_APPLICATIONS, STG_LOAN_APPLICATION, store_applications
-from lendflow.sources.warehouse import Warehouse
+from lendflow.customers.addresses import ADDRESS_INTAKE, STG_ADDRESS_STANDARDIZED
+from lendflow.loans.ingest import APPLICATION_INTAKE, STG_LOAN_APPLICATION
+from lendflow.sources.warehouse import Place, Warehouse
 from lendflow.streaming.runner import CATCH_UP, Pace, run_feed_stream
 
 
 def stream_application_ingest(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     pace: Pace = CATCH_UP,
@@ -27,16 +23,16 @@ def stream_application_ingest(
     warehouse, now = Warehouse(spark, source, target), pace.clock(run_time)
 
     def ingest(lines: DataFrame, load: str) -> None:
-        store_applications(warehouse, lines, now(), load)
+        APPLICATION_INTAKE.store(warehouse, lines, now(), load)
 
-    run_feed_stream(warehouse, "application_ingest", DAILY_APPLICATIONS, ingest, pace)
+    run_feed_stream(warehouse, "application_ingest", APPLICATION_INTAKE.feed, ingest, pace)
     return warehouse.read_or_empty(STG_LOAN_APPLICATION).drop("ingested_at")
 
 
 def stream_address_upsert(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     pace: Pace = CATCH_UP,
@@ -48,7 +44,7 @@ def stream_address_upsert(
     warehouse, now = Warehouse(spark, source, target), pace.clock(run_time)
 
     def correct(lines: DataFrame, load: str) -> None:
-        store_corrections(warehouse, lines, now(), load)
+        ADDRESS_INTAKE.store(warehouse, lines, now(), load)
 
-    run_feed_stream(warehouse, "address_upsert", ADDRESS_CORRECTIONS, correct, pace)
+    run_feed_stream(warehouse, "address_upsert", ADDRESS_INTAKE.feed, correct, pace)
     return warehouse.read_or_empty(STG_ADDRESS_STANDARDIZED).drop("standardized_at")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lendflow.clock import DEFAULT_RUN_TIME
 from lendflow.payments import matching
-from lendflow.payments.matching import PAYMENT_RECONCILIATION
-from lendflow.payments.settlement import AUTO_LIMIT, PAYMENT_SETTLEMENT, settlements_for
+from lendflow.payments.matching import PAYMENT_RECONCILIATION, PAYMENT_SETTLEMENT
+from lendflow.payments.settlement import AUTO_LIMIT, settlements_for
 from lendflow.sources.catalog import INCOMING_PAYMENTS, Table
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 from lendflow.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 PAYMENT_TOTALS = Table(
@@ -23,8 +23,8 @@ PAYMENT_TOTALS = Table(
 
 def stream_payment_settlement(
     spark: SparkSession,
-    source: str,
-    target: str | None = None,
+    source: Place,
+    target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
     tolerance: float = matching.TOLERANCE,
@@ -33,20 +33,24 @@ def stream_payment_settlement(
 ) -> DataFrame:
     """Match and settle open payments as they arrive; return each verdict with its settlement.
 
-    Repeats are recognized by the reconciliation table itself and not by stream state, so a payment
-    that the nightly batch has already judged is not settled a second time either.
+    Repeats are recognized by the two tables themselves and not by stream state, so the stream and
+    the nightly batch can take turns on one target, and each finishes what the other began.
     """
     warehouse, now = Warehouse(spark, source, target), pace.clock(run_time)
 
     def settle(arrived: DataFrame, load: str) -> None:
         days = matching.payment_dates(arrived)
-        judged = matching.stored_on(warehouse, PAYMENT_RECONCILIATION, *days)
-        payments = arrived.join(judged, "payment_id", "left_anti")
-        matched = matching.match_on_own_date(payments, matching.amounts_due(warehouse), tolerance)
-        rows = matching.as_reconciliation(matched, now())
-        # After a stop between the two writes, this gives back the verdicts stored before it.
-        verdicts = warehouse.append(PAYMENT_RECONCILIATION, rows, load)
-        warehouse.append(PAYMENT_SETTLEMENT, settlements_for(verdicts, now(), auto_limit), load)
+
+        def stored(table: Table) -> DataFrame:
+            return matching.stored_on(warehouse, table, *days).join(arrived, "payment_id", "semi")
+
+        payments = arrived.join(stored(PAYMENT_RECONCILIATION), "payment_id", "left_anti")
+        bills = matching.bills_for(warehouse, arrived)
+        matched = matching.match_on_own_date(payments, bills, tolerance)
+        warehouse.append(PAYMENT_RECONCILIATION, matching.as_reconciliation(matched, now()), load)
+        verdicts, settled = stored(PAYMENT_RECONCILIATION), stored(PAYMENT_SETTLEMENT)
+        settlements = settlements_for(verdicts, settled, now(), auto_limit)
+        warehouse.append(PAYMENT_SETTLEMENT, settlements, load)
 
     stream = matching.open_deliveries(table_stream(warehouse.source, INCOMING_PAYMENTS, pace))
     run_stream(warehouse, "payment_settlement", stream, settle, pace, lambda rows: rows.distinct())
@@ -59,7 +63,7 @@ def stream_payment_settlement(
 
 
 def stream_payment_totals(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Place, target: Place | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily control totals by payment method, counting each payment once; return them.
 

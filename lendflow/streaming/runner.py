@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from threading import Lock
 from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
+from lendflow.session import STATE_ON_DISK, session_settings
 from lendflow.sources.catalog import Table
 from lendflow.sources.delimited import Feed
 from lendflow.sources.files import locate_lines, number_lines
@@ -16,6 +18,9 @@ from lendflow.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+# A stream copies the session's settings as it starts.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -73,13 +78,16 @@ def run_stream(
             handle(materialize(prepare(batch), warehouse.spark), f"{name}-{batch_id}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.target / "stream_progress" / name).path)
         .foreachBatch(on_batch)
         .trigger(**trigger)
-        .start()
     )
+    conf = warehouse.spark.conf
+    unset = {name: value for name, value in STATE_ON_DISK.items() if conf.get(name, None) is None}
+    with _starting, session_settings(warehouse.spark, unset):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

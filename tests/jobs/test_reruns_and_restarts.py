@@ -14,8 +14,10 @@ from lendflow.payments import matching, settlement
 from lendflow.plans.loan_cycle import loan_decision_cycle
 from lendflow.plans.nightly import nightly_batch_run
 from lendflow.plans.payment_day import close_payment_day
+from lendflow.regulatory.disclosure import cfpb_extract
 from lendflow.sources import catalog
 from lendflow.sources.warehouse import Warehouse
+from lendflow.streaming.payments import stream_payment_settlement
 from tests.support import records as make
 from tests.support.records import NOON, TODAY
 from tests.support.stops import stop_before_writing
@@ -68,7 +70,8 @@ def test_each_verdict_is_stored_once_in_one_output(spark, small_source, target,
 def test_the_incremental_extract_resumes_and_reruns_a_day(spark, small_source, target, warehouse):
     with stop_before_writing("stg_customer_updates", after_writes=2):
         extract.incremental_extract(spark, small_source, target, days_per_write=1)
-    assert warehouse.loads(extract.STG_CUSTOMER_UPDATES)[-1] == "through-2024-01-16"
+    progress = extract.feed_progress(warehouse, extract.STG_CUSTOMER_UPDATES)
+    assert progress.last_day == date(2024, 1, 16)
     resumed = extract.incremental_extract(spark, small_source, target)
     rerun = extract.incremental_extract(spark, small_source, target, rerun=date(2024, 1, 17))
     assert_meets_spec(rerun, small_source, "incremental_extract")
@@ -185,6 +188,54 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, payment_source,
     )
 
 
+def test_a_backfill_keeps_holds_and_settled_verdicts(spark, payment_source, target):
+    stored, table = Warehouse(spark, payment_source, target), matching.PAYMENT_RECONCILIATION
+    matching.payment_match(spark, payment_source, target)
+    held = "if(payment_id = 'large', 'HELD', NULL) AS settlement_status"
+    stored.replace(table, stored.read(table).selectExpr("* EXCEPT (settlement_status)", held))
+    settlement.settle_payments(spark, payment_source, target)
+    backlog = matching.payment_match_backfill(spark, payment_source, target, run_time=LATER)
+    assert {row.payment_id for row in backlog.collect()} == {"large", "half", "stray", "old"}
+    matched = stored.read(table).where("match_status = 'MATCHED'")
+    assert_same_rows(
+        matched.select("payment_id", "reconciled_at", "settlement_status"),
+        [("paid", NOON, None), ("large", LATER, "HELD"), ("old", LATER, None)],
+    )
+    settled = settlement.settle_payments(spark, payment_source, target, run_time=LATER)
+    assert_same_rows(settled.select("payment_id"), [("old",)])
+
+
+@pytest.mark.parametrize("stream_stops", [True, False])
+def test_the_stream_and_the_night_settle_once_between_them(
+    spark, payment_source, target, stream_stops
+):
+    with stop_before_writing("payment_settlement"):
+        stopped = stream_payment_settlement if stream_stops else close_payment_day
+        stopped(spark, payment_source, target)
+    if stream_stops:
+        close_payment_day(spark, payment_source, target)
+    resumed = stream_payment_settlement(spark, payment_source, target)
+    routes = {"paid": "AUTO", "old": "AUTO", "large": "MANUAL_REVIEW", "half": None, "stray": None}
+    assert_same_rows(resumed.select("payment_id", "settlement_type"), routes.items())
+
+
+def test_the_discrepancy_report_starts_at_yesterdays_midnight(spark, payment_source, target):
+    midnight = NOON.replace(hour=0)
+    just_before = midnight - timedelta(microseconds=1)
+    for run_time in (just_before, midnight):
+        matching.payment_match(spark, payment_source, target, run_time=run_time, tolerance=-1.0)
+    next_day = NOON + timedelta(days=1)
+    report = matching.payment_discrepancy(spark, payment_source, target, run_time=next_day)
+    assert {row.payment_id for row in report.collect()} == {"paid", "large", "half", "stray"}
+
+
+def test_the_disclosure_file_holds_the_returned_rows(spark, small_source, target):
+    returned = cfpb_extract(spark, small_source, target)
+    written = report_rows(Path(target, "reports", "cfpb_hmda_2024-03-31.csv"), "|")
+    assert list(written[0]) == returned.columns
+    assert_same_rows([row.values() for row in written], returned.fillna(""))
+
+
 def test_the_loan_cycle_survives_a_stop_in_every_stage(spark, small_source, target):
     stages = ["application_quarantine", "loan_application", "scoring_rejects", "status_update_log"]
     for table_name in stages:

@@ -8,14 +8,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendflow.loans.ingest import APPLICATION_QUARANTINE
+from lendflow.payments.matching import bills_for
+from lendflow.sources.catalog import CUSTOMER_UPDATES
 from lendflow.sources.warehouse import Warehouse
 from lendflow.streaming import customers, estate, feeds, payments
 from lendflow.streaming.runner import Pace
 from tests.support import plain_estate
 from tests.support.job_files import moving_job
-from tests.support.records import NOON
+from tests.support.records import NOON, update
 from tests.support.stops import stop_before_writing
-from tests.support.tables import assert_meets_spec, assert_same_rows, read_records
+from tests.support.tables import (
+    assert_meets_spec,
+    assert_same_rows,
+    frame,
+    read_records,
+    write_table,
+)
 
 
 def deliver_shuffled(source: str, name: str, inbox: Path, parts: range) -> str:
@@ -60,6 +68,26 @@ def test_table_streams(spark, source, tmp_path, target, job, table_name, stop_at
         job(spark, inbox, target, pace=Pace(files_per_batch=1))
     deliver_shuffled(source, table_name, tmp_path / "inbox", range(2, 3))
     assert_meets_spec(job(spark, inbox, target), source, spec or stop_at)
+    if job is customers.stream_validation_monitor:
+        stored = Warehouse(spark, inbox, target)
+        rejects = stored.read(customers.UPDATE_REJECTS).where("validation_errors LIKE 'INVALID%;'")
+        (counted,) = stored.read(customers.HOURLY_VALIDATION).selectExpr("sum(rejected)").first()
+        assert rejects.count() == rejects.select("update_id").distinct().count() == counted
+        assert list(Path(target).glob("stream_progress/*/state/**/*.changelog"))
+
+
+def test_a_small_batch_rewrites_one_partition_of_the_history(spark, small_source, tmp_path, target):
+    inbox = deliver_shuffled(small_source, "customer_updates", tmp_path, range(3))
+    before = set(customers.stream_customer_history(spark, inbox, target).inputFiles())
+    write_table(tmp_path / CUSTOMER_UPDATES.file_name, CUSTOMER_UPDATES, [update(1, "C1", NOON)])
+    after = set(customers.stream_customer_history(spark, inbox, target).inputFiles())
+    assert len(after - before) == 1 < len(after)
+
+
+def test_a_batch_of_payments_meets_only_its_loans_bills(spark, small_source):
+    loan_id = read_records(small_source, "loan_balance")[0]["loan_id"]
+    bills = bills_for(Warehouse(spark, small_source), frame(spark, "loan_id string", [[loan_id]]))
+    assert {bill.loan_id for bill in bills.collect()} == {loan_id}
 
 
 @pytest.mark.parametrize(
@@ -127,10 +155,13 @@ def test_a_newer_version_takes_edges_away_and_an_older_one_adds_none(spark, tmp_
     reader = moving_job("d/r_0.2.item", ["A", "B"], [])
     first = arrive(moving_job("d/w_0.9.item", [], ["A"]), reader)
     assert_same_rows(first, [("d/w", "d/r", "A")])
+    before = set(first.inputFiles())
+    apart = arrive(moving_job("d/x_0.1.item", [], ["X"]), moving_job("d/y_0.1.item", ["X"], []))
+    assert before < set(apart.inputFiles())
     second = arrive(
         moving_job("d/w_0.10.item", [], ["B", "C"]),
         moving_job("d/r_0.1.item", ["C"], []),
         # Cut off on purpose: a broken newer version must not displace a good one.
         {"path": "d/w_0.11.item", "xml": "<r>"},
     )
-    assert_same_rows(second, [("d/w", "d/r", "B")])
+    assert_same_rows(second, [("d/w", "d/r", "B"), ("d/x", "d/y", "X")])

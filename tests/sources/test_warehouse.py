@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lendflow.session import run_together
-from lendflow.sources.catalog import Table
+from lendflow.sources.catalog import Table, hash_bucket
 from lendflow.sources.storage import Folder, materialize, new_shared_folder, scratch_space
 from lendflow.sources.warehouse import Warehouse
 from tests.support.tables import assert_same_rows, frame, write_table
 
 ITEMS = Table("items", "k int, v string", key=("k",))
 RANKED = Table("ranked", ITEMS.ddl, key=("k",), newest_by=("v",))
+SPREAD = Table("spread", ITEMS.ddl, ("k",), ("v",), partition_by=hash_bucket("k"))
 DAILY = Table("daily", "day date, v string", partition_by="day")
 GIVEN = [(no, f"given {no}") for no in range(20)]
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -56,31 +57,30 @@ def test_an_unfinished_write_is_invisible(warehouse, items, target):
     assert_same_rows(warehouse.read(ITEMS), [*GIVEN, (-1, "a")])
 
 
-@pytest.mark.parametrize("has_own_state", [False, True])
-def test_upserts_are_folded_together_and_never_hide_new_input(
-    warehouse, items, tmp_path, monkeypatch, has_own_state
-):
-    monkeypatch.setattr("lendflow.sources.warehouse._MOST_PENDING_UPSERTS", 3)
-    if has_own_state:
-        warehouse.replace(ITEMS, warehouse.read(ITEMS))
+def test_an_upsert_leaves_a_whole_table_for_any_parquet_reader(spark, warehouse, items):
     warehouse.upsert(ITEMS, items((0, "a"), (1, "b"), (-1, "c"), (-1, "c")), "one")
-    warehouse.upsert(ITEMS, items((0, None)), "two", delete=items((0, ""), (1, ""), (2, "")))
-    expected = [(0, None), (-1, "c"), (-1, "c"), *GIVEN[3:]]
+    warehouse.upsert(ITEMS, items((0, None)), "two")
+    expected = [(0, None), (1, "b"), (-1, "c"), (-1, "c"), *GIVEN[2:]]
     assert_same_rows(warehouse.read(ITEMS), expected)
+    (state,) = warehouse.live_folders(ITEMS)
+    assert_same_rows(spark.read.parquet(state.path), expected)
 
-    warehouse.upsert(ITEMS, items(GIVEN[3]), "three")
-    assert_same_rows(warehouse.read(ITEMS), expected)
-    assert not any(".upsert." in path for path in warehouse.read(ITEMS).inputFiles())
-    warehouse.upsert(ITEMS, items((2, "back")), "four")
-    write_table(tmp_path, ITEMS, [{"k": k, "v": v} for k, v in [*GIVEN, (-5, "arrived")]])
-    arrived = [] if has_own_state else [(-5, "arrived")]
-    assert_same_rows(warehouse.read(ITEMS), [*expected, (2, "back"), *arrived])
+
+def test_a_state_never_hides_new_or_newer_input(warehouse, items, tmp_path):
+    warehouse.upsert(RANKED, items((0, "newer"), (1, "newer")), "one")
+    arrived = [(0, "newest"), *GIVEN[1:], (-5, None)]
+    write_table(tmp_path, RANKED, [{"k": k, "v": v} for k, v in arrived])
+    assert_same_rows(warehouse.read(RANKED), [(0, "newest"), (1, "newer"), *arrived[2:]])
 
 
-def test_an_upsert_of_an_older_row_loses(warehouse, items):
-    warehouse.upsert(RANKED, items((0, "newer"), (1, "earlier")), "one")
-    warehouse.upsert(RANKED, items((0, "middling"), (2, "given 2")), "two")
-    assert_same_rows(warehouse.read(RANKED), [(0, "newer"), *GIVEN[1:]])
+def test_an_upsert_rewrites_only_its_partitions_and_an_older_row_loses(spark, warehouse, items):
+    warehouse.upsert(SPREAD, items(*GIVEN), "all")
+    before = set(warehouse.read(SPREAD).inputFiles())
+    warehouse.upsert(SPREAD, items((0, "newer"), (1, "earlier")), "one")
+    warehouse.upsert(SPREAD, items((0, "middling"), (2, "given 2")), "two")
+    live = [folder.path for folder in warehouse.live_folders(SPREAD)]
+    assert_same_rows(spark.read.parquet(*live), [(0, "newer"), *GIVEN[1:]])
+    assert len(before - set(warehouse.read(SPREAD).inputFiles())) <= 3 < len(before)
 
 
 def test_partitions_are_replaced_one_by_one(spark, warehouse):
