@@ -1,5 +1,7 @@
 """Checks and masks for identifiers and contact details. A null value fails every check."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ def undashed(ssn: Column) -> Column:
     return F.replace(ssn, F.lit("-"))
 
 
+def opaque_token(identifier: Column) -> Column:
+    """A stand-in that is equal where the identifier is, for tables that must not hold it.
+
+    The digest is keyed with a secret of this one expression, so trying all numbers reveals nothing.
+    """
+    return F.sha2(F.concat(F.lit(secrets.token_hex(16)), identifier), 256)
+
+
 def is_valid_ssn(ssn: Column) -> Column:
     """Whether an SSN could have been issued. Dashes are ignored anywhere; spaces are not."""
     return matches_whole(undashed(ssn), _ISSUED_SSN)

@@ -1,37 +1,33 @@
 """Learning to recognize duplicate customers without their SSN. The SSN only supplies the labels."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.functions.identifiers import is_valid_email, is_valid_ssn, undashed
+from lendflow.functions.identifiers import is_valid_email, is_valid_ssn, opaque_token, undashed
 from lendflow.functions.text import clean_upper, digits_of
 from lendflow.models import logistic
 from lendflow.operators.ordering import assign_keys
 from lendflow.operators.pairs import pairs_in_blocks
-from lendflow.operators.skew import with_group_size
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_MASTER
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 MODEL_NAME = "duplicate_match"
 
-# A pair is examined if it agrees on all parts of one of these blocks. Each joins a detail to a
-# piece of one name, so that a typo in the other name does not hide the pair.
+_PERSONAL = ("birth", "email", "phone", "street")
+_WIDELY_SHARED = ("given", "family", "zip")
+# A pair is examined if it agrees on all parts of one of these blocks. No detail is a block alone,
+# or with just one name, so a placeholder or a branch's address makes no crowd at any table size.
 _BLOCKS = (
-    ("birth", "left(given, 4)"),
-    ("birth", "left(family, 4)"),
-    ("email", "left(given, 3)"),
-    ("email", "left(family, 3)"),
-    ("phone", "left(given, 3)"),
-    ("phone", "left(family, 3)"),
-    ("street", "left(given, 3)"),
-    ("street", "left(family, 3)"),
-    ("given", "family", "left(birth, 4)"),
-    ("given", "family", "zip"),
+    *combinations(_PERSONAL, 2),
+    *((detail, *others) for detail in _PERSONAL for others in combinations(_WIDELY_SHARED, 2)),
+    _WIDELY_SHARED,
 )
-# With more records than this, a block's detail is a placeholder that identifies nobody.
-_CROWDED = 50
+# In these blocks, the last part may differ by one typo anywhere.
+_TYPO_BLOCKS = (("birth", "given", "family"), ("birth", "family", "given"))
 _DETAILS = ("birth", "email", "phone", "street", "zip")
 _LIKENESS = """1 - levenshtein(first.{0}, second.{0})
     / greatest(length(first.{0}), length(second.{0}), 1)"""
@@ -50,7 +46,7 @@ def comparable_records(customers: DataFrame) -> DataFrame:
     ssn, email, phone = F.col("ssn"), F.col("email"), digits_of("phone_primary")
     return customers.select(
         "customer_id",
-        F.when(is_valid_ssn(ssn), undashed(ssn)).alias("ssn"),
+        F.when(is_valid_ssn(ssn), opaque_token(undashed(ssn))).alias("ssn"),
         clean_upper("first_name").alias("given"),
         clean_upper("last_name").alias("family"),
         F.expr("string(date_of_birth) AS birth"),
@@ -75,7 +71,7 @@ def describe_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def duplicate_match_model(
-    spark: SparkSession, source: str, target: str | None = None, *, version: str = "v1"
+    spark: SparkSession, source: Place, target: Place | None = None, *, version: str = "v1"
 ) -> DataFrame:
     """List the pairs that the model judges to be one person, and record its held-out quality.
 
@@ -86,7 +82,7 @@ def duplicate_match_model(
     records = materialize(comparable_records(warehouse.read(CUSTOMER_MASTER)))
     candidates, findable = run_together(
         spark,
-        lambda: materialize(describe_pairs(_candidates(records), records)),
+        lambda: materialize(describe_pairs(candidate_pairs(records), records)),
         lambda: _count_held_out_duplicates(records),
     )
     if logistic.stored_weights(warehouse, MODEL_NAME, version) is None:
@@ -107,17 +103,27 @@ def duplicate_match_model(
     return matches.drop(*_FEATURES)
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs worth examining. A crowded block is split further, by the whole name."""
-    keys = ", ".join(" || '|' || ".join(parts) for parts in _BLOCKS)
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """The ``id_1, id_2`` worth examining. That depends on the two records alone."""
+
+    def key(*parts: str) -> str:
+        return " || '|' || ".join(parts)
+
+    def with_one_left_out(*parts: str) -> str:
+        """Texts that are one typo apart become equal once each may lose a character."""
+        *exact, text = parts
+        shortened = f"overlay({text}, '', place, 1)"
+        return f"transform(sequence(1, length({text}) + 1), place -> {key(*exact, shortened)})"
+
+    kinds = [f"array({key(*parts)})" for parts in _BLOCKS]
+    kinds += [f"array_distinct({with_one_left_out(*parts)})" for parts in _TYPO_BLOCKS]
     members = (
-        records.selectExpr("*", f"posexplode(array({keys})) AS (kind, key)")
+        records.selectExpr("customer_id", f"posexplode(array({', '.join(kinds)})) AS (kind, keys)")
+        .withColumn("key", F.explode("keys"))
         .where("key IS NOT NULL")
-        .selectExpr("customer_id id", "xxhash64(kind, key) block", "xxhash64(given, family) name")
+        .selectExpr("customer_id AS id", "xxhash64(kind, key) AS block")
     )
-    refined = F.expr(f"if(size > {_CROWDED}, xxhash64(block, name), block)")
-    sized = with_group_size(members, ["block"], "size", at_least=2)
-    return pairs_in_blocks(materialize(sized.select("id", refined.alias("block"))))
+    return pairs_in_blocks(members)
 
 
 def _coincidences(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.functions.identifiers import opaque_token
 from lendflow.operators.lookups import lookup, lookup_all
 from lendflow.operators.ordering import assign_keys
 from lendflow.operators.rows import latest_per_key
@@ -17,7 +18,7 @@ from lendflow.sources.catalog import (
     LOAN_BALANCE,
 )
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import Place, Warehouse
 
 
 def distinct_payments(warehouse: Warehouse, *columns: str) -> DataFrame:
@@ -25,13 +26,15 @@ def distinct_payments(warehouse: Warehouse, *columns: str) -> DataFrame:
     return warehouse.read(INCOMING_PAYMENTS).selectExpr("payment_id", *columns).distinct()
 
 
-def screen_payment_references(spark: SparkSession, source: str, *, show_last: int = 4) -> DataFrame:
+def screen_payment_references(
+    spark: SparkSession, source: Place, *, show_last: int = 4
+) -> DataFrame:
     """Check each payment's reference as an account number and as a card number, and mask it."""
     payments = distinct_payments(Warehouse(spark, source), "payment_method", "reference_num")
     return screen_account_numbers(payments, "reference_num", show_last).drop("reference_num")
 
 
-def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, source: Place) -> DataFrame:
     """Find payments that repeat an earlier charge under another id, each with its original."""
     charge = ["loan_id", "payment_date", "payment_amount", "payment_method", "reference_num"]
     deliveries = (
@@ -42,7 +45,12 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     )
     # Few charges repeat, so counting narrow fingerprints first leaves little to compare exactly.
     recurring = deliveries.groupBy("fingerprint").count().where("count > 1")
-    suspects = materialize(salted_join(deliveries, recurring, ["fingerprint"], "inner").distinct())
+    suspects = materialize(
+        salted_join(deliveries, recurring, ["fingerprint"], "inner")
+        .select("payment_id", *charge, "received_at")
+        .withColumn("reference_num", opaque_token(F.col("reference_num")))
+        .distinct()
+    )
     originals = suspects.groupBy(charge).agg(
         F.expr("min(struct(received_at, payment_id)).payment_id AS original_payment_id"),
         F.count("*").alias("charges"),
@@ -57,7 +65,7 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
 
 def surrogate_keys(
     spark: SparkSession,
-    source: str,
+    source: Place,
     *,
     order_by: Sequence[str] = ("loan_id", "payment_date"),
     start: int = 1,
@@ -68,7 +76,7 @@ def surrogate_keys(
     return assign_keys(payments, "payment_sk", [*order_by, "payment_id"], start, step)
 
 
-def unique_lookup(spark: SparkSession, source: str) -> DataFrame:
+def unique_lookup(spark: SparkSession, source: Place) -> DataFrame:
     """Enrich every payment row with its customer, its loan's last bill and the loan's type."""
     warehouse = Warehouse(spark, source)
     own = ["payment_id", "loan_id", "payment_amount"]

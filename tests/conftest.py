@@ -1,12 +1,14 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lendflow.operators.skew import HOT_KEY_ROWS_SETTING
 from lendflow.session import build_session
+from lendflow.sources import storage
 from tests.support.odd_rows import write_tables_with_odd_rows
 
 
@@ -50,6 +52,17 @@ def target(tmp_path: Path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def scratch(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder that receives the test's intermediate tables."""
+
+    def new_folder(spark: SparkSession, purpose: str) -> storage.Folder:
+        return storage.Folder(spark, str(tmp_path / purpose / uuid4().hex))
+
+    monkeypatch.setattr(storage, "new_shared_folder", new_folder)
+    return tmp_path / "scratch"
+
+
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
     """Plan as for large tables: nothing is broadcast, and twenty rows make a key hot."""

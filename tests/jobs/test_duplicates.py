@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendflow.customers.duplicates import dedup_customer, dedup_log, match_pairs
 from lendflow.customers.persons import customer_clusters, customer_exposure, golden_customers
-from lendflow.models.duplicates import duplicate_match_model
+from lendflow.models.duplicates import candidate_pairs, comparable_records, duplicate_match_model
 from lendflow.models.logistic import MODEL_QUALITY
+from lendflow.payments.screening import duplicate_payments
 from lendflow.sources.catalog import CUSTOMER_MASTER
 from lendflow.sources.warehouse import Warehouse
 from tests.support.brute_force import jaro_winkler, smallest_connected
@@ -72,36 +74,58 @@ def masters(people, strong_pairs) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def staged_pairs(people) -> tuple[set, set]:
-    certain, merely_similar = set(), set()
+def staged_pairs(people) -> dict[tuple, float]:
+    """The row of each possible match, and the threshold below which it is one."""
+    pairs = {}
     for a, b in combinations(people, 2):
         flags = agree(a.ssn_ending, b.ssn_ending), agree(a.email, b.email), a.name == b.name
-        if any(flags) or jaro_winkler(a.name, b.name) > 0.85:
+        if (similarity := 1 if any(flags) else jaro_winkler(a.name, b.name)) > 0.8:
             kind = ("SSN", 0.99) if flags[0] else ("EMAIL", 0.95) if flags[1] else ("NAME", 0.85)
             words = [str(flag).lower() for flag in flags]
             details = "SSN={};EMAIL={};NAME={};conf={}".format(*words, kind[1])
-            (certain if any(flags) else merely_similar).add((a.id, b.id, *kind, details, NOON))
-    return certain, merely_similar
+            pairs[a.id, b.id, *kind, details, NOON] = similarity
+    return pairs
 
 
-def test_staged_duplicates_with_all_names_compared(spark, source, staged_pairs):
-    assert_same_rows(dedup_customer(spark, source, all_names=True), set.union(*staged_pairs))
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_staged_duplicates_lose_no_pair(spark, source, staged_pairs, threshold):
+    expected = [pair for pair, similarity in staged_pairs.items() if similarity > threshold]
+    assert_same_rows(dedup_customer(spark, source, threshold=threshold), expected)
 
 
-def test_staged_duplicates_within_a_birth_date(spark, source, people, staged_pairs):
+def test_each_setting_stores_and_logs_its_own_pairs(spark, source, target, people, staged_pairs):
     born = {person.id: person.born for person in people}
-    expected = [pair for pair in set.union(*staged_pairs) if agree(born[pair[0]], born[pair[1]])]
-    found = dedup_customer(spark, source, within=["date_of_birth"], all_names=True)
-    assert_same_rows(found, expected)
-
-
-def test_staged_duplicates(spark, source, target, staged_pairs):
-    certain, merely_similar = staged_pairs
-    found = rows_of(dedup_customer(spark, source, target))
-    assert len(found) == len(set(found))
-    assert certain <= set(found) <= certain | merely_similar
-    assert len(merely_similar & set(found)) >= 0.95 * len(merely_similar)
-    assert_same_rows(dedup_log(spark, source, target), [(row[0], row[1], row[4]) for row in found])
+    everyone = [pair for pair, similarity in staged_pairs.items() if similarity > 0.85]
+    same_birth = [pair for pair in everyone if agree(born[pair[0]], born[pair[1]])]
+    assert_same_rows(dedup_customer(spark, source, target, within=["date_of_birth"]), same_birth)
+    logged = [(row[0], row[1], row[4]) for row in same_birth + everyone]
+    assert_same_rows(dedup_log(spark, source, target), logged)
+
+
+@pytest.mark.parametrize("crowd", [50, 51, 5000])
+def test_a_misspelt_name_is_examined_in_any_crowd(spark, tmp_path, crowd):
+    shared = {"first_name": "John", "date_of_birth": TODAY}
+    records = [customer(name, zip_code="12345", **shared) for name in ("Smith", "Smyth")]
+    strangers = (str(20000 + no) for no in range(crowd - 2))
+    records += [customer(code * 3, zip_code=code, **shared) for code in strangers]
+    customers = Warehouse(spark, write_table(tmp_path, CUSTOMER_MASTER, records))
+    examined = candidate_pairs(comparable_records(customers.read(CUSTOMER_MASTER)))
+    assert_same_rows(examined, [("Smith", "Smyth")])
+
+
+def test_no_ssn_or_card_number_is_left_in_scratch(spark, small_source, scratch):
+    duplicate_match_model(spark, small_source).collect()
+    assert duplicate_payments(spark, small_source).collect()
+    secrets = {issued(row["ssn"]) for row in read_records(small_source, "customer_master")}
+    secrets |= {row["reference_num"] for row in read_records(small_source, "incoming_payments")}
+    stored = {
+        value.replace("-", "")
+        for path in scratch.rglob("*.parquet")
+        for row in pq.read_table(path).to_pylist()
+        for value in row.values()
+        if isinstance(value, str) and len(value) > 8
+    }
+    assert stored and not stored & {secret.replace("-", "") for secret in secrets if secret}
 
 
 def test_strong_matches(spark, source, strong_pairs):
