@@ -63,6 +63,20 @@ def edges_between(writers: DataFrame, readers: DataFrame) -> DataFrame:
     return edges.select("from_job", "to_job", "via_table")
 
 
+def edge_count(accesses: DataFrame) -> DataFrame:
+    """The number of edges as one row, without listing them.
+
+    A table links each of its writers to each of its readers, except a job to itself.
+    """
+    return (
+        accesses.groupBy("table_name", "job_id")
+        .agg(F.expr("any(access = 'WRITE') AS writes"), F.expr("any(access = 'READ') AS reads"))
+        .groupBy("table_name")
+        .agg(F.expr("count_if(writes) * count_if(reads) - count_if(writes AND reads) AS edges"))
+        .selectExpr("nvl(sum(edges), 0) AS edges")
+    )
+
+
 def table_roles(accesses: DataFrame) -> DataFrame:
     """Each table's readers and writers, and whether it is a source, a sink or in between."""
     role = """CASE WHEN writer_jobs = 0 THEN 'SOURCE' WHEN reader_jobs = 0 THEN 'SINK'

@@ -9,7 +9,7 @@ from lendflow.estate.access import accesses_of, edges_between, table_roles
 from lendflow.estate.declarations import STOCK_ROUTINES, parameters_shared_by, routines_used_by
 from lendflow.estate.inventory import read_inventory
 from lendflow.sources.catalog import Table
-from lendflow.sources.json_reports import read_json_section, write_json_report
+from lendflow.sources.json_reports import write_json_report
 from lendflow.sources.storage import Folder, materialize
 from lendflow.sources.warehouse import Warehouse
 
@@ -24,8 +24,11 @@ ROUTINE_USAGE = Table("routine_usage", "routine_name string, job_id string, job_
 
 def publish_graph(
     jobs: DataFrame, reports: Folder, stock_routines: Sequence[str] = STOCK_ROUTINES
-) -> None:
-    """Publish the edges, each job file's tables, the tables' roles, and what the jobs share."""
+) -> dict[str, DataFrame]:
+    """Publish the edges, each job file's tables, the tables' roles, and what the jobs share.
+
+    Returns the sections by name, so that nothing has to parse the report again.
+    """
     by_file = materialize(accesses_of(jobs, ["path", "job_id"]))
     accesses = by_file.drop("path").distinct()
     tables_by_file = (
@@ -37,20 +40,20 @@ def publish_graph(
             F.expr("array_sort(collect_list(if(access = 'WRITE', table_name, NULL))) AS writes"),
         )
     )
-    edges = edges_between(accesses, accesses).withColumn("relationship", F.lit("produces_for"))
+    edges = materialize(edges_between(accesses, accesses))
     sections = {
-        EDGES.name: edges,
+        EDGES.name: edges.withColumn("relationship", F.lit("produces_for")),
         "jobs": tables_by_file,
         "tables": table_roles(accesses),
         SHARED_PARAMETERS.name: parameters_shared_by(jobs),
         ROUTINE_USAGE.name: routines_used_by(jobs, stock_routines),
     }
     write_json_report(reports, GRAPH_REPORT, sections)
+    return sections
 
 
 def job_dependencies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the dependency graph, and return its edges: who produces for whom, by which table."""
     reports = Warehouse(spark, source, target).reports
     jobs = read_inventory(spark, source, "contexts", "routines", "settings")
-    publish_graph(materialize(jobs), reports)
-    return read_json_section(reports, GRAPH_REPORT, EDGES)
+    return publish_graph(materialize(jobs), reports)[EDGES.name]

@@ -1,103 +1,123 @@
 """How far a change or failure in each job reaches through the dependency graph.
 
-Listing every job with all the jobs downstream of it is quadratic as soon as one table has many
-writers and many readers. So a job's reach is split in two. What it reaches through such hubs is
-worked out once for all the jobs with the same ``route``: the same hubs at the same distances. Only
-the small remainder is listed per job, and applied to the route's totals as corrections.
+Listing every job with all the jobs downstream of it is quadratic, on a long chain as well as around
+a table with many writers and readers. So no such pair becomes a row. Jobs are numbered into blocks,
+a task works out the distances between two blocks as one matrix, and only its totals leave the task.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.estate.access import handovers_of
 from lendflow.estate.inventory import read_inventory
-from lendflow.operators import graph
-from lendflow.operators.lookups import lookup
-from lendflow.operators.skew import salted_join
+from lendflow.operators.graph import ways_over_peaks
+from lendflow.operators.ordering import assign_keys
+from lendflow.operators.skew import salted_join, task_count
+from lendflow.session import run_together, ship_with_tasks
 from lendflow.sources.storage import materialize
 
-# A node is treated as a hub when it leads to more jobs than this. Results do not depend on it.
-HUB_REACH = 100
+ship_with_tasks(__name__)
 
+# The jobs along each side of a distance matrix. Results do not depend on it.
+BLOCK_SIZE = 2048
 
-def impact_of(files: DataFrame, hub_reach: int = HUB_REACH) -> DataFrame:
-    """How many jobs and domains lie downstream of each job in an inventory, and how far away."""
-    up, down = _ways_between_jobs(materialize(handovers_of(files)))
-    hubs = down.groupBy("peak").agg(F.count("*").alias("hub")).where(F.col("hub") > hub_reach)
-    up = materialize(lookup(up, hubs, ["peak"]))
-    to_hubs, to_others = up.where("hub IS NOT NULL"), up.where("hub IS NULL")
-
-    # 128 bits that identify a job's hubs and distances, without gathering them in a list.
-    halves = (f"bit_xor(xxhash64({seed}, peak, distance))" for seed in (1, 2))
-    routes = to_hubs.groupBy("origin").agg(F.concat_ws(" ", *map(F.expr, halves)).alias("route"))
-    route_ways = lookup(to_hubs, routes, ["origin"]).selectExpr("route origin", "peak", "distance")
-    shared = materialize(graph.meet_at_peaks(route_ways.distinct(), down))
-    shared = _with_domain(shared.toDF("route", "goal", "by_route"))
-
-    # Each job reaches itself at distance 0, which takes it out of its own totals on a cycle.
-    jobs = files.select("job_id").distinct()
-    own = jobs.selectExpr("job_id AS origin", "job_id AS goal", "0 AS distance").union(
-        graph.meet_at_peaks(to_others, down).where("origin != goal")
-    )
-    own = materialize(lookup(own, routes, ["origin"]))
-    own = lookup(_with_domain(own), shared.drop("domain"), ["route", "goal"])
-    totals = _count_jobs(own, shared, routes).join(_count_domains(own, shared, routes), "origin")
-    return totals.selectExpr(
-        "origin AS job_id", "direct_jobs", "downstream_jobs", "downstream_domains", "max_distance"
-    )
+_UNREACHED = np.iinfo(np.int32).max
+_TOTALS = """origin long, direct_jobs long, downstream_jobs long, max_distance int,
+    inner_domains long, first_domain long, last_domain long"""
 
 
-def job_impact(spark: SparkSession, source: str, *, hub_reach: int = HUB_REACH) -> DataFrame:
-    """Measure how far a change or failure in each job reaches through the dependency graph."""
-    return impact_of(materialize(read_inventory(spark, source, "settings")), hub_reach)
-
-
-def _ways_between_jobs(handovers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From the tables that each job writes to those that each job reads, counting jobs entered."""
-    up, down = graph.ways_over_peaks(
+def impact_of(files: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """How many jobs and domains lie downstream of each job in an inventory, and how far away."""
+    handovers = materialize(handovers_of(files))
+    # Ways lead from the tables that a job writes to those that another reads, and count the jobs.
+    up, down = ways_over_peaks(
         edges=handovers.selectExpr("src", "dst", "int(access = 'READ') AS distance"),
         starts=handovers.where("access = 'WRITE'").selectExpr("job_id AS origin", "dst AS node"),
         ends=handovers.where("access = 'READ'").selectExpr("job_id AS goal", "src AS node"),
     )
-    return up.withColumn("distance", F.col("distance") + 1), materialize(down)
+    return total_reach(files, up.withColumn("distance", F.col("distance") + 1), down, block_size)
 
 
-def _with_domain(reached: DataFrame) -> DataFrame:
-    return reached.withColumn("domain", F.substring_index("goal", "/", 1))
+def job_impact(spark: SparkSession, source: str, *, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Measure how far a change or failure in each job reaches through the dependency graph."""
+    return impact_of(materialize(read_inventory(spark, source, "settings")), block_size)
 
 
-def _count_jobs(own: DataFrame, shared: DataFrame, routes: DataFrame) -> DataFrame:
-    """Take the route's jobs per distance, and move or add those the job reaches by its own ways."""
-    by_distance = shared.groupBy("route", F.col("by_route").alias("distance")).count()
-    moves = own.selectExpr("origin", "stack(2, least(distance, by_route), 1, by_route, -1)")
-    return (
-        salted_join(routes, by_distance, ["route"], "inner")
-        .select("origin", "distance", "count")
-        .union(moves)
-        .groupBy("origin", "distance")
-        .agg(F.sum("count").alias("jobs"))
-        .where("jobs > 0")
-        .groupBy("origin")
-        .agg(
-            F.expr("sum(if(distance = 1, jobs, 0)) AS direct_jobs"),
-            F.expr("sum(if(distance > 0, jobs, 0)) AS downstream_jobs"),
-            F.expr("max(distance) AS max_distance"),
-        )
-    )
+def total_reach(
+    files: DataFrame, up: DataFrame, down: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For every job, totals over the other jobs to which its ways ``up`` and their ``down`` lead.
 
+    The ways are ``origin, peak, distance`` and ``goal, peak, distance``, and meet at equal peaks.
+    """
+    jobs = assign_keys(files.select("domain", "job_id").distinct(), "no", ["domain", "job_id"], 0)
+    domains = jobs.groupBy("domain").agg(F.min("no").alias("domain_no"))
+    numbered = salted_join(jobs, domains, ["domain"]).selectExpr(
+        "job_id", "no", "domain_no", f"no div {block_size} AS block"
+    )
 
-def _count_domains(own: DataFrame, shared: DataFrame, routes: DataFrame) -> DataFrame:
-    """Take the route's domains, plus those the job alone reaches, less one that only holds it."""
-    by_domain = shared.groupBy("route", "domain").count()
-    gained = F.expr("sum(int(goal != origin) - int(by_route IS NOT NULL)) AS gained")
-    changes = own.groupBy("origin", "route", "domain").agg(gained)
-    corrections = lookup(changes, by_domain, ["route", "domain"]).selectExpr(
-        "origin", "int(nvl(count, 0) + gained > 0) - int(count IS NOT NULL)"
+    def in_blocks(ways: DataFrame) -> DataFrame:
+        named = ways.toDF("job_id", "peak", "distance")
+        return materialize(salted_join(named, numbered, ["job_id"], "inner").drop("job_id"))
+
+    def facing(ways: DataFrame, opposite: DataFrame) -> DataFrame:
+        met = opposite.selectExpr("peak", "block AS opposite").distinct()
+        return salted_join(ways, met, ["peak"], "inner")
+
+    ups, downs = run_together(files.sparkSession, lambda: in_blocks(up), lambda: in_blocks(down))
+    way, tile = ["no", "domain_no", "peak", "distance"], ["origins", "goals"]
+    totals = (
+        facing(ups, downs)
+        .selectExpr("block AS origins", "opposite AS goals", "true AS is_up", *way)
+        .union(facing(downs, ups).selectExpr("opposite", "block", "false", *way))
+        .repartition(task_count(ups), *tile)
+        .groupBy(*tile)
+        .applyInPandas(_tile_totals, _TOTALS)
+        .groupBy(F.col("origin").alias("no"))
+        .agg(
+            F.expr("sum(direct_jobs) AS direct_jobs"),
+            F.expr("sum(downstream_jobs) AS downstream_jobs"),
+            F.expr(
+                "sum(inner_domains) + size(array_union(collect_set(first_domain), "
+                "collect_set(last_domain))) AS downstream_domains"
+            ),
+            F.expr("max(max_distance) AS max_distance"),
+        )
     )
-    return (
-        lookup(routes, by_domain.groupBy("route").count(), ["route"])
-        .select("origin", "count")
-        .union(corrections)
-        .groupBy("origin")
-        .agg(F.sum("count").alias("downstream_domains"))
+    return jobs.join(totals, "no", "left").drop("no", "domain").fillna(0)
+
+
+def _tile_totals(ways: pd.DataFrame) -> pd.DataFrame:
+    """What each origin of one block reaches in another.
+
+    Jobs are numbered by domain, so only a block's first and last domain can go on in other blocks.
+    Those two are named, and the domains between them counted.
+    """
+    up, down = ways[ways.is_up], ways[~ways.is_up]
+    origins, rows = np.unique(up.no, return_inverse=True)
+    goals, first_way, columns = np.unique(down.no, return_index=True, return_inverse=True)
+    climb, descent = up.distance.to_numpy(np.int32), down.distance.to_numpy(np.int32)
+    distances = np.full((len(origins), len(goals)), _UNREACHED, np.int32)
+    ways_down = down.groupby("peak").indices
+    for peak, climbs in up.groupby("peak").indices.items():
+        descents = ways_down[peak]
+        cells = np.ix_(rows[climbs], columns[descents])
+        distances[cells] = np.minimum(distances[cells], climb[climbs, None] + descent[descents])
+
+    reached = (distances != _UNREACHED) & (origins[:, None] != goals)
+    distances *= reached
+    domains, domain_starts = np.unique(down.domain_no.to_numpy()[first_way], return_index=True)
+    in_domain = np.logical_or.reduceat(reached, domain_starts, axis=1)
+    return pd.DataFrame(
+        {
+            "origin": origins,
+            "direct_jobs": (distances == 1).sum(axis=1),
+            "downstream_jobs": reached.sum(axis=1),
+            "max_distance": distances.max(axis=1),
+            "inner_domains": in_domain[:, 1:-1].sum(axis=1),
+            "first_domain": np.where(in_domain[:, 0], domains[0], None),
+            "last_domain": np.where(in_domain[:, -1], domains[-1], None),
+        }
     )

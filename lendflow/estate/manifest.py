@@ -1,21 +1,26 @@
 """The migration manifest: every job's make-up, complexity and conversion status in one place."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.access import accesses_of, edges_between
+from lendflow.estate.access import accesses_of, edge_count
 from lendflow.estate.complexity import SCORED_PARTS, complexity_of, effort_summary
-from lendflow.estate.dependencies import EDGES
 from lendflow.estate.inventory import parse_job_files, read_job_files, split_malformed
 from lendflow.estate.listings import count_components
+from lendflow.functions.dates import timestamp_literal
+from lendflow.operators.lookups import lookup
 from lendflow.sources.catalog import Table
 from lendflow.sources.json_reports import write_json_report
 from lendflow.sources.storage import Folder, materialize
 
 MANIFEST_REPORT = "migration_manifest.json"
 
+# What a conversion record says about the job file at its path.
+_RECORD = ("conversion_status", "converted_file", "test_file")
+
 SUMMARY = Table(
     "summary",
     """total_jobs bigint, malformed_files bigint, total_components bigint, total_connections bigint,
@@ -30,16 +35,18 @@ def manifest_of(
 ) -> DataFrame:
     """A nested entry per job file.
 
-    ``statuses`` holds ``path, conversion_status`` for the files whose conversion has begun. A file
-    that was not scored has the tier ``UNKNOWN``.
+    ``statuses`` holds ``path, conversion_status`` for the files whose conversion has begun, and may
+    hold their ``converted_file`` and ``test_file``. Of several records for one path, a file is
+    complete only if all say so. A file that was not scored has the tier ``UNKNOWN``.
     """
     entries = jobs.join(complexity.drop("job_id", "domain"), "path", "left")
-    if statuses is None:
-        entries = entries.withColumn("conversion_status", F.lit(None))
-    else:
-        entries = entries.join(statuses.select("path", "conversion_status"), "path", "left")
+    recorded = [] if statuses is None else [name for name in _RECORD if name in statuses.columns]
+    if recorded:
+        least_advanced = [F.col("conversion_status") != "COMPLETE", *recorded]
+        entries = lookup(entries, statuses.select("path", *recorded), ["path"], least_advanced)
+    unknown = {name: F.lit(None).cast("string") for name in _RECORD if name not in recorded}
     outputs = "filter(nodes, n -> contains(n.component_name, 'Output'))"
-    return entries.selectExpr(
+    return entries.withColumns(unknown).selectExpr(
         "path",
         "domain",
         "job_name",
@@ -52,6 +59,8 @@ def manifest_of(
             nvl(effort_hours, 0) AS effort_hours,
             nvl(reasons, array()) AS reasons) AS complexity""",
         "nvl(conversion_status, 'NOT_STARTED') AS conversion_status",
+        "converted_file",
+        "test_file",
     )
 
 
@@ -73,11 +82,20 @@ def flatten_manifest(manifest: DataFrame) -> DataFrame:
     )
 
 
-def summarize_estate(manifest: DataFrame, malformed: DataFrame, edges: DataFrame) -> DataFrame:
+def percent_complete() -> Column:
+    """An aggregate over a manifest: the whole percentage of its files that are converted."""
+    share = "100 * count_if(conversion_status = 'COMPLETE') / greatest(count(*), 1)"
+    return F.expr(f"int(round({share})) AS percent_complete")
+
+
+def summarize_estate(manifest: DataFrame, jobs: DataFrame, malformed: DataFrame) -> DataFrame:
     """One row of figures for the whole estate."""
     targets = manifest.select(F.explode("target_tables")).distinct()
-    counted = {"malformed_files": malformed, "total_edges": edges, "target_tables": targets}
-    complete = "count_if(conversion_status = 'COMPLETE')"
+    counts = {
+        "malformed_files": malformed.groupBy().count(),
+        "total_edges": edge_count(accesses_of(jobs)),
+        "target_tables": targets.groupBy().count(),
+    }
     return (
         manifest.select("*", "complexity.*")
         .agg(
@@ -86,26 +104,32 @@ def summarize_estate(manifest: DataFrame, malformed: DataFrame, edges: DataFrame
             F.expr("nvl(sum(size(connections)), 0) AS total_connections"),
             F.expr("count(DISTINCT domain) AS domains"),
             *effort_summary(),
-            F.expr(f"int(round(100 * {complete} / greatest(count(*), 1))) AS percent_complete"),
+            percent_complete(),
         )
-        .withColumns({name: rows.groupBy().count().scalar() for name, rows in counted.items()})
+        .withColumns({name: count.scalar() for name, count in counts.items()})
         .selectExpr(*SUMMARY.columns)
     )
 
 
 def publish_manifest(
-    manifest: DataFrame, malformed: DataFrame, graph: Mapping[str, DataFrame], reports: Folder
+    manifest: DataFrame,
+    jobs: DataFrame,
+    malformed: DataFrame,
+    graph: Mapping[str, DataFrame],
+    reports: Folder,
+    run_time: datetime,
 ) -> DataFrame:
     """Publish the entries with the sections of the ``graph`` and estate totals; return them."""
     manifest = materialize(manifest)
     components = count_components(manifest.selectExpr("path", "components AS nodes"))
+    summary = summarize_estate(manifest, jobs, malformed)
     sections = {
         "jobs": manifest,
         **{f"dependency_graph/{name}": rows for name, rows in graph.items()},
         "component_distribution": components.orderBy(F.desc("node_count"), "component_name"),
         "domains": manifest.select("domain").distinct(),
         "target_tables": manifest.selectExpr("explode(target_tables) AS table_name").distinct(),
-        SUMMARY.name: summarize_estate(manifest, malformed, graph[EDGES.name]),
+        SUMMARY.name: summary.withColumn("generated_at", timestamp_literal(run_time)),
     }
     write_json_report(reports, MANIFEST_REPORT, sections)
     return manifest
@@ -117,6 +141,5 @@ def estate_summary(
     """Size up a whole estate in one row, without publishing any report."""
     parsed = parse_job_files(read_job_files(Folder(spark, source)), SCORED_PARTS).drop("xml")
     jobs, malformed = split_malformed(materialize(parsed))
-    accesses = materialize(accesses_of(jobs))
     manifest = manifest_of(jobs, materialize(complexity_of(jobs)), statuses)
-    return summarize_estate(manifest, malformed, edges_between(accesses, accesses))
+    return summarize_estate(manifest, jobs, malformed)

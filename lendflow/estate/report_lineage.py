@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.estate.access import bare_table_name
+from lendflow.estate.access import accesses_of, bare_table_name
 from lendflow.estate.inventory import read_inventory
 from lendflow.estate.lineage import LINEAGE_PARTS, definition, flow_origins, follow, mapper_lineage
 from lendflow.estate.listings import components_of
-from lendflow.estate.select_lists import columns_in, select_items, table_of, tables_in
+from lendflow.estate.select_lists import columns_in, searchable, select_items, table_of
 from lendflow.operators.graph import shortest_distances
 from lendflow.operators.lookups import lookup
 from lendflow.operators.merge import delete_matching
+from lendflow.operators.rows import with_costly_column
+from lendflow.operators.skew import salted_join
 from lendflow.session import run_together
 from lendflow.sources.storage import materialize
 
 # A column of a flow inside one job file. A column of a table or file is a struct "dataset, column".
 _FLOW_COLUMN = ["path", "flow", "name"]
+# Stands for whatever a column is made from where that cannot be told.
+_UNKNOWN = "named_struct('dataset', string(NULL), 'column', string(NULL))"
 
 
 def report_lineage(jobs: DataFrame) -> DataFrame:
@@ -24,13 +28,19 @@ def report_lineage(jobs: DataFrame) -> DataFrame:
     An end product, ``report``, is a table or file that jobs write and none reads. A trace ends at a
     ``source`` column that no job fills. ``is_external`` is false if jobs do write other columns of
     that source, which points to a gap. ``jobs_crossed`` counts the jobs on the shortest way.
+
+    Where SQL is not plain enough to tell a column's origin, the trace ends in a row that is not
+    ``is_resolved`` and names no source. So does every trace through a table that a SQL statement
+    writes; if that table is itself a report, the row names no report column either.
     """
-    reads, writes, mapped = run_together(
+    reads, writes, mapped, accesses = run_together(
         jobs.sparkSession,
         lambda: materialize(_columns_read(jobs)),
         lambda: materialize(_flows_written(jobs)),
         lambda: materialize(_columns_mapped(jobs)),
+        lambda: materialize(_reads_and_statement_writes(jobs)),
     )
+    scripted = accesses.where("access = 'WRITE'").select("dataset")
     flow_columns = reads.select(_FLOW_COLUMN).union(mapped.select(_FLOW_COLUMN)).distinct()
     filled = materialize(
         writes.join(flow_columns, ["path", "flow"])
@@ -40,10 +50,16 @@ def report_lineage(jobs: DataFrame) -> DataFrame:
     # An edge leads from a column that some job writes to one that the same job makes it from.
     origins = reads.selectExpr("path", "flow || '.' || name AS flow_column", "dst")
     derivations = _through_mappers(filled, mapped).join(origins, ["path", "flow_column"])
-    edges = materialize(derivations.select("src", "dst").distinct())
+    unseen = (
+        salted_join(reads.select("dst.*").distinct(), scripted, ["dataset"], "inner")
+        .unionByName(scripted, allowMissingColumns=True)
+        .selectExpr("struct(dataset, column) AS src", f"{_UNKNOWN} AS dst")
+    )
+    edges = materialize(derivations.select("src", "dst").union(unseen).distinct())
 
     used = edges.selectExpr("dst AS src").distinct()
-    consumed = reads.select("dst.dataset")
+    queried = accesses.where("access = 'READ'").select("dataset")
+    consumed = reads.select("dst.dataset").union(queried)
     last_steps = delete_matching(edges.select("*", "src.dataset"), consumed, ["dataset"])
     traces = shortest_distances(
         edges.join(used, "src", "left_semi"),
@@ -56,9 +72,11 @@ def report_lineage(jobs: DataFrame) -> DataFrame:
         "goal.column AS source_column",
         "distance + 1 AS jobs_crossed",
     )
-    written = writes.selectExpr("dataset AS source", "false AS is_external").distinct()
-    return lookup(traces, written, ["source"]).selectExpr(
-        *traces.columns, "nvl(is_external, true) AS is_external"
+    written = writes.select("dataset").union(scripted).distinct()
+    return lookup(traces, written.selectExpr("dataset AS source", "*"), ["source"]).selectExpr(
+        *traces.columns,
+        "source IS NOT NULL AND dataset IS NULL AS is_external",
+        "source IS NOT NULL AS is_resolved",
     )
 
 
@@ -93,30 +111,37 @@ def _endpoints(jobs: DataFrame, kind: str) -> DataFrame:
 
 
 def _columns_read(jobs: DataFrame) -> DataFrame:
-    """The stored columns ``dst`` behind each column of each input's flow.
+    """The stored columns ``dst`` behind each column of each input's flow, or the unknown one.
 
-    A query's select items go to the declared columns by position. Where they do not line up, as
-    with ``*``, a column is taken to have the same name in the query's first table.
+    A query's select items go to the declared columns by position. A named table or file, and a
+    lone ``*``, give each declared column the one of the same name.
     """
-    query = F.expr("if(dataset IS NULL, nvl(query_text, ''), '')")
-    lined_up = F.expr(r"size(items) = size(declared) AND NOT exists(items, i -> i RLIKE r'\*\s*$')")
-    mentions = F.when(lined_up, columns_in(F.expr("items[place]"))).otherwise(F.array("name"))
-    origin = F.struct(
-        F.coalesce("dataset", table_of(F.col("mention"), F.col("tables"))).alias("dataset"),
-        F.substring_index("mention", ".", -1).alias("column"),
+    mentions = (
+        F.when(F.expr(r"dataset IS NOT NULL OR items = array('*')"), F.array("name"))
+        .when(F.expr(r"exists(items, item -> item RLIKE r'\*\s*$')"), F.lit(None))
+        .when(F.size("items") == F.size("declared"), columns_in(F.expr("items[place]")))
     )
+    dataset = F.coalesce("dataset", table_of(F.col("mention"), F.col("query")))
+    origin = F.struct("dataset", F.substring_index("mention", ".", -1).alias("column"))
+    dst = F.when(F.col("dataset").isNotNull(), origin).otherwise(F.expr(_UNKNOWN))
     flows = F.expr("filter(connections, c -> c.source_node = unique_name).label")
     return (
-        _endpoints(jobs, "Input")
-        .withColumns({"items": select_items(query), "tables": tables_in(query), "flows": flows})
+        with_costly_column(_endpoints(jobs, "Input"), "query", searchable(F.col("query_text")))
+        .withColumns({"items": select_items(F.col("query")), "flows": flows})
         .selectExpr("*", "posexplode(declared) AS (place, name)")
-        .withColumn("mention", F.explode(mentions))
+        .withColumn("mention", F.explode(F.coalesce(mentions, F.array(F.lit(None)))))
+        .withColumn("dataset", dataset)
         .withColumn("flow", F.explode("flows"))
-        .select(*_FLOW_COLUMN, origin.alias("dst"))
-        .where("dst.dataset IS NOT NULL")
+        .select(*_FLOW_COLUMN, dst.alias("dst"))
     )
 
 
+def _reads_and_statement_writes(jobs: DataFrame) -> DataFrame:
+    """``dataset, access`` for the tables that anything reads, and those that plain SQL writes."""
+    others = F.expr("filter(nodes, n -> NOT contains(n.component_name, 'Output'))")
+    return accesses_of(jobs.withColumn("nodes", others), keep=()).toDF("dataset", "access")
+
+
 def _columns_mapped(jobs: DataFrame) -> DataFrame:
     """The flow columns ``used`` for each column of a mapper's output flow."""
     origins = flow_origins(jobs).selectExpr("path", "input AS source_flow", "flow AS used_flow")

@@ -1,7 +1,8 @@
-"""Telling, by patterns, which table columns the items of a SQL select list use.
+"""Telling, by patterns, which table columns the items of a plain SQL select list use.
 
 The queries in job files are vendor SQL with program text spliced in, so they are searched and not
-parsed. That covers plain and computed items over joined tables, but does not look into subqueries.
+parsed. That is only trusted for one SELECT over named tables. For anything else, and for a column
+that could belong to several tables, the answer is null: unknown, and never a guess.
 """
 
 from pyspark.sql import Column
@@ -9,39 +10,60 @@ from pyspark.sql import functions as F
 
 from lendflow.estate.access import bare_table_name
 
-_SELECT_LIST = r"(?s)\bSELECT\s+(?:DISTINCT\s+)?(.*?)\s+FROM\b"
-_TABLE_AND_ALIAS = r"\b(?:FROM|JOIN)\s+(\w+(?:\.\w+)*)(?=(?:\s+(?:AS\s+)?(\w+))?)"
-
 _LITERAL = r"'[^']*+'"
 _PARENTHESES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
-_ITEM = rf"(?:[^,()']++|{_LITERAL}|{_PARENTHESES})++"
+_ITEM = rf"(?:[^,()]++|{_PARENTHESES})++"
 _ITEM_ALIAS = r"(?<=[\w)'])\s+(?:AS\s+)?\w+\s*\z"
 
-_KEYWORDS = "CASE|WHEN|THEN|ELSE|END|AND|OR|NOT|IS|IN|LIKE|BETWEEN|NULL|AS|DISTINCT|SYSDATE"
-# A possibly dotted name that is not a keyword, the type of a cast or a function.
-_COLUMN = rf"(?<![\w.])(?<!\bAS )(?!(?:{_KEYWORDS})\b)[A-Z_]\w*+(?:\.\w++)*+(?!\s*\()"
+_SELECT_LIST = r'(?s)\A[\s"]*SELECT\s+(?:DISTINCT\s+)?([^"]*?)\s+FROM\s+\w'
+# A subquery, a set operation, a FROM within a function, a comment or a quoted name.
+_NOT_PLAIN = r"(?s)\bSELECT\b.*\bSELECT\b|\bFROM\b.*\bFROM\b|--|/\*|[`\[]"
+_SINGLE_TABLE = (
+    r"\bFROM\s+\w++(?:\.\w++)*+(?:\s+(?:AS\s+)?\w++)??"
+    r'(?:\s+(?:WHERE|GROUP|HAVING|ORDER|LIMIT|FETCH|FOR)\b|[\s;"]*\z)'
+)
+_TABLE_AND_ALIAS = r"\b(?:FROM|JOIN)\s+(\w++(?:\.\w++)*+)(?!\s*\()(?=(?:\s+(?:AS\s+)?(\w+))?)"
+
+_KEYWORDS = (
+    "CASE|WHEN|THEN|ELSE|END|AND|OR|NOT|IS|IN|LIKE|BETWEEN|NULL|TRUE|FALSE|AS|DISTINCT|"
+    r"ROWNUM|SYSDATE|SYSTIMESTAMP|CURRENT_(?:DATE|TIME|TIMESTAMP|USER)"
+)
+# A possibly dotted name that is not a keyword, the type of a cast, a parameter or a function.
+_COLUMN = rf"(?<![\w.:@$])(?<!\bAS )(?!(?:{_KEYWORDS})\b)[A-Z_]\w*+(?:\.\w++)*+(?!\s*\()"
+# Words that are SQL in one place and a column's name in another.
+_AMBIGUOUS = (
+    r"(?<![\w.])(?<!\bAS )(?:(?:ALL|AT|BOTH|COLLATE|DATE|DAY|ESCAPE|HOUR|INTERVAL|MINUTE|MONTH|"
+    r"QUARTER|SECOND|TIME|TIMESTAMP|WEEK|YEAR)\b(?!\s*\()|"
+    r"(?:CONVERT|DATEADD|DATEDIFF|DATEPART|FILTER|ORDER|OVER|TOP)\b)"
+)
+
+
+def searchable(query: Column) -> Column:
+    """A query in upper case and with its text literals emptied, or null if it is not plain."""
+    text = F.regexp_replace(F.upper(query), _LITERAL, "''")
+    return F.when(text.rlike(_SELECT_LIST) & ~text.rlike(_NOT_PLAIN), text)
 
 
 def select_items(query: Column) -> Column:
-    """The upper-cased items of a query's first select list."""
-    return F.regexp_extract_all(F.regexp_extract(F.upper(query), _SELECT_LIST, 1), F.lit(_ITEM), 0)
+    """The items of a searchable query's select list, or null if they are nested too deeply."""
+    listed = F.regexp_extract(query, _SELECT_LIST, 1)
+    items = F.regexp_extract_all(listed, F.lit(_ITEM), 0)
+    return F.when(F.array_join(items, ",") == listed, items)
 
 
 def columns_in(item: Column) -> Column:
-    """The column names in a select item, with their qualifiers."""
-    bare = F.regexp_replace(item, f"{_LITERAL}|{_ITEM_ALIAS}", " ")
-    return F.regexp_extract_all(bare, F.lit(_COLUMN), 0)
+    """The column names in a select item with their qualifiers, or null if that is uncertain."""
+    bare = F.regexp_replace(item, _ITEM_ALIAS, " ")
+    return F.when(~bare.rlike(_AMBIGUOUS), F.regexp_extract_all(bare, F.lit(_COLUMN), 0))
 
 
-def tables_in(query: Column) -> Column:
-    """The upper-cased ``table`` and alias ``label`` of each table that a query reads, in order."""
-    text, pattern = F.upper(query), F.lit(_TABLE_AND_ALIAS)
-    tables, labels = F.regexp_extract_all(text, pattern, 1), F.regexp_extract_all(text, pattern, 2)
-    return F.arrays_zip(tables.alias("table"), labels.alias("label"))
+def table_of(column: Column, query: Column) -> Column:
+    """The table that a column's qualifier names, or without one the query's only table."""
+    tables, labels = (F.regexp_extract_all(query, F.lit(_TABLE_AND_ALIAS), no) for no in (1, 2))
+    qualifier = F.split_part(column, F.lit("."), F.lit(-2))
 
+    def is_meant(table: Column, no: Column) -> Column:
+        is_named = (F.get(labels, no) == qualifier) | (bare_table_name(table) == qualifier)
+        return F.when(qualifier == "", query.rlike(_SINGLE_TABLE)).otherwise(is_named)
 
-def table_of(column: Column, tables: Column) -> Column:
-    """The table that a column's qualifier stands for; without a qualifier, the first table."""
-    qualifier = F.split_part(column, F.lit("."), F.lit(-2))
-    fitting = F.filter(tables, lambda one: (qualifier == "") | (one.label == qualifier))
-    return bare_table_name(F.coalesce(F.get(fitting, 0).table, F.nullif(qualifier, F.lit(""))))
+    return bare_table_name(F.get(F.filter(tables, is_meant), 0))

@@ -43,7 +43,12 @@ def shortest_distances(edges: DataFrame, starts: DataFrame, ends: DataFrame) ->
     ``starts`` lists the nodes at which each origin enters the graph, as ``origin, node``, and
     ``ends`` those at which a goal is met, as ``node, goal``. The distance counts the edges between.
     """
-    return meet_at_peaks(*ways_over_peaks(edges, starts, ends))
+    up, down = ways_over_peaks(edges, starts, ends)
+    return (
+        salted_join(up, down.withColumnRenamed("distance", "descent"), ["peak"], "inner")
+        .groupBy("origin", "goal")
+        .agg(F.expr("min(distance + descent) AS distance"))
+    )
 
 
 def ways_over_peaks(
@@ -60,15 +65,6 @@ def ways_over_peaks(
     return up, _distances_to_peaks(ends, descents, "goal")
 
 
-def meet_at_peaks(up: DataFrame, down: DataFrame) -> DataFrame:
-    """Join ways up and ways down into the shortest ``origin, goal, distance``."""
-    return (
-        salted_join(up, down.withColumnRenamed("distance", "descent"), ["peak"], "inner")
-        .groupBy("origin", "goal")
-        .agg(F.expr("min(distance + descent) AS distance"))
-    )
-
-
 def strong_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on a cycle; a component is named by one of its nodes."""
     paths = _peak_paths(edges.withColumn("distance", F.lit(0)), F.min)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.operators.rows import latest_per_key
@@ -10,7 +10,7 @@ from lendflow.operators.skew import salted_join
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ()
 ) -> DataFrame:
     """Add the columns of the ``table`` row with the same keys, or nulls without one.
 

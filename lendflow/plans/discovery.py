@@ -1,10 +1,13 @@
 """Discovering an estate: inventory, dependency graph, complexity report and manifest."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendflow.clock import DEFAULT_RUN_TIME
 from lendflow.estate.complexity import COMPLEXITY, COMPLEXITY_REPORT, publish_complexity
+from lendflow.estate.conversion import progress_of
 from lendflow.estate.declarations import STOCK_ROUTINES
 from lendflow.estate.dependencies import (
     EDGES,
@@ -33,8 +36,9 @@ def discover(
     start_at: str = "inventory",
     stock_routines: Sequence[str] = STOCK_ROUTINES,
     statuses: DataFrame | None = None,
-) -> DataFrame:
-    """Run the stages from ``start_at`` on, publishing a report for each; return the manifest.
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> tuple[DataFrame, DataFrame]:
+    """Publish a report for each stage from ``start_at`` on; return the inventory and the manifest.
 
     Earlier stages are not run again: their published reports are read, and must be there.
     """
@@ -49,9 +53,10 @@ def discover(
         malformed = read_json_section(reports, INVENTORY_REPORT, MALFORMED)
 
     def dependencies() -> dict[str, DataFrame]:
-        if "dependencies" in todo:
-            publish_graph(jobs, reports, stock_routines)
         sections = (EDGES, SHARED_PARAMETERS, ROUTINE_USAGE)
+        if "dependencies" in todo:
+            published = publish_graph(jobs, reports, stock_routines)
+            return {section.name: published[section.name] for section in sections}
         return {s.name: read_json_section(reports, GRAPH_REPORT, s) for s in sections}
 
     def complexity() -> DataFrame:
@@ -60,7 +65,8 @@ def discover(
         return read_json_section(reports, COMPLEXITY_REPORT, COMPLEXITY)
 
     graph, scored = run_together(warehouse.spark, dependencies, complexity)
-    return publish_manifest(manifest_of(jobs, scored, statuses), malformed, graph, reports)
+    manifest = manifest_of(jobs, scored, statuses)
+    return jobs, publish_manifest(manifest, jobs, malformed, graph, reports, run_time)
 
 
 def discovery_run(
@@ -71,10 +77,11 @@ def discovery_run(
     start_at: str = "inventory",
     stock_routines: Sequence[str] = STOCK_ROUTINES,
     statuses: DataFrame | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish all four reports for the job files at ``source``, and return the estate's summary."""
     warehouse = Warehouse(spark, source, target)
-    discover(warehouse, start_at, stock_routines, statuses)
+    discover(warehouse, start_at, stock_routines, statuses, run_time)
     return read_json_section(warehouse.reports, MANIFEST_REPORT, SUMMARY)
 
 
@@ -86,7 +93,28 @@ def job_manifest(
     start_at: str = "inventory",
     stock_routines: Sequence[str] = STOCK_ROUTINES,
     statuses: DataFrame | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish the migration manifest and the reports behind it; return a flat row per job file."""
     warehouse = Warehouse(spark, source, target)
-    return flatten_manifest(discover(warehouse, start_at, stock_routines, statuses))
+    _, manifest = discover(warehouse, start_at, stock_routines, statuses, run_time)
+    return flatten_manifest(manifest)
+
+
+def conversion_progress(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    start_at: str = "inventory",
+    statuses: DataFrame | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Publish the manifest with the conversion records, and show which jobs wait on producers.
+
+    ``statuses`` holds ``path, conversion_status, converted_file, test_file``. For an estate that
+    is already discovered at ``target``, start at the stage ``manifest``.
+    """
+    warehouse = Warehouse(spark, source, target)
+    files, manifest = discover(warehouse, start_at, statuses=statuses, run_time=run_time)
+    return progress_of(files, manifest, run_time)

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from lendflow.estate.manifest import estate_summary
-from lendflow.plans.discovery import discovery_run, job_manifest
+from lendflow.plans.discovery import conversion_progress, discovery_run, job_manifest
 from tests.support import plain_estate
 from tests.support.odd_rows import MADE_UP_PASSWORD
+from tests.support.records import NOON
 from tests.support.tables import assert_same_rows, frame, read_records, rows_of
 
 
@@ -97,6 +98,29 @@ def test_the_manifest_is_rebuilt_from_the_stored_reports_alone(spark, documents,
     assert summary["percent_complete"] == round(100 / len(expected))
 
 
+def test_progress_counts_the_unfinished_producers(spark, source, target):
+    files = plain_estate.well_formed(read_records(source, "job_documents"))
+    states = [("COMPLETE", "a.py", "a_test.py"), ("IN_PROGRESS", "b.py", None), None] * len(files)
+    records = {file.path: state for file, state in zip(files, states) if state}
+    ddl = "path string, conversion_status string, converted_file string, test_file string"
+    disputed = [("unknown.item", *states[0]), (files[1].path, *states[0])]
+    statuses = frame(spark, ddl, [(path, *state) for path, state in records.items()] + disputed)
+
+    unfinished = {file.job_id for file in files if records.get(file.path) != states[0]}
+    waits = {(a, b) for a, b, _ in plain_estate.dependencies(files) if a in unfinished}
+    waiting_on = Counter(consumer for _, consumer in waits)
+    percent = int(100 * len(files[::3]) / len(files) + 0.5)
+    entries = {file.path: records.get(file.path, ("NOT_STARTED", None, None)) for file in files}
+    assert_same_rows(
+        conversion_progress(spark, source, target, statuses=statuses),
+        [(f.path, f.job_id, *entries[f.path], waiting_on[f.job_id], percent, NOON) for f in files],
+    )
+    published = section(target, "migration_manifest.json/jobs")
+    assert {job["path"]: tuple(job.values())[-3:] for job in published} == entries
+    (summary,) = section(target, "migration_manifest.json/summary")
+    assert summary["generated_at"].startswith(NOON.isoformat())
+
+
 def test_a_stage_stops_when_an_earlier_report_is_missing(spark, tmp_path, target):
     with pytest.raises(FileNotFoundError, match="job_inventory.json is missing"):
         discovery_run(spark, str(tmp_path), target, start_at="manifest")

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from lendflow.estate import access, complexity, declarations, dependencies, expressions, listings
+from lendflow.estate.conversion import ConversionRules, conversion_coverage
 from lendflow.estate.faults import job_faults
 from lendflow.estate.impact import job_impact
 from lendflow.estate.inventory import job_inventory
@@ -46,7 +47,7 @@ def points(text: str) -> int:
             2 * (has(".substring(") + has("Integer.parseInt", "(int)", "(double)")),
             2 * len(re.findall(r"&&|\|\|", text)),
             4 * bool(re.search(r"(?a)[A-Z][a-zA-Z]+\.\w+\(", text)),
-            len(range(160, len(text) + 1, 80)),
+            max(0, len(text) // 80 - 1),
         ]
     )
 
@@ -85,9 +86,11 @@ def factors(file: JobFile) -> list[tuple[int, str | None]]:
 
 def rating(file: JobFile) -> tuple[int, str, float]:
     score = sum(earned for earned, _ in factors(file))
-    level = min(score // 30, 2)
-    tier = ("STRAIGHTFORWARD", "MODERATE", "COMPLEX")[level]
-    return score, tier, (level + 1) * score / 10 + 2**level
+    if score >= 60:
+        return score, "COMPLEX", 0.3 * score + 4
+    if score >= 30:
+        return score, "MODERATE", 0.2 * score + 2
+    return score, "STRAIGHTFORWARD", 0.1 * score + 1
 
 
 def test_inventory_counts(spark, source, files):
@@ -249,7 +252,34 @@ def test_dependencies(spark, source, files):
 def test_impact(spark, source, files):
     edges = [edge[:2] for edge in plain_estate.dependencies(files)]
     expected = brute_force.impacts({f.job_id for f in files}, edges)
-    assert_same_rows(job_impact(spark, source, hub_reach=6), expected)
+    assert_same_rows(job_impact(spark, source, block_size=16), expected)
+
+
+def test_impact_on_a_long_chain_stores_no_row_per_pair(spark, tmp_path, scratch):
+    chain = [moving_job(f"d/{no}.item", [f"T{no}"], [f"T{no + 1}"]) for no in range(1000)]
+    impact = job_impact(spark, write_table(tmp_path, JOB_DOCUMENTS, chain))
+    after = {f"d/{no}": 999 - no for no in range(1000)}
+    assert_same_rows(impact, [(job, min(n, 1), n, min(n, 1), n) for job, n in after.items()])
+    tables = [spark.read.parquet(str(folder)) for folder in scratch.iterdir()]
+    assert max(table.count() for table in tables) < 50_000
+
+
+def test_conversion_coverage(spark, source, files):
+    def is_covered(n) -> bool:
+        if n.kind == "tDBInput":
+            return bool(n.unquoted("QUERY") or n.unquoted("TABLE"))
+        if n.kind == "tDBOutput":
+            return n["DATA_ACTION"] in ("INSERT", "DELETE")
+        return n.kind in rules.components
+
+    rules, expected = ConversionRules(actions=["INSERT", "DELETE"]), []
+    for f in files:
+        kinds = [n.kind for n in f.nodes if not is_covered(n)]
+        routines = set(f.custom_routines) - set(rules.routines)
+        counts = len(f.nodes) - len(kinds), len(kinds)
+        lists = ",".join(sorted(set(kinds))), ",".join(sorted(routines))
+        expected.append((f.path, f.job_id, *counts, *lists, not kinds and not routines))
+    assert_same_rows(conversion_coverage(spark, source, rules=rules), expected)
 
 
 def test_waves(spark, source, files):
@@ -413,8 +443,47 @@ def test_lineage_crosses_jobs_sql_mappers_and_cycles(spark, tmp_path):
     ]
     traced = estate_column_lineage(spark, write_table(tmp_path, JOB_DOCUMENTS, documents))
     assert sorted(rows_of(traced)) == [
-        ("file:due.csv", "DUE", "LOANS", "AMOUNT", 2, True),
-        ("file:due.csv", "DUE", "RATES", "FEE", 2, True),
-        ("file:due.csv", "GAP", "STAGED", "GAP", 1, False),
-        ("file:due.csv", "KEY", "LOANS", "ID", 2, True),
+        ("file:due.csv", "DUE", "LOANS", "AMOUNT", 2, True, True),
+        ("file:due.csv", "DUE", "RATES", "FEE", 2, True, True),
+        ("file:due.csv", "GAP", "STAGED", "GAP", 1, False, True),
+        ("file:due.csv", "KEY", "LOANS", "ID", 2, True, True),
     ]
+
+
+def test_lineage_marks_what_it_cannot_resolve(spark, tmp_path):
+    origins = {
+        "SELECT EXTRACT(YEAR FROM l.opened) AS a, l.amt AS b FROM loans l": (None, None),
+        "SELECT ROUND(NVL(ABS(TRUNC(x)),0),2) AS a, y AS b FROM t1": (None, None),
+        "SELECT s.a, s.b FROM (SELECT x AS a, y AS b FROM t1) s": (None, None),
+        "SELECT x, y FROM t1 UNION ALL SELECT p, q FROM t2": (None, None),
+        "SELECT x, t2.y FROM t1 JOIN t2 ON t1.k = t2.k": (None, "T2.Y"),
+        "SELECT x, u.y FROM t1, t2 u": (None, None),
+        "SELECT * FROM t1 JOIN t2 USING (k)": (None, None),
+        "SELECT x, y, z FROM t1": (None, None),
+        'SELECT x, y FROM t_" + context.year + "': (None, None),
+        "SELECT DATEADD(day, 1, x), TO_CHAR(y, 'from, (') FROM s.t1 t WHERE z": (None, "T1.Y"),
+        "SELECT CAST(x AS DATE), CURRENT_DATE - y FROM t1": ("T1.X", "T1.Y"),
+    }
+
+    def copy(table: str, **settings: str) -> dict:
+        reader = node("tDBInput", columns("A", "B"), UNIQUE_NAME="in", **settings)
+        writer = node("tDBOutput", UNIQUE_NAME="out", TABLE=table)
+        return job_file(f"d/{table}.item", reader, writer, flow("in", "out", "row1"))
+
+    statements = "UPDATE mid SET a = 1", "INSERT INTO journal SELECT * FROM t9"
+    documents = [
+        *(copy(f"R{no}", QUERY=f'"{sql}"') for no, sql in enumerate(origins)),
+        copy("MID", TABLE="T1"),
+        copy("LAST", TABLE="MID"),
+        job_file("d/sql.item", *(node("tDBRow", QUERY=f'"{sql}"') for sql in statements)),
+    ]
+    traced = estate_column_lineage(spark, write_table(tmp_path, JOB_DOCUMENTS, documents))
+    expected = [
+        *((f"R{no}", *one) for no, both in enumerate(origins.values()) for one in zip("AB", both)),
+        *(("LAST", name, origin) for name in "AB" for origin in (f"T1.{name}", None)),
+        ("JOURNAL", None, None),
+    ]
+    assert_same_rows(
+        traced.selectExpr("report", "report_column", "source || '.' || source_column"), expected
+    )
+    assert traced.where("is_resolved = (source IS NULL) OR is_external != is_resolved").isEmpty()
