@@ -24,24 +24,28 @@ _SHAPE_COUNTS = (
     "flatten(nodes.expressions)",
 )
 _AXES = range(len(_SHAPE_COUNTS))
-# K-means is started afresh while it leaves more than this share of the variety unexplained.
-_UNEXPLAINED_SHARE = 0.2
-_MOST_ATTEMPTS = 12
+_MOST_ATTEMPTS = 40
 
 
 def job_archetypes(
-    spark: SparkSession, source: str, target: str | None = None, *, archetypes: int = 8
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archetypes: int = 8,
+    unexplained: float = 0.2,
 ) -> DataFrame:
     """Give each job file its archetype and its distance from that archetype's mean shape.
 
     There are fewer ``archetypes`` only if there are fewer distinct shapes. Their means and sizes
-    are stored.
+    are stored. K-means is started afresh while it leaves more than the share ``unexplained`` of the
+    variety between shapes, and the job fails if no start gets there.
     """
     warehouse = Warehouse(spark, source, target)
     shape = ", ".join(f"log1p(size({counted}))" for counted in _SHAPE_COUNTS)
     jobs = read_inventory(spark, source, "expressions")
     files = materialize(jobs.selectExpr("path", f"array({shape}) AS shape"))
-    distances = _squared_distances(_learn_centres(files, archetypes))
+    distances = _squared_distances(_learn_centres(files, archetypes, unexplained))
     assigned = files.selectExpr("*", f"{distances} AS to_centres").selectExpr(
         "path", "shape", "int(array_position(to_centres, array_min(to_centres))) - 1 AS archetype"
     )
@@ -56,7 +60,7 @@ def job_archetypes(
     )
 
 
-def _learn_centres(files: DataFrame, count: int) -> list[list[float]]:
+def _learn_centres(files: DataFrame, count: int, unexplained: float) -> list[list[float]]:
     """K-means over the distinct shapes, weighted by their files. No centre is left without one."""
     shapes = materialize(files.groupBy("shape").count().orderBy("shape"))
     few = shapes.select("shape").take(count + 1)
@@ -67,18 +71,14 @@ def _learn_centres(files: DataFrame, count: int) -> list[list[float]]:
         f"sum(count * pow(shape[{axis}], 2)) - pow(sum(count * shape[{axis}]), 2) / sum(count)"
         for axis in _AXES
     )
-    acceptable_cost = _UNEXPLAINED_SHARE * shapes.selectExpr(" + ".join(spreads)).first()[0]
-    fits = []
+    acceptable_cost = unexplained * shapes.selectExpr(" + ".join(spreads)).first()[0]
     for seed in range(_MOST_ATTEMPTS):
-        model = KMeans(k=count, weightCol="count", seed=seed, tol=0.01).fit(points)
+        model = KMeans(k=count, weightCol="count", seed=seed, tol=0.01 / (1 + seed)).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        if len(centres) == count and all(model.summary.clusterSizes):
-            fits.append((model.summary.trainingCost, centres))
-            if model.summary.trainingCost <= acceptable_cost:
-                break
-    if not fits:
-        raise RuntimeError(f"k-means kept leaving one of {count} archetypes empty")
-    return min(fits)[1]
+        is_filled = len(centres) == count and all(model.summary.clusterSizes)
+        if is_filled and model.summary.trainingCost <= acceptable_cost:
+            return centres
+    raise RuntimeError(f"{count} archetypes leave over {unexplained:.0%} unexplained; allow more")
 
 
 def _squared_distance(coordinates: list[str]) -> str:

@@ -115,6 +115,14 @@ def test_few_shapes_get_an_archetype_each(spark, tmp_path):
     assert_same_rows(found, [("d/0.item", 0, 0.0), ("d/1.item", 0, 0.0), ("d/2.item", 1, 0.0)])
 
 
+def test_too_few_archetypes_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archetypes, "_MOST_ATTEMPTS", 2)
+    documents = [moving_job(f"d/{no}.item", "T" * no, []) for no in range(6)]
+    source = write_table(tmp_path, catalog.JOB_DOCUMENTS, documents)
+    with pytest.raises(RuntimeError, match="unexplained"):
+        archetypes.job_archetypes(spark, source, archetypes=2, unexplained=0.01)
+
+
 def test_planted_anomalies_rank_first_and_odd_habits_do_not(spark, tmp_path):
     generator = random.Random(0)
     bills, payments = [], {}
