@@ -42,13 +42,16 @@ def fit_quality_model(
     lowest of a document's labels counts, and repeated rows count once. Without any example, every
     text scores 0.5.
     """
-    verdicts = (
+    verdicts = stored(
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         .groupBy("doc_id")
         .agg((F.min("quality") > 0).cast("double").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = stored(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    # Only about twice the wanted number are sorted, however many labels there are.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = verdicts.where(draw * verdicts.count() <= 2 * max_examples)
+    chosen = stored(likely.orderBy(draw, "doc_id").limit(max_examples))
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     examples = (
         _with_statistics(labelled, F.struct("doc_id", "label"))
