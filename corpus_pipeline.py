@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 returns rows with the columns of ``docs``.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from lendflow.llm.jaccard_join import drop_near_duplicates
 from lendflow.llm.mixing import cyclic_weights, mix_sources
 from lendflow.llm.quality import drop_low_quality
 from lendflow.llm.queries import quality_model, read_table
+from lendflow.session import build_session
+from lendflow.sources.storage import scratch_space
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder in which to store the mix as Parquet")
+    options = parser.parse_args()
+    with scratch_space():
+        run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
