@@ -60,8 +60,10 @@ def shared_shingle_counts(texts: DataFrame, width: int, total_shingles: int) ->
                 owners = np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))
                 yield from _packets(shingles, owners, lanes)
 
+    # The order makes a retried task cut the same chunks, and so send every lane the same packets.
     return (
-        texts.mapInArrow(deal, _PACKETS)
+        texts.sortWithinPartitions("doc_id", F.xxhash64("text"))
+        .mapInArrow(deal, _PACKETS)
         .repartitionById(lanes, "lane")
         .mapInArrow(_owners_of_shared_shingles, "doc_id long, shared int")
         .groupBy("doc_id")
