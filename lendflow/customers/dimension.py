@@ -51,10 +51,12 @@ def customer_dimension_load(
         staged = stage_customers(warehouse.read(CUSTOMER_MASTER))
     versions = warehouse.read_or_empty(DIM_CUSTOMER)
     first_key = versioning.next_surrogate(versions, CUSTOMER_DIMENSION)
-    changes = (
-        versioning.detect_changes(staged, versions, CUSTOMER_DIMENSION, null_safe=null_safe)
-        .where("change_type != 'GONE'")
-        .select(*_ATTRIBUTES, F.lit(effective_date or run_time.date()).alias("eff_start_date"))
+    changes = versioning.detect_changes(
+        staged, versions, CUSTOMER_DIMENSION, null_safe=null_safe, with_gone=False
+    ).select(
+        *_ATTRIBUTES,
+        F.lit(effective_date or run_time.date()).alias("eff_start_date"),
+        F.lit(None).cast("date").alias("eff_end_date"),
     )
     added = versioning.number_versions(changes, CUSTOMER_DIMENSION, first_key)
     loaded = versioning.add_versions(versions, added, CUSTOMER_DIMENSION)

@@ -27,7 +27,7 @@ def near_copies(jobs: DataFrame, threshold: float) -> DataFrame:
     identical = sets.selectExpr("set_id", "set_id", "size(items)", "1D")
     set_pairs = similar_sets(sets, threshold).union(identical)
 
-    holders = files.select("set_id", "job_id").distinct()
+    holders = materialize(files.select("set_id", "job_id").distinct())
     first = salted_join(holders.toDF("set_id_1", "job_1"), set_pairs, ["set_id_1"], "inner")
     pairs = pairs_across(materialize(first), holders.toDF("set_id_2", "job_2"), ["set_id_2"]).where(
         "if(set_id_1 = set_id_2, job_1 < job_2, job_1 != job_2)"

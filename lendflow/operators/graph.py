@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lifted = salted_join(links, grandparents, ["root"]).selectExpr(
             "node", "coalesce(lowest, root) AS root"
         )
-        gathered = salted_join(lifted, _lowest_root(lifted), ["node"], "inner").selectExpr(
+        gathered = salted_join(lifted, _lowest_root(lifted), ["node"], "inner", links).selectExpr(
             "if(root = lowest, node, root) AS node", "lowest AS root"
         )
         links = materialize(gathered.distinct())
@@ -110,9 +110,10 @@ def _ranked(edges: DataFrame) -> DataFrame:
     """Edges with a rank for both ends: hubs rank highest, and the rest in a scrambled order."""
     degrees = edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
     ranks = degrees.selectExpr("node", "shiftleft(floor(log(8, count)), 32) + hash(node) AS rank")
+    ranked = edges
     for end in ("src", "dst"):
-        edges = salted_join(edges, ranks.toDF(end, f"{end}_rank"), [end], "inner")
-    return edges
+        ranked = salted_join(ranked, ranks.toDF(end, f"{end}_rank"), [end], "inner", edges)
+    return ranked
 
 
 def _peak_paths(edges: DataFrame, best: Callable[[Column | str], Column]) -> DataFrame:

@@ -33,10 +33,10 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         "set_id AS id",
         f"explode(transform(sequence(1, {bands}), band -> xxhash64(band, {minimums}))) AS block",
     )
-    pairs = materialize(pairs_in_blocks(materialize(members)).toDF("set_id_1", "set_id_2"))
+    stored = pairs = materialize(pairs_in_blocks(materialize(members)).toDF("set_id_1", "set_id_2"))
     for side in (1, 2):
         contents = sets.selectExpr(f"set_id AS set_id_{side}", f"items AS items_{side}")
-        pairs = salted_join(pairs, contents, [f"set_id_{side}"], "inner")
+        pairs = salted_join(pairs, contents, [f"set_id_{side}"], "inner", stored)
     return pairs.selectExpr(
         "set_id_1",
         "set_id_2",

@@ -35,7 +35,12 @@ def current_versions(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def detect_changes(
-    staged: DataFrame, versions: DataFrame, dimension: Dimension, *, null_safe: bool
+    staged: DataFrame,
+    versions: DataFrame,
+    dimension: Dimension,
+    *,
+    null_safe: bool,
+    with_gone: bool = True,
 ) -> DataFrame:
     """Compare one staged row per member with its current version, and keep those that differ.
 
@@ -53,7 +58,7 @@ def detect_changes(
     differing = F.concat_ws(",", *(F.when(differs(name), name) for name in dimension.tracked))
     return (
         staged.withColumn("_staged", F.lit(True))
-        .join(current, dimension.key, "full")
+        .join(current, dimension.key, "full" if with_gone else "left")
         .withColumn("_differing", differing)
         .selectExpr(
             *staged.columns,
@@ -93,12 +98,14 @@ def number_versions(
 ) -> DataFrame:
     """Turn changes, one per member and start date, into versions that follow on from each other.
 
-    A version takes over the key of an ``undone`` one with the same member and start date.
+    Changes may bring their own end. A version takes over the key of an ``undone`` one with the same
+    member and start date.
     """
     identity = [dimension.start, dimension.key]
-    by_day = Window.partitionBy(dimension.key).orderBy(dimension.start)
-    ended = changes.withColumn(dimension.end, F.lead(dimension.start).over(by_day))
-    flagged = ended.withColumn(dimension.current, F.col(dimension.end).isNull().cast("int"))
+    if dimension.end not in changes.columns:
+        by_day = Window.partitionBy(dimension.key).orderBy(dimension.start)
+        changes = changes.withColumn(dimension.end, F.lead(dimension.start).over(by_day))
+    flagged = changes.withColumn(dimension.current, F.col(dimension.end).isNull().cast("int"))
     if undone is None:
         return assign_keys(flagged, dimension.surrogate, identity, first_key)
     keys = undone.groupBy(identity).agg(F.max(dimension.surrogate).alias(dimension.surrogate))

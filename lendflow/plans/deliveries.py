@@ -42,7 +42,7 @@ def daily_delivery_load(
 
 
 def _deliveries(warehouse: Warehouse, intake: Intake) -> list[str]:
-    """The deliveries with new files in order, and the last one, which may have been stopped."""
+    """The deliveries with new files in order, and then the last again, which may still be open."""
     files = feed_files(warehouse.source, intake.feed)
     taken = warehouse.read_or_empty(intake.ledger).selectExpr("file_name", "true AS is_taken")
     deliveries = (
@@ -51,7 +51,8 @@ def _deliveries(warehouse: Warehouse, intake: Intake) -> list[str]:
         .agg(F.expr("any(is_taken IS NULL)"))
         .collect()
     )
-    return [name for name, is_new in sorted(deliveries) if is_new or name == max(deliveries)[0]]
+    deliveries.sort()
+    return [name for name, is_new in deliveries if is_new] + [name for name, _ in deliveries[-1:]]
 
 
 def _account(warehouse: Warehouse) -> DataFrame:

@@ -1,9 +1,10 @@
 """Pairing against brute force, with tiles far smaller than the groups."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendflow.operators.pairs import link_to_smallest, pairs_across, pairs_sharing_a_key, tile_pairs
 from lendflow.operators.similar_names import similar_names
@@ -39,6 +40,18 @@ def test_no_tile_holds_much_more_than_its_size(spark):
     assert rows_of(tiles.selectExpr("count(*)", "max(size(left)) < 150")) == [(30 * 31 / 2, True)]
 
 
+def test_tiles_by_length_skip_only_pairs_that_are_too_unequal(spark):
+    texts = [f"{no:02}".ljust(2 + no % 25, "x") for no in range(100)]
+    rows = frame(spark, "key int, text string", [(1, text) for text in texts])
+    met = [
+        (min(a, b), max(a, b))
+        for tile in tile_pairs(rows, ["key"], "text", 7, length_ratio=F.lit(0.6)).collect()
+        for a, b in (combinations(tile.left, 2) if tile.same_tile else product(*tile[1:3]))
+    ]
+    close = {p for p in combinations(texts, 2) if min(map(len, p)) >= 0.6 * max(map(len, p))}
+    assert close <= set(met) and len(met) == len(set(met)) < 1.2 * len(close)
+
+
 def test_each_pair_that_shares_a_key_comes_once(spark):
     records = frame(spark, "id int, a int, b int", RECORDS)
     pairs = pairs_sharing_a_key(records, "id", ["a", "b"], tile_size=7)
