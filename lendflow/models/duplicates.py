@@ -1,6 +1,6 @@
 """Learning to recognize duplicate customers without their SSN. The SSN only supplies the labels."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,14 @@ _BLOCKS = (
     *combinations(_PERSONAL, 2),
     *((detail, *others) for detail in _PERSONAL for others in combinations(_WIDELY_SHARED, 2)),
     _WIDELY_SHARED,
+    ("given", "family", "left(birth, 4)"),
+)
+# In these blocks, the month of birth or the email agrees, and one name may have a typo anywhere.
+_TYPO_BLOCKS = tuple(
+    (detail, *names)
+    for detail in ("left(birth, 7)", "email")
+    for names in permutations(("given", "family"))
 )
-# In these blocks, the last part may differ by one typo anywhere.
-_TYPO_BLOCKS = (("birth", "given", "family"), ("birth", "family", "given"))
 _DETAILS = ("birth", "email", "phone", "street", "zip")
 _LIKENESS = """1 - levenshtein(first.{0}, second.{0})
     / greatest(length(first.{0}), length(second.{0}), 1)"""

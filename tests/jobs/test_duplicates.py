@@ -1,8 +1,10 @@
 """Duplicate matching against a comparison of every pair of customers."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -106,8 +108,9 @@ def test_each_setting_stores_and_logs_its_own_pairs(spark, source, target, peopl
 def test_a_misspelt_name_is_examined_in_any_crowd(spark, tmp_path, crowd):
     shared = {"first_name": "John", "date_of_birth": TODAY}
     records = [customer(name, zip_code="12345", **shared) for name in ("Smith", "Smyth")]
-    strangers = (str(20000 + no) for no in range(crowd - 2))
-    records += [customer(code * 3, zip_code=code, **shared) for code in strangers]
+    for no in range(crowd - 2):
+        surname = "".join(random.Random(no).choices(ascii_lowercase, k=12))
+        records.append(customer(surname, zip_code=str(20000 + no), **shared))
     customers = Warehouse(spark, write_table(tmp_path, CUSTOMER_MASTER, records))
     examined = candidate_pairs(comparable_records(customers.read(CUSTOMER_MASTER)))
     assert_same_rows(examined, [("Smith", "Smyth")])
