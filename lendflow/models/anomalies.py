@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.functions.money import share
 from lendflow.operators.lookups import lookup
 from lendflow.operators.ordering import assign_keys
 from lendflow.payments.matching import amounts_due, with_bill_due
-from lendflow.sources.catalog import INCOMING_PAYMENTS
+from lendflow.sources.catalog import INCOMING_PAYMENTS, PAYMENT_REVIEWS
 from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Place, Warehouse
 
+REVIEW_ABOVE = 3.0
+
 # What a loan is assumed to do before any payment is seen, worth this many payments: it pays about
 # the billed amount (give or take 15 percent) about on the due date (give or take 5 days).
 _PRIOR_PAYMENTS = 2
@@ -58,7 +61,7 @@ def score_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def payment_anomalies(
-    spark: SparkSession, source: Place, *, review_above: float = 3.0
+    spark: SparkSession, source: Place, *, review_above: float = REVIEW_ABOVE
 ) -> DataFrame:
     """Rank every open payment, most unusual first, and mark those that need a manual review."""
     warehouse = Warehouse(spark, source)
@@ -80,6 +83,27 @@ def payment_anomalies(
     return ranked.withColumn("needs_review", F.col("anomaly_score") >= review_above)
 
 
+def anomaly_hit_rates(
+    spark: SparkSession, source: Place, *, review_above: float = REVIEW_ABOVE
+) -> DataFrame:
+    """Show how often clerks found an error or fraud in the open payments marked, and in the rest.
+
+    A payment's latest decided review counts. Use this to choose ``review_above``.
+    """
+    decided = Warehouse(spark, source).read(PAYMENT_REVIEWS).where("outcome IS NOT NULL")
+    marked = payment_anomalies(spark, source, review_above=review_above)
+    judged = lookup(marked, decided, ["payment_id"], order_by=["reviewed_at", "review_id"])
+    return (
+        judged.groupBy("needs_review", "reason")
+        .agg(
+            F.count("*").alias("payments"),
+            F.count("outcome").alias("reviewed"),
+            F.count_if(F.col("outcome").isin("ERROR", "FRAUD")).alias("found_bad"),
+        )
+        .withColumn("hit_rate", share("found_bad", "reviewed"))
+    )
+
+
 def _surprise(name: str) -> str:
     """SQL for ln(1 + z^2) of a figure among the loan's other payments; its tails are heavy."""
     mean = f"({name}_sum - {name}) / weight"

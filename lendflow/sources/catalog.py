@@ -107,6 +107,13 @@ INCOMING_PAYMENTS = Table(
     newest_by=("reconciled_date",),
 )
 
+# What clerks concluded about payments: FINE, ERROR or FRAUD, or null while undecided.
+PAYMENT_REVIEWS = Table(
+    "payment_reviews",
+    """review_id bigint NOT NULL, payment_id string NOT NULL, outcome string,
+    reviewed_at timestamp_ntz NOT NULL""",
+)
+
 COMPLIANCE_REPORTS = Table(
     "compliance_reports",
     """report_id string NOT NULL, report_type string NOT NULL, quarter string NOT NULL,

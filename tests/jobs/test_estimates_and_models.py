@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lendflow.models import archetypes, logistic
-from lendflow.models.anomalies import payment_anomalies
+from lendflow.models.anomalies import anomaly_hit_rates, payment_anomalies
 from lendflow.models.delinquency import delinquency_model
 from lendflow.payments.trends import payment_variance_quantiles, trailing_paying_loans
 from lendflow.quality.profiling import column_profile
@@ -152,3 +152,15 @@ def test_planted_anomalies_rank_first_and_odd_habits_do_not(spark, tmp_path):
         "4/10": "NO_BILL",
     }
     assert [row.needs_review for row in ranked] == [True] * 5 + [False] * 35
+
+
+def test_marked_payments_turn_out_bad_more_often(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    rates = anomaly_hit_rates(spark, source).groupBy("needs_review").sum("reviewed", "found_bad")
+    (_, *others), (_, *marked) = sorted(rows_of(rates))
+    assert marked[1] / marked[0] > 1.5 * others[1] / others[0]
+    latest = """SELECT arg_max(outcome, (reviewed_at, review_id)) AS outcome FROM payment_reviews
+        WHERE payment_id IN (SELECT payment_id FROM incoming_payments WHERE reconciled = 'N')
+        GROUP BY payment_id"""
+    totals = query(source, f"SELECT count(outcome), count_if(outcome != 'FINE') FROM ({latest})")
+    assert [tuple(np.add(marked, others))] == totals.fetchall()
