@@ -29,7 +29,7 @@ def row_key() -> Column:
     return F.struct(
         F.isnull("doc_id").alias("unnamed"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
     )
 
 

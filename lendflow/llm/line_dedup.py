@@ -10,23 +10,23 @@ first partner and never list the pairs of a group.
 """
 
 from fractions import Fraction
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.llm.corpus import computed_once, exact_threshold, row_key, stored, texts_of
-from lendflow.operators.skew import hot_key_test, salted_join, task_count
-
-RARITY_SLOTS = 1 << 20
+from lendflow.llm.corpus import computed_once, exact_threshold, row_key, stored
+from lendflow.operators.skew import hot_key_test, salted_join, task_count, use_all_cores
 
 # A line of up to this many tokens has a 64-bit parity mask. The mask doubles as the line does.
 _TOKENS_PER_MASK_WORD = 80
 _MOST_DOUBLINGS = 6
+_SHORT_MASK_WORDS = 4
 
 
-def dedup_lines(
-    docs: DataFrame, similarity: float = 0.8, rarity_slots: int = RARITY_SLOTS
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, slot_bits: int = 20) -> DataFrame:
     """One row per input row: ``doc_id, text, n_lines, removed_lines``.
 
     Lines end at line feeds, count from 0, and are ordered by document id, null last, and then by
@@ -34,12 +34,13 @@ def dedup_lines(
     that one stays. Lines without words always stay. Rows that repeat both id and text are one
     document and get the same result.
 
-    Rarity is counted over all words of the corpus, in a table of ``rarity_slots`` counters that is
+    Rarity is counted over all distinct lines, in a table of ``2 ** slot_bits`` counters that is
     sent to every task. Words that share a counter only make the order less selective.
     """
     threshold = exact_threshold(similarity)
-    texts = texts_of(docs).select(row_key().alias("doc"), "text")
-    lines = stored(_first_occurrences(texts, threshold, rarity_slots))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    texts = use_all_cores(docs.select(row_key().alias("doc"), text))
+    lines = stored(_summaries(_first_occurrences(texts), threshold, slot_bits))
     candidates = stored(_candidates(lines, threshold))
     matched = _with_earlier_match(candidates, lines, texts, threshold)
     kept = stored(
@@ -67,62 +68,86 @@ def dedup_lines(
     )
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+def _pieces(line: Column) -> Column:
+    """A lower-case line split at white space, with empty pieces where that is not between words."""
+    # Splitting at a plain character is much cheaper than at a pattern, and serves most lines.
+    has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
+    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
-def _word_counts(texts: DataFrame, slots: int) -> Column:
-    """An array that holds, for each slot, the number of words of the corpus that hash to it."""
-    used = texts.select(F.explode(_words("text")).alias("word")).selectExpr(
-        f"bigint(pmod(hash(word), {slots})) AS id"
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """``place`` and hashed ``tokens`` of the first of all lines that differ only in case."""
+    numbered = F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("line_no", "line")
+    hashes = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
+    return (
+        texts.select("doc", numbered)
+        .where(F.col("line").rlike(r"\S"))
+        .select(
+            F.struct("doc", "line_no").alias("place"),
+            F.unhex(F.md5("line")).alias("digest"),
+            F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens"),
+        )
+        .groupBy("digest")
+        .agg(F.expr("min_by(struct(place, tokens), place) AS first"))
+        .select(F.inline(F.array("first")))
     )
-    counts = used.union(texts.sparkSession.range(slots)).groupBy("id").count()
-    by_slot = "sort_array(collect_list(shiftleft(id, 31) + least(count, 2147483647)))"
-    table = F.expr(f"transform({by_slot}, entry -> int(entry & 2147483647)) AS counts")
-    return stored(counts.agg(table)).scalar()
 
 
-def _first_occurrences(texts: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
-    """``line_id, place, size, prefix, masks`` of the first line with each sequence of tokens.
+def _commonness(lines: DataFrame, slot_bits: int) -> Column:
+    """For each slot, the logarithm of how many of all tokens hash to it, in the top byte."""
+    used = lines.select(F.explode_outer("tokens")).selectExpr(f"col >>> {64 - slot_bits}")
+    counts = lines.sparkSession.range(1 << slot_bits).union(used).groupBy("id").count()
+    by_slot = "sort_array(collect_list(id << 8 | floor(2 * log2(count))))"
+    return counts.selectExpr(f"transform({by_slot}, slot -> slot << 56)").scalar()
 
-    A token's sort key has its count in the high half and its hash in the low half. The line gets a
-    mask for its own length class, and for each longer class in which a partner could lie.
+
+def _summaries(lines: DataFrame, threshold: Fraction, slot_bits: int) -> DataFrame:
+    """What the filters need of each line: ``line_id, place, size, prefix, masks``.
+
+    Tokens are sorted by commonness and then by hash. A line gets a mask for its own length class,
+    and for each longer class in which a partner could lie.
     """
-    share = f"{threshold.numerator} / {threshold.denominator}"
-    needed = f"(size * {threshold.numerator}L + {threshold.denominator - 1})"
-    count = f"bigint(counts[pmod(hash(token), {slots})])"
-    keys = f"transform(tokens, token -> shiftleft({count}, 32) + hash(token))"
-    parity = (
-        "transform(sequence(0, shiftleft(1, class) - 1), word -> aggregate("
-        "if(class = 0, keys, filter(keys, key -> key >> 6 & shiftleft(1, class) - 1 = word)), "
-        "0L, (bits, key) -> bits ^ shiftleft(1L, int(key & 63))))"
+    sort_key = f"coalesce(commonness[token >>> {64 - slot_bits}], 0) | token >>> 8"
+    spare = f"size * {threshold.denominator - threshold.numerator}L div {threshold.denominator}"
+    longest_partner = f"size * {threshold.denominator}L div {threshold.numerator}"
+    classes = f"sequence({_length_class('size')}, {_length_class(longest_partner)})"
+    ordered = (
+        lines.withColumn("commonness", _commonness(lines, slot_bits))
+        .withColumn("keys", F.expr(f"sort_array(transform(tokens, token -> {sort_key}))"))
+        .selectExpr("place", "size(keys) AS size", "transform(keys, key -> hash(key)) AS tokens")
     )
-    classes = f"sequence({_length_class('size')}, {_length_class(f'size / ({share}) + 1')})"
+    return _with_masks(ordered, classes).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "place",
+        "size",
+        f"slice(tokens, 1, int({spare}) + 1) AS prefix",
+        "masks",
+    )
+
+
+def _with_masks(lines: DataFrame, classes: str) -> DataFrame:
+    """Add ``masks``: for each class ``c``, ``2 ** c`` words in which every token flips one bit.
+
+    The hashed ``tokens`` are cut into quarters by value. The three narrowest masks are folded from
+    the quarters' words, and a wider one divides each quarter further.
+    """
+
+    def parity(tokens: str) -> str:
+        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ (1L << token))"
+
+    borders = (-(1 << 30), 0, 1 << 30)
+    cuts = ["0", *(f"int(array_position(ordered, {b}))" for b in borders), "size(ordered) + 1"]
+    quarters = (f"slice(ordered, {low} + 1, {high} - {low} - 1)" for low, high in pairwise(cuts))
+    folded = "array(array(q[0] ^ q[1] ^ q[2] ^ q[3]), array(q[0] ^ q[1], q[2] ^ q[3]), q)"
+    last_part = "((1 << class - 2) - 1)"
+    part = parity(f"filter(quarter, token -> (shiftright(token, 6) & {last_part}) = part)")
+    divided = f"transform(quarters, quarter -> transform(sequence(0, {last_part}), part -> {part}))"
+    masks = f"transform({classes}, class -> if(class <= 2, {folded}[class], flatten({divided})))"
     return (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(
-            F.struct("doc", "line_no").alias("place"),
-            computed_once(tokens=F.array_distinct(_words("line"))),
-        )
-        .where("size(tokens) > 0")
-        .withColumn("counts", _word_counts(texts, slots))
-        .selectExpr(
-            "place",
-            "unhex(md5(concat_ws(' ', tokens))) AS digest",
-            "size(tokens) AS size",
-            f"sort_array({keys}) AS keys",
-        )
-        .selectExpr(
-            "digest",
-            "place",
-            "size",
-            f"transform(slice(keys, 1, int(size - {needed} div {threshold.denominator} + 1)), "
-            "key -> int(key << 32 >> 32)) AS prefix",
-            f"transform({classes}, class -> {parity}) AS masks",
-        )
-        .groupBy("digest")
-        .agg(F.expr("min_by(struct(place, size, prefix, masks), place) AS first"))
-        .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+        lines.withColumn("ordered", F.expr(f"sort_array(concat(tokens, array{borders}))"))
+        .withColumn("quarters", F.array(*map(F.expr, quarters)))
+        .withColumn("q", F.expr(f"transform(quarters, quarter -> {parity('quarter')})"))
+        .withColumn("masks", F.expr(masks))
     )
 
 
@@ -140,24 +165,37 @@ def _reaches(overlap: str, threshold: Fraction) -> str:
 def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """``block, line_id`` for each prefix token under which a line meets a possible partner.
 
-    Besides length and position, the masks bound the overlap: each bit in which they differ stands
-    for a token that only one of the lines has.
+    The length and positional filters are one number: ``reach`` is the size of the longest partner
+    for which the tokens from this position on suffice. The masks bound the overlap further, since
+    each bit in which they differ stands for a token that only one of the lines has.
     """
-    postings = (
-        lines.select("line_id", "size", "prefix", F.explode("masks").alias("mask"))
-        .select("line_id", "size", "mask", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("block", F.expr("shiftleft(bigint(token), 8) + size(mask)"))
-        .drop("token")
-    )
-    differing = "reduce(zip_with(x.mask, y.mask, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
-    upper_bounds = (
-        "least(x.size, y.size)",
-        "least(x.size - x.position, y.size - y.position)",
-        "x.size + y.size - bit_count(x.mask[0] ^ y.mask[0]) >> 1",
-        f"x.size + y.size - {differing} >> 1",
-    )
-    filters = ["x.line_id != y.line_id", *(_reaches(bound, threshold) for bound in upper_bounds)]
-    return _with_partner(postings, " AND ".join(filters)).select("block", "line_id")
+    share, whole = threshold.numerator, threshold.denominator
+    masked = lines.select("line_id", "size", "prefix", F.explode("masks").alias("mask"))
+
+    def meeting(chosen: str, parts: dict[str, str], differing: str) -> DataFrame:
+        postings = (
+            masked.where(chosen)
+            .selectExpr("*", "posexplode(prefix) AS (position, token)")
+            .selectExpr(
+                "(bigint(token) << 8) + size(mask) AS block",
+                "line_id",
+                "size",
+                f"(size - position) * {share + whole}L div {share} - size AS reach",
+                *(f"{value} AS {name}" for name, value in parts.items()),
+            )
+        )
+        filters = (
+            "x.size <= y.reach AND y.size <= x.reach AND x.line_id != y.line_id AND "
+            + _reaches(f"x.size + y.size - ({differing}) >> 1", threshold)
+        )
+        return _with_partner(postings, filters).select("block", "line_id")
+
+    # A lambda in its condition keeps a join from being compiled, so only long masks use one.
+    parts = {f"part_{no}": f"nvl(get(mask, {no}), 0)" for no in range(_SHORT_MASK_WORDS)}
+    unrolled = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in parts)
+    looped = "reduce(zip_with(x.mask, y.mask, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
+    short = meeting(f"size(mask) <= {_SHORT_MASK_WORDS}", parts, unrolled)
+    return short.union(meeting(f"size(mask) > {_SHORT_MASK_WORDS}", {"mask": "mask"}, looped))
 
 
 def _with_earlier_match(
@@ -168,7 +206,7 @@ def _with_earlier_match(
     Similar lines meet under many tokens. Blocks with the same smallest member are therefore merged
     before the words are fetched.
     """
-    leaders = candidates.groupBy("block").agg(F.min("line_id").alias("leader"))
+    leaders = stored(candidates.groupBy("block").agg(F.min("line_id").alias("leader")))
     blocks = (
         salted_join(candidates, leaders, ["block"], "inner")
         .groupBy("line_id")
@@ -181,13 +219,13 @@ def _with_earlier_match(
     )
     members = stored(
         texts.join(wanted, "doc")
-        .select("wanted", computed_once(lines=F.split("text", "\n")))
+        .select("wanted", computed_once(lines=F.split(F.lower("text"), "\n")))
         .selectExpr("inline(transform(wanted, w -> struct(w, lines[w.place.line_no] AS line)))")
         .toDF("wanted", "line")
-        .select("wanted.*", F.array_distinct(_words("line")).alias("tokens"))
+        .select("wanted.*", F.array_except(_pieces(F.col("line")), F.lit([""])).alias("tokens"))
     ).select("line_id", "place", "size", "tokens", F.explode("blocks").alias("block"))
     conditions = (
-        "y.place < x.place",
+        "x.line_id != y.line_id AND y.place < x.place",
         _reaches("least(x.size, y.size)", threshold),
         _reaches("size(array_intersect(x.tokens, y.tokens))", threshold),
     )

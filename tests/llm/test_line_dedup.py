@@ -44,7 +44,7 @@ def similar_lines() -> list[str | None]:
 @pytest.mark.parametrize("similarity", [0.8, 0.4])
 def test_agrees_with_brute_force_when_tokens_are_hot(spark, large_data_plans, similarity):
     texts = similar_lines()
-    cleaned = dedup_lines(corpus(spark, enumerate(texts)), similarity, rarity_slots=1000)
+    cleaned = dedup_lines(corpus(spark, enumerate(texts)), similarity, slot_bits=10)
     assert_same_rows(cleaned, compare_all_lines(texts, similarity))
 
 
@@ -65,8 +65,8 @@ def test_long_repeated_and_unnamed_rows(spark):
         (4, "", 1, [0]),
         (5, "y\n", 50_001, list(range(1, 50_000))),
     ]
-    assert_same_rows(dedup_lines(corpus(spark, rows), rarity_slots=64), expected)
+    assert_same_rows(dedup_lines(corpus(spark, rows), slot_bits=6), expected)
 
 
 def test_empty_table(spark):
-    assert dedup_lines(corpus(spark, []), rarity_slots=64).isEmpty()
+    assert dedup_lines(corpus(spark, []), slot_bits=6).isEmpty()
