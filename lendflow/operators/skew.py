@@ -44,14 +44,16 @@ def task_count(rows: DataFrame) -> int:
     return cores if shuffle_partitions <= cores or is_small(rows) else shuffle_partitions
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], crowd: int | None = None) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or None when there are none.
 
-    The keys are found from a sample. A wrong guess only affects balance, never a result.
+    The keys are found from a sample. A wrong guess only affects balance, never a result. For work
+    that grows with the square of a key's rows, a ``crowd`` of them is hot even in a small table.
     """
-    if is_small(rows):
+    if crowd is None and is_small(rows):
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = min(hot_rows, crowd or hot_rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # The casts make the condition agree on another table whose keys have a wider or narrower type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
