@@ -24,6 +24,8 @@ from lendflow.operators.skew import hot_key_test, salted_join, task_count, use_a
 _TOKENS_PER_MASK_WORD = 80
 _MOST_DOUBLINGS = 6
 _SHORT_MASK_WORDS = 4
+# A block with more lines than this is searched by many tasks. Results do not depend on it.
+_CROWDED_BLOCK = 10_000
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, slot_bits: int = 20) -> DataFrame:
@@ -184,11 +186,9 @@ def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
                 *(f"{value} AS {name}" for name, value in parts.items()),
             )
         )
-        filters = (
-            "x.size <= y.reach AND y.size <= x.reach AND x.line_id != y.line_id AND "
-            + _reaches(f"x.size + y.size - ({differing}) >> 1", threshold)
-        )
-        return _with_partner(postings, filters).select("block", "line_id")
+        in_reach = "x.size <= y.reach AND y.size <= x.reach"
+        masks_agree = _reaches(f"x.size + y.size - ({differing}) >> 1", threshold)
+        return _with_partner(postings, ["size", "reach"], in_reach, masks_agree)
 
     # A lambda in its condition keeps a join from being compiled, so only long masks use one.
     parts = {f"part_{no}": f"nvl(get(mask, {no}), 0)" for no in range(_SHORT_MASK_WORDS)}
@@ -201,7 +201,7 @@ def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
 def _with_earlier_match(
     candidates: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The ``line_id`` of each candidate that an earlier line is truly similar to.
+    """``block, line_id`` of each candidate that an earlier line is truly similar to.
 
     Similar lines meet under many tokens. Blocks with the same smallest member are therefore merged
     before the words are fetched.
@@ -224,33 +224,41 @@ def _with_earlier_match(
         .toDF("wanted", "line")
         .select("wanted.*", F.array_except(_pieces(F.col("line")), F.lit([""])).alias("tokens"))
     ).select("line_id", "place", "size", "tokens", F.explode("blocks").alias("block"))
-    conditions = (
-        "x.line_id != y.line_id AND y.place < x.place",
-        _reaches("least(x.size, y.size)", threshold),
-        _reaches("size(array_intersect(x.tokens, y.tokens))", threshold),
-    )
-    return _with_partner(members, " AND ".join(conditions)).select("line_id")
+    lengths_agree = _reaches("least(x.size, y.size)", threshold)
+    is_similar = _reaches("size(array_intersect(x.tokens, y.tokens))", threshold)
+    return _with_partner(members, ["size"], lengths_agree, f"y.place < x.place AND {is_similar}")
 
 
-def _with_partner(rows: DataFrame, condition: str) -> DataFrame:
-    """The rows ``x`` whose ``block`` has a row ``y`` that meets ``condition``, some repeatedly.
+def _with_partner(rows: DataFrame, shape: list[str], could_fit: str, fits: str) -> DataFrame:
+    """``block, line_id``, some repeatedly, of the rows ``x`` for which another, ``y``, fits.
 
-    A hot block is dealt out over all tasks. In a group of near copies almost every row finds a
-    partner in its own share, and only the others are sent to the remaining shares.
+    ``could_fit`` is the part of the condition that needs only the ``shape`` columns. A hot block is
+    divided by shape and dealt out over all tasks. A row first visits one share of each shape that
+    could fit, where a near copy almost surely finds a partner; only the rest visit all such shares.
     """
 
-    def search(probes: DataFrame, index: DataFrame, how: str, *keys: str) -> DataFrame:
-        meets = " AND ".join([*(f"x.{key} = y.{key}" for key in keys), condition])
-        return probes.alias("x").join(index.alias("y").hint("merge"), F.expr(meets), how)
+    def search(probes: DataFrame, index: DataFrame, *keys: str) -> DataFrame:
+        same = " AND ".join(f"x.{key} = y.{key}" for key in ("block", *keys))
+        meets = F.expr(f"{same} AND {could_fit} AND x.line_id != y.line_id AND {fits}")
+        found = probes.alias("x").join(index.alias("y").hint("merge"), meets, "left_semi")
+        return found.select("block", "line_id")
 
-    is_hot = hot_key_test(rows, ["block"])
+    is_hot = hot_key_test(rows, ["block"], _CROWDED_BLOCK)
     if is_hot is None:
-        return search(rows, rows, "left_semi", "block")
-
-    shares = task_count(rows)
-    usual = rows.where(~is_hot)
-    hot = rows.where(is_hot).withColumn("share", F.pmod(F.hash("line_id"), F.lit(shares)))
-    unmatched = search(hot, hot, "left_anti", "block", "share")
-    everywhere = unmatched.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    found = search(hot.union(everywhere), hot, "left_semi", "block", "share").drop("share")
-    return search(usual, usual, "left_semi", "block").union(found)
+        return search(rows, rows)
+
+    usual, hot = rows.where(~is_hot), rows.where(is_hot)
+    share = F.pmod(F.xxhash64("line_id"), F.lit(task_count(rows)))
+    dealt = hot.withColumns({"shape": F.struct(*shape), "share": share})
+    shapes = stored(dealt.groupBy("block", "shape").agg(F.collect_set("share").alias("shares")))
+
+    def visit(visitors: DataFrame, chosen_shares: str) -> DataFrame:
+        probes = visitors.selectExpr("block", "struct(*) AS x")
+        places = shapes.withColumnRenamed("shape", "y")
+        visits = salted_join(probes, places, ["block"], "inner", sample_from=hot).where(could_fit)
+        sent = visits.selectExpr("x.*", "y AS shape", f"{chosen_shares} AS share")
+        return search(sent, dealt, "shape", "share")
+
+    at_once = stored(visit(hot, "shares[pmod(hash(x.line_id), size(shares))]").distinct())
+    at_last = visit(hot.join(at_once, ["block", "line_id"], "left_anti"), "explode(shares)")
+    return search(usual, usual).union(at_once).union(at_last)
