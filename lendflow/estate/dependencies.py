@@ -40,16 +40,15 @@ def publish_graph(
             F.expr("array_sort(collect_list(if(access = 'WRITE', table_name, NULL))) AS writes"),
         )
     )
-    edges = materialize(edges_between(accesses, accesses))
+    edges = edges_between(accesses, accesses)
     sections = {
-        EDGES.name: edges.withColumn("relationship", F.lit("produces_for")),
+        EDGES.name: lambda: materialize(edges).withColumn("relationship", F.lit("produces_for")),
         "jobs": tables_by_file,
         "tables": table_roles(accesses),
         SHARED_PARAMETERS.name: parameters_shared_by(jobs),
         ROUTINE_USAGE.name: routines_used_by(jobs, stock_routines),
     }
-    write_json_report(reports, GRAPH_REPORT, sections)
-    return sections
+    return write_json_report(reports, GRAPH_REPORT, sections)
 
 
 def job_dependencies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

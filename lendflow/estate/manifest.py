@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendflow.estate.access import accesses_of, edge_count
 from lendflow.estate.complexity import SCORED_PARTS, complexity_of, effort_summary
+from lendflow.estate.dependencies import EDGES
 from lendflow.estate.inventory import parse_job_files, read_job_files, split_malformed
 from lendflow.estate.listings import count_components
 from lendflow.functions.dates import timestamp_literal
@@ -88,12 +89,12 @@ def percent_complete() -> Column:
     return F.expr(f"int(round({share})) AS percent_complete")
 
 
-def summarize_estate(manifest: DataFrame, jobs: DataFrame, malformed: DataFrame) -> DataFrame:
-    """One row of figures for the whole estate."""
+def summarize_estate(manifest: DataFrame, malformed: DataFrame, edge_total: DataFrame) -> DataFrame:
+    """One row of figures for the whole estate, given the number of its edges as one row."""
     targets = manifest.select(F.explode("target_tables")).distinct()
     counts = {
         "malformed_files": malformed.groupBy().count(),
-        "total_edges": edge_count(accesses_of(jobs)),
+        "total_edges": edge_total,
         "target_tables": targets.groupBy().count(),
     }
     return (
@@ -113,7 +114,6 @@ def summarize_estate(manifest: DataFrame, jobs: DataFrame, malformed: DataFrame)
 
 def publish_manifest(
     manifest: DataFrame,
-    jobs: DataFrame,
     malformed: DataFrame,
     graph: Mapping[str, DataFrame],
     reports: Folder,
@@ -122,7 +122,7 @@ def publish_manifest(
     """Publish the entries with the sections of the ``graph`` and estate totals; return them."""
     manifest = materialize(manifest)
     components = count_components(manifest.selectExpr("path", "components AS nodes"))
-    summary = summarize_estate(manifest, jobs, malformed)
+    summary = summarize_estate(manifest, malformed, graph[EDGES.name].groupBy().count())
     sections = {
         "jobs": manifest,
         **{f"dependency_graph/{name}": rows for name, rows in graph.items()},
@@ -142,4 +142,4 @@ def estate_summary(
     parsed = parse_job_files(read_job_files(Folder(spark, source)), SCORED_PARTS).drop("xml")
     jobs, malformed = split_malformed(materialize(parsed))
     manifest = manifest_of(jobs, materialize(complexity_of(jobs)), statuses)
-    return summarize_estate(manifest, jobs, malformed)
+    return summarize_estate(manifest, malformed, edge_count(accesses_of(jobs)))

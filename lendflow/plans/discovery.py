@@ -66,7 +66,7 @@ def discover(
 
     graph, scored = run_together(warehouse.spark, dependencies, complexity)
     manifest = manifest_of(jobs, scored, statuses)
-    return jobs, publish_manifest(manifest, jobs, malformed, graph, reports, run_time)
+    return jobs, publish_manifest(manifest, malformed, graph, reports, run_time)
 
 
 def discovery_run(

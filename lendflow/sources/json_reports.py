@@ -1,6 +1,6 @@
 """JSON reports of any size: a folder of named sections, each holding one JSON object per line."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,15 +9,23 @@ from lendflow.session import run_together
 from lendflow.sources.catalog import Table
 from lendflow.sources.storage import Folder, publishing
 
+# A section's rows, or a function that prepares them while the other sections are being written.
+Section = DataFrame | Callable[[], DataFrame]
+
+
+def write_json_report(
+    folder: Folder, name: str, sections: Mapping[str, Section]
+) -> dict[str, DataFrame]:
+    """Publish all sections together as ``folder/name``, in place of any earlier; return them."""
+
+    def write(section: Section, location: Folder) -> DataFrame:
+        rows = section if isinstance(section, DataFrame) else section()
+        rows.write.json(location.path, ignoreNullFields=False)
+        return rows
 
-def write_json_report(folder: Folder, name: str, sections: Mapping[str, DataFrame]) -> None:
-    """Publish all sections together as ``folder/name``, in place of any earlier report."""
     with publishing(folder, name) as draft:
-        writes = (
-            partial(rows.write.json, (draft / section).path, ignoreNullFields=False)
-            for section, rows in sections.items()
-        )
-        run_together(folder.spark, *writes)
+        writes = (partial(write, section, draft / title) for title, section in sections.items())
+        return dict(zip(sections, run_together(folder.spark, *writes)))
 
 
 def read_json_section(folder: Folder, name: str, section: Table) -> DataFrame:
