@@ -5,10 +5,13 @@ from functools import cached_property
 
 from pyspark.sql.types import StructType
 
+# Stands for the number of hash buckets, which each warehouse has of its own.
+BUCKET_COUNT = ":buckets"
 
-def hash_bucket(column: str, buckets: int = 16) -> str:
+
+def hash_bucket(column: str) -> str:
     """The partitioning that spreads a table evenly, and keeps each value of a column together."""
-    return f"int(pmod(xxhash64({column}), {buckets}))"
+    return f"int(pmod(xxhash64({column}), {BUCKET_COUNT}))"
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from lendflow.sources.catalog import Table
 from lendflow.sources.delimited import Feed, feed_files, feed_lines, route_lines
 from lendflow.sources.files import LINE_KEY
 from lendflow.sources.storage import materialize
-from lendflow.sources.warehouse import Warehouse, partitions_of
+from lendflow.sources.warehouse import Warehouse
 
 FILE_COUNTS = ("lines_rejected", "rows_inserted", "rows_updated")
 
@@ -85,7 +85,7 @@ class Intake:
         staged = self.stage(records, run_time)
         outcomes, partitions = staged.withColumn("is_stored", F.lit(False)), None
         if key := list(self.table.key):
-            partitions = partitions_of(self.table, records)
+            partitions = warehouse.partitions_to_merge(self.table, records)
             stored = warehouse.read_or_empty(self.table, partitions)
             outcomes = staged.join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
         warehouse.append(self.ledger, _counts_by_file(lines, rejects, outcomes), load)

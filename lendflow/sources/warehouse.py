@@ -17,18 +17,25 @@ side by side; any other write needs the table to itself.
 import re
 from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.operators.merge import upsert, upsert_newer
-from lendflow.sources.catalog import Table
+from lendflow.operators.skew import is_small, task_count
+from lendflow.sources.catalog import BUCKET_COUNT, Table
 from lendflow.sources.named_tables import NamedTables, Place, hand_over
 from lendflow.sources.storage import Folder, new_shared_folder
 
 Partitions = Collection[date | int]
 
+# The session setting that gives a new warehouse its number of hash buckets.
+HASH_BUCKETS_SETTING = "spark.lendflow.hashBuckets"
+_DEFAULT_HASH_BUCKETS = 16
+_BUCKETS_MARKER = "_BUCKETS_"
+
 
 class _Write(NamedTuple):
     """A finished write: ``append`` adds rows, and ``partitions`` and ``replace`` supersede some."""
@@ -64,6 +71,26 @@ class Warehouse:
         """Where files for people and other systems are published."""
         return self.target / "reports"
 
+    @cached_property
+    def hash_buckets(self) -> int:
+        """The number of buckets of each hash-partitioned table. Its first use fixes it for good."""
+        if markers := self.target.find(f"{_BUCKETS_MARKER}*"):
+            return int(markers[0].removeprefix(_BUCKETS_MARKER))
+        buckets = int(self.spark.conf.get(HASH_BUCKETS_SETTING, str(_DEFAULT_HASH_BUCKETS)))
+        if buckets < 1:
+            raise ValueError(f"{HASH_BUCKETS_SETTING} is at least 1, not {buckets}")
+        (self.target / f"{_BUCKETS_MARKER}{buckets}").create()
+        return buckets
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[date | int]:
+        """The partitions that some rows lie in. The calendar or the bucket count bounds them."""
+        return [part for (part,) in rows.select(self._partition(table)).distinct().collect()]
+
+    def partitions_to_merge(self, table: Table, rows: DataFrame) -> list[date | int]:
+        """The partitions whose stored rows an upsert can meet: none while the table is new."""
+        is_new = not self._is_named(table) and not self._writes(table)
+        return [] if is_new else self.partitions_of(table, rows)
+
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """A table's current rows under its declared schema, or only those of some partitions."""
         rows = self._current(table, partitions)
@@ -125,8 +152,8 @@ class Warehouse:
         self, table: Table, rows: DataFrame, partitions: Partitions, load: str
     ) -> None:
         """Make ``rows`` the whole content of some partitions, and leave the others alone."""
-        if table.name in {*self._inputs.locations, *self._outputs.locations}:
-            others = self.read_or_empty(table).where(~_lies_in(table, partitions))
+        if self._is_named(table):
+            others = self.read_or_empty(table).where(~self._lies_in(table, partitions))
             self.replace(table, others.union(_typed(table, rows)), load)
         else:
             self._write(table, rows, "partitions", load, partitions)
@@ -145,11 +172,22 @@ class Warehouse:
         if not table.partition_by:
             self.replace(table, upsert(self.read_or_empty(table), rows, table.key), load)
             return
-        partitions = partitions_of(table, rows) if partitions is None else partitions
+        partitions = self.partitions_to_merge(table, rows) if partitions is None else partitions
         stored = self.read_or_empty(table, partitions)
         merged = upsert_newer(stored, rows, table.key, table.newest_by)
         self.replace_partitions(table, merged, partitions, load)
 
+    def _is_named(self, table: Table) -> bool:
+        return table.name in {*self._inputs.locations, *self._outputs.locations}
+
+    def _partition(self, table: Table) -> Column:
+        if BUCKET_COUNT in table.partition_by:
+            return F.expr(table.partition_by.replace(BUCKET_COUNT, str(self.hash_buckets)))
+        return F.expr(table.partition_by)
+
+    def _lies_in(self, table: Table, partitions: Partitions | None) -> Column:
+        return F.lit(True) if partitions is None else self._partition(table).isin(list(partitions))
+
     def _current(self, table: Table, partitions: Partitions | None) -> DataFrame | None:
         """A whole state supersedes the input table, except for rows that have changed there."""
         self._hand_over(table)
@@ -157,7 +195,7 @@ class Warehouse:
         state = writes[0].folder if writes and writes[0].kind == "replace" else None
         named = self._outputs.locations.get(table.name)
         if is_named := bool(named and named.exists(self.spark)):
-            stored = _typed(table, named.read(self.spark)).where(_lies_in(table, partitions))
+            stored = _typed(table, named.read(self.spark)).where(self._lies_in(table, partitions))
         else:
             stored = self._scan(table, self.live_folders(table, partitions)) if writes else None
 
@@ -177,7 +215,7 @@ class Warehouse:
     def _given(self, table: Table, partitions: Partitions | None = None) -> DataFrame | None:
         if named := self._inputs.locations.get(table.name):
             if named.exists(self.spark):
-                return _typed(table, named.read(self.spark)).where(_lies_in(table, partitions))
+                return _typed(table, named.read(self.spark)).where(self._lies_in(table, partitions))
         elif not table.partition_by and (folder := self.source / table.file_name).exists():
             return self._scan(table, [folder])
         return None
@@ -220,8 +258,8 @@ class Warehouse:
         rows = _typed(table, rows)
         writer = rows.write
         if table.partition_by and table.name not in self._outputs.locations:
-            placed = rows.withColumn("part", F.expr(table.partition_by))
-            writer = placed.hint("rebalance", "part").write.partitionBy("part").mode("append")
+            placed = _gather_partitions(rows.withColumn("part", self._partition(table)))
+            writer = placed.write.partitionBy("part").mode("append")
         # A partition that ends up without rows still has to supersede its earlier content.
         for partition in partitions:
             (folder / f"part={partition}").create()
@@ -237,13 +275,14 @@ class Warehouse:
                 hand_over(write.folder, table, named, replaces=write.kind == "replace")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[date | int]:
-    """The partitions that some rows lie in. The calendar or the bucket count bounds them."""
-    return [part for (part,) in rows.selectExpr(table.partition_by).distinct().collect()]
-
+def _gather_partitions(placed: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files.
 
-def _lies_in(table: Table, partitions: Partitions | None) -> Column:
-    return F.lit(True) if partitions is None else F.expr(table.partition_by).isin(list(partitions))
+    Rebalancing splits a large partition, but would leave all files of a small write to one task.
+    """
+    if is_small(placed):
+        return placed.repartition(task_count(placed), "part")
+    return placed.hint("rebalance", "part")
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lendflow.operators.rows import changed_since, latest_per_key, split_rows
 from lendflow.operators.skew import salted_join
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_UPDATES, Table, hash_bucket
-from lendflow.sources.warehouse import Place, Warehouse, partitions_of
+from lendflow.sources.warehouse import Place, Warehouse
 from lendflow.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
 
 _TRACKED = CUSTOMER_DIMENSION.tracked
@@ -69,7 +69,7 @@ def revise_history(warehouse: Warehouse, changes: DataFrame, load: str) -> None:
     earliest = changes.agg(F.min("valid_from")).first()[0]
     if earliest is None:
         return
-    touched = partitions_of(CUSTOMER_HISTORY, changes)
+    touched = warehouse.partitions_of(CUSTOMER_HISTORY, changes)
     since = changes.groupBy("customer_id").agg(F.min("valid_from").alias("since"))
     recent = changed_since(warehouse.read(CUSTOMER_CHANGE_LOG, touched), "valid_from", earliest)
     replayed = salted_join(recent, since, ["customer_id"], "inner").where("valid_from >= since")

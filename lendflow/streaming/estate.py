@@ -10,7 +10,7 @@ from lendflow.session import run_together
 from lendflow.sources.catalog import JOB_DOCUMENTS, Table, hash_bucket
 from lendflow.sources.files import name_below
 from lendflow.sources.storage import Folder, materialize
-from lendflow.sources.warehouse import Warehouse, partitions_of
+from lendflow.sources.warehouse import Warehouse
 from lendflow.streaming.runner import CATCH_UP, Pace, arrivals, run_stream, table_stream
 
 MALFORMED_JOB_FILES = Table("malformed_job_files", "path string NOT NULL")
@@ -50,12 +50,13 @@ def revise_graph(warehouse: Warehouse, files: DataFrame, load: str) -> None:
         accesses_of(files, file_columns), allowMissingColumns=True
     )
     touched = files.select("job_id")
-    job_parts = partitions_of(CURRENT_JOB_ACCESS, touched)
+    job_parts = warehouse.partitions_of(CURRENT_JOB_ACCESS, touched)
     former = warehouse.read_or_empty(CURRENT_JOB_ACCESS, job_parts).join(touched, "job_id", "semi")
     rivals = materialize(arrived.unionByName(former).distinct())
     newest = latest_per_key(rivals.select(file_columns), ["job_id"], ["version", "path"])
     theirs = materialize(rivals.join(newest, "path", "left_semi"))
-    table_parts = partitions_of(CURRENT_TABLE_USERS, rivals.where("table_name IS NOT NULL"))
+    tables = rivals.where("table_name IS NOT NULL")
+    table_parts = warehouse.partitions_of(CURRENT_TABLE_USERS, tables)
 
     users = warehouse.read_or_empty(CURRENT_TABLE_USERS, table_parts)
     others = users.join(touched, "job_id", "left_anti")

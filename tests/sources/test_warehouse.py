@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from lendflow.session import run_together
+from lendflow.session import run_together, session_settings
 from lendflow.sources.catalog import Table, hash_bucket
 from lendflow.sources.storage import Folder, materialize, new_shared_folder, scratch_space
-from lendflow.sources.warehouse import Warehouse
+from lendflow.sources.warehouse import HASH_BUCKETS_SETTING, Warehouse
 from tests.support.tables import assert_same_rows, frame, write_table
 
 ITEMS = Table("items", "k int, v string", key=("k",))
@@ -83,6 +83,22 @@ def test_an_upsert_rewrites_only_its_partitions_and_an_older_row_loses(spark, wa
     assert len(before - set(warehouse.read(SPREAD).inputFiles())) <= 3 < len(before)
 
 
+def test_a_warehouse_keeps_the_bucket_count_that_it_began_with(spark, warehouse, items):
+    with session_settings(spark, {HASH_BUCKETS_SETTING: "100000"}):
+        warehouse.upsert(SPREAD, items(*GIVEN), "all")
+    assert len(warehouse.live_folders(SPREAD)) == len(GIVEN)
+    reopened = Warehouse(*warehouse.places)
+    reopened.upsert(SPREAD, items((0, "newer")), "one")
+    assert_same_rows(reopened.read(SPREAD), [(0, "newer"), *GIVEN[1:]])
+    assert_same_rows(spark.read.parquet(*reopened.superseded_files(SPREAD)), GIVEN[:1])
+
+
+def test_a_bucket_count_below_one_is_refused(spark, warehouse, items):
+    with session_settings(spark, {HASH_BUCKETS_SETTING: "0"}):
+        with pytest.raises(ValueError, match="at least 1"):
+            warehouse.upsert(SPREAD, items(*GIVEN), "all")
+
+
 def test_partitions_are_replaced_one_by_one(spark, warehouse):
     both = frame(spark, DAILY.ddl, [(MONDAY, "a"), (TUESDAY, "b")])
     warehouse.append(DAILY, both, "one")
