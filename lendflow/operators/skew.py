@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more rows than this session setting says.
+# A key is always hot when it holds more rows than this session setting says.
 HOT_KEY_ROWS_SETTING = "spark.lendflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
+# With fewer, it is hot when it alone would give its task this many times an even share of rows.
+_HOT_KEY_SHARES = 2
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_BYTES_PER_TASK = 16 << 10
 # Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined as usual.
 _HOTTEST_KEYS = 1000
 _MODEST_BYTES_PER_CORE = 32 << 20
@@ -47,26 +50,29 @@ def task_count(rows: DataFrame) -> int:
 def hot_key_test(rows: DataFrame, keys: Sequence[str], crowd: int | None = None) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or None when there are none.
 
-    The keys are found from a sample. A wrong guess only affects balance, never a result. For work
-    that grows with the square of a key's rows, a ``crowd`` of them is hot even in a small table.
+    A key is hot by its number of rows, or by its share of them. The keys are found from a sample,
+    and a wrong guess only affects balance, never a result. For work that grows with the square of a
+    key's rows, only their number counts, and a ``crowd`` of them is hot even in a small table.
     """
     if crowd is None and is_small(rows):
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     hot_rows = min(hot_rows, crowd or hot_rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    tasks = task_count(rows)
+    to_see_shares = 0 if crowd else tasks * _SAMPLED_BYTES_PER_TASK / max(estimated_bytes(rows), 1)
+    fraction = min(1.0, max(_SAMPLED_ROWS_PER_HOT_KEY / hot_rows, to_see_shares))
     # The casts make the condition agree on another table whose keys have a wider or narrower type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hottest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_HOTTEST_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    sampled = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0)
+    commonest = sampled.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
+    counts = dict(commonest.take(_HOTTEST_KEYS + 1))
+    total, most = counts.pop(None, 0), hot_rows * fraction
+    if crowd is None:
+        # Spreading a key over more tasks than it has rows would cost more than it saves.
+        too_few = max(_SAMPLED_ROWS_PER_HOT_KEY, tasks * fraction)
+        most = min(most, max(_HOT_KEY_SHARES * total / tasks, too_few))
+    hottest = [value for value, count in counts.items() if count > most]
+    return key_hash.isin(hottest) if hottest else None
 
 
 def salted_join(
