@@ -82,7 +82,7 @@ def lookup_in_force(
 
     Periods may overlap or leave gaps. Of several versions in force the latest to start wins, then
     the greatest ``tie_break``. Each side is first reduced to its distinct dates, so the calendar
-    and not the row count bounds the work for one key.
+    and not the row count bounds the work for one key, and a hot key's dates are spread over tasks.
     """
     values = [name for name in versions.columns if name not in (*keys, start, end)]
     periods = latest_per_key(versions, [*keys, start, end], [tie_break]).withColumn(
@@ -97,10 +97,9 @@ def lookup_in_force(
     contenders = periods.withColumn("_covered", F.max("_until").over(outranking)).where(
         "_covered IS NULL OR _until > _covered"
     )
+    days = rows.select(*keys, on).distinct()
     in_force = (
-        rows.select(*keys, on)
-        .distinct()
-        .join(contenders, list(keys))
+        salted_join(days, contenders, keys, "inner", sample_from=rows)
         .where((F.col(start) <= F.col(on)) & (F.unix_date(on) < F.col("_until")))
         .select(*keys, on, start, *values)
     )

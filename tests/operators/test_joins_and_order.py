@@ -1,6 +1,7 @@
 """Lookups and ordering against brute force, with a key that holds a third of all rows."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lendflow.operators.lookups import lookup, lookup_as_of, lookup_in_force
 from lendflow.operators.ordering import assign_keys, with_neighbour
-from lendflow.operators.skew import salted_join
+from lendflow.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test, salted_join
+from lendflow.session import session_settings
 from tests.support.tables import assert_same_rows, final_plan, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
@@ -40,6 +42,17 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark):
     assert max(load for _, load, _ in loads) <= 100_000 / 2
 
 
+@pytest.mark.parametrize("count", [20_000, 2_000_000])
+def test_a_key_is_hot_by_its_share_at_any_size(spark, count):
+    rows = spark.range(count).selectExpr("id", "if(id % 20 = 0, -1, id) AS k")
+    many_tasks = {"spark.sql.shuffle.partitions": "400", HOT_KEY_ROWS_SETTING: str(count)}
+    with session_settings(spark, many_tasks):
+        is_hot = hot_key_test(rows, ["k"])
+        assert hot_key_test(rows, ["id"]) is None
+        assert hot_key_test(rows.where("id < 0"), ["k"]) is None
+    assert_same_rows(rows.where(is_hot).select("k").distinct(), [(-1,)])
+
+
 def test_lookup_never_loses_or_repeats_rows(spark):
     rows, table = dated_rows(300, 2), dated_rows(30, 3) * 2
     found = lookup(
@@ -93,6 +106,7 @@ def test_lookup_in_force_among_overlaps_and_gaps(spark):
         return max(holding, default=(None, None))[1]
 
     assert_same_rows(found, [(*row, winner(*row[:2])) for row in rows])
+    assert re.search(r"Join \[k#\d+, _salt#\d+\], .*Inner", final_plan(found))
 
 
 def test_keys_are_gap_free_across_many_ranges(spark):
