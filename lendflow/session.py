@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream batches and graph passes repeat their plans. Their compiled code is reused only if the
+    # cache holds all of it, and if the sessions that Spark clones share one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # The streams remember every id they have seen, which belongs on disk and not on the heap.
