@@ -1,10 +1,14 @@
 """Spreading work evenly: finding hot keys, and joining so that none ends up in one task."""
 
+import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.session import session_settings
+
 # A key is always hot when it holds more rows than this session setting says.
 HOT_KEY_ROWS_SETTING = "spark.lendflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -16,6 +20,10 @@ _SAMPLED_BYTES_PER_TASK = 16 << 10
 _HOTTEST_KEYS = 1000
 _MODEST_BYTES_PER_CORE = 32 << 20
 
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+_TRUSTED_ESTIMATE_BYTES = 256 << 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, capped by the size of the input: it sizes a join as a product."""
@@ -31,6 +39,28 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def modest_broadcasts(spark: SparkSession, jobs: int = 1) -> AbstractContextManager[None]:
+    """Within the block, keep the broadcasts of ``jobs`` that run side by side small in memory.
+
+    Spark estimates a table by its compressed files, whose rows can take seventy times as much on
+    the driver. So only a tiny estimate is trusted. Any other side of a join is broadcast if its
+    shuffle shows that the rows themselves fit in one job's share of the session's threshold.
+    """
+    estimated = spark.conf.get(_ESTIMATED_BROADCAST)
+    measured = spark.conf.get(_MEASURED_BROADCAST, estimated)
+    limits = {
+        _ESTIMATED_BROADCAST: min(_as_bytes(estimated), _TRUSTED_ESTIMATE_BYTES),
+        _MEASURED_BROADCAST: _as_bytes(measured) // max(jobs, 1),
+    }
+    return session_settings(spark, {name: str(limit) for name, limit in limits.items()})
+
+
+def _as_bytes(size: str) -> int:
+    """A size setting such as ``10MB``, ``256k`` or ``-1``."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan of a few modest files before CPU-heavy work. Larger scans are not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

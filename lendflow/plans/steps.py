@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lendflow.operators.rows import latest_per_key
+from lendflow.operators.skew import modest_broadcasts
 from lendflow.session import submit
 from lendflow.sources.warehouse import Warehouse
 
@@ -69,7 +70,7 @@ def run_steps(steps: Sequence[Step], log: RunLog, only: str | None = None) -> No
     """Run the unfinished steps, each as soon as those it follows have succeeded.
 
     ``steps`` lists every step after those it follows. ``only`` restricts the run to one step and
-    whatever that step still waits for.
+    whatever that step still waits for. The steps share one driver, and so one broadcast threshold.
     """
     finished = log.finished()
     todo = [step for step in _needed_for(steps, only) if step.name not in finished]
@@ -80,9 +81,10 @@ def run_steps(steps: Sequence[Step], log: RunLog, only: str | None = None) -> No
             outcomes[name].result()
         log.run(step)
 
-    with ThreadPoolExecutor(len(steps)) as pool:
+    spark = log.folder.spark
+    with modest_broadcasts(spark, len(todo)), ThreadPoolExecutor(len(steps)) as pool:
         for step in todo:
-            outcomes[step.name] = submit(pool, log.folder.spark, run_when_ready, step)
+            outcomes[step.name] = submit(pool, spark, run_when_ready, step)
     errors = {name: done.exception() for name, done in outcomes.items() if done.exception()}
     if errors:
         first_error = next(iter(errors.values()))
