@@ -6,8 +6,9 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from lendflow.functions.jaro_winkler import Texts
 from lendflow.operators.pairs import link_to_smallest, pairs_across, pairs_sharing_a_key, tile_pairs
-from lendflow.operators.similar_names import similar_names
+from lendflow.operators.similar_names import similar_names, similarly_named
 from lendflow.operators.similar_sets import similar_sets
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, frame, rows_of
@@ -82,6 +83,44 @@ def test_similar_names_are_found_exactly(spark, tile_size):
     assert_same_rows(name_pairs(spark, tile_size=tile_size), SIMILAR)
 
 
+@pytest.mark.parametrize("tile_size", [20, 120, 1000])
+def test_similarly_named_records_are_found_exactly(spark, tile_size):
+    names = [name for _, name in NAMES] + ["ABCDAB"] * 30 + ["ABCDAC"] * 20 + ["A", "AB", "ABC"]
+    expected = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
+        if a != b and brute_force.jaro_winkler(a, b) > 0.85
+    ]
+    records = frame(spark, "id int, name string", enumerate([*names, None, None]))
+    pairs = similarly_named(records, 0.85, tile_size)
+    assert_same_rows(pairs.selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)"), expected)
+
+
+@pytest.mark.parametrize(("longest", "threshold"), [(6, 0.5), (20, 0.85), (45, 0.8), (90, 0.85)])
+@pytest.mark.parametrize("letters", ["ABC", "".join(map(chr, range(0x4E00, 0x4E50)))], ids=len)
+def test_counting_matches_in_bits_loses_no_pair(letters, longest, threshold):
+    dice, names = random.Random(longest), [""]
+    for _ in range(40):
+        name = dice.choices(letters, k=dice.randint(1, longest))
+        for _ in range(5):
+            name.insert(dice.choice([0, dice.randrange(len(name))]), dice.choice(letters))
+            names.append("".join(name))
+    dice.shuffle(names)
+    expected = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(names), 2)
+        if a[:1] != b[:1] and brute_force.jaro_winkler(a, b) > threshold
+    ]
+    early, late = range(100), range(100, len(names))
+    found = [
+        pair
+        for ranges in ((early, early), (early, late), (late, late))
+        for batch in Texts(names).similar_pairs(*ranges, threshold, prefix=0)
+        for pair in zip(*batch)
+    ]
+    assert expected and sorted(found) == expected
+
+
 def test_connecting_pairs_are_fewer_but_connect_the_same_names(spark):
     found = name_pairs(spark, tile_size=120, connecting_only=True)
     assert set(found) < SIMILAR
