@@ -10,7 +10,8 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 
-from lendflow.customers.duplicates import dedup_customer, dedup_log, match_pairs
+from lendflow.customers.duplicates import dedup_customer, dedup_log, match_pairs, staged_duplicates
+from lendflow.customers.extract import stage_customers
 from lendflow.customers.persons import customer_clusters, customer_exposure, golden_customers
 from lendflow.models.duplicates import candidate_pairs, comparable_records, duplicate_match_model
 from lendflow.models.logistic import MODEL_QUALITY
@@ -19,7 +20,7 @@ from lendflow.sources.catalog import CUSTOMER_MASTER
 from lendflow.sources.warehouse import Warehouse
 from tests.support.brute_force import jaro_winkler, smallest_connected
 from tests.support.records import NOON, TODAY, customer
-from tests.support.tables import assert_same_rows, read_records, rows_of, write_table
+from tests.support.tables import assert_same_rows, final_plan, read_records, rows_of, write_table
 
 
 class Person(NamedTuple):
@@ -104,6 +105,12 @@ def test_each_setting_stores_and_logs_its_own_pairs(spark, source, target, peopl
     assert_same_rows(dedup_log(spark, source, target), logged)
 
 
+def test_logged_pairs_are_neither_joined_back_nor_worded_one_by_one(spark, small_source):
+    staged = stage_customers(Warehouse(spark, small_source).read(CUSTOMER_MASTER))
+    plan = final_plan(staged_duplicates(staged))
+    assert not re.search(r"Join.* \[name_[12]|concat\(SSN=", plan)
+
+
 @pytest.mark.parametrize("crowd", [50, 51, 5000])
 def test_a_misspelt_name_is_examined_in_any_crowd(spark, tmp_path, crowd):
     shared = {"first_name": "John", "date_of_birth": TODAY}
