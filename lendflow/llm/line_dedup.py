@@ -86,21 +86,23 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
         .where(F.col("line").rlike(r"\S"))
         .select(
             F.struct("doc", "line_no").alias("place"),
-            F.unhex(F.md5("line")).alias("digest"),
+            F.xxhash64("line").alias("digest"),
+            F.xxhash64(F.octet_length("line"), "line").alias("second_digest"),
             F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens"),
         )
-        .groupBy("digest")
+        .groupBy("digest", "second_digest")
         .agg(F.expr("min_by(struct(place, tokens), place) AS first"))
-        .select(F.inline(F.array("first")))
+        .select(F.explode(F.array("first")).alias("first"))
+        .select("first.*")
     )
 
 
 def _commonness(lines: DataFrame, slot_bits: int) -> Column:
-    """For each slot, the logarithm of how many of all tokens hash to it, in the top byte."""
+    """For each slot, the logarithm of how many of all tokens hash to it, as one byte."""
     used = lines.select(F.explode_outer("tokens")).selectExpr(f"col >>> {64 - slot_bits}")
     counts = lines.sparkSession.range(1 << slot_bits).union(used).groupBy("id").count()
     by_slot = "sort_array(collect_list(id << 8 | floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({by_slot}, slot -> slot << 56)").scalar()
+    return counts.selectExpr(f"transform({by_slot}, slot -> tinyint(slot & 127))").scalar()
 
 
 def _summaries(lines: DataFrame, threshold: Fraction, slot_bits: int) -> DataFrame:
@@ -109,46 +111,48 @@ def _summaries(lines: DataFrame, threshold: Fraction, slot_bits: int) -> DataFra
     Tokens are sorted by commonness and then by hash. A line gets a mask for its own length class,
     and for each longer class in which a partner could lie.
     """
-    sort_key = f"coalesce(commonness[token >>> {64 - slot_bits}], 0) | token >>> 8"
+    # Spark sorts an array as plain numbers only if its type rules out nulls.
+    sort_key = f"coalesce(bigint(commonness[token >>> {64 - slot_bits}]) << 56 | token >>> 8, 0L)"
     spare = f"size * {threshold.denominator - threshold.numerator}L div {threshold.denominator}"
     longest_partner = f"size * {threshold.denominator}L div {threshold.numerator}"
-    classes = f"sequence({_length_class('size')}, {_length_class(longest_partner)})"
-    ordered = (
-        lines.withColumn("commonness", _commonness(lines, slot_bits))
-        .withColumn("keys", F.expr(f"sort_array(transform(tokens, token -> {sort_key}))"))
-        .selectExpr("place", "size(keys) AS size", "transform(keys, key -> hash(key)) AS tokens")
-    )
-    return _with_masks(ordered, classes).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "place",
-        "size",
-        f"slice(tokens, 1, int({spare}) + 1) AS prefix",
-        "masks",
+    classes = _length_class("size"), _length_class(longest_partner)
+    sized = lines.withColumn("size", F.size("tokens"))
+    rarest_first = f"sort_array(transform(tokens, token -> {sort_key}))"
+    return (
+        _with_masks(sized, *classes)
+        .withColumn("commonness", _commonness(lines, slot_bits))
+        .selectExpr("place", "size", f"slice({rarest_first}, 1, int({spare}) + 1) prefix", "masks")
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
-def _with_masks(lines: DataFrame, classes: str) -> DataFrame:
+def _with_masks(lines: DataFrame, lowest: str, highest: str) -> DataFrame:
     """Add ``masks``: for each class ``c``, ``2 ** c`` words in which every token flips one bit.
 
     The hashed ``tokens`` are cut into quarters by value. The three narrowest masks are folded from
-    the quarters' words, and a wider one divides each quarter further.
+    the quarters' words, and a wider one divides each quarter further. Most lines need only the
+    narrowest, and are neither sorted nor cut.
     """
 
     def parity(tokens: str) -> str:
-        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ (1L << token))"
+        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ (1L << int(token & 63)))"
 
-    borders = (-(1 << 30), 0, 1 << 30)
+    borders = [f"{quarter << 62}L" for quarter in (-1, 0, 1)]
     cuts = ["0", *(f"int(array_position(ordered, {b}))" for b in borders), "size(ordered) + 1"]
     quarters = (f"slice(ordered, {low} + 1, {high} - {low} - 1)" for low, high in pairwise(cuts))
+    ordered = f"if({highest} = 0, NULL, sort_array(concat(tokens, array({', '.join(borders)}))))"
+    uncut = f"array({parity('tokens')}, 0L, 0L, 0L)"
+    by_quarter = f"transform(quarters, quarter -> {parity('quarter')})"
     folded = "array(array(q[0] ^ q[1] ^ q[2] ^ q[3]), array(q[0] ^ q[1], q[2] ^ q[3]), q)"
     last_part = "((1 << class - 2) - 1)"
     part = parity(f"filter(quarter, token -> (shiftright(token, 6) & {last_part}) = part)")
     divided = f"transform(quarters, quarter -> transform(sequence(0, {last_part}), part -> {part}))"
+    classes = f"sequence({lowest}, {highest})"
     masks = f"transform({classes}, class -> if(class <= 2, {folded}[class], flatten({divided})))"
     return (
-        lines.withColumn("ordered", F.expr(f"sort_array(concat(tokens, array{borders}))"))
+        lines.withColumn("ordered", F.expr(ordered))
         .withColumn("quarters", F.array(*map(F.expr, quarters)))
-        .withColumn("q", F.expr(f"transform(quarters, quarter -> {parity('quarter')})"))
+        .withColumn("q", F.expr(f"if(ordered IS NULL, {uncut}, {by_quarter})"))
         .withColumn("masks", F.expr(masks))
     )
 
@@ -173,16 +177,21 @@ def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """
     share, whole = threshold.numerator, threshold.denominator
     masked = lines.select("line_id", "size", "prefix", F.explode("masks").alias("mask"))
+    # Two lines meet in the longer one's class, where the shorter needs only what reaches that far.
+    class_border = f"size(mask) div 2 * {_TOKENS_PER_MASK_WORD}"
+    reaches_class = f"greatest(size, reach) > {class_border}"
 
     def meeting(chosen: str, parts: dict[str, str], differing: str) -> DataFrame:
         postings = (
             masked.where(chosen)
             .selectExpr("*", "posexplode(prefix) AS (position, token)")
+            .selectExpr("*", f"(size - position) * {share + whole}L div {share} - size AS reach")
+            .where(reaches_class)
             .selectExpr(
-                "(bigint(token) << 8) + size(mask) AS block",
+                "hash(token) * 128L + size(mask) AS block",
                 "line_id",
                 "size",
-                f"(size - position) * {share + whole}L div {share} - size AS reach",
+                "reach",
                 *(f"{value} AS {name}" for name, value in parts.items()),
             )
         )
@@ -219,8 +228,8 @@ def _with_earlier_match(
     )
     members = stored(
         texts.join(wanted, "doc")
-        .select("wanted", computed_once(lines=F.split(F.lower("text"), "\n")))
-        .selectExpr("inline(transform(wanted, w -> struct(w, lines[w.place.line_no] AS line)))")
+        .select("wanted", computed_once(lines=F.split("text", "\n")))
+        .selectExpr("inline(transform(wanted, w -> struct(w, lower(lines[w.place.line_no]))))")
         .toDF("wanted", "line")
         .select("wanted.*", F.array_except(_pieces(F.col("line")), F.lit([""])).alias("tokens"))
     ).select("line_id", "place", "size", "tokens", F.explode("blocks").alias("block"))

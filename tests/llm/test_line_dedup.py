@@ -3,7 +3,8 @@ from fractions import Fraction
 
 import pytest
 
-from lendflow.llm.line_dedup import dedup_lines
+from lendflow.llm.corpus import row_key, stored
+from lendflow.llm.line_dedup import _candidates, _first_occurrences, _summaries, dedup_lines
 from lendflow.llm.queries import documents_without_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose
 from tests.support.tables import assert_same_rows, read_records
@@ -70,3 +71,23 @@ def test_long_repeated_and_unnamed_rows(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(corpus(spark, []), slot_bits=6).isEmpty()
+
+
+def test_a_line_is_searched_in_a_longer_class_only_as_far_as_it_reaches(spark):
+    words = [f"w{no}" for no in range(70)]
+    texts = corpus(spark, enumerate([" ".join(words), " ".join(reversed(words))]))
+    lines = _first_occurrences(texts.select(row_key().alias("doc"), "text"))
+    threshold = Fraction(4, 5)
+    candidates = _candidates(stored(_summaries(lines, threshold, slot_bits=6)), threshold)
+    # Eight prefix tokens leave enough for a line of 70, but only three for one of 81.
+    assert candidates.count() == 2 * (8 + 3)
+
+
+def test_partners_meet_across_every_length(spark):
+    texts = [
+        " ".join(f"w{length}_{no}" for no in range(size))
+        for length in range(5, 215)
+        for size in (length, -(-4 * length // 5))
+    ]
+    cleaned = dedup_lines(corpus(spark, enumerate(texts)), slot_bits=10)
+    assert_same_rows(cleaned, compare_all_lines(texts, 0.8))
