@@ -12,7 +12,7 @@ from lendflow.operators.graph import shortest_distances
 from lendflow.operators.lookups import lookup
 from lendflow.operators.merge import delete_matching
 from lendflow.operators.rows import with_costly_column
-from lendflow.operators.skew import salted_join
+from lendflow.operators.skew import modest_broadcasts, salted_join
 from lendflow.session import run_together
 from lendflow.sources.storage import materialize
 
@@ -33,6 +33,18 @@ def report_lineage(jobs: DataFrame) -> DataFrame:
     ``is_resolved`` and names no source. So does every trace through a table that a SQL statement
     writes; if that table is itself a report, the row names no report column either.
     """
+    # Paths and column names repeat so much that large tables of them look small on disk.
+    with modest_broadcasts(jobs.sparkSession):
+        return materialize(_traces(jobs))
+
+
+def estate_column_lineage(spark: SparkSession, source: str) -> DataFrame:
+    """Trace each report column back across jobs, SQL and mappers to its source columns."""
+    jobs = read_inventory(spark, source, *LINEAGE_PARTS, "schemas", "columns")
+    return report_lineage(materialize(jobs))
+
+
+def _traces(jobs: DataFrame) -> DataFrame:
     reads, writes, mapped, accesses = run_together(
         jobs.sparkSession,
         lambda: materialize(_columns_read(jobs)),
@@ -80,12 +92,6 @@ def report_lineage(jobs: DataFrame) -> DataFrame:
     )
 
 
-def estate_column_lineage(spark: SparkSession, source: str) -> DataFrame:
-    """Trace each report column back across jobs, SQL and mappers to its source columns."""
-    jobs = read_inventory(spark, source, *LINEAGE_PARTS, "schemas", "columns")
-    return report_lineage(materialize(jobs))
-
-
 def _through_mappers(filled: DataFrame, mapped: DataFrame) -> DataFrame:
     """Each written column ``src`` with every ``flow_column`` behind it, over chains of mappers."""
     step = definition(F.expr("flow || '.' || name"), F.array("used"))

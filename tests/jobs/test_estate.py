@@ -1,5 +1,6 @@
 """The estate jobs against job files read one by one, on generated and odd files."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -17,6 +18,7 @@ from lendflow.estate.similarity import similar_jobs
 from lendflow.estate.waves import migration_plan, migration_waves
 from lendflow.sources.catalog import JOB_DOCUMENTS
 from tests.support import brute_force, plain_estate
+from tests.support.broadcasts import record_planned_broadcasts
 from tests.support.job_files import columns, element, flow, job_file, mapping, moving_job, node
 from tests.support.plain_estate import JobFile
 from tests.support.tables import assert_same_rows, read_records, rows_of, write_table
@@ -487,3 +489,16 @@ def test_lineage_marks_what_it_cannot_resolve(spark, tmp_path):
         traced.selectExpr("report", "report_column", "source || '.' || source_column"), expected
     )
     assert traced.where("is_resolved = (source IS NULL) OR is_external != is_resolved").isEmpty()
+
+
+def test_lineage_does_not_broadcast_the_columns_of_a_wide_estate(spark, tmp_path, monkeypatch):
+    def copy(no: int) -> dict:
+        names = [f"C{random.Random(f'{no} {at}').getrandbits(256):X}" for at in range(100)]
+        reader = node("tDBInput", columns(*names), UNIQUE_NAME="in", TABLE=f"S{no}")
+        writer = node("tDBOutput", UNIQUE_NAME="out", TABLE=f"R{no}")
+        return job_file(f"d/copy{no}.item", reader, writer, flow("in", "out", "row1"))
+
+    estate = write_table(tmp_path, JOB_DOCUMENTS, [copy(no) for no in range(100)])
+    plans = record_planned_broadcasts(monkeypatch)
+    assert estate_column_lineage(spark, estate).count() == 100 * 100
+    assert not [plan for plan in plans if re.search(r"BroadcastHashJoin .*flow_column", plan)]
