@@ -14,19 +14,33 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendflow.llm.corpus import computed_once, exact_threshold, row_key, stored
 from lendflow.operators.skew import hot_key_test, salted_join, task_count, use_all_cores
+from lendflow.session import session_settings
 
 # A line of up to this many tokens has a 64-bit parity mask. The mask doubles as the line does.
 _TOKENS_PER_MASK_WORD = 80
 _MOST_DOUBLINGS = 6
 _SHORT_MASK_WORDS = 4
+# A token's sort key is a 32-bit integer: six bits of commonness above this many of its hash.
+_KEY_HASH_BITS = 26
+_PARTITIONS_PER_COUNT = 8
 # A block with more lines than this is searched by many tasks. Results do not depend on it.
 _CROWDED_BLOCK = 10_000
 
+# Spark sorts much faster by a plain number than by a struct, so a hash leads the document's key.
+_DOC_KEY = ["doc_hash", "doc"]
+# Hashes hardly repeat, so Parquet would build a dictionary of them only to give it up.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+# Lets Spark keep rows that cannot join out of the shuffle, with a Bloom filter of fixed size.
+_FILTER_BEFORE_JOIN = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, slot_bits: int = 20) -> DataFrame:
     """One row per input row: ``doc_id, text, n_lines, removed_lines``.
@@ -41,26 +55,20 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, slot_bits: int = 20) -
     """
     threshold = exact_threshold(similarity)
     text = F.coalesce("text", F.lit("")).alias("text")
-    texts = use_all_cores(docs.select(row_key().alias("doc"), text))
-    lines = stored(_summaries(_first_occurrences(texts), threshold, slot_bits))
-    candidates = stored(_candidates(lines, threshold))
-    matched = _with_earlier_match(candidates, lines, texts, threshold)
-    kept = stored(
-        lines.join(matched, "line_id", "left_anti")
-        .groupBy("place.doc")
-        .agg(F.collect_list("place.line_no").alias("kept"))
-    )
-    worded = r"transform(lines, (line, i) -> if(line RLIKE r'\S', i, NULL))"
-    staying = "array_except(sequence(0, size(lines) - 1), removed_lines)"
+    texts = _with_doc_key(use_all_cores(docs.select(row_key().alias("doc"), text)))
+    with session_settings(docs.sparkSession, _NO_DICTIONARY):
+        lines = stored(_summaries(_first_occurrences(texts), threshold, slot_bits))
+        candidates = stored(_candidates(lines, threshold))
+        matched = _with_earlier_match(candidates, lines, texts, threshold)
+        kept = stored(_kept_lines(lines, matched))
+    all_lines = "sequence(0, size(lines) - 1)"
+    not_kept = f"array_except({all_lines}, nvl(kept, array()))"
+    removed = rf"filter({not_kept}, i -> lines[i] RLIKE r'\S')"
+    staying = f"array_except({all_lines}, removed_lines)"
     return (
-        texts.join(kept, "doc", "left")
+        texts.join(kept, _DOC_KEY, "left")
         .select("doc.doc_id", "kept", computed_once(lines=F.split("text", "\n")))
-        .select(
-            "*",
-            computed_once(
-                removed_lines=F.expr(f"array_except(array_compact({worded}), nvl(kept, array()))")
-            ),
-        )
+        .select("*", computed_once(removed_lines=F.expr(removed)))
         .select(
             "doc_id",
             F.array_join(F.expr(f"transform({staying}, i -> lines[i])"), "\n").alias("text"),
@@ -70,39 +78,58 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, slot_bits: int = 20) -
     )
 
 
-def _pieces(line: Column) -> Column:
-    """A lower-case line split at white space, with empty pieces where that is not between words."""
+def _with_doc_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_hash", F.xxhash64("doc"))
+
+
+def _by_document(lines: DataFrame) -> GroupedData:
+    """Group lines after the shuffle: before it, a document's lines are too scattered to gain."""
+    keyed = _with_doc_key(lines.select("*", "place.*").drop("place"))
+    return keyed.repartition(*_DOC_KEY).groupBy(*_DOC_KEY)
+
+
+def _words(line: Column) -> Column:
+    """The distinct words of a lower-case line."""
     # Splitting at a plain character is much cheaper than at a pattern, and serves most lines.
     has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
-    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    pieces = F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    return F.array_except(pieces, F.lit([""]))
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:
-    """``place`` and hashed ``tokens`` of the first of all lines that differ only in case."""
+    """``place`` and hashed ``tokens`` of the first of all lines that differ only in case.
+
+    There is one token for each distinct word. Words that share a hash make the filters less
+    selective, but cannot hide a match.
+    """
     numbered = F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("line_no", "line")
-    hashes = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
     return (
         texts.select("doc", numbered)
-        .where(F.col("line").rlike(r"\S"))
+        .where("line != ''")
         .select(
             F.struct("doc", "line_no").alias("place"),
             F.xxhash64("line").alias("digest"),
             F.xxhash64(F.octet_length("line"), "line").alias("second_digest"),
-            F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens"),
+            F.transform(_words(F.col("line")), lambda word: F.hash(word)).alias("tokens"),
         )
         .groupBy("digest", "second_digest")
         .agg(F.expr("min_by(struct(place, tokens), place) AS first"))
         .select(F.explode(F.array("first")).alias("first"))
         .select("first.*")
+        .where("size(tokens) > 0")
     )
 
 
 def _commonness(lines: DataFrame, slot_bits: int) -> Column:
-    """For each slot, the logarithm of how many of all tokens hash to it, as one byte."""
-    used = lines.select(F.explode_outer("tokens")).selectExpr(f"col >>> {64 - slot_bits}")
-    counts = lines.sparkSession.range(1 << slot_bits).union(used).groupBy("id").count()
-    by_slot = "sort_array(collect_list(id << 8 | floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({by_slot}, slot -> tinyint(slot & 127))").scalar()
+    """For each slot, the logarithm of how many of all tokens hash to it, from -32 to 31."""
+    spark = lines.sparkSession
+    # Every task sends on all the counters that it used, so fewer tasks send less.
+    tasks = max(spark.sparkContext.defaultParallelism, task_count(lines) // _PARTITIONS_PER_COUNT)
+    tokens = lines.coalesce(tasks).select(F.explode_outer("tokens"))
+    used = tokens.selectExpr(f"bigint(col & {(1 << slot_bits) - 1}) AS id")
+    counts = used.union(spark.range(1 << slot_bits)).groupBy("id").count()
+    by_slot = "sort_array(collect_list(id << 6 | least(floor(2 * log2(count)), 63)))"
+    return counts.selectExpr(f"transform({by_slot}, slot -> tinyint((slot & 63) - 32))").scalar()
 
 
 def _summaries(lines: DataFrame, threshold: Fraction, slot_bits: int) -> DataFrame:
@@ -111,8 +138,9 @@ def _summaries(lines: DataFrame, threshold: Fraction, slot_bits: int) -> DataFra
     Tokens are sorted by commonness and then by hash. A line gets a mask for its own length class,
     and for each longer class in which a partner could lie.
     """
+    level = f"commonness[token & {(1 << slot_bits) - 1}] << {_KEY_HASH_BITS}"
     # Spark sorts an array as plain numbers only if its type rules out nulls.
-    sort_key = f"coalesce(bigint(commonness[token >>> {64 - slot_bits}]) << 56 | token >>> 8, 0L)"
+    sort_key = f"coalesce({level} | token & {(1 << _KEY_HASH_BITS) - 1}, 0)"
     spare = f"size * {threshold.denominator - threshold.numerator}L div {threshold.denominator}"
     longest_partner = f"size * {threshold.denominator}L div {threshold.numerator}"
     classes = _length_class("size"), _length_class(longest_partner)
@@ -135,22 +163,24 @@ def _with_masks(lines: DataFrame, lowest: str, highest: str) -> DataFrame:
     """
 
     def parity(tokens: str) -> str:
-        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ (1L << int(token & 63)))"
+        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ (1L << token))"
 
-    borders = [f"{quarter << 62}L" for quarter in (-1, 0, 1)]
+    borders = [str(quarter << 30) for quarter in (-1, 0, 1)]
     cuts = ["0", *(f"int(array_position(ordered, {b}))" for b in borders), "size(ordered) + 1"]
     quarters = (f"slice(ordered, {low} + 1, {high} - {low} - 1)" for low, high in pairwise(cuts))
-    ordered = f"if({highest} = 0, NULL, sort_array(concat(tokens, array({', '.join(borders)}))))"
+    ordered = f"if(highest = 0, NULL, sort_array(concat(tokens, array({', '.join(borders)}))))"
     uncut = f"array({parity('tokens')}, 0L, 0L, 0L)"
     by_quarter = f"transform(quarters, quarter -> {parity('quarter')})"
     folded = "array(array(q[0] ^ q[1] ^ q[2] ^ q[3]), array(q[0] ^ q[1], q[2] ^ q[3]), q)"
     last_part = "((1 << class - 2) - 1)"
     part = parity(f"filter(quarter, token -> (shiftright(token, 6) & {last_part}) = part)")
     divided = f"transform(quarters, quarter -> transform(sequence(0, {last_part}), part -> {part}))"
-    classes = f"sequence({lowest}, {highest})"
-    masks = f"transform({classes}, class -> if(class <= 2, {folded}[class], flatten({divided})))"
+    any_mask = f"if(class <= 2, {folded}[class], flatten({divided}))"
+    narrow = f"slice({folded}, lowest + 1, highest - lowest + 1)"
+    masks = f"if(highest <= 2, {narrow}, transform(sequence(lowest, highest), class -> {any_mask}))"
     return (
-        lines.withColumn("ordered", F.expr(ordered))
+        lines.withColumns({"lowest": F.expr(lowest), "highest": F.expr(highest)})
+        .withColumn("ordered", F.expr(ordered))
         .withColumn("quarters", F.array(*map(F.expr, quarters)))
         .withColumn("q", F.expr(f"if(ordered IS NULL, {uncut}, {by_quarter})"))
         .withColumn("masks", F.expr(masks))
@@ -188,7 +218,7 @@ def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
             .selectExpr("*", f"(size - position) * {share + whole}L div {share} - size AS reach")
             .where(reaches_class)
             .selectExpr(
-                "hash(token) * 128L + size(mask) AS block",
+                "token * 128L + size(mask) AS block",
                 "line_id",
                 "size",
                 "reach",
@@ -210,32 +240,45 @@ def _candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
 def _with_earlier_match(
     candidates: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """``block, line_id`` of each candidate that an earlier line is truly similar to.
+    """The ``place``, some repeatedly, of each candidate that an earlier line is truly similar to.
 
     Similar lines meet under many tokens. Blocks with the same smallest member are therefore merged
     before the words are fetched.
     """
     leaders = stored(candidates.groupBy("block").agg(F.min("line_id").alias("leader")))
-    blocks = (
+    blocks = stored(
         salted_join(candidates, leaders, ["block"], "inner")
         .groupBy("line_id")
         .agg(F.collect_set("leader").alias("blocks"))
     )
-    wanted = stored(
-        lines.join(blocks, "line_id")
-        .groupBy("place.doc")
-        .agg(F.expr("collect_list(struct(line_id, place, size, blocks)) AS wanted"))
+    # Spark builds a Bloom filter only from a side that has a condition, so both are given one.
+    with session_settings(texts.sparkSession, _FILTER_BEFORE_JOIN):
+        wanted = stored(
+            _by_document(lines.join(blocks.where("size(blocks) > 0"), "line_id")).agg(
+                F.expr("collect_list(struct(line_no, size, blocks)) AS wanted")
+            )
+        )
+        fetched = stored(
+            texts.join(wanted.where("size(wanted) > 0"), _DOC_KEY)
+            .select("doc", "wanted", computed_once(lines=F.split("text", "\n")))
+            .selectExpr("doc", "inline(transform(wanted, w -> struct(w, lower(lines[w.line_no]))))")
+            .toDF("doc", "wanted", "line")
+        )
+    members = fetched.select("doc", "wanted.*", _words(F.col("line")).alias("tokens")).selectExpr(
+        "struct(doc, line_no) AS line_id", "size", "tokens", "explode(blocks) AS block"
     )
-    members = stored(
-        texts.join(wanted, "doc")
-        .select("wanted", computed_once(lines=F.split("text", "\n")))
-        .selectExpr("inline(transform(wanted, w -> struct(w, lower(lines[w.place.line_no]))))")
-        .toDF("wanted", "line")
-        .select("wanted.*", F.array_except(_pieces(F.col("line")), F.lit([""])).alias("tokens"))
-    ).select("line_id", "place", "size", "tokens", F.explode("blocks").alias("block"))
     lengths_agree = _reaches("least(x.size, y.size)", threshold)
     is_similar = _reaches("size(array_intersect(x.tokens, y.tokens))", threshold)
-    return _with_partner(members, ["size"], lengths_agree, f"y.place < x.place AND {is_similar}")
+    fits = f"y.line_id < x.line_id AND {is_similar}"
+    return _with_partner(members, ["size"], lengths_agree, fits).selectExpr("line_id AS place")
+
+
+def _kept_lines(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each document, ``kept``: the numbers of its ``lines`` that are not among ``matched``."""
+    firsts = lines.selectExpr("place", "false AS is_matched")
+    marked = firsts.union(matched.selectExpr("place", "true AS is_matched"))
+    kept = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_matched))"
+    return _by_document(marked).agg(F.expr(kept).alias("kept"))
 
 
 def _with_partner(rows: DataFrame, shape: list[str], could_fit: str, fits: str) -> DataFrame:

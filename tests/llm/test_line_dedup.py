@@ -2,6 +2,8 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lendflow.llm.corpus import row_key, stored
 from lendflow.llm.line_dedup import _candidates, _first_occurrences, _summaries, dedup_lines
@@ -91,3 +93,37 @@ def test_partners_meet_across_every_length(spark):
     ]
     cleaned = dedup_lines(corpus(spark, enumerate(texts)), slot_bits=10)
     assert_same_rows(cleaned, compare_all_lines(texts, 0.8))
+
+
+def test_words_that_share_a_hash_stay_different_words(spark):
+    made_up = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    by_hash = made_up.groupBy(F.hash("word")).agg(F.collect_list("word").alias("twins"))
+    (a, b), (c, d) = (row.twins for row in by_hash.where("size(twins) = 2").take(2))
+    # The first two lines match only if both twins count; the last two only if twins are confused.
+    texts = [f"{a} {b} k l m", f"{a} {b} k l", f"{c} x y", f"{d} x y"]
+    expected = [(0, texts[0], 1, []), (1, "", 1, [0]), (2, texts[2], 1, []), (3, texts[3], 1, [])]
+    assert_same_rows(dedup_lines(corpus(spark, enumerate(texts)), slot_bits=6), expected)
+
+
+def test_a_distinct_word_is_shuffled_as_four_bytes(spark):
+    texts = corpus(spark, [(1, "a  b\tA\n \n")]).select(row_key().alias("doc"), "text")
+    lines = _first_occurrences(texts)
+    assert dict(lines.dtypes)["tokens"] == "array<int>"
+    assert [len(line.tokens) for line in lines.collect()] == [2]
+
+
+def test_texts_are_filtered_before_the_shuffle_that_fetches_candidates(
+    spark, large_data_plans, monkeypatch
+):
+    texts = ["a b c", "c b a", *(f"w{no}" for no in range(50))]
+    docs = stored(corpus(spark, enumerate(texts)))
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert_same_rows(dedup_lines(docs, slot_bits=6), compare_all_lines(texts, 0.8))
+    steps = "\n".join(plans).splitlines()
+    assert any("might_contain" in step and "text#" in step for step in steps)
