@@ -25,8 +25,8 @@ def trailing_window(
 
 def split_rows(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """The rows that meet a condition and all the others, including those where it is null."""
-    holds = F.coalesce(condition, F.lit(False))
-    return rows.where(holds), rows.where(~holds)
+    # Only the bare condition reaches the scan, where it can rule out whole files and row groups.
+    return rows.where(condition), rows.where(~F.coalesce(condition, F.lit(False)))
 
 
 def latest_per_key(

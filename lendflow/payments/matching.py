@@ -82,9 +82,16 @@ def payment_dates(payments: DataFrame) -> list[date]:
     return [day for (day,) in payments.select("payment_date").distinct().collect()]
 
 
+def is_paid_on(days: Collection[date | None]) -> Column:
+    """Whether a row's payment date is one of ``days``, where None stands for a missing date."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    is_listed = F.expr(f"payment_date IN ({listed})" if listed else "false")
+    return is_listed | F.col("payment_date").isNull() if None in days else is_listed
+
+
 def stored_on(warehouse: Warehouse, table: Table, *days: date) -> DataFrame:
     """The rows of some payment dates, from a table that is partitioned by payment month."""
-    return warehouse.read_or_empty(table, _months_of(days)).where(_is_paid_on(days))
+    return warehouse.read_or_empty(table, _months_of(days)).where(is_paid_on(days))
 
 
 def payment_match(
@@ -213,8 +220,3 @@ def statement_reconciliation(
 
 def _months_of(days: Collection[date]) -> set[date]:
     return {day.replace(day=1) for day in days}
-
-
-def _is_paid_on(days: Collection[date]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"payment_date IN ({listed})" if days else "false")

@@ -10,7 +10,13 @@ from lendflow.functions.bands import Bands
 from lendflow.functions.dates import timestamp_literal
 from lendflow.operators.merge import update_from
 from lendflow.operators.rows import split_rows
-from lendflow.payments.matching import PAYMENT_RECONCILIATION, PAYMENT_SETTLEMENT, stored_on
+from lendflow.payments.matching import (
+    PAYMENT_RECONCILIATION,
+    PAYMENT_SETTLEMENT,
+    is_paid_on,
+    payment_dates,
+    stored_on,
+)
 from lendflow.sources.catalog import INCOMING_PAYMENTS, Table
 from lendflow.sources.warehouse import Place, Warehouse
 
@@ -54,16 +60,16 @@ def mark_reconciled(warehouse: Warehouse, day: date | None, run_time: datetime)
     of a run that stopped, and writes nothing for a day that is already done.
     """
     settled = _rows_of(warehouse, PAYMENT_SETTLEMENT, day).select("payment_id", "settled_at")
+    payments = warehouse.read(INCOMING_PAYMENTS)
     is_open = F.expr("reconciled IS DISTINCT FROM 'Y'")
-    # Only the day's open payments are joined. All others go straight into the new state.
-    waiting, others = split_rows(
-        warehouse.read(INCOMING_PAYMENTS),
-        is_open & (F.col("payment_date") == day) if day else is_open,
-    )
-    if not waiting.join(settled, "payment_id", "left_semi").isEmpty():
+    candidates = payments.where(is_open & is_paid_on([day]) if day else is_open)
+    # The days are those of the deliveries, since a repeat may bear another than its settlement.
+    if days := payment_dates(candidates.join(settled, "payment_id", "left_semi")):
+        # Only those days' open payments are joined. All others go straight into the new state.
+        waiting, others = split_rows(payments, is_open & is_paid_on(days))
         flags = {"reconciled": "'Y'", "reconciled_date": "settled_at"}
-        payments = others.unionByName(update_from(waiting, settled, ["payment_id"], flags))
-        warehouse.replace(INCOMING_PAYMENTS, payments, load_id(run_time, day or "all"))
+        marked = others.unionByName(update_from(waiting, settled, ["payment_id"], flags))
+        warehouse.replace(INCOMING_PAYMENTS, marked, load_id(run_time, day or "all"))
 
 
 def settle_payments(
