catalog_warehouse_load: select each job's working rows once

Symptom: Every output of a job selected its rows again from the full tables: pending applications were joined to customers four times, and the recent scores and the day's payments were each selected three times.
Evidence: On 0.10 GB, scoring read 2.17 million rows for 48,399 pending applications, the status update 1.87 million, and payment matching 1.47 million.
Fix: Each of the three selections is written once to the run's scratch space, and the writes, hot-key samples and counts read it from there. nightly_batch_run runs the same steps.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 895 -> 891 s, shuffle 2.08 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3122 -> 2388 s, shuffle 12.50 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 20.41 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 970 -> 592 s, shuffle 2.04 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.37 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -17,6 +17,7 @@ from lendflow.operators.scorecard import Factor, apply_scorecard
 from lendflow.operators.skew import salted_join
 from lendflow.session import run_together
 from lendflow.sources.catalog import CUSTOMER_MASTER, LOAN_APPLICATION, LOAN_RISK_SCORES, Table
+from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Place, Warehouse
 
 SCORING_REJECTS = Table(
@@ -119,7 +120,8 @@ def loan_risk_scoring(
 ) -> DataFrame:
     """Score and decide the pending applications, upsert the scores, and return this run's."""
     warehouse = Warehouse(spark, source, target)
-    pending = pending_applications(warehouse)
+    # Both sides of the upsert, the reject log and the caller all read these few applications.
+    pending = materialize(pending_applications(warehouse))
     scores = (
         score_applications(pending.where(~lacks_rate()), scorecard, model_version)
         .withColumn("scored_at", timestamp_literal(run_time))
@@ -140,10 +142,15 @@ def loan_status_update(
     target: Place | None = None,
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
-    """Write recent decisions onto their applications and log them; return all applications."""
+    """Write recent decisions onto their applications and log them; return all applications.
+
+    ``scores`` holds the :func:`recent_scores`, for a caller that has selected them already.
+    """
     warehouse = Warehouse(spark, source, target)
-    scores = recent_scores(warehouse, run_time)
+    if scores is None:
+        scores = recent_scores(warehouse, run_time)
     updated = update_from(
         warehouse.read(LOAN_APPLICATION),
         scores,

@@ -22,6 +22,7 @@ from lendflow.plans.steps import RunLog, Step, run_steps
 from lendflow.regulatory.compliance import occ_compliance_report, regulatory_archive
 from lendflow.regulatory.disclosure import cfpb_extract
 from lendflow.sources.catalog import Table
+from lendflow.sources.storage import materialize
 from lendflow.sources.warehouse import Place, Warehouse
 
 JobParameters = Mapping[str, Mapping[str, Any]]
@@ -62,8 +63,12 @@ def nightly_steps(
     def exact_pairs(pairs: DataFrame) -> DataFrame:
         return pairs.where("match_type != 'NAME'")
 
-    def decided(applications: DataFrame) -> DataFrame:
-        return applications.join(recent_scores(warehouse, run_time), "application_id", "left_semi")
+    def decide(*args: Any, **named: Any) -> DataFrame:
+        # The update, its log and the count share one pass over the history of scores.
+        scores = materialize(recent_scores(warehouse, run_time))
+        applications = loan_status_update(*args, scores=scores, **named)
+        stamped = applications.where(F.col("last_updated") == timestamp_literal(run_time))
+        return stamped.join(scores, "application_id", "left_semi")
 
     extract = "customer_extract"
     return [
@@ -74,7 +79,7 @@ def nightly_steps(
         step("dedup_customer", on_staged(dedup_customer), extract, exact_pairs),
         step("loan_application_ingest", loan_application_ingest),
         step("loan_risk_scoring", loan_risk_scoring),
-        step("loan_status_update", loan_status_update, "loan_risk_scoring", decided),
+        step("loan_status_update", decide, "loan_risk_scoring"),
         step("payment_match", payment_match),
         step("payment_discrepancy", payment_discrepancy, "payment_match"),
         step("payment_settlement", settle_payments, "payment_match"),
