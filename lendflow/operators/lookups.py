statement_reconciliation: sum each bill on its loan's timeline

Symptom: After payments were credited to their bills, the bills were read a second time and both were shuffled again, only to add up each bill and bring back the unpaid ones.
Evidence: On 0.07 GB the job wrote 146 MB in five shuffles. The last one took 36 MB, and the stage that wrote it held the largest task.
Fix: carry_forward can now keep the bills in its timeline. The new sum_per_period takes each bill's sums from running totals in the order that is already sorted, as a groupBy there needs more task memory. Hot loans are still reduced to one row a day first, and nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 464 -> 302 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1858 -> 1151 s, shuffle 10.51 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.81 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 441 -> 394 s, shuffle 1.46 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendflow.operators.rows import latest_per_key
@@ -42,30 +42,62 @@ def lookup_as_of(
 
 
 def carry_forward(
-    days: DataFrame, table: DataFrame, keys: Sequence[str], *, on: str, since: str, value: str
+    days: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    on: str,
+    since: str,
+    value: str,
+    with_entries: bool = False,
 ) -> DataFrame:
     """:func:`lookup_as_of` for rows that are already reduced to one per key and date.
 
     Both sides are merged into one timeline per key. A timeline has at most two entries per
-    calendar day, however many rows the key has.
+    calendar day, however many rows the key has. ``with_entries`` gives the timeline itself: each of
+    the table's entries, followed by the days that it answers, which are marked ``_asks``.
     """
+    if with_entries:
+        # A null key matches nothing, so it is dropped from the side that need not be whole.
+        days = days.dropna(subset=list(keys))
+    else:
+        table = table.dropna(subset=[*keys, since])
     entries = (
-        table.dropna(subset=[*keys, since])
-        .groupBy(*keys, since)
+        table.groupBy(*keys, since)
         .agg(F.max(value).alias(value))
         .selectExpr(*keys, f"{since} AS {on}", f"struct({since}, {value}) AS _entry")
     )
     timeline = days.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True)
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(on, F.asc_nulls_first("_asks"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
-        .where("_asks")
-        .select(*days.columns, "_entry.*")
-    )
+    so_far = _along_timeline(keys, on).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = timeline.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
+    if with_entries:
+        kept = answered.where(f"_asks IS NULL OR _entry.{since} IS NOT NULL")
+        return kept.select(*days.columns, "_asks", "_entry.*")
+    return answered.where("_asks").select(*days.columns, "_entry.*")
+
+
+def sum_per_period(
+    days: DataFrame, table: DataFrame, keys: Sequence[str], *, on: str, since: str, value: str
+) -> DataFrame:
+    """Each key and date ``since`` of the table, its ``value``, and the sums of its period's days.
+
+    A period holds the days that :func:`carry_forward` gives to its date. All other columns of
+    ``days`` are summed, to 0 in an empty period, and must be integers or decimals.
+    """
+    amounts = [name for name in days.columns if name not in (*keys, on)]
+    timeline = carry_forward(days, table, keys, on=on, since=since, value=value, with_entries=True)
+    # A period's sum is its closing running total less the one before. This reuses the timeline's
+    # order, where grouping by period would hold all of a task's periods in memory.
+    in_order = _along_timeline(keys, on)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in amounts}
+    closings = timeline.withColumns({**running, "_goes_on": F.lead("_asks").over(in_order)})
+    sums = ((F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in amounts)
+    return closings.where("_goes_on IS NULL").select(*keys, since, value, *sums)
+
+
+def _along_timeline(keys: Sequence[str], on: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(on, F.asc_nulls_first("_asks"))
 
 
 def lookup_in_force(

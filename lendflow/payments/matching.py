@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendflow.clock import DEFAULT_RUN_TIME, load_id
 from lendflow.functions.dates import timestamp_literal
 from lendflow.functions.money import currency_text, exact
-from lendflow.operators.lookups import carry_forward, lookup, lookup_as_of
+from lendflow.operators.lookups import lookup, lookup_as_of, sum_per_period
 from lendflow.operators.reconcile import match_status, reconcile
 from lendflow.operators.rows import trailing_window
 from lendflow.sources.catalog import INCOMING_PAYMENTS, LOAN_BALANCE, Table
@@ -202,15 +202,14 @@ def statement_reconciliation(
         .groupBy("loan_id", "payment_date")
         .agg(F.count("*").alias("payments"), F.sum(exact(F.col("payment_amount"))).alias("paid"))
     )
-    credited = carry_forward(daily, bills, ["loan_id"], **_BILL_DUE)
     statements = (
-        credited.where("due_date IS NOT NULL")
-        .unionByName(bills, allowMissingColumns=True)
-        .groupBy("loan_id", "due_date")
-        .agg(
-            exact(F.max("amount_due")).alias("amount_due"),
-            F.expr("coalesce(sum(payments), 0) AS payments"),
-            exact(F.expr("coalesce(sum(paid), 0)")).alias("amount_paid"),
+        sum_per_period(daily, bills, ["loan_id"], **_BILL_DUE)
+        .select(
+            "loan_id",
+            "due_date",
+            exact(F.col("amount_due")).alias("amount_due"),
+            "payments",
+            exact(F.col("paid")).alias("amount_paid"),
         )
         .withColumn("difference", exact(F.expr("amount_paid - amount_due")))
     )
