statement_reconciliation: shuffle the bills once unless a loan is crowded

Symptom: The bills were shuffled to pick the greatest of each date, and then again to join their loan's timeline.
Evidence: On 0.07 GB the first of those shuffles wrote 15 MB to bring 1,045,154 rows down to 1,019,332. Its real use is to keep a loan with very many bill rows out of one task.
Fix: The timeline's sort now puts a date's greatest bill last. The bills are reduced first only if the hot-key test finds a loan with more rows than ten years have days, so a window stays a few thousand rows long.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 464 -> 302 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1858 -> 1151 s, shuffle 10.51 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.81 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 441 -> 394 s, shuffle 1.46 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendflow.operators.rows import latest_per_key
-from lendflow.operators.skew import salted_join
+from lendflow.operators.skew import hot_key_test, salted_join
+
+# As many rows as ten years have days. A key with more is worth reducing to one row per date.
+_CROWDED_TIMELINE = 3650
 
 
 def lookup(
@@ -53,27 +56,27 @@ def carry_forward(
 ) -> DataFrame:
     """:func:`lookup_as_of` for rows that are already reduced to one per key and date.
 
-    Both sides are merged into one timeline per key. A timeline has at most two entries per
-    calendar day, however many rows the key has. ``with_entries`` gives the timeline itself: each of
-    the table's entries, followed by the days that it answers, which are marked ``_asks``.
+    Both sides are merged into one timeline per key, which the calendar bounds however many rows the
+    key has. ``with_entries`` gives the timeline itself: the table's rows, each with its ``_entry``,
+    and after those of one date the days that they answer.
     """
     if with_entries:
         # A null key matches nothing, so it is dropped from the side that need not be whole.
         days = days.dropna(subset=list(keys))
     else:
         table = table.dropna(subset=[*keys, since])
-    entries = (
-        table.groupBy(*keys, since)
-        .agg(F.max(value).alias(value))
-        .selectExpr(*keys, f"{since} AS {on}", f"struct({since}, {value}) AS _entry")
-    )
-    timeline = days.withColumn("_asks", F.lit(True)).unionByName(entries, allowMissingColumns=True)
+    # The timeline's order puts a date's greatest value last, so reducing the table first only keeps
+    # a crowded key's timeline short. A table that is kept whole skips that shuffle where it can.
+    if not with_entries or hot_key_test(table, keys, _CROWDED_TIMELINE) is not None:
+        table = table.groupBy(*keys, since).agg(F.max(value).alias(value))
+    entries = table.selectExpr(*keys, f"{since} AS {on}", f"struct({since}, {value}) AS _entry")
+    timeline = days.unionByName(entries, allowMissingColumns=True)
     so_far = _along_timeline(keys, on).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = timeline.withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
+    answered = timeline.withColumn("_latest", F.last("_entry", ignorenulls=True).over(so_far))
     if with_entries:
-        kept = answered.where(f"_asks IS NULL OR _entry.{since} IS NOT NULL")
-        return kept.select(*days.columns, "_asks", "_entry.*")
-    return answered.where("_asks").select(*days.columns, "_entry.*")
+        kept = answered.where(f"_entry IS NOT NULL OR _latest.{since} IS NOT NULL")
+        return kept.select(*days.columns, "_entry", "_latest.*")
+    return answered.where("_entry IS NULL").select(*days.columns, "_latest.*")
 
 
 def sum_per_period(
@@ -91,13 +94,14 @@ def sum_per_period(
     in_order = _along_timeline(keys, on)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in amounts}
-    closings = timeline.withColumns({**running, "_goes_on": F.lead("_asks").over(in_order)})
+    goes_on = F.lead(F.struct(since)).over(in_order).eqNullSafe(F.struct(since))
+    closings = timeline.withColumns({**running, "_goes_on": goes_on}).where("NOT _goes_on")
     sums = ((F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in amounts)
-    return closings.where("_goes_on IS NULL").select(*keys, since, value, *sums)
+    return closings.select(*keys, since, value, *sums)
 
 
 def _along_timeline(keys: Sequence[str], on: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(on, F.asc_nulls_first("_asks"))
+    return Window.partitionBy(*keys).orderBy(on, F.asc_nulls_last("_entry"))
 
 
 def lookup_in_force(

@@ -29,10 +29,19 @@ def test_bills_are_summed_where_their_timeline_was_sorted(spark, small_source):
     plan = final_plan(statement_reconciliation(spark, small_source))
     assert plan.count("FileScan") == 2
     assert plan.count("Sort [") == 1
-    assert plan.count("Exchange") == 4
+    assert plan.count("Exchange") == 3
     assert "Aggregate" not in plan.partition("Exchange")[0]
 
 
+def test_only_a_crowded_loan_has_its_bills_reduced_before_the_timeline(spark, tmp_path):
+    payments = [make.payment("P1", "L1", 1.0, JANUARY)]
+    for restatements, is_reduced in ((3, False), (500, True)):
+        bills = [make.bill("L1", float(-no), JANUARY) for no in range(-1, restatements)]
+        result = statements(spark, tmp_path, bills, payments)
+        assert ("partial_max(amount_due" in final_plan(result)) == is_reduced
+        assert_same_rows(result, [statement("L1", JANUARY, "1", 1, "1", "MATCHED")])
+
+
 def test_split_repeated_early_and_missing_payments(spark, tmp_path):
     bills = [
         *(make.bill("L1", amount, JANUARY) for amount in (90.0, 100.0, 100.0, None, 80.0)),
